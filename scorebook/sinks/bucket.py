@@ -1,0 +1,51 @@
+"""Publishing CSV folders to an object store."""
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from scorebook.errors import MissingPathError
+from scorebook.filesystem import FileSystem
+from scorebook.sinks.csv_files import read_csv, write_csv_folder
+from scorebook.sinks.failures import writing_to
+
+
+@dataclass(frozen=True)
+class Bucket:
+    """An existing base location, such as `s3a://reports/baseball`; any folder can stand in.
+
+    `endpoint` names an S3-compatible service. Without keys, the session's own credentials apply.
+    """
+
+    location: str
+    endpoint: str | None = None
+    access_key: str | None = field(default=None, repr=False)
+    secret_key: str | None = field(default=None, repr=False)
+
+    def storage_options(self) -> dict[str, str]:
+        """The Hadoop settings for this bucket, which apply to its own reads and writes only."""
+        settings = {
+            "fs.s3a.endpoint": self.endpoint,
+            "fs.s3a.path.style.access": "true" if self.endpoint else None,
+            "fs.s3a.access.key": self.access_key,
+            "fs.s3a.secret.key": self.secret_key,
+        }
+        given = {name: value for name, value in settings.items() if value is not None}
+        # A cached client would go on using the credentials that it was first opened with.
+        return {**given, "fs.s3a.impl.disable.cache": "true"} if given else {}
+
+    def path(self, name: str) -> str:
+        return f"{self.location.rstrip('/')}/{name}"
+
+    def write(self, frame: DataFrame, name: str) -> str:
+        """Write the folder `name` in place of an earlier one, and return its path."""
+        path, options = self.path(name), self.storage_options()
+        with writing_to(path):
+            if not FileSystem(frame.sparkSession, self.location, options).exists(self.location):
+                raise MissingPathError(f"Cannot write {path}: {self.location} does not exist")
+        write_csv_folder(frame, path, options)
+        return path
+
+    def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
+        return read_csv(spark, self.path(name), schema, self.storage_options())
