@@ -1,5 +1,7 @@
 """Building blocks for SQL expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column_list(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
 def literal(text: str) -> str:
     """`text` as a string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,11 +5,12 @@ but their pairs are never formed: everything travels from member to group to mem
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from scorebook.operators.grouping import aggregate, stack
-from scorebook.operators.joins import KeyJoiner, lookup_join, with_group_measures
+from scorebook.operators.joins import KeyJoiner, RepeatedJoin, lookup_join, with_group_measures
 from scorebook.workspace import StoredTable, materialize, store
 
 
@@ -107,24 +108,25 @@ def page_rank(
     count = max(sized.row_count, 1)
     scores = sized.rows.selectExpr("*", f"{1 / count!r}D AS score")
     stranded = sized.measured["dead_ends"] / count
-    joiners = [KeyJoiner(hop, ["source"]) for hop in hops]
-    for _ in range(iterations):
-        sent = scores.where("out_weight > 0").selectExpr("node", "score / out_weight AS amount")
-        flows = _hop(joiners[0], hops[0], sent, sized.fits_broadcast)
-        for joiner, hop in zip(joiners[1:], hops[1:]):
-            flows = _hop(joiner, hop, aggregate(flows, ["node"], amount="sum(amount)"), False)
-        to_all = (1 - damping + damping * stranded) / count
-        updated = aggregate(
-            stack(sized.rows, flows),
-            ["node"],
-            out_weight="max(out_weight)",
-            score=f"{to_all!r}D + {damping!r}D * coalesce(sum(amount), 0)",
-        )
-        stored = store(updated, stranded="sum(if(out_weight = 0, score, 0))")
-        scores, stranded = stored.rows, stored.measured["stranded"] or 0.0
+    with ExitStack() as cleanup:
+        first, *further = (cleanup.enter_context(RepeatedJoin(hop, ["source"])) for hop in hops)
+        for _ in range(iterations):
+            shares = scores.selectExpr("node", "try_divide(score, out_weight) AS amount")
+            flows = _pass_on(first, shares, sized.fits_broadcast)
+            for hop in further:
+                flows = _pass_on(hop, aggregate(flows, ["node"], amount="sum(amount)"), False)
+            to_all = (1 - damping + damping * stranded) / count
+            updated = aggregate(
+                stack(sized.rows, flows),
+                ["node"],
+                out_weight="max(out_weight)",
+                score=f"{to_all!r}D + {damping!r}D * coalesce(sum(amount), 0)",
+            )
+            stored = store(updated, stranded="coalesce(sum(if(out_weight = 0, score, 0)), 0)")
+            scores, stranded = stored.rows, stored.measured["stranded"]
     return scores.select("node", "score")
 
 
-def _hop(joiner: KeyJoiner, hop: DataFrame, amounts: DataFrame, small: bool) -> DataFrame:
-    sent = joiner.join(hop, amounts.withColumnRenamed("node", "source"), fits_broadcast=small)
+def _pass_on(hop: RepeatedJoin, amounts: DataFrame, small: bool) -> DataFrame:
+    sent = hop.join(amounts.withColumnRenamed("node", "source"), fits_broadcast=small)
     return sent.selectExpr("target AS node", "amount * weight AS amount")

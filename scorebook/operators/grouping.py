@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from scorebook.functions.expressions import literal, named_columns, quoted
+from scorebook.functions.expressions import column_list, literal, named_columns, quoted
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by `order`. Each task passes on one row per key."""
-    values = ", ".join(quoted(name) for name in frame.columns if name not in keys)
-    ordering = ", ".join(map(quoted, order))
+    values = column_list(name for name in frame.columns if name not in keys)
+    ordering = column_list(order)
     latest = aggregate(frame, keys, _latest=f"max_by(struct({values}), struct({ordering}))")
     return latest.selectExpr(*map(quoted, keys), "_latest.*")

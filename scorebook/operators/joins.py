@@ -1,29 +1,35 @@
-"""Joins of raw rows to a table with one row per key, where one key may hold most of the rows."""
+"""Joins of many rows to a lookup with one row per key, where one key may hold most of the rows.
+
+A lookup that was measured to be small is broadcast, and the rows stay where they are. Otherwise
+both sides are shuffled: the rows of a heavy key are spread over several salts, and its lookup row
+is copied to each of them. The joins may be inner, left, left semi or left anti.
+"""
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import quoted
+from scorebook.functions.expressions import column_list, quoted
 from scorebook.operators.grouping import aggregate
 from scorebook.workspace import StoredTable, store
 
-# A key is hot beyond this many rows, and is then split into shares of about this size.
-ROWS_PER_SALT = 10_000
-MAX_SALTS = 4096
+# Heavy keys are found by counting rows per hash bucket, which needs no shuffle to speak of and
+# bounds what is broadcast about them.
+BUCKETS = 65_536
 
-# The list of hot keys is broadcast, so only the heaviest are salted. Any other key holds less
-# than a ten-thousandth of the rows and is joined whole.
-MAX_HOT_KEYS = 10_000
+# A bucket is heavy beyond this many rows and this many times the mean, and is cut to that size.
+ROWS_PER_SALT = 10_000
+TIMES_THE_MEAN = 4
 
 # Up to this many values go into a filter, which the scan can use to skip files.
 MAX_FILTER_VALUES = 1000
 
 
 class KeyJoiner:
-    """Joins lookups to `rows`, or to any part of them. Hot keys are sought at most once."""
+    """Joins lookups to `rows`, or to any part of them. Heavy keys are sought at most once."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
@@ -32,47 +38,88 @@ class KeyJoiner:
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, fits_broadcast: bool
     ) -> DataFrame:
-        """An inner, left, left semi or left anti join.
-
-        A lookup that was measured to fit is broadcast, and the rows stay where they are. Otherwise
-        the rows of each hot key are spread over several salts and its lookup row is copied to each.
-        """
         if fits_broadcast:
             return rows.join(F.broadcast(lookup), self._keys, how)
-        if self._hot_keys.row_count == 0:
-            return rows.join(lookup, self._keys, how)
-        content = ", ".join(map(quoted, rows.columns))
-        salts = "coalesce(_salts, 1)"
-        salted = self._with_salt(rows, f"pmod(hash({content}, spark_partition_id()), {salts})")
-        copied = self._with_salt(lookup, f"explode(sequence(0, {salts} - 1))")
-        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return self.salt(rows).join(self.copy_per_salt(lookup), self.salted_keys, how).drop("_salt")
 
-    @cached_property
-    def _hot_keys(self) -> StoredTable:
-        heaviest = hot_keys(self._rows, self._keys).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-        return store(
-            heaviest.selectExpr(
-                *(f"{quoted(key)} AS {quoted('_hot_' + key)}" for key in self._keys),
-                f"int(least(ceil(_rows / {ROWS_PER_SALT}), {MAX_SALTS})) AS _salts",
-            )
-        )
+    @property
+    def salted_keys(self) -> list[str]:
+        return self._keys if self._heavy_buckets is None else [*self._keys, "_salt"]
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        # The partition number spreads even identical rows and, unlike a random number, is the same
+        # when a lost task runs again.
+        spread = f"hash({column_list(rows.columns)}, spark_partition_id())"
+        return self._with_salt(rows, f"pmod({spread}, coalesce(_salts, 1))")
+
+    def copy_per_salt(self, lookup: DataFrame) -> DataFrame:
+        return self._with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
     def _with_salt(self, frame: DataFrame, salt: str) -> DataFrame:
-        # Null keys match nothing, but left and anti joins still carry them, so they are salted too.
-        is_hot = " AND ".join(f"{quoted(key)} <=> {quoted('_hot_' + key)}" for key in self._keys)
-        marked = frame.join(F.broadcast(self._hot_keys.rows), F.expr(is_hot), "left")
+        if self._heavy_buckets is None:
+            return frame
+        marked = self._with_bucket(frame).join(F.broadcast(self._heavy_buckets), "_bucket", "left")
         return marked.selectExpr(*map(quoted, frame.columns), f"{salt} AS _salt")
 
+    def _with_bucket(self, frame: DataFrame) -> DataFrame:
+        # Equal keys hash alike only if they have the same type on both sides.
+        types = dict(self._rows.dtypes)
+        keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in self._keys)
+        return frame.selectExpr("*", f"pmod(xxhash64({keys}), {BUCKETS}) AS _bucket")
+
+    @cached_property
+    def _heavy_buckets(self) -> DataFrame | None:
+        """The number of `_salts` of each heavy bucket, if there is one."""
+        sizes = aggregate(self._with_bucket(self._rows), ["_bucket"], size="count(*)")
+        counted = store(sizes, total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)")
+        limit = max(ROWS_PER_SALT, TIMES_THE_MEAN * counted.measured["total"] // BUCKETS)
+        if counted.measured["largest"] <= limit:
+            return None
+        heavy = counted.rows.where(f"size > {limit}")
+        return heavy.selectExpr("_bucket", f"int(ceil(size / {limit})) AS _salts")
+
+
+class RepeatedJoin:
+    """Rows that a loop joins to a new lookup in every pass. Use it in a `with` block.
+
+    The rows are shuffled by their keys once and then cached, so a pass moves only the lookup.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._joiner = KeyJoiner(rows, keys)
+        self._cached: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    @property
+    def placed_rows(self) -> DataFrame:
+        """The cached rows. Unless a key is heavy, grouping them by key needs no shuffle."""
+        return self._placed().drop("_salt")
+
+    def join(self, lookup: DataFrame, *, fits_broadcast: bool) -> DataFrame:
+        if fits_broadcast:
+            return self._joiner.join(self._rows, lookup, fits_broadcast=True)
+        copied = self._joiner.copy_per_salt(lookup).hint("merge")
+        return self._placed().join(copied, self._joiner.salted_keys).drop("_salt")
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold too many rows for one task, with their number of `_rows`."""
-    return aggregate(rows, keys, _rows="count(*)").where(f"_rows > {ROWS_PER_SALT}")
+    def _placed(self) -> DataFrame:
+        if self._cached is None:
+            keys = self._joiner.salted_keys
+            placed = self._joiner.salt(self._rows).repartition(*keys).sortWithinPartitions(*keys)
+            self._cached = placed.persist()
+        return self._cached
 
 
 def lookup_join(
     rows: DataFrame, lookup: StoredTable, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a stored table with at most one row per key; see `KeyJoiner.join`."""
+    """Join `rows` to a stored table with at most one row per key."""
     return KeyJoiner(rows, keys).join(rows, lookup.rows, how, fits_broadcast=lookup.fits_broadcast)
 
 

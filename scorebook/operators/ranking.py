@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import quoted
+from scorebook.functions.expressions import column_list, quoted
 from scorebook.operators.grouping import aggregate, stack
-from scorebook.operators.joins import hot_keys, lookup_join
+from scorebook.operators.joins import lookup_join
 from scorebook.workspace import materialize, store
 
+# The most values of one group that are ever gathered in one place.
+MAX_GATHERED_ROWS = 10_000
+
 
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], count: int, ties: bool = False
@@ -20,8 +23,9 @@ def top_per_group(
     shuffle, so only candidates for the top ever meet in one place.
     """
     function = "rank" if ties else "row_number"
-    window = f"PARTITION BY {', '.join(map(quoted, group))} ORDER BY {', '.join(order)}"
-    return frame.selectExpr("*", f"{function}() OVER ({window}) AS place").where(f"place <= {count}")
+    window = f"PARTITION BY {column_list(group)} ORDER BY {', '.join(order)}"
+    ranked = frame.selectExpr("*", f"{function}() OVER ({window}) AS place")
+    return ranked.where(f"place <= {count}")
 
 
 def with_running_total(
@@ -34,7 +38,7 @@ def with_running_total(
     then shifted by the totals of the slices before it, so no task sorts a whole group. Each
     keyword adds the total of its expression over the whole group. Group keys must not be null.
     """
-    keys = ", ".join(map(quoted, group))
+    keys = column_list(group)
     ranged = frame.repartitionByRange(*group, *map(F.expr, order))
     # Slice borders come from a sample, so they are fixed by storing before they are used twice.
     sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
@@ -90,7 +94,7 @@ def lower_median(frame: DataFrame, group: Sequence[str], value: str, name: str)
     """
     column = quoted(value)
     in_one_piece = f"get(sort_array(collect_list({column})), int((count({column}) - 1) div 2))"
-    huge = store(hot_keys(frame, group))
+    huge = store(aggregate(frame, group, _rows="count(*)").where(f"_rows > {MAX_GATHERED_ROWS}"))
     if huge.row_count == 0:
         return aggregate(frame, group, **{name: in_one_piece})
     small_groups = lookup_join(frame, huge, group, "left_anti")

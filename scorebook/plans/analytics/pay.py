@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.functions.baseball import FIELDING, FULL_SEASON_OUTS, OTHER, PITCHING
 from scorebook.functions.expressions import filled, named_columns
 from scorebook.operators.grouping import aggregate, stack
-from scorebook.operators.joins import lookup_join
+from scorebook.operators.joins import KeyJoiner, lookup_join
 from scorebook.operators.ranking import nth_value, top_per_group, value_distribution
 from scorebook.plans.analytics.pitching import ERA, workload_rows
 from scorebook.plans.analytics.seasons import SEASON_ROLE, game_rows, paid_rows, paid_seasons
@@ -41,18 +41,21 @@ def salary_rollup_by_role(spark: SparkSession, source: Source) -> DataFrame:
     """
     levels = ("yearid", "lgid", "teamid")
     salaries = paid_rows(read_table(spark, source, "salaries")).where(filled(*levels))
-    deals = aggregate(salaries, ["playerid", *levels], worth="max(salary)")
+    salaries = salaries.select("playerid", *levels, "salary")
     games = game_rows(read_table(spark, source, "appearances"))
     roles = aggregate(games, PLAYER_SEASON, season_role=SEASON_ROLE)
-    known = store(roles.where(f"season_role != '{OTHER}'"))
+    # Joining first lets the deals be formed where the join has put the rows, with no new shuffle.
+    paid = KeyJoiner(salaries, PLAYER_SEASON).join(salaries, roles, "left", fits_broadcast=False)
+    deals = aggregate(paid, ["playerid", *levels, "season_role"], worth="max(salary)")
     totals = named_columns(
         grain="decode(grouping_id(), 0, 'team', 1, 'league', 3, 'year', 'all')",
         deals="count(*)",
-        fielding=f"sum(if(season_role = '{FIELDING}', worth, 0))",
-        pitching=f"sum(if(season_role = '{PITCHING}', worth, 0))",
-        other="sum(if(season_role IS NULL, worth, 0))",
+        **{
+            role.lower(): f"sum(if(coalesce(season_role, '{OTHER}') = '{role}', worth, 0))"
+            for role in (FIELDING, PITCHING, OTHER)
+        },
     )
-    rolled_up = lookup_join(deals, known, PLAYER_SEASON, "left").rollup(*levels).agg(*totals)
+    rolled_up = deals.rollup(*levels).agg(*totals)
     return rolled_up.select("grain", *levels, "deals", "fielding", "pitching", "other")
 
 

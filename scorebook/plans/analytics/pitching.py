@@ -11,7 +11,7 @@ from scorebook.functions.baseball import (
 )
 from scorebook.functions.expressions import filled
 from scorebook.operators.grouping import aggregate, stack
-from scorebook.operators.joins import KeyJoiner
+from scorebook.operators.joins import RepeatedJoin
 from scorebook.operators.ranking import top_per_group, with_place
 from scorebook.plans.reports.top_ten_pitchers import RANKING_ORDER, pitcher_figures, team_totals
 from scorebook.sources.extracts import POSTSEASON_RECORDS, REGULAR_RECORDS
@@ -110,24 +110,28 @@ def league_adjusted_era(spark: SparkSession, source: Source) -> DataFrame:
     """Career ERAs with the run environment of each league and season taken out.
 
     Runs are modelled as a pitcher's level times a factor of the league's season. Starting from
-    factors of 1, the levels and the factors are estimated in turn, each from the other.
+    factors of 1, the levels and the factors are estimated in turn, each from the other. The rows
+    stay partitioned by player throughout, so a pass shuffles little more than the factors.
     """
     rows = workload_rows(read_table(spark, source, "pitching"))
     used = rows.where(f"{IDENTIFIED_PLAYER} AND lgid IS NOT NULL AND er >= 0")
     cells = materialize(
         aggregate(used, ["playerid", *LEAGUE_SEASON], er="sum(er)", ipouts="sum(ipouts)")
     )
-    by_player, by_season = KeyJoiner(cells, ["playerid"]), KeyJoiner(cells, LEAGUE_SEASON)
-
-    def estimate(given: str) -> str:
-        return f"coalesce({per_game('sum(er)', f'sum(ipouts * {given})')}, 1)"
-
-    with_factors = cells.selectExpr("*", "1D AS factor")
-    for _ in range(ADJUSTMENT_ITERATIONS - 1):
-        levels = store(aggregate(with_factors, ["playerid"], level=estimate("factor")))
-        with_levels = by_player.join(cells, levels.rows, fits_broadcast=levels.fits_broadcast)
-        factors = store(aggregate(with_levels, LEAGUE_SEASON, factor=estimate("level")))
-        with_factors = by_season.join(cells, factors.rows, fits_broadcast=factors.fits_broadcast)
-    return aggregate(
-        with_factors, ["playerid"], outs="sum(ipouts)", raw_era=ERA, adjusted_era=estimate("factor")
-    )
+    with (
+        RepeatedJoin(cells, ["playerid"]) as by_player,
+        RepeatedJoin(by_player.placed_rows, LEAGUE_SEASON) as by_season,
+    ):
+        with_factors = by_player.placed_rows.selectExpr("*", "1D AS factor")
+        for _ in range(ADJUSTMENT_ITERATIONS - 1):
+            levels = aggregate(with_factors, ["playerid"], level=_estimate_given("factor"))
+            with_levels = by_player.join(levels, fits_broadcast=False)
+            factors = store(aggregate(with_levels, LEAGUE_SEASON, factor=_estimate_given("level")))
+            with_factors = by_season.join(factors.rows, fits_broadcast=factors.fits_broadcast)
+        final = {"outs": "sum(ipouts)", "raw_era": ERA, "adjusted_era": _estimate_given("factor")}
+        return materialize(aggregate(with_factors, ["playerid"], **final))
+
+
+def _estimate_given(other: str) -> str:
+    """The level or factor that explains a group's runs given the `other` one; 1 if none can."""
+    return f"coalesce({per_game('sum(er)', f'sum(ipouts * {other})')}, 1)"

@@ -17,6 +17,7 @@ HOT_KEY_COLUMNS = ("playerid", "yearid", "teamid", "lgid")
 HOT_KEY_SHARE = 0.0075
 SKETCH_SIZE = 3000
 MAX_REPORTED_VALUES = 200
+SKETCHES_PER_MERGE = 1000
 
 
 def shared_key_columns(key: tuple[str, ...]) -> list[str]:
@@ -71,15 +72,26 @@ def dominant_values(frame: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The values that hold a large share of a column's non-null rows.
 
     Each task keeps a frequent-items sketch of fixed size per column, and only these are shuffled.
+    They are merged in two steps, so that no task has to take in the sketches of all the others.
     """
-    sketches = ", ".join(
-        f"""struct({literal(name)} AS column_name,
-                   count({quoted(name)}) AS filled_rows,
-                   approx_top_k(string({quoted(name)}), {MAX_REPORTED_VALUES}, {SKETCH_SIZE})
-                       FILTER (WHERE {quoted(name)} IS NOT NULL) AS frequent)"""
-        for name in columns
+    as_text = frame.selectExpr(
+        f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merger",
+        *(f"string({quoted(name)}) AS {quoted(name)}" for name in columns),
+    )
+    cells = as_text.unpivot("merger", columns, "column_name", "value").where("value IS NOT NULL")
+    sketches = aggregate(
+        cells,
+        ["column_name", "merger"],
+        filled_rows="count(*)",
+        sketch=f"approx_top_k_accumulate(value, {SKETCH_SIZE})",
+    )
+    merged = f"approx_top_k_combine(sketch, {SKETCH_SIZE})"
+    per_column = aggregate(
+        sketches,
+        ["column_name"],
+        filled_rows="sum(filled_rows)",
+        frequent=f"approx_top_k_estimate({merged}, {MAX_REPORTED_VALUES})",
     )
-    per_column = frame.selectExpr(f"array({sketches}) AS sketches").selectExpr("inline(sketches)")
     values = per_column.selectExpr("*", "inline(frequent) AS (key_value, estimated_rows)")
     hot = values.where(f"estimated_rows >= {HOT_KEY_SHARE} * filled_rows")
     return hot.select("column_name", "key_value", "filled_rows", "estimated_rows")

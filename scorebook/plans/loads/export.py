@@ -6,15 +6,17 @@ from scorebook.operators.grouping import aggregate, stack
 from scorebook.session import run_concurrently
 from scorebook.sinks.csv_files import read_csv, write_csv_folder
 from scorebook.sinks.parquet_tables import write_table
-from scorebook.sources.tables import PLAYER_TABLES, SCHEMAS, Source, read_table
+from scorebook.sources.tables import PLAYER_TABLES, SCHEMAS, Source, conform, read_table
 from scorebook.workspace import new_folder
 
 
-def export_csv_folder(rows: DataFrame, table: str, output_dir: str) -> DataFrame:
-    """Export a source table in place of its last export, and read it back with its schema."""
-    path = f"{output_dir}/{table}"
-    write_csv_folder(rows, path)
-    return read_csv(rows.sparkSession, path, SCHEMAS[table])
+def export_table(
+    spark: SparkSession, source: Source, output_dir: str | None = None, table: str = "hall_of_fame"
+) -> DataFrame:
+    """Export a table as a CSV folder in place of its last export, and return what reads back."""
+    path = f"{output_dir or new_folder(spark, 'export')}/{table}"
+    write_csv_folder(conform(read_table(spark, source, table), table), path)
+    return read_csv(spark, path, SCHEMAS[table])
 
 
 def sample_players(rows: DataFrame, share: float, seed: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Refreshing stored reports. Only the seasons that new data names are recomputed and replaced."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.operators.grouping import aggregate, stack
 from scorebook.operators.joins import restrict
@@ -21,8 +22,7 @@ def stored_report(
     rows = report.compute(spark, source)
     path = f"{output_dir or new_folder(spark, 'refresh')}/{report.name}"
     table = SeasonTable(spark, path, rows.schema, season="Year")
-    if not table.exists():
-        table.write(rows)
+    table.fill_once(rows)
     return table
 
 
@@ -31,8 +31,8 @@ def refresh_seasons(
 ) -> None:
     """Recompute `seasons` of a report from its current `inputs`, and replace just those."""
     touched = {name: restrict(rows, seasons) for name, rows in inputs.items()}
-    rows = materialize(report.compute(seasons.rows.sparkSession, touched))
-    table.replace(rows, seasons.rows)
+    stale = seasons.rows.where(F.col("yearid").isin(table.seasons())).collect()
+    table.replace(report.compute(seasons.rows.sparkSession, touched), [year for (year,) in stale])
 
 
 def top_ten_refresh_changes(

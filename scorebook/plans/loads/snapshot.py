@@ -2,44 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.functions.expressions import literal
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import aggregate, stack_labelled
 from scorebook.session import run_concurrently
 from scorebook.sinks.parquet_tables import SeasonTable
 from scorebook.sources.tables import STATISTICS_TABLES, Source, read_table
 from scorebook.workspace import new_folder
 
 
-def snapshot_table(rows: DataFrame, name: str, output_dir: str) -> SeasonTable:
-    """A table's place in a snapshot. The snapshot's folder can be given to any job as its source."""
-    return SeasonTable(rows.sparkSession, f"{output_dir}/{name}.parquet", rows.schema)
-
-
-def reload_season(table: SeasonTable, rows: DataFrame, season: int) -> None:
-    """Load one season of `rows` again. Only that season is read, and only it is replaced."""
-    table.write(rows.where(f"yearid = {season:d}"))
-
-
 def source_snapshot_by_season(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, season: int | None = None
 ) -> DataFrame:
-    """Land the seven statistics tables by season, and count what is stored.
+    """Land the seven statistics tables by season, reload one season, and count what is stored.
 
-    The latest season is still being played and may change during a long copy, so it is loaded
-    once more at the end. Rows without a season are kept as a season of their own.
+    A table is copied whole only the first time. After that, a run reads and replaces just `season`,
+    by default each table's latest, which is still being played. Rows without a season are kept as
+    a season of their own. `output_dir` can then serve as a job's source.
     """
     output_dir = output_dir or new_folder(spark, "snapshot")
 
     def land(name: str) -> DataFrame:
         rows = read_table(spark, source, name)
-        table = snapshot_table(rows, name, output_dir)
-        table.write(rows)
-        latest = max(table.seasons(), default=None)
-        if latest is not None:
-            reload_season(table, rows, latest)
-        return _season_counts(table.read()).selectExpr(f"{literal(name)} AS table_name", "*")
-
-    return stack(*run_concurrently(spark, land, STATISTICS_TABLES))
+        table = SeasonTable(spark, f"{output_dir}/{name}.parquet", rows.schema)
+        table.fill_once(rows)
+        reloaded = season if season is not None else rows.selectExpr("max(yearid)").first()[0]
+        if reloaded is not None:
+            table.replace(rows.where(f"yearid = {reloaded:d}"), [reloaded])
+        return _season_counts(table.read())
+
+    counts = run_concurrently(spark, land, STATISTICS_TABLES)
+    return stack_labelled("table_name", dict(zip(STATISTICS_TABLES, counts)))
 
 
 def _season_counts(rows: DataFrame) -> DataFrame:

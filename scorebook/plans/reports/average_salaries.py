@@ -76,7 +76,9 @@ def average_salaries(salaries: DataFrame, appearances: DataFrame) -> DataFrame:
     return averages_from_totals(season_totals(paired_seasons(salaries, appearances)))
 
 
-AVERAGE_SALARIES = Report("AverageSalaries", (SALARIES, APPEARANCES), average_salaries)
+AVERAGE_SALARIES = Report(
+    "AverageSalaries", (SALARIES, APPEARANCES), average_salaries, order=("Year",)
+)
 
 
 def average_salaries_report(

@@ -60,13 +60,15 @@ class Report:
     """A report's `name`, which is also that of its file and declaration, and how it is made.
 
     `transform` gets one DataFrame per extract. `headings` gives the published heading of each
-    column that is not published under its own name.
+    column that is not published under its own name. `order` names the columns that its file is
+    sorted by; reports that grow with the data are left unsorted.
     """
 
     name: str
     extracts: tuple[Extract, ...]
     transform: Callable[..., DataFrame]
     headings: Mapping[str, str] = field(default_factory=dict)
+    order: tuple[str, ...] = ()
 
     def compute(self, spark: SparkSession, source: Source) -> DataFrame:
         """The report's rows, unchecked."""
@@ -105,6 +107,6 @@ class Report:
             path = destination.write(table, self.name)
         else:
             folder = destination or new_folder(spark, "reports")
-            path = write_csv_file(table, folder, self.name, order=declaration.key)
+            path = write_csv_file(table, folder, self.name, self.order)
         logger.info("Published %s: %s", path, verdict)
         return Outcome(self.name, status, result.rows, path)

@@ -90,6 +90,7 @@ TOP_TEN_PITCHERS = Report(
         "Post_Season_ERA": "Post-season ERA",
         "Post_Season_Win_Loss": "Post-season Win/Loss",
     },
+    order=("Year", "Player"),
 )
 
 

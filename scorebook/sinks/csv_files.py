@@ -33,19 +33,23 @@ def write_csv_folder(frame: DataFrame, path: str, options: Mapping[str, str] | N
         frame.write.mode("overwrite").options(**settings).csv(path)
 
 
-def write_csv_file(frame: DataFrame, folder: str, name: str, order: Sequence[str]) -> str:
+def write_csv_file(frame: DataFrame, folder: str, name: str, order: Sequence[str] = ()) -> str:
     """Write one file `name` in `folder`, sorted by the columns `order`, and return its path.
 
     The file is built beside the folder and then renamed over any earlier one. So readers never see
-    a partial file, and even a run that is killed leaves nothing in the folder. One file means one
-    writing task: this is for finished reports, and `write_csv_folder` is for tables.
+    a partial file, and even a run that is killed leaves nothing in the folder.
+
+    One file means one task, which also runs the last stage of `frame`. So give it stored rows or a
+    small aggregate, and use `write_csv_folder` for anything large.
     """
     target = f"{folder}/{name}"
+    rows = frame.coalesce(1)
+    if order:
+        rows = rows.sortWithinPartitions(*map(quoted, order))
     with writing_to(target):
         files = FileSystem(frame.sparkSession, folder)
         with files.temporary_folder(staging_prefix(files.absolute(folder))) as staging:
-            in_order = frame.repartition(1).sortWithinPartitions(*map(quoted, order))
-            in_order.write.mode("append").options(**_DIALECT, maxRecordsPerFile=0).csv(staging)
+            rows.write.mode("append").options(**_DIALECT, maxRecordsPerFile=0).csv(staging)
             (part,) = (entry for entry in files.names(staging) if entry.startswith("part-"))
             files.move(f"{staging}/{part}", target)
     return target

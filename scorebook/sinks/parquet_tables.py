@@ -2,16 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.errors import ExtractError
 from scorebook.filesystem import FileSystem
 
-SEASON = "yearid"
-
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new table and return its stored rows. It is an error if `path` exists."""
@@ -20,7 +19,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A table that readers see either before or after a change, never halfway.
+    """A table that readers see either before or after a change, never halfway. It has one writer.
 
     Each version is a Parquet folder of its own, which counts from the moment an empty file of the
     same name appears in `_commits`. A version can therefore be computed from the one before it,
@@ -64,23 +63,19 @@ class VersionedTable:
 
     def _folders(self) -> dict[int, str]:
         names = self._files.names(f"{self._path}/_commits")
-        return {int(name.partition("-")[0]): name for name in names}
+        return {int(name.partition("-")[0]): name for name in names if name[0].isdigit()}
 
 
 class SeasonTable:
     """A table with one folder per season, so that seasons are read and replaced on their own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, season: str = SEASON):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, season: str = "yearid"):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._season = season
         self._files = FileSystem(spark, path)
 
-    def exists(self) -> bool:
-        """Whether a write has ever run to its end, which Spark marks with `_SUCCESS`."""
-        return self._files.exists(f"{self._path}/_SUCCESS")
-
     def seasons(self) -> list[int]:
         """The seasons that have a folder, without that of rows whose season is null."""
         pattern = re.compile(rf"{self._season}=(-?\d+)")
@@ -90,19 +85,21 @@ class SeasonTable:
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
 
-    def write(self, frame: DataFrame) -> None:
-        """Store the seasons that occur in `frame` in place of the same seasons, and no others.
-
-        Rebalancing gives a large season many files of a good size and a small season one.
-        """
-        writer = frame.hint("rebalance", self._season).write.partitionBy(self._season)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
-
-    def replace(self, frame: DataFrame, seasons: DataFrame) -> None:
-        """Make `frame` the content of `seasons`, so that those it has no rows for end up empty."""
-        stored = seasons.toDF(self._season).where(F.col(self._season).isin(self.seasons()))
-        emptied = stored.subtract(frame.select(self._season)).collect()
-        self.write(frame)
-        nothing = frame.drop(self._season).limit(0)
-        for (season,) in emptied:
+    def fill_once(self, frame: DataFrame) -> None:
+        """Store all of `frame`, unless an earlier run has filled the table to the end."""
+        marker = f"{self._path}/_FILLED"
+        if not self._files.exists(marker):
+            self.replace(frame, self.seasons())
+            self._files.write_text(marker, "")
+
+    def replace(self, frame: DataFrame, seasons: Collection[int]) -> None:
+        """Replace `seasons`, and any that `frame` holds, by its rows. Others stay untouched."""
+        written = Observation()
+        # Rebalancing gives a large season many files of a good size, and a small season one.
+        rows = frame.hint("rebalance", self._season)
+        rows = rows.observe(written, F.collect_set(self._season).alias("seasons"))
+        writer = rows.write.partitionBy(self._season).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._path)
+        for season in set(seasons) - set(written.get["seasons"]):
+            nothing = frame.drop(self._season).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self._path}/{self._season}={season}")

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.errors import DatabaseConnectionError, ExtractError
+from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
 from scorebook.jvm import SPARK_ERRORS, class_names, java_causes
 
 # The names under which the statistics database keeps its tables and the standings rank.
@@ -49,8 +49,12 @@ class Database:
         return rows.toDF(*(COLUMN_NAMES.get(name.lower(), name.lower()) for name in rows.columns))
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
-        """The result of a SELECT statement in the database's own dialect."""
-        return self._read(spark, f"({query}) selected")
+        """The rows of a SELECT statement in the database's own dialect; none is an error."""
+        rows = self._read(spark, f"({query}) selected")
+        with _explained_failure(query):
+            if rows.isEmpty():
+                raise EmptyExtractError(f"No rows in {query}")
+        return rows
 
     def connection_options(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}

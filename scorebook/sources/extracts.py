@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.errors import EmptyExtractError, ExtractError
+from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
 from scorebook.functions.baseball import INFIELD_POSITIONS
 from scorebook.functions.expressions import filled
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
@@ -20,6 +20,10 @@ class Extract:
     columns: tuple[str, ...]
     condition: str = "true"
 
+    def __str__(self) -> str:
+        query = f"SELECT {', '.join(self.columns)} FROM {self.table} WHERE {self.condition}"
+        return f"extract {self.name!r} ({query})"
+
     def take_from(self, table: DataFrame) -> DataFrame:
         return table.where(self.condition).selectExpr(*self.columns)
 
@@ -30,7 +34,7 @@ class Extract:
         """Like `read`, but an extract without rows is an error."""
         rows = self.read(spark, source)
         if rows.isEmpty():
-            raise EmptyExtractError(f"Extract {self.name!r} of table {self.table!r} has no rows")
+            raise EmptyExtractError(f"No rows in {self}")
         return rows
 
     def size(self, spark: SparkSession, source: Source) -> DataFrame:
@@ -41,13 +45,14 @@ class Extract:
         )
 
     def _open(self, spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-        """The whole table and the extract; a missing table or column names the extract."""
+        """The whole table and the extract; any failure names the extract."""
         try:
             table = read_table(spark, source, self.table)
             return table, self.take_from(table)
         except (AnalysisException, ExtractError) as error:
-            reason = str(error).splitlines()[0]
-            raise ExtractError(f"Cannot read extract {self.name!r}: {reason}") from error
+            raise ExtractError(f"Cannot read {self}: {str(error).splitlines()[0]}") from error
+        except DatabaseConnectionError as error:
+            raise DatabaseConnectionError(f"No database connection to read {self}") from error
 
 
 _RECORD = ("yearid", "playerid", "teamid", "era", "w", "l")

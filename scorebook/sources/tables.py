@@ -6,6 +6,7 @@ from os import PathLike
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scorebook.errors import ExtractError
 from scorebook.session import run_concurrently
@@ -60,6 +61,14 @@ PLAYER_SEASON = ("playerid", "yearid")
 TEAM_SEASON = ("teamid", "yearid")
 
 
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Just the table's declared columns, in their order and with their types."""
+    declared = StructType.fromDDL(SCHEMAS[table])
+    return rows.selectExpr(
+        *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in declared)
+    )
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A whole table. Columns and filters that follow are pushed into the file or database scan."""
     if isinstance(source, Database):

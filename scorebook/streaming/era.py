@@ -25,7 +25,7 @@ class YearlyEra(StreamingJob):
         return read_csv(self.spark, path, "yearid int, avg_era double")
 
     def _publish(self, seasons: DataFrame, _batch_id: int) -> None:
-        write_csv_file(seasons, self.output_dir, self.file_name, order=["yearid"])
+        write_csv_file(seasons.repartition(1), self.output_dir, self.file_name, order=["yearid"])
 
 
 class CorrectedYearlyEra(StreamingJob):

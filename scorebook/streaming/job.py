@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.filesystem import FileSystem
 from scorebook.sinks.parquet_tables import VersionedTable
-from scorebook.sources.tables import SCHEMAS, Source, read_table
+from scorebook.sources.tables import SCHEMAS, Source, conform, read_table
 from scorebook.workspace import new_folder
 
 # The most input that one batch takes, so that a backlog is worked off in bounded steps.
@@ -88,7 +88,8 @@ def replay(job: StreamingJob, source: Source, deliveries: int = REPLAY_DELIVERIE
     files = FileSystem(job.spark, job.inbox)
     with files.temporary_folder(f"{job.inbox}/_undelivered-") as waiting:
         for table in job.tables:
-            _deal_out(read_table(job.spark, source, table), f"{waiting}/{table}", deliveries, files)
+            rows = conform(read_table(job.spark, source, table), table)
+            _deal_out(rows, f"{waiting}/{table}", deliveries, files)
         for number in range(deliveries):
             for table in job.tables:
                 files.move(f"{waiting}/{table}/delivery={number}", f"{job.inbox}/{table}/{number}")

@@ -28,7 +28,7 @@ from scorebook.sources.extracts import (
 )
 from scorebook.sources.tables import PLAYER_SEASON, Source
 from scorebook.streaming.job import StreamingJob, replay, replay_folders
-from scorebook.workspace import materialize
+from scorebook.workspace import materialize, temporary_workspace
 
 
 class AverageSalaries(StreamingJob):
@@ -114,7 +114,8 @@ class FirstLastPlace(StreamingJob):
     def _update_last_places(self, teams: DataFrame, batch_id: int) -> None:
         table = self.output_table("last_places")
         candidates = stack(teams, table.read(batch_id - 1)) if batch_id > 0 else teams
-        table.commit(last_places(candidates), batch_id)
+        with temporary_workspace(self.spark):
+            table.commit(last_places(candidates), batch_id)
 
 
 def stream_average_salaries(

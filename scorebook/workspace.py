@@ -9,6 +9,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
@@ -19,9 +21,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from scorebook.errors import ConfigurationError
 from scorebook.filesystem import FileSystem
 from scorebook.functions.expressions import named_columns
+from scorebook.sinks.parquet_tables import write_table
 
 # Parquet can pack very many rows into few bytes, so a broadcast is bounded in rows as well.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
+
+# The thread's own workspace, kept as a Spark property so that threads started from it inherit it.
+_WORKSPACE_PROPERTY = "scorebook.workspace"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,12 +45,31 @@ def shared_folder(spark: SparkSession) -> str:
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="scorebook-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder).as_uri()
+    return f"file:{Path(folder).as_posix()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other job or run uses."""
-    return f"{shared_folder(spark)}/scorebook/{label}-{uuid.uuid4().hex}"
+    workspace = spark.sparkContext.getLocalProperty(_WORKSPACE_PROPERTY)
+    return f"{workspace or shared_folder(spark) + '/scorebook'}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a block makes, once it ends.
+
+    A DataFrame that a job returns may read such tables, so use it up within the block. Outside any
+    such block the tables stay, as Spark's own checkpoints do.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_WORKSPACE_PROPERTY)
+    root = shared_folder(spark)
+    with FileSystem(spark, root).temporary_folder(f"{root}/scorebook/workspace-") as folder:
+        context.setLocalProperty(_WORKSPACE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_WORKSPACE_PROPERTY, outer)
 
 
 @dataclass
@@ -69,18 +94,14 @@ class StoredTable:
         return FileSystem(spark, self.path).size(self.path) <= limit
 
 
-def store(frame: DataFrame, **measures: str) -> StoredTable:
-    """Compute `frame` once. Its row count and the SQL aggregates `measures` come at no cost."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "table")
+def store(frame: DataFrame, /, **measures: str) -> StoredTable:
+    """Compute `frame` once. Its row count and the SQL aggregates `measures` need no second pass."""
+    path = new_folder(frame.sparkSession, "table")
     observation = Observation()
-    frame.observe(observation, *named_columns(row_count="count(*)", **measures)).write.parquet(path)
-    return StoredTable(spark.read.schema(frame.schema).parquet(path), path, observation.get)
+    observed = frame.observe(observation, *named_columns(row_count="count(*)", **measures))
+    return StoredTable(write_table(observed, path), path, observation.get)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return the stored rows."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, new_folder(frame.sparkSession, "table"))
