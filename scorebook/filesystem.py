@@ -1,9 +1,10 @@
 """File operations on whatever storage Spark can reach: local disk, HDFS or an object store."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from scorebook.errors import WriteError
@@ -43,6 +44,14 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, folder: str) -> str | None:
+        """The last of `names`, without fetching all the others from the JVM."""
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        if not entries:
+            return None
+        self._jvm.java.util.Arrays.sort(entries)
+        return entries[-1].getPath().getName()
+
     def size(self, path: str) -> int:
         """The total bytes of all files under `path`."""
         return self._files.getContentSummary(self._path(path)).getLength()
@@ -71,11 +80,19 @@ class FileSystem:
             return
         # Beyond the local disk, only FileContext renames over an existing file.
         overwrite = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").OVERWRITE
-        modes = self._jvm.java.lang.reflect.Array.newInstance(overwrite.getClass(), 1)
-        modes[0] = overwrite
         contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
         context = contexts.getFileContext(self._files.getUri(), self._settings)
-        context.rename(origin, destination, modes)
+        context.rename(origin, destination, self._array([overwrite]))
+
+    def can_concatenate(self, folder: str) -> bool:
+        """HDFS can, by relinking blocks, and so can the local disk. Object stores can't."""
+        return self._files.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Have the storage join the files `parts` into the new file `target` in their folder."""
+        self.write_text(target, "")
+        filled = [self._path(part) for part in parts if self.size(part) > 0]
+        self._files.concat(self._path(target), self._array(filled))
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
@@ -86,3 +103,9 @@ class FileSystem:
             yield folder
         finally:
             self._files.delete(self._path(folder), True)
+
+    def _array(self, items: Sequence[JavaObject]) -> JavaObject:
+        array = self._jvm.java.lang.reflect.Array.newInstance(items[0].getClass(), len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array

@@ -28,3 +28,13 @@ def filled(*columns: str) -> str:
 def named_columns(**expressions: str) -> list[Column]:
     """One column per keyword, named after it."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def computed_once(**expressions: str) -> str:
+    """A select item that adds one costly column per keyword.
+
+    Spark copies a plain expression into every filter that uses it. It can't do that with the
+    output of a generator, here one that yields a single row.
+    """
+    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
+    return f"inline(array(struct({fields})))"

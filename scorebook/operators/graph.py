@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins. Every pass is stored, so a lost executor costs one pass.
+"""Graph algorithms as loops of joins. Their state is stored, so a lost executor costs little.
 
 A table of memberships has one row per `member` and `group`. Members of a group count as linked,
 but their pairs are never formed: everything travels from member to group to member.
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from scorebook.operators.grouping import aggregate, stack
 from scorebook.operators.joins import KeyJoiner, RepeatedJoin, lookup_join, with_group_measures
-from scorebook.workspace import StoredTable, materialize, store
+from scorebook.workspace import StoredTable, iterate, materialize, store
+
+_POOL = "'pool'"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -96,37 +98,65 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, hops: Sequence[DataFrame], iterations: int, damping: float
+    nodes: StoredTable, hops: Sequence[DataFrame], iterations: int, damping: float
 ) -> DataFrame:
     """Weighted PageRank: the `score` of each of the `nodes` (node, out_weight), totalling 1.
 
     The weights between nodes are the product of the sparse matrices `hops` (source, target,
     weight). One hop is a plain edge list; with two, a dense block can pass through one junction.
-    A node without outgoing weight passes its score to all nodes equally.
+
+    A node without outgoing weight passes its score to all nodes equally. Until the last iteration
+    these dead ends are lumped into one pool with an edge to every node (Ipsen and Selee, 2007). An
+    iteration is then just a join and a sum per hop, and no total has to be fetched in between.
     """
-    sized = store(nodes.select("node", "out_weight"), dead_ends="count_if(out_weight = 0)")
-    count = max(sized.row_count, 1)
-    scores = sized.rows.selectExpr("*", f"{1 / count!r}D AS score")
-    stranded = sized.measured["dead_ends"] / count
+    count = max(nodes.row_count, 1)
+    holders = store(
+        nodes.rows.selectExpr(
+            "node", "out_weight", f"if(out_weight = 0, {_POOL}, {_holder('node')}) AS holder"
+        )
+    )
+    *earlier, last = hops
+    passages = [*map(_passage, earlier), _last_passage(last, holders, count, damping)]
     with ExitStack() as cleanup:
-        first, *further = (cleanup.enter_context(RepeatedJoin(hop, ["source"])) for hop in hops)
-        for _ in range(iterations):
-            shares = scores.selectExpr("node", "try_divide(score, out_weight) AS amount")
-            flows = _pass_on(first, shares, sized.fits_broadcast)
-            for hop in further:
-                flows = _pass_on(hop, aggregate(flows, ["node"], amount="sum(amount)"), False)
-            to_all = (1 - damping + damping * stranded) / count
-            updated = aggregate(
-                stack(sized.rows, flows),
-                ["node"],
-                out_weight="max(out_weight)",
-                score=f"{to_all!r}D + {damping!r}D * coalesce(sum(amount), 0)",
-            )
-            stored = store(updated, stranded="coalesce(sum(if(out_weight = 0, score, 0)), 0)")
-            scores, stranded = stored.rows, stored.measured["stranded"]
-    return scores.select("node", "score")
-
-
-def _pass_on(hop: RepeatedJoin, amounts: DataFrame, small: bool) -> DataFrame:
-    sent = hop.join(amounts.withColumnRenamed("node", "source"), fits_broadcast=small)
-    return sent.selectExpr("target AS node", "amount * weight AS amount")
+        joins = [cleanup.enter_context(RepeatedJoin(edges, ["holder"])) for edges in passages]
+
+        def arrivals(amounts: DataFrame) -> DataFrame:
+            sent = joins[0].join(amounts, fits_broadcast=holders.fits_broadcast)
+            for join in joins[1:]:
+                passed = aggregate(sent, ["receiver"], amount="sum(amount * weight)")
+                sent = join.join(passed.toDF("holder", "amount"), fits_broadcast=False)
+            return sent.selectExpr("*", f"base + {damping!r}D * amount * weight AS score")
+
+        start = holders.rows.selectExpr("holder AS receiver", "out_weight", f"1 / {count} AS score")
+        amounts = iterate(_amounts(start), lambda held: _amounts(arrivals(held)), iterations - 1)
+        return materialize(aggregate(arrivals(amounts), ["node"], score="sum(score)"))
+
+
+def _holder(node: str) -> str:
+    """The name under which a node holds its score; it is never that of the pool."""
+    return f"concat(':', {node})"
+
+
+def _amounts(arrivals: DataFrame) -> DataFrame:
+    """What each holder passes on per unit of edge weight. The pool's edges weigh 1 in all."""
+    per_weight = "sum(score) / coalesce(nullif(max(out_weight), 0), 1)"
+    return aggregate(arrivals, ["receiver"], amount=per_weight).toDF("holder", "amount")
+
+
+def _passage(hop: DataFrame) -> DataFrame:
+    """A hop that is not the last, through which the pool passes unchanged."""
+    edges = hop.selectExpr(_holder("source"), _holder("target"), "weight")
+    pool = hop.sparkSession.sql(f"SELECT {_POOL}, {_POOL}, 1")
+    return edges.union(pool).toDF("holder", "receiver", "weight")
+
+
+def _last_passage(hop: DataFrame, holders: StoredTable, count: int, damping: float) -> DataFrame:
+    """The edges that end in a `node`. Those from the pool also bring each node its `base` score."""
+    edges = hop.selectExpr(f"{_holder('source')} AS holder", "target AS node", "weight", "0D AS base")
+    from_pool = holders.rows.selectExpr(
+        f"{_POOL} AS holder", "node", f"1 / {count} AS weight", f"{1 - damping!r}D / {count} AS base"
+    )
+    receivers = holders.rows.withColumnRenamed("holder", "receiver")
+    both = stack(edges, from_pool)
+    by_node = KeyJoiner(both, ["node"])
+    return materialize(by_node.join(both, receivers, fits_broadcast=holders.fits_broadcast))

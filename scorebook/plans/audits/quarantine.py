@@ -6,7 +6,7 @@ from scorebook.functions.expressions import filled
 from scorebook.operators.copies import repeat_rows
 from scorebook.operators.grouping import aggregate, stack
 from scorebook.operators.joins import lookup_join
-from scorebook.sinks.parquet_tables import VersionedTable
+from scorebook.sinks.parquet_tables import commit_tables
 from scorebook.sources.tables import NATURAL_KEYS, Source, read_table
 from scorebook.workspace import materialize, new_folder, store
 
@@ -51,6 +51,5 @@ def pitching_quarantine(
     output_dir = output_dir or new_folder(spark, "pitching-quarantine")
     pitching = read_table(spark, source, "pitching")
     clean, refused = split_clean_rows(pitching, NATURAL_KEYS["pitching"], FIGURES)
-    quarantined = VersionedTable(spark, f"{output_dir}/quarantine").commit(refused)
-    stored = VersionedTable(spark, f"{output_dir}/clean").commit(clean)
-    return stack(stored.selectExpr("*", "'clean' AS verdict"), quarantined)
+    stored = commit_tables(spark, output_dir, clean=clean, quarantine=refused)
+    return stack(stored["clean"].selectExpr("*", "'clean' AS verdict"), stored["quarantine"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.functions.expressions import filled
 from scorebook.operators.grouping import latest_per_key, stack
 from scorebook.operators.joins import lookup_join
+from scorebook.session import side_by_side
 from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.sources.tables import NATURAL_KEYS, Source, conform, read_table
 from scorebook.workspace import StoredTable, new_folder, store
@@ -52,6 +53,10 @@ def pitching_feed_merge(
     output_dir = output_dir or new_folder(spark, "feed-merge")
     feed = read_table(spark, source, "pitching_feed")
     table = VersionedTable(spark, f"{output_dir}/pitching")
-    stored = table.read_or_create(conform(read_table(spark, source, "pitching"), "pitching"))
-    VersionedTable(spark, f"{output_dir}/quarantine").commit(invalid_changes(feed))
-    return table.commit(apply_changes(stored, store(deciding_changes(feed))))
+    stored, changes, _ = side_by_side(
+        spark,
+        lambda: table.read_or_create(conform(read_table(spark, source, "pitching"), "pitching")),
+        lambda: store(deciding_changes(feed)),
+        lambda: VersionedTable(spark, f"{output_dir}/quarantine").commit(invalid_changes(feed)),
+    )
+    return table.commit(apply_changes(stored, changes))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.operators.grouping import aggregate, latest_per_key, stack
 from scorebook.operators.joins import KeyJoiner
 from scorebook.quality.declarations import Declaration, load_declaration
-from scorebook.sinks.parquet_tables import VersionedTable
+from scorebook.session import side_by_side
+from scorebook.sinks.parquet_tables import VersionedTable, commit_tables
 from scorebook.sources.csv_text import BAD_HEADER, header_fits, parse_lines
 from scorebook.sources.tables import NATURAL_KEYS, Source, read_table
 from scorebook.workspace import StoredTable, new_folder, store
@@ -65,8 +66,8 @@ def salary_files_load(
     files = read_table(spark, source, "salary_files")
     lines = delivered_lines(files.where(header_fits("csv_text", declaration)), declaration)
     quarantine = stack(refused_lines(lines), refused_files(files, declaration))
-    VersionedTable(spark, f"{output_dir}/quarantine").commit(quarantine)
-    return VersionedTable(spark, f"{output_dir}/accepted").commit(accepted_lines(lines, declaration))
+    accepted = accepted_lines(lines, declaration)
+    return commit_tables(spark, output_dir, accepted=accepted, quarantine=quarantine)["accepted"]
 
 
 def latest_salaries(files: DataFrame) -> DataFrame:
@@ -104,6 +105,9 @@ def salary_files_upsert(
     The table `salaries` starts as a copy of the source and gets one new version per merge.
     """
     table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'salary-upsert')}/salaries")
-    stored = table.read_or_create(read_table(spark, source, "salaries").select(STORED_COLUMNS))
-    delivered = store(latest_salaries(read_table(spark, source, "salary_files")))
+    stored, delivered = side_by_side(
+        spark,
+        lambda: table.read_or_create(read_table(spark, source, "salaries").select(STORED_COLUMNS)),
+        lambda: store(latest_salaries(read_table(spark, source, "salary_files"))),
+    )
     return table.commit(upsert_salaries(stored, delivered))

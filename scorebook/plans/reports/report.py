@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.quality.checks import PASSED, check
 from scorebook.quality.declarations import load_declaration
+from scorebook.session import run_concurrently
 from scorebook.sinks.bucket import Bucket
 from scorebook.sinks.csv_files import write_csv_file
 from scorebook.sources.extracts import Extract
@@ -72,7 +73,8 @@ class Report:
 
     def compute(self, spark: SparkSession, source: Source) -> DataFrame:
         """The report's rows, unchecked."""
-        return self.transform(*(extract.read(spark, source) for extract in self.extracts))
+        inputs = run_concurrently(spark, lambda extract: extract.read(spark, source), self.extracts)
+        return self.transform(*inputs)
 
     def with_headings(self, rows: DataFrame) -> DataFrame:
         return rows.toDF(*(self.headings.get(name, name) for name in rows.columns))

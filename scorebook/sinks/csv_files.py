@@ -4,6 +4,8 @@ The dialect is that of RFC 4180 with LF line ends. Null is an empty field and em
 White space is kept, and a quote within a field is doubled.
 """
 
+import csv
+import io
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -39,22 +41,45 @@ def write_csv_file(frame: DataFrame, folder: str, name: str, order: Sequence[str
     The file is built beside the folder and then renamed over any earlier one. So readers never see
     a partial file, and even a run that is killed leaves nothing in the folder.
 
-    One file means one task, which also runs the last stage of `frame`. So give it stored rows or a
-    small aggregate, and use `write_csv_folder` for anything large.
+    All tasks write parts, which the storage then joins. Where it can't, or if the file is to be
+    sorted, one task writes it all; for anything large, use `write_csv_folder` there.
     """
     target = f"{folder}/{name}"
-    rows = frame.coalesce(1)
-    if order:
-        rows = rows.sortWithinPartitions(*map(quoted, order))
     with writing_to(target):
         files = FileSystem(frame.sparkSession, folder)
         with files.temporary_folder(staging_prefix(files.absolute(folder))) as staging:
-            rows.write.mode("append").options(**_DIALECT, maxRecordsPerFile=0).csv(staging)
-            (part,) = (entry for entry in files.names(staging) if entry.startswith("part-"))
-            files.move(f"{staging}/{part}", target)
+            if order or not files.can_concatenate(staging):
+                built = _write_in_one_task(frame, order, files, staging)
+            else:
+                built = _write_in_parts(frame, files, staging)
+            files.move(built, target)
     return target
 
 
+def _write_in_one_task(
+    frame: DataFrame, order: Sequence[str], files: FileSystem, staging: str
+) -> str:
+    rows = frame.coalesce(1)
+    if order:
+        rows = rows.sortWithinPartitions(*map(quoted, order))
+    rows.write.mode("append").options(**_DIALECT, maxRecordsPerFile=0).csv(staging)
+    (part,) = _parts(files, staging)
+    return part
+
+
+def _write_in_parts(frame: DataFrame, files: FileSystem, staging: str) -> str:
+    frame.write.mode("append").options(**_DIALECT).csv(staging, header=False)
+    header = io.StringIO()
+    csv.writer(header, lineterminator=_DIALECT["lineSep"]).writerow(frame.columns)
+    files.write_text(f"{staging}/header", header.getvalue())
+    files.concatenate([f"{staging}/header", *_parts(files, staging)], f"{staging}/whole")
+    return f"{staging}/whole"
+
+
+def _parts(files: FileSystem, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.names(folder) if name.startswith("part-")]
+
+
 def staging_prefix(folder: str) -> str:
     """How the paths begin at which files for `folder` are built."""
     return f"{folder}.staging-"

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from scorebook.errors import ExtractError
 from scorebook.filesystem import FileSystem
+from scorebook.session import run_concurrently
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -31,39 +32,56 @@ class VersionedTable:
         self._path = path
         self._files = FileSystem(spark, path)
 
-    def versions(self) -> list[int]:
-        return sorted(self._folders())
+    def version(self) -> int:
+        """The number of the latest version, counted from 0; -1 if there is none yet."""
+        folder = self._latest_folder()
+        return -1 if folder is None else int(folder.partition("-")[0])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest."""
-        folders = self._folders()
-        wanted = max(folders, default=0) if version is None else version
-        if wanted not in folders:
-            raise ExtractError(f"The table {self._path} has no version {wanted}")
-        return self._spark.read.parquet(f"{self._path}/{folders[wanted]}")
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        folder = self._latest_folder()
+        if folder is None:
+            raise ExtractError(f"The table {self._path} has not been written yet")
+        return self._spark.read.parquet(f"{self._path}/{folder}")
+
+    def commit(self, frame: DataFrame) -> DataFrame:
+        """Store `frame` as the next version, and return its stored rows."""
+        return self._commit(frame, self.version() + 1)
+
+    def read_or_create(self, first_version: DataFrame) -> DataFrame:
+        """The latest rows, after storing `first_version` if the table has no version yet."""
+        return self.commit(first_version) if self.version() < 0 else self.read()
 
-    def commit(self, frame: DataFrame, version: int | None = None) -> DataFrame:
-        """Store a version, by default the next, and return its rows.
+    def add_batch(
+        self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Store what `combine` makes of a stream's new `rows` together with the table's own.
 
-        A version that exists is kept as it is, so a step that runs twice takes effect once.
+        The version takes the batch's number, so a batch that runs twice takes effect once.
         """
-        versions = self.versions()
-        if version is None:
-            version = max(versions, default=-1) + 1
-        if version in versions:
-            return self.read(version)
+        version = self.version()
+        if version >= batch_id:
+            return self.read()
+        both = rows if version < 0 else rows.unionByName(self.read())
+        return self._commit(combine(both), batch_id)
+
+    def _commit(self, frame: DataFrame, version: int) -> DataFrame:
         folder = f"{version:010d}-{uuid.uuid4().hex}"
         rows = write_table(frame, f"{self._path}/{folder}")
         self._files.write_text(f"{self._path}/_commits/{folder}", "")
         return rows
 
-    def read_or_create(self, first_version: DataFrame) -> DataFrame:
-        """The latest rows, after storing `first_version` if the table has no version yet."""
-        return self.read() if self.versions() else self.commit(first_version)
+    def _latest_folder(self) -> str | None:
+        return self._files.last_name(f"{self._path}/_commits")
+
+
+def commit_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Store, side by side, a new version of the table `<folder>/<keyword>` for each keyword."""
+
+    def commit(name: str) -> DataFrame:
+        return VersionedTable(spark, f"{folder}/{name}").commit(tables[name])
 
-    def _folders(self) -> dict[int, str]:
-        names = self._files.names(f"{self._path}/_commits")
-        return {int(name.partition("-")[0]): name for name in names if name[0].isdigit()}
+    return dict(zip(tables, run_concurrently(spark, commit, tables)))
 
 
 class SeasonTable:

@@ -6,7 +6,7 @@ Spark's CSV reader can't do. Fields are never quoted and nothing is trimmed.
 
 from pyspark.sql import DataFrame
 
-from scorebook.functions.expressions import filled, literal, quoted
+from scorebook.functions.expressions import computed_once, filled, literal, quoted
 from scorebook.functions.text import parse_field
 from scorebook.quality.declarations import Declaration
 
@@ -54,7 +54,7 @@ def parse_lines(files: DataFrame, text: str, declaration: Declaration) -> DataFr
         for index, name in enumerate(names)
     }
     typed = lines.selectExpr("*", "split(line, ',') AS _fields").selectExpr(
-        "*", *(f"{value} AS {quoted(name)}" for name, value in values.items())
+        "*", computed_once(_width="size(_fields)", _has_gap="array_contains(_fields, '')", **values)
     )
     return typed.selectExpr(
         *carried,
@@ -62,8 +62,8 @@ def parse_lines(files: DataFrame, text: str, declaration: Declaration) -> DataFr
         "line",
         *map(quoted, values),
         f"""CASE WHEN NOT _header_fits THEN '{BAD_HEADER}'
-                 WHEN size(_fields) != {len(names)} THEN '{FIELD_COUNT}'
-                 WHEN array_contains(_fields, '') THEN '{EMPTY_FIELD}'
+                 WHEN _width != {len(names)} THEN '{FIELD_COUNT}'
+                 WHEN _has_gap THEN '{EMPTY_FIELD}'
                  WHEN NOT {filled(*values)} THEN '{BAD_VALUE}'
             END AS reason""",
     )

@@ -6,10 +6,11 @@ table a measured size on which a broadcast can safely be decided.
 """
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property
@@ -26,6 +27,12 @@ from scorebook.sinks.parquet_tables import write_table
 # Parquet can pack very many rows into few bytes, so a broadcast is bounded in rows as well.
 MAX_BROADCAST_ROWS = 500_000
 
+# A table of up to this many rows is read as one partition, so that grouping it takes no shuffle.
+MAX_UNSPLIT_ROWS = 20_000
+
+# A loop's state is stored after this many steps, which bounds its plan and what a failure costs.
+STEPS_PER_CHECKPOINT = 5
+
 # The thread's own workspace, kept as a Spark property so that threads started from it inherit it.
 _WORKSPACE_PROPERTY = "scorebook.workspace"
 
@@ -90,8 +97,13 @@ class StoredTable:
         if self.row_count > MAX_BROADCAST_ROWS:
             return False
         spark = self.rows.sparkSession
-        limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return FileSystem(spark, self.path).size(self.path) <= limit
+        return FileSystem(spark, self.path).size(self.path) <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def store(frame: DataFrame, /, **measures: str) -> StoredTable:
@@ -99,9 +111,21 @@ def store(frame: DataFrame, /, **measures: str) -> StoredTable:
     path = new_folder(frame.sparkSession, "table")
     observation = Observation()
     observed = frame.observe(observation, *named_columns(row_count="count(*)", **measures))
-    return StoredTable(write_table(observed, path), path, observation.get)
+    rows, measured = write_table(observed, path), observation.get
+    if measured["row_count"] <= MAX_UNSPLIT_ROWS:
+        rows = rows.coalesce(1)
+    return StoredTable(rows, path, measured)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return the stored rows."""
     return write_table(frame, new_folder(frame.sparkSession, "table"))
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply `step` so many `times`. It should use the state once, or its plan doubles each time."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % STEPS_PER_CHECKPOINT == 0:
+            state = materialize(state)
+    return state
