@@ -44,14 +44,6 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_name(self, folder: str) -> str | None:
-        """The last of `names`, without fetching all the others from the JVM."""
-        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
-        if not entries:
-            return None
-        self._jvm.java.util.Arrays.sort(entries)
-        return entries[-1].getPath().getName()
-
     def size(self, path: str) -> int:
         """The total bytes of all files under `path`."""
         return self._files.getContentSummary(self._path(path)).getLength()

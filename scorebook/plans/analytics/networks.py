@@ -62,7 +62,7 @@ def team_draw_scores(spark: SparkSession, source: Source) -> DataFrame:
 
     teams = materialize(_move_counts(ends, listed, routed))
     hops = _hops_through_junctions(teams, listed, routed) if wide.row_count else [listed]
-    nodes = teams.selectExpr("teamid AS node", "moves_out AS out_weight")
+    nodes = store(teams.selectExpr("teamid AS node", "moves_out AS out_weight"))
     scores = page_rank(nodes, hops, DRAW_ITERATIONS, DAMPING)
     return teams.join(scores.withColumnRenamed("node", "teamid"), "teamid")
 

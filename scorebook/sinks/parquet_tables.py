@@ -72,7 +72,7 @@ class VersionedTable:
         return rows
 
     def _latest_folder(self) -> str | None:
-        return self._files.last_name(f"{self._path}/_commits")
+        return max(self._files.names(f"{self._path}/_commits"), default=None)
 
 
 def commit_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import aggregate
 from scorebook.plans.reports.average_salaries import (
     AVERAGE_SALARIES,
     PAIR_TOTALS,
@@ -60,10 +60,10 @@ class AverageSalaries(StreamingJob):
     def _add_batch(self, salaries: DataFrame, batch_id: int) -> None:
         players = aggregate(salaries, PLAYER_SEASON, **SALARY_TOTALS)
         totals = season_totals(players.join(self._roles, list(PLAYER_SEASON)))
-        if batch_id > 0:
-            both = stack(totals, self._totals.read(batch_id - 1))
-            totals = aggregate(both, ["yearid"], **{name: f"sum({name})" for name in PAIR_TOTALS})
-        report = averages_from_totals(self._totals.commit(totals, batch_id))
+        sums = {name: f"sum({name})" for name in PAIR_TOTALS}
+        report = averages_from_totals(
+            self._totals.add_batch(totals, batch_id, lambda both: aggregate(both, ["yearid"], **sums))
+        )
         write_csv_file(report, self.output_dir, AVERAGE_SALARIES.name, order=["Year"])
 
 
@@ -112,10 +112,8 @@ class FirstLastPlace(StreamingJob):
         return as_report(first, last)
 
     def _update_last_places(self, teams: DataFrame, batch_id: int) -> None:
-        table = self.output_table("last_places")
-        candidates = stack(teams, table.read(batch_id - 1)) if batch_id > 0 else teams
         with temporary_workspace(self.spark):
-            table.commit(last_places(candidates), batch_id)
+            self.output_table("last_places").add_batch(teams, batch_id, last_places)
 
 
 def stream_average_salaries(
