@@ -17,7 +17,7 @@ from scorebook.session import build_session
 from scorebook.sinks.bucket import Bucket
 from scorebook.sinks.parquet_tables import write_table
 from scorebook.sources.database import Database
-from scorebook.sources.tables import Source
+from scorebook.sources.tables import Source, read_parquet
 from scorebook.workspace import temporary_workspace
 
 logger = logging.getLogger("scorebook")
@@ -174,7 +174,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _run_check(spark: SparkSession, options: argparse.Namespace) -> bool:
     declaration = load_declaration(options.name, options.declarations)
-    verdict = check(spark.read.parquet(options.path), declaration)
+    verdict = check(read_parquet(spark, options.path), declaration)
     print(verdict)
     return verdict.passed
 

@@ -22,6 +22,7 @@ class FileSystem:
         for name, value in (options or {}).items():
             self._settings.set(name, value)
         self._files = self._path(location).getFileSystem(self._settings)
+        self._own_folders: set[str] = set()
         self._is_local = self._files.getScheme() == "file"
         if self._is_local:
             # The raw file system does not put a hidden checksum file beside what it moves.
@@ -86,15 +87,28 @@ class FileSystem:
         filled = [self._path(part) for part in parts if self.size(part) > 0]
         self._files.concat(self._path(target), self._array(filled))
 
-    @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator[str]:
-        """Make a folder with a new, unique name that starts with `prefix`; remove it on exit."""
+    def make_own_folder(self, prefix: str) -> str:
+        """Make a folder with a new, unique path that starts with `prefix`, and return that path."""
         folder = f"{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that `make_own_folder` of this object made. No other can be removed."""
+        if folder not in self._own_folders:
+            raise ValueError(f"{folder} was not made in this run")
+        self._own_folders.remove(folder)
+        self._files.delete(self._path(folder), True)
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """An own folder that is removed when the block ends."""
+        folder = self.make_own_folder(prefix)
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.remove_own_folder(folder)
 
     def _array(self, items: Sequence[JavaObject]) -> JavaObject:
         array = self._jvm.java.lang.reflect.Array.newInstance(items[0].getClass(), len(items))

@@ -1 +1 @@
-"""Spark SQL expressions, as text, for `selectExpr`, `where` and `aggregate`."""
+"""Column expressions that several jobs share."""

@@ -1,5 +1,8 @@
 """The measures and rules of the game that several jobs share."""
 
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
 FIELDING = "Fielding"
 PITCHING = "Pitching"
 OTHER = "Other"
@@ -12,26 +15,44 @@ OUTS_PER_GAME = 27
 # A season of fewer outs (fifty innings) says too little about a pitcher.
 FULL_SEASON_OUTS = 150
 
-# 'unknown' and empty text name no one person, so they link no teams and form no career.
-IDENTIFIED_PLAYER = "playerid NOT IN ('unknown', '')"
+# The ids that stand for any unidentified player.
+PLACEHOLDER_IDS = ("unknown", "")
+
+
+def is_identified() -> Column:
+    """True if `playerid` names one person. Other rows link no teams and form no career."""
+    return ~F.col("playerid").isin(*PLACEHOLDER_IDS)
 
-# A pitching row from which an earned run average can be worked out.
-HAS_WORKLOAD = "(er IS NOT NULL AND ipouts > 0)"
 
+def has_workload() -> Column:
+    """True for a pitching row from which an earned run average can be worked out."""
+    return F.col("er").isNotNull() & (F.col("ipouts") > 0)
 
-def role(pitching_games: str, infield_games: str) -> str:
+
+def role(pitching_games: Column, infield_games: Column) -> Column:
     """Pitching on a majority of games, else Fielding given any infield game, else null."""
-    return (
-        f"CASE WHEN {pitching_games} > {infield_games} THEN '{PITCHING}' "
-        f"WHEN {infield_games} > 0 THEN '{FIELDING}' END"
-    )
+    return F.when(pitching_games > infield_games, PITCHING).when(infield_games > 0, FIELDING)
 
 
-def per_game(events: str, outs: str) -> str:
+def per_game(events: Column, outs: Column) -> Column:
     """Events per nine innings, null without outs. For earned runs this is the ERA."""
-    return f"try_divide({OUTS_PER_GAME} * double({events}), {outs})"
+    return F.try_divide(OUTS_PER_GAME * events.cast("double"), outs)
+
 
+def weighted_era() -> Column:
+    """Aggregate: the ERA over all outs of a group, so that a long stint weighs more."""
+    return per_game(F.sum("er"), F.sum("ipouts"))
 
-def win_loss(wins: str, losses: str) -> str:
+
+def win_loss(wins: Column, losses: Column) -> Column:
     """The share of decisions won, null for a record of 0-0."""
-    return f"try_divide({wins}, {wins} + {losses})"
+    return F.try_divide(wins, wins + losses)
+
+
+def career() -> WindowSpec:
+    """One player's seasons in order, by default those up to the current one.
+
+    Use it on one row per player and season. Then it is small even for an id that holds much of a
+    source table.
+    """
+    return Window.partitionBy("playerid").orderBy(F.col("yearid").cast("bigint"))

@@ -1,40 +1,42 @@
-"""Building blocks for SQL expressions."""
+"""General building blocks for column expressions."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> str:
-    """A column name as an identifier, whatever spaces or signs it holds."""
-    return "`" + name.replace("`", "``") + "`"
+def column_named(name: str) -> Column:
+    """The column of exactly this name, where `F.col` would read a dot as the path to a field."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
-def column_list(names: Iterable[str]) -> str:
-    return ", ".join(map(quoted, names))
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True if every condition is."""
+    return reduce(operator.and_, conditions)
 
 
-def literal(text: str) -> str:
-    """`text` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def filled(*names: str) -> Column:
+    """True if none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
+    return all_of(column_named(name).isNotNull() for name in names)
 
 
-def filled(*columns: str) -> str:
-    """True if none of the columns is null."""
-    return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) + ")"
+def add_up(terms: Iterable[Column]) -> Column:
+    """The sum of several values within a row; null if any of them is."""
+    return reduce(operator.add, terms)
 
 
-def named_columns(**expressions: str) -> list[Column]:
-    """One column per keyword, named after it."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+def sum_if(condition: Column, name: str) -> Column:
+    """Aggregate: a column's sum over the rows that meet `condition`; null if there are none."""
+    return F.sum(F.when(condition, F.col(name)))
 
 
-def computed_once(**expressions: str) -> str:
-    """A select item that adds one costly column per keyword.
+def computed_once(*columns: Column) -> Column:
+    """A select item that adds costly, aliased columns.
 
     Spark copies a plain expression into every filter that uses it. It can't do that with the
     output of a generator, here one that yields a single row.
     """
-    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
-    return f"inline(array(struct({fields})))"
+    return F.inline(F.array(F.struct(*columns)))

@@ -2,7 +2,8 @@
 
 import string
 
-from scorebook.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # What a field of each numeric type may look like. Spark's own casts are laxer: they also take
 # padding, a plus sign, exponents and NaN.
@@ -13,14 +14,13 @@ NUMBER_PATTERNS = {
 }
 
 
-def parse_field(text: str, type_name: str) -> str:
+def parse_field(text: Column, type_name: str) -> Column:
     """`text` as a value of a declared type; null if it is empty, malformed or out of range."""
     if type_name == "string":
-        return f"nullif({text}, '')"
-    pattern = literal(NUMBER_PATTERNS[type_name])
-    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({text} AS {type_name}) END"
+        return F.when(text != "", text)
+    return F.when(text.rlike(NUMBER_PATTERNS[type_name]), text.try_cast(type_name))
 
 
-def plain_id(text: str) -> str:
+def plain_id(text: Column) -> Column:
     """An id without surrounding spaces and with A to Z lowered. Other letters stay as they are."""
-    return f"translate(trim({text}), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)

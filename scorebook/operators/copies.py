@@ -1,8 +1,7 @@
 """Turning counted rows back into copies."""
 
 from pyspark.sql import DataFrame
-
-from scorebook.functions.expressions import quoted
+from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 50_000
 
@@ -10,17 +9,17 @@ COPIES_PER_CHUNK = 50_000
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column `copies` says, without that column.
 
-    A large count is first cut into chunks that go to different tasks. Their number is given, as
-    Spark would otherwise merge the few small rows into one task before they grow.
+    A large count is first cut into chunks that go to different tasks. The number of tasks is
+    fixed, as Spark would otherwise merge the few small rows into one task before they grow.
     """
-    columns = [quoted(name) for name in frame.columns if name != copies]
-    count = quoted(copies)
+    columns = [name for name in frame.columns if name != copies]
+    count, chunk = F.col(copies).cast("bigint"), F.lit(COPIES_PER_CHUNK).cast("bigint")
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = frame.where(f"{count} > 0").selectExpr(
-        *columns, count, f"explode(sequence(0, {count} - 1, {COPIES_PER_CHUNK}L)) AS _made"
-    )
     return (
-        chunks.repartition(tasks, *columns, "_made")
-        .selectExpr(*columns, f"explode(sequence(1, least({count} - _made, {COPIES_PER_CHUNK})))")
-        .selectExpr(*columns)
+        frame.where(count > 0)
+        .withColumn("_made", F.explode(F.sequence(F.lit(0), count - 1, chunk)))
+        .repartition(tasks, *columns, "_made")
+        .withColumn("_left", F.least(count - F.col("_made"), chunk))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_left")))
+        .select(*columns)
     )

@@ -1,24 +1,22 @@
-"""Graph algorithms as loops of joins. Their state is stored, so a lost executor costs little.
+"""Connectivity as loops of joins. Each pass is stored, so a lost executor costs little.
 
 A table of memberships has one row per `member` and `group`. Members of a group count as linked,
 but their pairs are never formed: everything travels from member to group to member.
 """
 
-from collections.abc import Sequence
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import aggregate, stack
-from scorebook.operators.joins import KeyJoiner, RepeatedJoin, lookup_join, with_group_measures
-from scorebook.workspace import StoredTable, iterate, materialize, store
-
-_POOL = "'pool'"
+from scorebook.operators.grouping import stack
+from scorebook.operators.joins import KeyJoiner, lookup_join, with_group_measures
+from scorebook.workspace import StoredTable, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected `edges` (a, b), some node that names its `component`.
 
+    A node that is linked only to itself gets no row.
+
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
     whichever of itself and its neighbours comes first in a fresh pseudo-random order. A constant
     share of the nodes goes each time, so even one long chain takes only O(log n) passes.
@@ -33,41 +31,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
             contracted = _replace_nodes(contracted, end, leaders.rows, leaders.fits_broadcast)
         remaining = store(_without_loops_and_repeats(contracted))
 
-    # Unwinding from the last contraction joins each table only to the smaller one after it.
-    final, small = remaining.rows.toDF("node", "leader"), True
+    # Unwinding from the last contraction joins each table only to the smaller one after it. The
+    # result has as many rows as that table, so the table's measured size holds for it too.
+    final, is_small = remaining.rows.toDF("node", "leader"), True
     for leaders in reversed(contractions):
-        final, small = _replace_nodes(leaders.rows, "leader", final, small), leaders.fits_broadcast
-    return final.selectExpr("node", "leader AS component")
+        final = _replace_nodes(leaders.rows, "leader", final, is_small)
+        is_small = leaders.fits_broadcast
+    return final.withColumnRenamed("leader", "component")
 
 
 def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS priority, {end} AS node)" for end in "ab")
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS offer")
-    return aggregate(offers, ["node"], leader="min(offer).node")
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+        .groupBy("node")
+        .agg(F.min("offer")["node"].alias("leader"))
+    )
 
 
-def _replace_nodes(rows: DataFrame, column: str, leaders: DataFrame, small: bool) -> DataFrame:
+def _replace_nodes(rows: DataFrame, column: str, leaders: DataFrame, is_small: bool) -> DataFrame:
     """Put its leader in place of each node in `column` that has one."""
-    renamed = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
-    joined = KeyJoiner(rows, [column]).join(rows, renamed, "left", fits_broadcast=small)
-    others = [name for name in rows.columns if name != column]
-    return joined.selectExpr(*others, f"coalesce(_leader, {column}) AS {column}")
+    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
+    joined = KeyJoiner(rows, [column]).join(rows, renamed, "left", fits_broadcast=is_small)
+    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
 def linked_members(memberships: DataFrame) -> DataFrame:
-    """Per `member`, the `least_member` and the number of `members` that it is linked to at all."""
-    homes = store(aggregate(memberships, ["member"], node="min(group)"))
-    edges = lookup_join(memberships, homes, ["member"]).selectExpr("group AS a", "node AS b")
+    """Per `member`, the `least_member` and the number of `members` that it is linked to at all.
+
+    The search runs on the groups, of which there are far fewer: each member ties all of their
+    groups to one of them, their home.
+    """
+    homes = store(memberships.groupBy("member").agg(F.min("group").alias("node")))
+    edges = lookup_join(memberships, homes, ["member"]).select("group", "node").toDF("a", "b")
     labelled = lookup_join(homes.rows, store(connected_components(edges)), ["node"], "left")
-    components = labelled.selectExpr("member", "coalesce(component, node) AS component")
-    sized = with_group_measures(
-        components, ["component"], least_member="min(member)", members="count(*)"
-    )
-    return sized.drop("component")
+    return with_group_measures(
+        labelled.select("member", F.coalesce("component", "node").alias("component")),
+        ["component"],
+        F.min("member").alias("least_member"),
+        F.count("*").alias("members"),
+    ).drop("component")
 
 
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -76,87 +90,23 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     Both are null where no chain leads to an origin. This is a breadth-first search from all
     origins at once. Each step keeps only the frontier and the members not yet reached.
     """
-    starts = store(origins.selectExpr("member", "member AS nearest").distinct())
-    counts = {"frontier": "count(nearest)"}
-    state = store(lookup_join(memberships, starts, ["member"], "left"), **counts)
+    starts = store(origins.select("member", F.col("member").alias("nearest")).distinct())
+    state = store(lookup_join(memberships, starts, ["member"], "left"), frontier=F.count("nearest"))
     by_group, by_member = KeyJoiner(state.rows, ["group"]), KeyJoiner(state.rows, ["member"])
-    levels = []
+    least_origin = F.min("nearest").alias("nearest")
+    levels: list[DataFrame] = []
     while True:
-        frontier = state.rows.where("nearest IS NOT NULL")
-        unreached = state.rows.where("nearest IS NULL").drop("nearest")
-        levels.append(frontier.selectExpr("member", f"{len(levels)} AS distance", "nearest"))
+        frontier = state.rows.where(F.isnotnull("nearest"))
+        unreached = state.rows.where(F.isnull("nearest")).drop("nearest")
+        levels.append(frontier.select("member", F.lit(len(levels)).alias("distance"), "nearest"))
         if state.measured["frontier"] in (0, state.row_count):
             break
         # Both lookups have fewer rows than the state, whose size is measured.
-        small = state.fits_broadcast
-        touched = aggregate(frontier, ["group"], nearest="min(nearest)")
-        offers = by_group.join(unreached, touched, fits_broadcast=small)
-        reached = aggregate(offers, ["member"], nearest="min(nearest)")
-        state = store(by_member.join(unreached, reached, "left", fits_broadcast=small), **counts)
+        is_small = state.fits_broadcast
+        touched = frontier.groupBy("group").agg(least_origin)
+        offers = by_group.join(unreached, touched, fits_broadcast=is_small)
+        reached = offers.groupBy("member").agg(least_origin)
+        marked = by_member.join(unreached, reached, "left", fits_broadcast=is_small)
+        state = store(marked, frontier=F.count("nearest"))
     everyone = stack(*levels, unreached.select("member"))
-    return aggregate(everyone, ["member"], distance="min(distance)", nearest="min(nearest)")
-
-
-def page_rank(
-    nodes: StoredTable, hops: Sequence[DataFrame], iterations: int, damping: float
-) -> DataFrame:
-    """Weighted PageRank: the `score` of each of the `nodes` (node, out_weight), totalling 1.
-
-    The weights between nodes are the product of the sparse matrices `hops` (source, target,
-    weight). One hop is a plain edge list; with two, a dense block can pass through one junction.
-
-    A node without outgoing weight passes its score to all nodes equally. Until the last iteration
-    these dead ends are lumped into one pool with an edge to every node (Ipsen and Selee, 2007). An
-    iteration is then just a join and a sum per hop, and no total has to be fetched in between.
-    """
-    count = max(nodes.row_count, 1)
-    holders = store(
-        nodes.rows.selectExpr(
-            "node", "out_weight", f"if(out_weight = 0, {_POOL}, {_holder('node')}) AS holder"
-        )
-    )
-    *earlier, last = hops
-    passages = [*map(_passage, earlier), _last_passage(last, holders, count, damping)]
-    with ExitStack() as cleanup:
-        joins = [cleanup.enter_context(RepeatedJoin(edges, ["holder"])) for edges in passages]
-
-        def arrivals(amounts: DataFrame) -> DataFrame:
-            sent = joins[0].join(amounts, fits_broadcast=holders.fits_broadcast)
-            for join in joins[1:]:
-                passed = aggregate(sent, ["receiver"], amount="sum(amount * weight)")
-                sent = join.join(passed.toDF("holder", "amount"), fits_broadcast=False)
-            return sent.selectExpr("*", f"base + {damping!r}D * amount * weight AS score")
-
-        start = holders.rows.selectExpr("holder AS receiver", "out_weight", f"1 / {count} AS score")
-        amounts = iterate(_amounts(start), lambda held: _amounts(arrivals(held)), iterations - 1)
-        return materialize(aggregate(arrivals(amounts), ["node"], score="sum(score)"))
-
-
-def _holder(node: str) -> str:
-    """The name under which a node holds its score; it is never that of the pool."""
-    return f"concat(':', {node})"
-
-
-def _amounts(arrivals: DataFrame) -> DataFrame:
-    """What each holder passes on per unit of edge weight. The pool's edges weigh 1 in all."""
-    per_weight = "sum(score) / coalesce(nullif(max(out_weight), 0), 1)"
-    return aggregate(arrivals, ["receiver"], amount=per_weight).toDF("holder", "amount")
-
-
-def _passage(hop: DataFrame) -> DataFrame:
-    """A hop that is not the last, through which the pool passes unchanged."""
-    edges = hop.selectExpr(_holder("source"), _holder("target"), "weight")
-    pool = hop.sparkSession.sql(f"SELECT {_POOL}, {_POOL}, 1")
-    return edges.union(pool).toDF("holder", "receiver", "weight")
-
-
-def _last_passage(hop: DataFrame, holders: StoredTable, count: int, damping: float) -> DataFrame:
-    """The edges that end in a `node`. Those from the pool also bring each node its `base` score."""
-    edges = hop.selectExpr(f"{_holder('source')} AS holder", "target AS node", "weight", "0D AS base")
-    from_pool = holders.rows.selectExpr(
-        f"{_POOL} AS holder", "node", f"1 / {count} AS weight", f"{1 - damping!r}D / {count} AS base"
-    )
-    receivers = holders.rows.withColumnRenamed("holder", "receiver")
-    both = stack(edges, from_pool)
-    by_node = KeyJoiner(both, ["node"])
-    return materialize(by_node.join(both, receivers, fits_broadcast=holders.fits_broadcast))
+    return everyone.distinct()

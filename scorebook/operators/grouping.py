@@ -1,16 +1,10 @@
-"""Aggregation, and the combining of tables by aggregation."""
+"""Combining tables by aggregation rather than by joins."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-
-from scorebook.functions.expressions import column_list, literal, named_columns, quoted
-
-
-def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by `keys` and compute one SQL aggregate per keyword, named after it."""
-    return frame.groupBy(*keys).agg(*named_columns(**measures))
+from pyspark.sql import functions as F
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -25,14 +19,11 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Like `stack`, with a first column `label` that names the frame each row came from."""
-    return stack(
-        *(rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items())
-    )
+    return stack(*(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()))
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by `order`. Each task passes on one row per key."""
-    values = column_list(name for name in frame.columns if name not in keys)
-    ordering = column_list(order)
-    latest = aggregate(frame, keys, _latest=f"max_by(struct({values}), struct({ordering}))")
-    return latest.selectExpr(*map(quoted, keys), "_latest.*")
+    values = F.struct(*(name for name in frame.columns if name not in keys))
+    latest = frame.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
+    return latest.select(*keys, "_latest.*")

@@ -9,15 +9,13 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import column_list, quoted
-from scorebook.operators.grouping import aggregate
 from scorebook.workspace import StoredTable, store
 
-# Heavy keys are found by counting rows per hash bucket, which needs no shuffle to speak of and
-# bounds what is broadcast about them.
+# Heavy keys are found by counting rows per hash bucket. That bounds what each task passes on, and
+# what is broadcast about them.
 BUCKETS = 65_536
 
 # A bucket is heavy beyond this many rows and this many times the mean, and is cut to that size.
@@ -38,51 +36,63 @@ class KeyJoiner:
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, fits_broadcast: bool
     ) -> DataFrame:
+        """Broadcast `lookup` if the caller has proof that it fits, and else join by salts."""
         if fits_broadcast:
             return rows.join(F.broadcast(lookup), self._keys, how)
         return self.salt(rows).join(self.copy_per_salt(lookup), self.salted_keys, how).drop("_salt")
 
     @property
     def salted_keys(self) -> list[str]:
+        """The columns to join on. Where no key is heavy, there is no salt."""
         return self._keys if self._heavy_buckets is None else [*self._keys, "_salt"]
 
     def salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
         # The partition number spreads even identical rows and, unlike a random number, is the same
         # when a lost task runs again.
-        spread = f"hash({column_list(rows.columns)}, spark_partition_id())"
-        return self._with_salt(rows, f"pmod({spread}, coalesce(_salts, 1))")
+        spread = F.hash(*rows.columns, F.spark_partition_id())
+        return self._with_salt(rows, F.pmod(spread, "_salts"))
 
     def copy_per_salt(self, lookup: DataFrame) -> DataFrame:
-        return self._with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        """Repeat each lookup row for every salt of its key."""
+        return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
 
-    def _with_salt(self, frame: DataFrame, salt: str) -> DataFrame:
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         if self._heavy_buckets is None:
             return frame
-        marked = self._with_bucket(frame).join(F.broadcast(self._heavy_buckets), "_bucket", "left")
-        return marked.selectExpr(*map(quoted, frame.columns), f"{salt} AS _salt")
-
-    def _with_bucket(self, frame: DataFrame) -> DataFrame:
+        return (
+            frame.withColumn("_bucket", self._bucket())
+            .join(F.broadcast(self._heavy_buckets), "_bucket", "left")
+            .fillna({"_salts": 1})
+            .select(*frame.columns, salt.alias("_salt"))
+        )
+
+    def _bucket(self) -> Column:
         # Equal keys hash alike only if they have the same type on both sides.
         types = dict(self._rows.dtypes)
-        keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in self._keys)
-        return frame.selectExpr("*", f"pmod(xxhash64({keys}), {BUCKETS}) AS _bucket")
+        keys = (F.col(key).try_cast(types[key]) for key in self._keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
 
     @cached_property
     def _heavy_buckets(self) -> DataFrame | None:
         """The number of `_salts` of each heavy bucket, if there is one."""
-        sizes = aggregate(self._with_bucket(self._rows), ["_bucket"], size="count(*)")
-        counted = store(sizes, total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)")
-        limit = max(ROWS_PER_SALT, TIMES_THE_MEAN * counted.measured["total"] // BUCKETS)
-        if counted.measured["largest"] <= limit:
+        sizes = store(
+            self._rows.groupBy(self._bucket().alias("_bucket")).count(),
+            total=F.zeroifnull(F.sum("count")),
+            largest=F.zeroifnull(F.max("count")),
+        )
+        limit = max(ROWS_PER_SALT, TIMES_THE_MEAN * sizes.measured["total"] // BUCKETS)
+        if sizes.measured["largest"] <= limit:
             return None
-        heavy = counted.rows.where(f"size > {limit}")
-        return heavy.selectExpr("_bucket", f"int(ceil(size / {limit})) AS _salts")
+        salts = F.ceil(F.col("count") / limit).cast("int")
+        return sizes.rows.where(F.col("count") > limit).select("_bucket", salts.alias("_salts"))
 
 
 class RepeatedJoin:
     """Rows that a loop joins to a new lookup in every pass. Use it in a `with` block.
 
-    The rows are shuffled by their keys once and then cached, so a pass moves only the lookup.
+    Unless the lookups can be broadcast, the rows are shuffled by their keys once and then cached,
+    so that a pass moves only the lookup.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -103,6 +113,7 @@ class RepeatedJoin:
         return self._placed().drop("_salt")
 
     def join(self, lookup: DataFrame, *, fits_broadcast: bool) -> DataFrame:
+        """The rows that have a partner in `lookup`, with its columns."""
         if fits_broadcast:
             return self._joiner.join(self._rows, lookup, fits_broadcast=True)
         copied = self._joiner.copy_per_salt(lookup).hint("merge")
@@ -123,9 +134,19 @@ def lookup_join(
     return KeyJoiner(rows, keys).join(rows, lookup.rows, how, fits_broadcast=lookup.fits_broadcast)
 
 
-def with_group_measures(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Add its group's aggregates to each row with a full key, without gathering any group."""
-    return lookup_join(rows, store(aggregate(rows, keys, **measures)), keys)
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a lookup that is about as large as they are, and not worth measuring."""
+    return KeyJoiner(rows, keys).join(rows, lookup, how, fits_broadcast=False)
+
+
+def with_group_measures(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Add its group's aggregates to each row with a full key.
+
+    A window would do the same, but only by gathering each group in one task.
+    """
+    return lookup_join(rows, store(rows.groupBy(*keys).agg(*measures)), keys)
 
 
 def restrict(rows: DataFrame, values: StoredTable) -> DataFrame:

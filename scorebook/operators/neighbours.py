@@ -8,13 +8,14 @@ linear in the points however they cluster, even where many of them coincide.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import aggregate
+from scorebook.functions.expressions import add_up
 from scorebook.workspace import StoredTable, store
 
-# In three dimensions, these many curves and candidates on either side find about 99% of the true
-# five nearest neighbours.
+# In three dimensions, these many curves and extra candidates on either side find about 99% of the
+# true five nearest neighbours.
 CURVES = 5
 EXTRA_REACH = 3
 
@@ -26,35 +27,45 @@ MAX_DIMENSIONS = 5
 def nearest_neighbours(
     points: DataFrame, id_column: str, coordinates: Sequence[str], count: int
 ) -> DataFrame:
-    """For each point, `count` others as `place`, `neighbour` and their true Euclidean `distance`."""
+    """For each point, `count` others as `place`, `neighbour` and true Euclidean `distance`."""
     if not 1 <= len(coordinates) <= MAX_DIMENSIONS:
         raise ValueError(f"Give 1 to {MAX_DIMENSIONS} coordinates, not {len(coordinates)}")
     axes = [f"x{index}" for index in range(len(coordinates))]
     stored = store(
         points.select(id_column, *coordinates).toDF("id", *axes),
-        lowest=f"min(array_min(array({', '.join(axes)})))",
-        highest=f"max(array_max(array({', '.join(axes)})))",
+        lowest=F.min(F.array_min(F.array(*axes))),
+        highest=F.max(F.array_max(F.array(*axes))),
     )
-    slices = min(math.ceil((stored.row_count + 1) * CURVES / POINTS_PER_SLICE), MAX_SLICES)
-    order = ["curve", "coarse_code", "fine_code", "id"]
-    sliced = _on_curves(stored, axes).repartitionByRange(slices, *order)
+    from_all_curves = F.array_distinct(F.sort_array(F.flatten(F.collect_list("closest"))))
+    return (
+        _closest_per_curve(stored, axes, count)
+        .groupBy("id")
+        .agg(F.slice(from_all_curves, 1, count).alias("closest"))
+        .select("id", F.posexplode("closest").alias("index", "found"))
+        .select("id", F.col("index") + 1, "found.neighbour", "found.distance")
+        .toDF(id_column, "place", "neighbour", "distance")
+    )
+
 
+def _closest_per_curve(points: StoredTable, axes: Sequence[str], count: int) -> DataFrame:
+    """Per point and curve, the `closest` of the points beside it there."""
+    slices = min(math.ceil((points.row_count + 1) * CURVES / POINTS_PER_SLICE), MAX_SLICES)
+    order = ("coarse_code", "fine_code", "id")
     reach = count + EXTRA_REACH
-    beside = sliced.selectExpr("*", "spark_partition_id() AS slice").selectExpr(
-        "id",
-        *axes,
-        f"""collect_list(struct(id, {", ".join(axes)})) OVER (
-                PARTITION BY slice ORDER BY {", ".join(order)}
-                ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS candidates""",
-    )
-    squares = " + ".join(f"pow(other.{axis} - {axis}, 2)" for axis in axes)
-    measured = f"""transform(filter(candidates, other -> other.id != id),
-                             other -> struct(sqrt({squares}) AS distance, other.id AS neighbour))"""
-    per_curve = beside.selectExpr("id", f"slice(sort_array({measured}), 1, {count}) AS best")
-    merged = f"slice(array_distinct(sort_array(flatten(collect_list(best)))), 1, {count})"
-    best = aggregate(per_curve, ["id"], best=merged)
-    return best.selectExpr("id", "posexplode(best) AS (index, found)").selectExpr(
-        f"id AS {id_column}", "index + 1 AS place", "found.neighbour", "found.distance"
+    beside = Window.partitionBy("curve", "slice").orderBy(*order).rowsBetween(-reach, reach)
+
+    def measured(other: Column) -> Column:
+        distance = F.sqrt(add_up((other[axis] - F.col(axis)) ** 2 for axis in axes))
+        return F.struct(distance.alias("distance"), other["id"].alias("neighbour"))
+
+    others = F.filter("candidates", lambda other: other["id"] != F.col("id"))
+    closest = F.slice(F.sort_array(F.transform(others, measured)), 1, count)
+    return (
+        _on_curves(points, axes)
+        .repartitionByRange(slices, "curve", *order)
+        .withColumn("slice", F.spark_partition_id())
+        .withColumn("candidates", F.collect_list(F.struct("id", *axes)).over(beside))
+        .select("id", closest.alias("closest"))
     )
 
 
@@ -67,21 +78,22 @@ def _on_curves(points: StoredTable, axes: Sequence[str]) -> DataFrame:
     bits = 60 // max(len(axes), 3)
     lowest = float(points.measured["lowest"] or 0)
     span = float(points.measured["highest"] or 0) - lowest or 1.0
-    shifted = points.rows.selectExpr("*", f"explode(sequence(0, {CURVES - 1})) AS curve")
+    shift = F.col("curve") / CURVES
     cells = [
-        f"bigint((({axis} - {lowest!r}D) / {span!r}D + curve / {CURVES}) * {2 ** (2 * bits - 1)})"
+        (((F.col(axis) - lowest) / span + shift) * 2 ** (2 * bits - 1)).cast("bigint")
         for axis in axes
     ]
-    coarse = _interleave([f"shiftright({cell}, {bits})" for cell in cells])
-    fine = _interleave([f"{cell} & {2**bits - 1}" for cell in cells])
-    return shifted.selectExpr(
-        "id", *axes, "curve", f"{coarse} AS coarse_code", f"{fine} AS fine_code"
+    return points.rows.withColumn("curve", F.explode(F.lit(list(range(CURVES))))).withColumns(
+        {
+            "coarse_code": _interleave([F.shiftright(cell, bits) for cell in cells]),
+            "fine_code": _interleave([cell.bitwiseAND(2**bits - 1) for cell in cells]),
+        }
     )
 
 
-def _interleave(numbers: Sequence[str]) -> str:
+def _interleave(numbers: Sequence[Column]) -> Column:
     """Alternate the bits of n numbers: binary digits that are read in base 2^n lie n bits apart."""
-    return " + ".join(
-        f"shiftleft(bigint(conv(bin({number}), {2 ** len(numbers)}, 10)), {index})"
+    return add_up(
+        F.shiftleft(F.conv(F.bin(number), 2 ** len(numbers), 10).cast("bigint"), index)
         for index, number in enumerate(numbers)
     )

@@ -2,66 +2,70 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import column_list, quoted
-from scorebook.operators.grouping import aggregate, stack
 from scorebook.operators.joins import lookup_join
 from scorebook.workspace import materialize, store
 
 # The most values of one group that are ever gathered in one place.
 MAX_GATHERED_ROWS = 10_000
 
+Order = Sequence[Column | str]
+
 
 def top_per_group(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], count: int, ties: bool = False
+    frame: DataFrame, group: Sequence[str], order: Order, count: int, ties: bool = False
 ) -> DataFrame:
-    """The first `count` rows of each group by the SQL sort items `order`, with their `place`.
+    """The first `count` rows of each group, with their `place`.
 
     With `ties`, equal rows share a place. Spark applies the limit in every task before the
     shuffle, so only candidates for the top ever meet in one place.
     """
-    function = "rank" if ties else "row_number"
-    window = f"PARTITION BY {column_list(group)} ORDER BY {', '.join(order)}"
-    ranked = frame.selectExpr("*", f"{function}() OVER ({window}) AS place")
-    return ranked.where(f"place <= {count}")
+    place = (F.rank() if ties else F.row_number()).over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
 def with_running_total(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str, /, **sums
+    frame: DataFrame, group: Sequence[str], order: Order, amount: Column, /, **group_sums: Column
 ) -> DataFrame:
-    """Add `name`, the total of `amount` over the group's rows up to and including each row.
+    """Add `running_total`, the sum of `amount` over the group's rows up to and including each.
+
+    `order` must tell a group's rows apart, and group keys must not be null. Each keyword adds the
+    sum of its expression over the whole group.
 
-    The SQL expressions `order` sort ascending, nulls first, and must tell a group's rows apart.
-    The rows are cut into evenly sized slices of that order. Each slice is totalled on its own and
-    then shifted by the totals of the slices before it, so no task sorts a whole group. Each
-    keyword adds the total of its expression over the whole group. Group keys must not be null.
+    The rows are cut into evenly sized slices of the order. Each slice is summed on its own and
+    then shifted by the sums of the slices before it, so no task sorts a whole group.
     """
-    keys = column_list(group)
-    ranged = frame.repartitionByRange(*group, *map(F.expr, order))
+    ranged = frame.repartitionByRange(*group, *order)
     # Slice borders come from a sample, so they are fixed by storing before they are used twice.
-    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-    slice_sums = {total: f"sum({term})" for total, term in {"_total": amount, **sums}.items()}
-    offsets = aggregate(sliced, [*group, "_slice"], **slice_sums).selectExpr(
-        *map(quoted, group),
-        "_slice",
-        f"sum(_total) OVER (PARTITION BY {keys} ORDER BY _slice) - _total AS _before",
-        *(f"sum({total}) OVER (PARTITION BY {keys}) AS {total}" for total in sums),
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    slice_key = [*group, "_slice"]
+
+    slices = sliced.groupBy(*slice_key).agg(
+        F.sum(amount).alias("_sum"), *(F.sum(term).alias(name) for name, term in group_sums.items())
     )
-    within = sliced.selectExpr(
-        "*",
-        f"sum({amount}) OVER (PARTITION BY {keys}, _slice ORDER BY {', '.join(order)} "
-        "ROWS UNBOUNDED PRECEDING) AS _within",
+    whole_group = Window.partitionBy(*group)
+    offsets = slices.select(
+        *slice_key,
+        (F.sum("_sum").over(whole_group.orderBy("_slice")) - F.col("_sum")).alias("_before"),
+        *(F.sum(name).over(whole_group).alias(name) for name in group_sums),
     )
-    return within.join(offsets, [*group, "_slice"]).selectExpr(
-        *map(quoted, frame.columns), f"_before + _within AS {quoted(name)}", *sums
+
+    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sliced.withColumn("_within", F.sum(amount).over(so_far))
+        .join(offsets, slice_key)
+        .withColumn("running_total", F.col("_before") + F.col("_within"))
+        .select(*frame.columns, "running_total", *group_sums)
     )
 
 
-def with_place(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_place(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group 1, 2, 3 as `place`; see `with_running_total`."""
-    return with_running_total(frame, group, order, "1", "place")
+    counted = with_running_total(frame, group, order, F.lit(1))
+    return counted.withColumnRenamed("running_total", "place")
 
 
 def value_distribution(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -70,36 +74,39 @@ def value_distribution(frame: DataFrame, group: Sequence[str], value: str) -> Da
     `copies` rows hold the value, and `at_or_below` rows hold it or less. The group has
     `group_rows` rows, whose values add up to `group_total`. Neither keys nor values may be null.
     """
+    values = frame.groupBy(*group, value).agg(F.count("*").alias("copies"))
+    copies = F.col("copies")
     return with_running_total(
-        aggregate(frame, [*group, value], copies="count(*)"),
-        group,
-        [quoted(value)],
-        "copies",
-        "at_or_below",
-        group_rows="copies",
-        group_total=f"copies * {quoted(value)}",
-    )
+        values, group, [value], copies, group_rows=copies, group_total=copies * F.col(value)
+    ).withColumnRenamed("running_total", "at_or_below")
 
 
-def nth_value(value: str, position: str) -> str:
-    """Aggregate over a `value_distribution`: the value at a position, counted from 1 upwards."""
-    return f"min({value}) FILTER (WHERE at_or_below >= {position})"
+def lower_middle(value: str) -> Column:
+    """Aggregate over a `value_distribution`: the middle value, or the lower of the two."""
+    return F.min(F.when(2 * F.col("at_or_below") >= F.col("group_rows"), F.col(value)))
 
 
-def lower_median(frame: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's exact median, the lower middle value of an even number.
+def upper_middle(value: str) -> Column:
+    """Aggregate over a `value_distribution`: the middle value, or the upper of the two."""
+    return F.min(F.when(2 * F.col("at_or_below") > F.col("group_rows"), F.col(value)))
+
+
+def lower_median(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact `median`, the lower middle value of an even number.
 
     Made for many small groups among a few huge ones: a small group is sorted in one piece, and
     only the huge ones take the longer way through `value_distribution`.
     """
-    column = quoted(value)
-    in_one_piece = f"get(sort_array(collect_list({column})), int((count({column}) - 1) div 2))"
-    huge = store(aggregate(frame, group, _rows="count(*)").where(f"_rows > {MAX_GATHERED_ROWS}"))
+
+    def in_one_piece(rows: DataFrame) -> DataFrame:
+        middle = F.floor((F.count(value) - 1) / 2).cast("int")
+        ordered = F.sort_array(F.collect_list(value))
+        return rows.groupBy(*group).agg(F.get(ordered, middle).alias("median"))
+
+    huge = store(frame.groupBy(*group).count().where(F.col("count") > MAX_GATHERED_ROWS))
     if huge.row_count == 0:
-        return aggregate(frame, group, **{name: in_one_piece})
-    small_groups = lookup_join(frame, huge, group, "left_anti")
+        return in_one_piece(frame)
     distribution = value_distribution(lookup_join(frame, huge, group, "left_semi"), group, value)
-    return stack(
-        aggregate(small_groups, group, **{name: in_one_piece}),
-        aggregate(distribution, group, **{name: nth_value(column, "(group_rows + 1) div 2")}),
+    return in_one_piece(lookup_join(frame, huge, group, "left_anti")).unionByName(
+        distribution.groupBy(*group).agg(lower_middle(value).alias("median"))
     )

@@ -1,72 +1,85 @@
 """All-star games and the Hall of Fame."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate
-from scorebook.plans.reports.hall_of_fame_pitchers import allstar_seasons, induction_years
+from scorebook.functions.baseball import career
+from scorebook.functions.expressions import filled, sum_if
+from scorebook.plans.reports.hall_of_fame_pitchers import allstar_seasons
 from scorebook.sources.extracts import ALLSTAR_GAMES, INDUCTIONS, PITCHING_ERA
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
 
 def allstar_against_other_years(spark: SparkSession, source: Source) -> DataFrame:
     """For every all-star pitcher, inducted or not, the ERA in all-star years and in the others."""
-    seasons = allstar_seasons(ALLSTAR_GAMES.read(spark, source), PITCHING_ERA.read(spark, source))
 
-    def mean_era(years: str) -> str:
-        return f"try_divide(sum(if({years}, era_total, 0)), sum(if({years}, era_count, 0)))"
+    def mean_era(years: Column) -> Column:
+        return F.try_divide(sum_if(years, "era_total"), sum_if(years, "era_count"))
 
-    careers = aggregate(
-        seasons.where("era_count > 0"),
-        ["playerid"],
-        star_years="count_if(games > 0)",
-        other_years="count_if(games = 0)",
-        star_era=mean_era("games > 0"),
-        other_era=mean_era("games = 0"),
+    is_star_year = F.col("games") > 0
+    inductees = INDUCTIONS.read(spark, source).select("playerid", F.lit(True).alias("inducted"))
+    return (
+        allstar_seasons(ALLSTAR_GAMES.read(spark, source), PITCHING_ERA.read(spark, source))
+        .where(F.col("era_count") > 0)
+        .groupBy("playerid")
+        .agg(
+            F.count_if(is_star_year).alias("star_years"),
+            F.count_if(~is_star_year).alias("other_years"),
+            mean_era(is_star_year).alias("star_era"),
+            mean_era(~is_star_year).alias("other_era"),
+        )
+        .where(F.col("star_years") > 0)
+        .join(inductees.distinct(), "playerid", "left")
+        .fillna({"inducted": False})
     )
-    inductees = induction_years(INDUCTIONS.read(spark, source))
-    marked = careers.where("star_years > 0").join(
-        inductees.selectExpr("playerid", "true AS inducted"), "playerid", "left"
-    )
-    return marked.fillna({"inducted": False})
 
 
 def allstar_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Runs of consecutive seasons in which a player played an all-star game."""
-    games = ALLSTAR_GAMES.read(spark, source).where(filled(*PLAYER_SEASON))
     # Within a streak, the year and the number of all-star seasons so far rise in step.
-    seasons = aggregate(games, PLAYER_SEASON, games="count(*)").selectExpr(
-        "*", "bigint(yearid) - row_number() OVER (PARTITION BY playerid ORDER BY yearid) AS streak"
-    )
-    streaks = aggregate(
-        seasons,
-        ["playerid", "streak"],
-        first_year="min(yearid)",
-        last_year="max(yearid)",
-        seasons="count(*)",
-        games="sum(games)",
+    streak = F.col("yearid").cast("bigint") - F.row_number().over(career())
+    return (
+        ALLSTAR_GAMES.read(spark, source)
+        .where(filled(*PLAYER_SEASON))
+        .groupBy(*PLAYER_SEASON)
+        .agg(F.count("*").alias("games"))
+        .withColumn("streak", streak)
+        .groupBy("playerid", "streak")
+        .agg(
+            F.min("yearid").alias("first_year"),
+            F.max("yearid").alias("last_year"),
+            F.count("*").alias("seasons"),
+            F.sum("games").alias("games"),
+        )
+        .drop("streak")
     )
-    return streaks.drop("streak")
 
 
 def hall_of_fame_ballot_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Each candidate's way to induction: ballots stood, best vote share, wait after playing."""
-    candidates = aggregate(
-        read_table(spark, source, "hall_of_fame").where(filled(*PLAYER_SEASON)),
-        ["playerid"],
-        years="collect_set(yearid)",
-        induction_year=f"min(yearid) FILTER (WHERE {INDUCTIONS.condition})",
-        best_share="max(try_divide(votes, ballots)) FILTER (WHERE ballots > 0)",
+    """Each candidate's way to induction: ballots stood, best vote share, wait after playing.
+
+    `ballot_years` counts the years on a ballot up to the first induction, or all if there is none.
+    """
+    vote_share = F.when(F.col("ballots") > 0, F.try_divide("votes", "ballots"))
+    candidates = (
+        read_table(spark, source, "hall_of_fame")
+        .where(filled(*PLAYER_SEASON))
+        .groupBy("playerid")
+        .agg(
+            F.collect_set("yearid").alias("years"),
+            F.min(F.when(INDUCTIONS.matches(), F.col("yearid"))).alias("induction_year"),
+            F.max(vote_share).alias("best_share"),
+        )
     )
     appearances = read_table(spark, source, "appearances")
-    careers = aggregate(appearances, ["playerid"], last_season="max(yearid)")
-    stood = "filter(years, year -> induction_year IS NULL OR year <= induction_year)"
-    return candidates.join(careers, "playerid", "left").selectExpr(
+    careers = appearances.groupBy("playerid").agg(F.max("yearid").alias("last_season"))
+    stood = F.filter("years", lambda year: year <= F.coalesce("induction_year", year))
+    return candidates.join(careers, "playerid", "left").select(
         "playerid",
-        "array_min(years) AS first_ballot",
+        F.array_min("years").alias("first_ballot"),
         "induction_year",
-        f"bigint(size({stood})) AS ballot_years",
+        F.size(stood).cast("bigint").alias("ballot_years"),
         "best_share",
         "last_season",
-        "try_subtract(induction_year, last_season) AS years_waited",
+        F.try_subtract("induction_year", "last_season").alias("years_waited"),
     )

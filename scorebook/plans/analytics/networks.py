@@ -1,34 +1,38 @@
 """Who played with whom, and where players move."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.baseball import IDENTIFIED_PLAYER
+from scorebook.functions.baseball import career, is_identified
 from scorebook.functions.expressions import filled
-from scorebook.operators.graph import linked_members, nearest_origins, page_rank
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.graph import linked_members, nearest_origins
 from scorebook.operators.joins import lookup_join
+from scorebook.operators.page_rank import page_rank
 from scorebook.sources.extracts import INDUCTIONS
-from scorebook.sources.tables import TEAM_SEASON, Source, read_table
-from scorebook.workspace import materialize, store
+from scorebook.sources.tables import PLAYER_SEASON, TEAM_SEASON, Source, read_table
+from scorebook.workspace import store
 
 DRAW_ITERATIONS = 20
 DAMPING = 0.85
 
-# A winter is the step from one of a player's years to the next. Up to this many teams in the two
-# years, its moves are listed one by one. Beyond that they pass through a junction instead.
-MAX_TEAMS_PER_WINTER = 8
-WINTER = ("playerid", "winter")
+# The moves of a player with up to this many rows are listed one by one. Those of any other player
+# pass through junctions, which count the same moves without pairing the teams.
+MAX_LISTED_CAREER_ROWS = 64
 
 
-def roster_rows(appearances: DataFrame) -> DataFrame:
-    """The rows that put one known person on one team in one season."""
-    return appearances.where(f"{IDENTIFIED_PLAYER} AND {filled(*TEAM_SEASON)}")
+def roster_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The appearances that put one known person on one team in one season."""
+    return (
+        read_table(spark, source, "appearances")
+        .where(is_identified() & filled(*TEAM_SEASON))
+        .select("playerid", *TEAM_SEASON)
+    )
 
 
-def roster_memberships(appearances: DataFrame) -> DataFrame:
+def roster_memberships(spark: SparkSession, source: Source) -> DataFrame:
     """Each player as a `member` of the `group` that is a team's season."""
-    roster = "concat(yearid, ':', teamid) AS group"
-    return roster_rows(appearances).selectExpr("playerid AS member", roster)
+    roster = F.concat_ws(":", "yearid", "teamid")
+    return roster_rows(spark, source).select("playerid", roster).toDF("member", "group")
 
 
 def teammate_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,17 +40,16 @@ def teammate_groups(spark: SparkSession, source: Source) -> DataFrame:
 
     Leagues whose players share a group exchange players, so their figures can be compared.
     """
-    groups = linked_members(roster_memberships(read_table(spark, source, "appearances")))
-    return groups.selectExpr(
-        "member AS playerid", "least_member AS group_id", "members AS group_size"
+    return linked_members(roster_memberships(spark, source)).withColumnsRenamed(
+        {"member": "playerid", "least_member": "group_id", "members": "group_size"}
     )
 
 
 def hall_of_fame_distance(spark: SparkSession, source: Source) -> DataFrame:
     """For every player, the fewest teammate links to an inductee, and which inductee that is."""
-    memberships = roster_memberships(read_table(spark, source, "appearances"))
-    inductees = INDUCTIONS.read(spark, source).selectExpr("playerid AS member")
-    return nearest_origins(memberships, inductees).withColumnRenamed("member", "playerid")
+    inductees = INDUCTIONS.read(spark, source).withColumnRenamed("playerid", "member")
+    distances = nearest_origins(roster_memberships(spark, source), inductees)
+    return distances.withColumnRenamed("member", "playerid")
 
 
 def team_draw_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,72 +57,42 @@ def team_draw_scores(spark: SparkSession, source: Source) -> DataFrame:
 
     A move leads from each of a player's teams in one year to each other team in the next.
     """
-    ends = materialize(_winter_ends(read_table(spark, source, "appearances")))
-    winters = aggregate(ends, WINTER, teams="count(*)", origins="sum(leaves)", goals="sum(joins)")
-    wide = store(winters.where(f"teams > {MAX_TEAMS_PER_WINTER}"))
-    listed = materialize(_listed_moves(lookup_join(ends, wide, WINTER, "left_anti")))
-    routed = lookup_join(ends, wide, WINTER)
-
-    teams = materialize(_move_counts(ends, listed, routed))
-    hops = _hops_through_junctions(teams, listed, routed) if wide.row_count else [listed]
-    nodes = store(teams.selectExpr("teamid AS node", "moves_out AS out_weight"))
-    scores = page_rank(nodes, hops, DRAW_ITERATIONS, DAMPING)
-    return teams.join(scores.withColumnRenamed("node", "teamid"), "teamid")
-
-
-def _winter_ends(appearances: DataFrame) -> DataFrame:
-    """Per winter and team, as 0 or 1: whether the player `leaves` from it, and `joins` it after."""
-    sides = roster_rows(appearances).selectExpr(
-        "playerid", "teamid", "stack(2, bigint(yearid), 1, 0, yearid - 1L, 0, 1) AS (winter, l, j)"
+    rows = roster_rows(spark, source)
+    rovers = store(rows.groupBy("playerid").count().where(F.col("count") > MAX_LISTED_CAREER_ROWS))
+    ordinary, winters = rows, None
+    if rovers.row_count > 0:
+        ordinary = lookup_join(rows, rovers, ["playerid"], "left_anti")
+        winters = _winter_junctions(lookup_join(rows, rovers, ["playerid"], "left_semi"))
+    teams = rows.select(F.col("teamid").alias("node"))
+    scores = page_rank(teams, _listed_moves(ordinary), winters, DRAW_ITERATIONS, DAMPING)
+    return scores.withColumnsRenamed(
+        {"node": "teamid", "in_weight": "moves_in", "out_weight": "moves_out"}
     )
-    return aggregate(sides, [*WINTER, "teamid"], leaves="max(l)", joins="max(j)")
 
 
-def _listed_moves(ends: DataFrame) -> DataFrame:
-    winters = aggregate(
-        ends,
-        WINTER,
-        origins="collect_list(teamid) FILTER (WHERE leaves = 1)",
-        goals="collect_list(teamid) FILTER (WHERE joins = 1)",
-    )
-    departures = winters.selectExpr("explode(origins) AS source", "goals")
-    moves = departures.selectExpr("source", "explode(array_remove(goals, source)) AS target")
-    return aggregate(moves, ["source", "target"], weight="count(*)")
-
-
-def _move_counts(ends: DataFrame, listed: DataFrame, routed: DataFrame) -> DataFrame:
-    parts = stack(
-        ends.select("teamid"),
-        listed.selectExpr("source AS teamid", "weight AS moves_out"),
-        listed.selectExpr("target AS teamid", "weight AS moves_in"),
-        routed.selectExpr(
-            "teamid",
-            "leaves * (goals - joins) AS moves_out",
-            "joins * (origins - leaves) AS moves_in",
-        ),
+def _listed_moves(rows: DataFrame) -> DataFrame:
+    """The number of moves between any two teams, from careers that are known to be short."""
+    next_season = F.lead(F.struct("yearid", "teams")).over(career())
+    return (
+        rows.repartition("playerid")
+        .groupBy(*PLAYER_SEASON)
+        .agg(F.collect_set("teamid").alias("teams"))
+        .withColumn("next", next_season)
+        .where(F.col("next.yearid") - 1 == F.col("yearid"))
+        .withColumn("source", F.explode("teams"))
+        .withColumn("target", F.explode("next.teams"))
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
+        .agg(F.count("*").alias("weight"))
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("moves_in", "moves_out")}
-    return aggregate(parts, ["teamid"], **totals)
-
 
-def _hops_through_junctions(
-    teams: DataFrame, listed: DataFrame, routed: DataFrame
-) -> list[DataFrame]:
-    """All moves in two hops, so that a winter with n teams takes O(n) rows and not n squared.
 
-    Its junction would also lead from a team back to itself, which a weight of -1 cancels.
-    """
-    junction, gate = "concat('winter:', winter, ':', playerid)", "concat('team:', {})".format
-    inward = [
-        listed.selectExpr("source", gate("target"), "weight"),
-        routed.where("leaves = 1").selectExpr("teamid", junction, "1L"),
-        routed.where("leaves = 1 AND joins = 1").selectExpr("teamid", gate("teamid"), "-1L"),
-    ]
-    outward = [
-        teams.selectExpr(gate("teamid"), "teamid", "1L"),
-        routed.where("joins = 1").selectExpr(junction, "teamid", "1L"),
-    ]
-    return [
-        materialize(stack(*(part.toDF("source", "target", "weight") for part in hop)))
-        for hop in (inward, outward)
-    ]
+def _winter_junctions(rows: DataFrame) -> DataFrame:
+    """One junction per player and winter, from the teams before it to the teams after it."""
+    year, is_before = F.col("yearid").cast("bigint"), F.col("is_before")
+    junction = F.concat_ws(":", F.when(is_before, year).otherwise(year - 1), "playerid")
+    return (
+        rows.withColumn("is_before", F.explode(F.lit([True, False])))
+        .groupBy(junction.alias("junction"), F.col("teamid").alias("node"))
+        .agg(F.bool_or(is_before).alias("is_source"), F.bool_or(~is_before).alias("is_target"))
+    )

@@ -1,16 +1,35 @@
 """What players are paid: by role, against their peers, over time, and how unequally."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from scorebook.functions.baseball import FIELDING, FULL_SEASON_OUTS, OTHER, PITCHING
-from scorebook.functions.expressions import filled, named_columns
-from scorebook.operators.grouping import aggregate, stack
-from scorebook.operators.joins import KeyJoiner, lookup_join
-from scorebook.operators.ranking import nth_value, top_per_group, value_distribution
-from scorebook.plans.analytics.pitching import ERA, workload_rows
-from scorebook.plans.analytics.seasons import SEASON_ROLE, game_rows, paid_rows, paid_seasons
+from pyspark.sql import functions as F
+
+from scorebook.functions.baseball import (
+    FIELDING,
+    FULL_SEASON_OUTS,
+    OTHER,
+    PITCHING,
+    career,
+    weighted_era,
+)
+from scorebook.functions.expressions import filled, sum_if
+from scorebook.operators.grouping import stack
+from scorebook.operators.joins import lookup_join, salted_join
+from scorebook.operators.ranking import (
+    lower_middle,
+    top_per_group,
+    upper_middle,
+    value_distribution,
+)
+from scorebook.plans.analytics.seasons import (
+    game_rows,
+    paid_rows,
+    paid_seasons,
+    season_pay,
+    season_role,
+    workload_rows,
+)
 from scorebook.sources.extracts import ALLSTAR_GAMES
-from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
+from scorebook.sources.tables import PLAYER_SEASON, Source
 from scorebook.workspace import materialize, store
 
 PEERS = ("yearid", "season_role")
@@ -24,13 +43,17 @@ PERCENTILE_ACCURACY = 2000
 
 def average_salaries_per_player(spark: SparkSession, source: Source) -> DataFrame:
     """Mean pay of infielders and pitchers per season, with every player counted exactly once."""
-    return aggregate(
-        paid_seasons(spark, source),
-        ["yearid"],
-        fielders=f"count_if(season_role = '{FIELDING}')",
-        pitchers=f"count_if(season_role = '{PITCHING}')",
-        fielding_pay=f"avg(pay) FILTER (WHERE season_role = '{FIELDING}')",
-        pitching_pay=f"avg(pay) FILTER (WHERE season_role = '{PITCHING}')",
+    fielding_pay = F.when(F.col("season_role") == FIELDING, F.col("pay"))
+    pitching_pay = F.when(F.col("season_role") == PITCHING, F.col("pay"))
+    return (
+        paid_seasons(spark, source)
+        .groupBy("yearid")
+        .agg(
+            F.count(fielding_pay).alias("fielders"),
+            F.count(pitching_pay).alias("pitchers"),
+            F.avg(fielding_pay).alias("fielding_pay"),
+            F.avg(pitching_pay).alias("pitching_pay"),
+        )
     )
 
 
@@ -40,122 +63,130 @@ def salary_rollup_by_role(spark: SparkSession, source: Source) -> DataFrame:
     A deal is a player's pay from one team in one league and season. `grain` tells a row's level.
     """
     levels = ("yearid", "lgid", "teamid")
-    salaries = paid_rows(read_table(spark, source, "salaries")).where(filled(*levels))
-    salaries = salaries.select("playerid", *levels, "salary")
-    games = game_rows(read_table(spark, source, "appearances"))
-    roles = aggregate(games, PLAYER_SEASON, season_role=SEASON_ROLE)
+    salaries = paid_rows(spark, source, "lgid", "teamid").where(filled(*levels))
+    roles = game_rows(spark, source).groupBy(*PLAYER_SEASON).agg(season_role())
+    by_role = [
+        F.zeroifnull(sum_if(F.col("season_role") == name, "worth")).alias(name.lower())
+        for name in (FIELDING, PITCHING, OTHER)
+    ]
     # Joining first lets the deals be formed where the join has put the rows, with no new shuffle.
-    paid = KeyJoiner(salaries, PLAYER_SEASON).join(salaries, roles, "left", fits_broadcast=False)
-    deals = aggregate(paid, ["playerid", *levels, "season_role"], worth="max(salary)")
-    totals = named_columns(
-        grain="decode(grouping_id(), 0, 'team', 1, 'league', 3, 'year', 'all')",
-        deals="count(*)",
-        **{
-            role.lower(): f"sum(if(coalesce(season_role, '{OTHER}') = '{role}', worth, 0))"
-            for role in (FIELDING, PITCHING, OTHER)
-        },
+    teams = (
+        salted_join(salaries, roles, PLAYER_SEASON, "left")
+        .fillna({"season_role": OTHER})
+        .groupBy("playerid", *levels, "season_role")
+        .agg(F.max("salary").alias("worth"))
+        .groupBy(*levels)
+        .agg(F.count("*").alias("deals"), *by_role)
+    )
+    figures = ("deals", "fielding", "pitching", "other")
+    grain = (
+        F.when(filled("teamid"), "team")
+        .when(filled("lgid"), "league")
+        .when(filled("yearid"), "year")
+        .otherwise("all")
+    )
+    return (
+        teams.rollup(*levels)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .select(grain.alias("grain"), *levels, *figures)
     )
-    rolled_up = deals.rollup(*levels).agg(*totals)
-    return rolled_up.select("grain", *levels, "deals", "fielding", "pitching", "other")
 
 
 def salary_against_role_average(spark: SparkSession, source: Source) -> DataFrame:
     """Set every player's pay against the mean and the exact distribution of season and role."""
     seasons = materialize(paid_seasons(spark, source))
-    standing = value_distribution(seasons, PEERS, "pay").selectExpr(
+    distribution = store(value_distribution(seasons, PEERS, "pay"))
+    peer_mean = F.col("group_total") / F.col("group_rows")
+    return lookup_join(seasons, distribution, [*PEERS, "pay"]).select(
+        "playerid",
         *PEERS,
         "pay",
-        "group_total / group_rows AS peer_mean",
-        "at_or_below / group_rows AS share_at_or_below",
-    )
-    return lookup_join(seasons, store(standing), [*PEERS, "pay"]).selectExpr(
-        "playerid", *PEERS, "pay", "peer_mean", "pay / peer_mean AS pay_ratio", "share_at_or_below"
+        peer_mean.alias("peer_mean"),
+        (F.col("pay") / peer_mean).alias("pay_ratio"),
+        (F.col("at_or_below") / F.col("group_rows")).alias("share_at_or_below"),
     )
 
 
 def top_earners_by_role(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best-paid pitchers and infielders of each season, and who of them was an all-star."""
-    rows = stack(
-        paid_rows(read_table(spark, source, "salaries")).select(*PLAYER_SEASON, "salary"),
-        game_rows(read_table(spark, source, "appearances")),
-        ALLSTAR_GAMES.read(spark, source).selectExpr("*", "true AS is_allstar_game"),
-    )
-    seasons = aggregate(
-        rows,
-        PLAYER_SEASON,
-        season_role=SEASON_ROLE,
-        pay="max(salary)",
-        allstar="count(is_allstar_game) > 0",
+    allstar_games = ALLSTAR_GAMES.read(spark, source).withColumn("is_allstar_game", F.lit(True))
+    candidates = (
+        stack(paid_rows(spark, source), game_rows(spark, source), allstar_games)
+        .groupBy(*PLAYER_SEASON)
+        .agg(season_role(), season_pay(), (F.count("is_allstar_game") > 0).alias("allstar"))
+        .where(filled("pay") & (F.col("season_role") != OTHER))
     )
-    candidates = seasons.where(f"pay IS NOT NULL AND season_role != '{OTHER}'")
-    best = top_per_group(candidates, PEERS, ["pay DESC", "playerid"], TOP_EARNERS)
+    best = top_per_group(candidates, PEERS, [F.desc("pay"), "playerid"], TOP_EARNERS)
     return best.select(*PEERS, "place", "playerid", "pay", "allstar")
 
 
 def salary_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Each player's pay against their previous paid season, across gaps and changes of team."""
-    best_deal = "min(struct(-salary AS negated, teamid IS NULL AS unnamed, teamid))"
-    salaries = paid_rows(read_table(spark, source, "salaries"))
-    seasons = aggregate(salaries, PLAYER_SEASON, deal=best_deal).selectExpr(
-        *PLAYER_SEASON, "deal.teamid", "-deal.negated AS pay"
-    )
-    career = "OVER (PARTITION BY playerid ORDER BY yearid)"
-    return seasons.selectExpr(
-        "*",
-        f"lag(yearid) {career} AS previous_year",
-        f"lag(pay) {career} AS previous_pay",
-        f"pay / lag(pay) {career} AS growth",
-        f"teamid != lag(teamid) {career} AS moved",
+    """Each player's pay against their previous paid season, across gaps and changes of team.
+
+    A season's `teamid` is the team that paid most; among equals, the first that has a name.
+    """
+    best_deal = F.min(F.struct(-F.col("salary"), F.isnull("teamid"), "teamid"))
+    return (
+        paid_rows(spark, source, "teamid")
+        .groupBy(*PLAYER_SEASON)
+        .agg(best_deal["teamid"].alias("teamid"), season_pay())
+        .select(
+            "*",
+            F.lag("yearid").over(career()).alias("previous_year"),
+            F.lag("pay").over(career()).alias("previous_pay"),
+            (F.col("pay") / F.lag("pay").over(career())).alias("growth"),
+            (F.col("teamid") != F.lag("teamid").over(career())).alias("moved"),
+        )
     )
 
 
 def salary_median_and_gini(spark: SparkSession, source: Source) -> DataFrame:
     """The exact median, top-tenth share and Gini coefficient of each season's pay."""
-    salaries = paid_rows(read_table(spark, source, "salaries"))
-    pay = aggregate(salaries, PLAYER_SEASON, pay="max(salary)")
-    lower = nth_value("pay", "(group_rows + 1) div 2")
-    upper = nth_value("pay", "group_rows div 2 + 1")
-    in_top_tenth = "greatest(least(copies, at_or_below - group_rows + (group_rows + 9) div 10), 0)"
+    seasons = paid_rows(spark, source).groupBy(*PLAYER_SEASON).agg(season_pay())
+    pay, copies = F.col("pay"), F.col("copies")
+    players, at_or_below = F.col("group_rows"), F.col("at_or_below")
+    total_pay = F.sum(copies * pay)
+
+    room_in_top_tenth = F.ceil(players / 10) - (players - at_or_below)
+    in_top_tenth = F.greatest(F.least(copies, room_in_top_tenth), F.lit(0))
     # The sum of 2i - n - 1 over the places i that the copies of one value take.
-    rank_weight = "double(copies) * (2 * at_or_below - copies - group_rows)"
-    return aggregate(
-        value_distribution(pay, ["yearid"], "pay"),
-        ["yearid"],
-        players="sum(copies)",
-        median_pay=f"({lower} + {upper}) / 2",
-        top_tenth_share=f"sum({in_top_tenth} * pay) / sum(copies * pay)",
-        gini=f"sum({rank_weight} * pay) / (sum(copies) * sum(copies * pay))",
+    rank_weight = copies.cast("double") * (2 * at_or_below - copies - players)
+    return (
+        value_distribution(seasons, ["yearid"], "pay")
+        .groupBy("yearid")
+        .agg(
+            F.sum(copies).alias("players"),
+            ((lower_middle("pay") + upper_middle("pay")) / 2).alias("median_pay"),
+            (F.sum(in_top_tenth * pay) / total_pay).alias("top_tenth_share"),
+            (F.sum(rank_weight * pay) / (F.sum(copies) * total_pay)).alias("gini"),
+        )
     )
 
 
 def approx_salary_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate pay percentiles per season and role, from sketches that merge across tasks."""
-    shares = ", ".join(map(str, PERCENTILES.values()))
-    sketched = aggregate(
-        paid_seasons(spark, source),
-        PEERS,
-        players="count(*)",
-        found=f"percentile_approx(pay, array({shares}), {PERCENTILE_ACCURACY})",
-    )
-    return sketched.selectExpr(
-        *PEERS, "players", *(f"found[{index}] AS {name}" for index, name in enumerate(PERCENTILES))
+    found = F.percentile_approx("pay", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    percentiles = (found[index].alias(name) for index, name in enumerate(PERCENTILES))
+    return (
+        paid_seasons(spark, source).groupBy(*PEERS).agg(F.count("*").alias("players"), *percentiles)
     )
 
 
 def pay_against_era_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Per season, the least-squares line and correlation of log pay on ERA over full seasons."""
-    both = stack(
-        paid_rows(read_table(spark, source, "salaries")).select(*PLAYER_SEASON, "salary"),
-        workload_rows(read_table(spark, source, "pitching")).select(*PLAYER_SEASON, "er", "ipouts"),
+    points = (
+        stack(paid_rows(spark, source), workload_rows(spark, source))
+        .groupBy(*PLAYER_SEASON)
+        .agg(weighted_era().alias("era"), season_pay(), F.sum("ipouts").alias("outs"))
+        .where(filled("pay") & (F.col("outs") >= FULL_SEASON_OUTS))
     )
-    seasons = aggregate(both, PLAYER_SEASON, x=ERA, y="ln(max(salary))", outs="sum(ipouts)")
+    x, y = F.col("era"), F.ln("pay")
     # Equal values are recognised as such, and not by a variance that rounding may keep above 0.
-    return aggregate(
-        seasons.where(f"y IS NOT NULL AND outs >= {FULL_SEASON_OUTS}"),
-        ["yearid"],
-        pitchers="count(*)",
-        slope="if(min(x) < max(x), regr_slope(y, x), NULL)",
-        intercept="if(min(x) < max(x), regr_intercept(y, x), NULL)",
-        correlation="""if(min(x) < max(x) AND min(y) < max(y),
-                          try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)""",
+    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return points.groupBy("yearid").agg(
+        F.count("*").alias("pitchers"),
+        F.when(x_varies, F.regr_slope(y, x)).alias("slope"),
+        F.when(x_varies, F.regr_intercept(y, x)).alias("intercept"),
+        F.when(x_varies & y_varies, correlation).alias("correlation"),
     )

@@ -1,19 +1,23 @@
 """Pitchers' rankings, careers and earned run averages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from scorebook.functions.baseball import (
     FULL_SEASON_OUTS,
-    HAS_WORKLOAD,
-    IDENTIFIED_PLAYER,
+    career,
+    has_workload,
+    is_identified,
     per_game,
+    weighted_era,
     win_loss,
 )
-from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.functions.expressions import filled, sum_if
+from scorebook.operators.grouping import stack
 from scorebook.operators.joins import RepeatedJoin
 from scorebook.operators.ranking import top_per_group, with_place
-from scorebook.plans.reports.top_ten_pitchers import RANKING_ORDER, pitcher_figures, team_totals
+from scorebook.plans.analytics.seasons import workload_rows
+from scorebook.plans.reports.top_ten_pitchers import pitcher_figures, ranking_order, team_totals
 from scorebook.sources.extracts import POSTSEASON_RECORDS, REGULAR_RECORDS
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 from scorebook.workspace import materialize, store
@@ -23,86 +27,97 @@ LEAGUE_LEADERS = 10
 STRETCH_YEARS = 3
 ADJUSTMENT_ITERATIONS = 10
 
-# Aggregate over `workload_rows`: the ERA weighted by outs.
-ERA = per_game("sum(er)", "sum(ipouts)")
-
-
-def workload_rows(pitching: DataFrame) -> DataFrame:
-    """The rows of a known player and season that have earned runs and at least one out."""
-    return pitching.where(f"{filled(*PLAYER_SEASON)} AND {HAS_WORKLOAD}")
-
 
 def postseason_pitcher_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """The full yearly ranking behind the top-ten report, with each pitcher's own figures."""
     regular, post = REGULAR_RECORDS.read(spark, source), POSTSEASON_RECORDS.read(spark, source)
-    figures = pitcher_figures(team_totals(regular, post))
-    ranked = with_place(figures, ["yearid"], RANKING_ORDER)
-    return ranked.selectExpr("yearid", "playerid", "place", "* EXCEPT (yearid, playerid, place)")
+    ranked = with_place(pitcher_figures(team_totals(regular, post)), ["yearid"], ranking_order())
+    figures = ("regular_era", "regular_win_loss", "post_era", "post_win_loss")
+    return ranked.select("yearid", "playerid", "place", *figures)
 
 
 def league_era_leaders(spark: SparkSession, source: Source) -> DataFrame:
-    """The ten lowest full-season ERAs of every league and season, beside the league's own ERA."""
-    rows = workload_rows(read_table(spark, source, "pitching")).where(filled("lgid"))
-    pitchers = aggregate(rows, [*LEAGUE_SEASON, "playerid"], outs="sum(ipouts)", era=ERA)
-    qualified = pitchers.where(f"outs >= {FULL_SEASON_OUTS}")
-    leaders = top_per_group(qualified, LEAGUE_SEASON, ["era"], LEAGUE_LEADERS, ties=True)
-    compared = leaders.join(aggregate(rows, LEAGUE_SEASON, league_era=ERA), list(LEAGUE_SEASON))
-    return compared.select(*LEAGUE_SEASON, "playerid", "place", "outs", "era", "league_era")
+    """The ten lowest full-season ERAs of every league and season, beside the league's own ERA.
+
+    Equal ERAs share a place, so ties may give more than ten rows.
+    """
+    rows = workload_rows(spark, source, "lgid").where(filled("lgid"))
+    leagues = rows.groupBy(*LEAGUE_SEASON).agg(weighted_era().alias("league_era"))
+    qualified = (
+        rows.groupBy(*LEAGUE_SEASON, "playerid")
+        .agg(F.sum("ipouts").alias("outs"), weighted_era().alias("era"))
+        .where(F.col("outs") >= FULL_SEASON_OUTS)
+    )
+    return (
+        top_per_group(qualified, LEAGUE_SEASON, ["era"], LEAGUE_LEADERS, ties=True)
+        .join(leagues, list(LEAGUE_SEASON))
+        .select(*LEAGUE_SEASON, "playerid", "place", "outs", "era", "league_era")
+    )
 
 
 def pitcher_careers(spark: SparkSession, source: Source) -> DataFrame:
     """One career line per pitcher: span, teams in order, record, and ERA in both phases."""
-    regular = read_table(spark, source, "pitching").where(filled(*PLAYER_SEASON))
-    post = workload_rows(read_table(spark, source, "pitching_post"))
-    both = stack(
-        regular.select(*PLAYER_SEASON, "teamid", "w", "l", "er", "ipouts"),
-        post.selectExpr("playerid", "er AS post_er", "ipouts AS post_outs"),
+    arrivals = F.collect_list(F.when(filled("teamid"), F.struct(F.array_min("years"), "teamid")))
+    team_path = F.when(F.count("teamid") > 0, F.array_join(F.sort_array(arrivals)["teamid"], ">"))
+    years = F.array_distinct(F.flatten(F.collect_list("years")))
+    wins, losses = F.zeroifnull(F.sum("w")), F.zeroifnull(F.sum("l"))
+    return (
+        _totals_per_team(spark, source)
+        .groupBy("playerid")
+        .agg(
+            F.array_min(years).alias("first_year"),
+            F.array_max(years).alias("last_year"),
+            F.size(years).cast("bigint").alias("seasons"),
+            team_path.alias("team_path"),
+            wins.alias("wins"),
+            losses.alias("losses"),
+            win_loss(wins, losses).alias("win_loss"),
+            weighted_era().alias("era"),
+            per_game(F.sum("post_er"), F.sum("post_outs")).alias("post_era"),
+        )
+        .where(F.col("seasons") > 0)
     )
-    stays = aggregate(
-        both,
-        ["playerid", "teamid"],
-        years="collect_set(yearid)",
-        wins="coalesce(sum(w), 0)",
-        losses="coalesce(sum(l), 0)",
-        er=f"sum(er) FILTER (WHERE {HAS_WORKLOAD})",
-        ipouts=f"sum(ipouts) FILTER (WHERE {HAS_WORKLOAD})",
-        post_er="sum(post_er)",
-        post_outs="sum(post_outs)",
+
+
+def _totals_per_team(spark: SparkSession, source: Source) -> DataFrame:
+    """Per pitcher and team, the `years` and regular totals. Post-season totals go under no team."""
+    regular = read_table(spark, source, "pitching").where(filled(*PLAYER_SEASON))
+    post = (
+        read_table(spark, source, "pitching_post")
+        .where(filled(*PLAYER_SEASON) & has_workload())
+        .select("playerid", F.col("er").alias("post_er"), F.col("ipouts").alias("post_outs"))
     )
-    arrivals = "collect_list(struct(array_min(years), teamid)) FILTER (WHERE teamid IS NOT NULL)"
-    careers = aggregate(
-        stays,
-        ["playerid"],
-        first_year="min(array_min(years))",
-        last_year="max(array_max(years))",
-        seasons="bigint(size(array_distinct(flatten(collect_list(years)))))",
-        team_path=f"if(count(teamid) > 0, array_join(sort_array({arrivals}).teamid, '>'), NULL)",
-        wins="sum(wins)",
-        losses="sum(losses)",
-        win_loss=win_loss("sum(wins)", "sum(losses)"),
-        era=ERA,
-        post_era=per_game("sum(post_er)", "sum(post_outs)"),
+    return (
+        stack(regular, post)
+        .groupBy("playerid", "teamid")
+        .agg(
+            F.collect_set("yearid").alias("years"),
+            *(sum_if(has_workload(), name).alias(name) for name in ("er", "ipouts")),
+            *(F.sum(name).alias(name) for name in ("w", "l", "post_er", "post_outs")),
+        )
     )
-    return careers.where("seasons > 0")
 
 
 def rolling_three_season_era(spark: SparkSession, source: Source) -> DataFrame:
-    """Each pitcher's ERA over the latest three calendar years, with the best full stretch marked."""
-    rows = workload_rows(read_table(spark, source, "pitching"))
-    seasons = aggregate(rows, PLAYER_SEASON, er="sum(er)", ipouts="sum(ipouts)")
-    stretch = (
-        "OVER (PARTITION BY playerid ORDER BY bigint(yearid) "
-        f"RANGE {STRETCH_YEARS - 1} PRECEDING)"
-    )
-    stretches = seasons.selectExpr(
-        *PLAYER_SEASON,
-        f"int(count(*) {stretch}) AS seasons",
-        f"sum(ipouts) {stretch} AS outs",
-        f"{per_game(f'sum(er) {stretch}', f'sum(ipouts) {stretch}')} AS rolling_era",
-    )
-    best_first = "OVER (PARTITION BY playerid ORDER BY seasons DESC, rolling_era, yearid)"
-    return stretches.selectExpr(
-        "*", f"seasons = {STRETCH_YEARS} AND row_number() {best_first} = 1 AS peak"
+    """Each pitcher's ERA over the latest three calendar years, with the best full stretch marked.
+
+    A missed year is not replaced by an earlier one. Of equally good stretches the first is `peak`.
+    """
+    stretch = career().rangeBetween(1 - STRETCH_YEARS, Window.currentRow)
+    outs = F.sum("ipouts").over(stretch)
+    best_first = Window.partitionBy("playerid").orderBy(F.desc("seasons"), "rolling_era", "yearid")
+    is_peak = (F.col("seasons") == STRETCH_YEARS) & (F.row_number().over(best_first) == 1)
+    return (
+        workload_rows(spark, source)
+        .groupBy(*PLAYER_SEASON)
+        .agg(F.sum("er").alias("er"), F.sum("ipouts").alias("ipouts"))
+        .select(
+            *PLAYER_SEASON,
+            F.count("*").over(stretch).cast("int").alias("seasons"),
+            outs.alias("outs"),
+            per_game(F.sum("er").over(stretch), outs).alias("rolling_era"),
+        )
+        .withColumn("peak", is_peak)
     )
 
 
@@ -113,25 +128,31 @@ def league_adjusted_era(spark: SparkSession, source: Source) -> DataFrame:
     factors of 1, the levels and the factors are estimated in turn, each from the other. The rows
     stay partitioned by player throughout, so a pass shuffles little more than the factors.
     """
-    rows = workload_rows(read_table(spark, source, "pitching"))
-    used = rows.where(f"{IDENTIFIED_PLAYER} AND lgid IS NOT NULL AND er >= 0")
     cells = materialize(
-        aggregate(used, ["playerid", *LEAGUE_SEASON], er="sum(er)", ipouts="sum(ipouts)")
+        workload_rows(spark, source, "lgid")
+        .where(is_identified() & filled("lgid") & (F.col("er") >= 0))
+        .groupBy("playerid", *LEAGUE_SEASON)
+        .agg(F.sum("er").alias("er"), F.sum("ipouts").alias("ipouts"))
     )
+    level, factor = _estimate_given("factor"), _estimate_given("level")
     with (
         RepeatedJoin(cells, ["playerid"]) as by_player,
         RepeatedJoin(by_player.placed_rows, LEAGUE_SEASON) as by_season,
     ):
-        with_factors = by_player.placed_rows.selectExpr("*", "1D AS factor")
+        with_factors = by_player.placed_rows.withColumn("factor", F.lit(1.0))
         for _ in range(ADJUSTMENT_ITERATIONS - 1):
-            levels = aggregate(with_factors, ["playerid"], level=_estimate_given("factor"))
+            levels = with_factors.groupBy("playerid").agg(level.alias("level"))
             with_levels = by_player.join(levels, fits_broadcast=False)
-            factors = store(aggregate(with_levels, LEAGUE_SEASON, factor=_estimate_given("level")))
+            factors = store(with_levels.groupBy(*LEAGUE_SEASON).agg(factor.alias("factor")))
             with_factors = by_season.join(factors.rows, fits_broadcast=factors.fits_broadcast)
-        final = {"outs": "sum(ipouts)", "raw_era": ERA, "adjusted_era": _estimate_given("factor")}
-        return materialize(aggregate(with_factors, ["playerid"], **final))
+        careers = with_factors.groupBy("playerid").agg(
+            F.sum("ipouts").alias("outs"),
+            weighted_era().alias("raw_era"),
+            level.alias("adjusted_era"),
+        )
+        return materialize(careers)
 
 
-def _estimate_given(other: str) -> str:
+def _estimate_given(other: str) -> Column:
     """The level or factor that explains a group's runs given the `other` one; 1 if none can."""
-    return f"coalesce({per_game('sum(er)', f'sum(ipouts * {other})')}, 1)"
+    return F.coalesce(per_game(F.sum("er"), F.sum(F.col("ipouts") * F.col(other))), F.lit(1.0))

@@ -1,9 +1,9 @@
 """How many different players there are, from stored summaries that can be combined at will."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import filled, named_columns
-from scorebook.operators.grouping import aggregate
+from scorebook.functions.expressions import filled
 from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.sources.tables import Source, read_table
 from scorebook.workspace import new_folder
@@ -14,25 +14,30 @@ REGISTER_BITS = 14
 
 def player_summaries(appearances: DataFrame) -> DataFrame:
     """Per league and season, the `row_count` and a `sketch` of the players."""
-    return aggregate(
-        appearances.where(filled("playerid", "yearid", "lgid")),
-        ["lgid", "yearid"],
-        row_count="count(*)",
-        # The sketch would skip empty text, which is an id here, so it gets the id's hash.
-        sketch=f"hll_sketch_agg(xxhash64(playerid), {REGISTER_BITS})",
+    # The sketch would skip empty text, which is an id here, so it gets the id's hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("playerid"), REGISTER_BITS)
+    return (
+        appearances.where(filled("playerid", "yearid", "lgid"))
+        .groupBy("lgid", "yearid")
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
 
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """Rows and estimated players per league and decade, per league, per decade and overall."""
-    decades = summaries.selectExpr("*", "try_subtract(yearid, pmod(yearid, 10)) AS decade")
-    totals = named_columns(
-        grain="decode(grouping_id(), 0, 'league_decade', 1, 'league', 2, 'decade', 'all')",
-        row_count="sum(row_count)",
-        players="hll_sketch_estimate(hll_union_agg(sketch))",
+    grain = (
+        F.when(filled("lgid", "decade"), "league_decade")
+        .when(filled("lgid"), "league")
+        .when(filled("decade"), "decade")
+        .otherwise("all")
+    )
+    players = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return (
+        summaries.withColumn("decade", F.try_subtract("yearid", F.pmod("yearid", F.lit(10))))
+        .cube("lgid", "decade")
+        .agg(F.sum("row_count").alias("row_count"), players.alias("players"))
+        .select(grain.alias("grain"), "lgid", "decade", "row_count", "players")
     )
-    combined = decades.cube("lgid", "decade").agg(*totals)
-    return combined.select("grain", "lgid", "decade", "row_count", "players")
 
 
 def approx_distinct_players(

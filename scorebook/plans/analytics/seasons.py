@@ -4,49 +4,78 @@ Pay is the season's greatest positive salary. The role follows from the games ov
 player's teams together, unlike in the average-salary report, which judges each row on its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.baseball import INFIELD_POSITIONS, OTHER, role
-from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.functions.baseball import INFIELD_POSITIONS, OTHER, has_workload, role
+from scorebook.functions.expressions import add_up, filled
+from scorebook.operators.grouping import stack
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
-# Aggregate over the `game_rows` of one player and season.
-SEASON_ROLE = f"coalesce({role('sum(pitching_games)', 'sum(infield_games)')}, '{OTHER}')"
+
+def paid_rows(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    """Each positive `salary` of a known player and season, with further `columns` of its row."""
+    return (
+        read_table(spark, source, "salaries")
+        .where(filled(*PLAYER_SEASON) & (F.col("salary") > 0))
+        .select(*PLAYER_SEASON, "salary", *columns)
+    )
 
 
-def paid_rows(salaries: DataFrame) -> DataFrame:
-    return salaries.where(f"salary > 0 AND {filled(*PLAYER_SEASON)}")
+def game_rows(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    """The `pitching_games` and `infield_games` of each appearances row; missing counts are 0."""
+    infield_games = add_up(F.zeroifnull(name).cast("bigint") for name in INFIELD_POSITIONS)
+    return (
+        read_table(spark, source, "appearances")
+        .where(filled(*PLAYER_SEASON))
+        .select(
+            *PLAYER_SEASON,
+            F.zeroifnull("g_p").alias("pitching_games"),
+            infield_games.alias("infield_games"),
+            *columns,
+        )
+    )
 
 
-def game_rows(appearances: DataFrame, *columns: str) -> DataFrame:
-    """Each row's `pitching_games` and `infield_games`, with missing counts as 0."""
-    infield = " + ".join(f"coalesce({position}, 0L)" for position in INFIELD_POSITIONS)
-    return appearances.where(filled(*PLAYER_SEASON)).selectExpr(
-        *PLAYER_SEASON,
-        *columns,
-        "coalesce(g_p, 0) AS pitching_games",
-        f"{infield} AS infield_games",
+def workload_rows(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    """The earned runs `er` and outs `ipouts` of each regular stint that has both."""
+    return (
+        read_table(spark, source, "pitching")
+        .where(filled(*PLAYER_SEASON) & has_workload())
+        .select(*PLAYER_SEASON, "er", "ipouts", *columns)
     )
 
 
+def season_pay() -> Column:
+    """Aggregate over the `paid_rows` of one player and season."""
+    return F.max("salary").alias("pay")
+
+
+def season_role() -> Column:
+    """Aggregate over the `game_rows` of one player and season."""
+    majority = role(F.sum("pitching_games"), F.sum("infield_games"))
+    return F.coalesce(majority, F.lit(OTHER)).alias("season_role")
+
+
 def paid_seasons(spark: SparkSession, source: Source) -> DataFrame:
     """The `season_role` and `pay` of every paid player and season."""
-    both = stack(
-        paid_rows(read_table(spark, source, "salaries")).select(*PLAYER_SEASON, "salary"),
-        game_rows(read_table(spark, source, "appearances")),
+    return (
+        stack(paid_rows(spark, source), game_rows(spark, source))
+        .groupBy(*PLAYER_SEASON)
+        .agg(season_role(), season_pay())
+        .where(filled("pay"))
     )
-    seasons = aggregate(both, PLAYER_SEASON, season_role=SEASON_ROLE, pay="max(salary)")
-    return seasons.where(filled("pay"))
 
 
 def player_season_roles(spark: SparkSession, source: Source) -> DataFrame:
     """Classify every player's season by the majority of games over all their teams."""
-    return aggregate(
-        game_rows(read_table(spark, source, "appearances"), "teamid"),
-        PLAYER_SEASON,
-        pitching_games="sum(pitching_games)",
-        infield_games="sum(infield_games)",
-        season_role=SEASON_ROLE,
-        team_count="count(DISTINCT teamid)",
+    return (
+        game_rows(spark, source, "teamid")
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            F.sum("pitching_games").alias("pitching_games"),
+            F.sum("infield_games").alias("infield_games"),
+            season_role(),
+            F.count_distinct("teamid").alias("team_count"),
+        )
     )

@@ -1,69 +1,94 @@
 """Standings judged division by division, where the Rankings report judges whole seasons."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate
 from scorebook.operators.joins import lookup_join, with_group_measures
 from scorebook.plans.analytics.seasons import paid_rows
+from scorebook.session import side_by_side
 from scorebook.sources.tables import TEAM_SEASON, Source, read_table
-from scorebook.workspace import materialize, store
+from scorebook.workspace import store
 
 DIVISION = ("yearid", "lgid", "divid")
 
 
-def division_standings(teams: DataFrame) -> DataFrame:
+def division_standings(spark: SparkSession, source: Source) -> DataFrame:
     """One row per division and team, with its least rank and most at-bats among repeated rows.
 
     `is_first` and `is_last` may both hold; `division_teams` is the size of the division.
     """
-    placed = teams.where(filled(*DIVISION, "teamid", "team_rank", "ab"))
-    once = aggregate(placed, [*DIVISION, "teamid"], team_rank="min(team_rank)", ab="max(ab)")
+    teams = store(
+        read_table(spark, source, "teams")
+        .where(filled(*DIVISION, "teamid", "team_rank", "ab"))
+        .groupBy(*DIVISION, "teamid")
+        .agg(F.min("team_rank").alias("team_rank"), F.max("ab").alias("ab"))
+    )
     sized = with_group_measures(
-        materialize(once), DIVISION, last_rank="max(team_rank)", division_teams="count(*)"
+        teams.rows,
+        DIVISION,
+        F.max("team_rank").alias("last_rank"),
+        F.count("*").alias("division_teams"),
     )
-    return sized.selectExpr("*", "team_rank = 1 AS is_first", "team_rank = last_rank AS is_last")
+    rank = F.col("team_rank")
+    return sized.withColumns({"is_first": rank == 1, "is_last": rank == F.col("last_rank")})
 
 
 def division_first_last_place(spark: SparkSession, source: Source) -> DataFrame:
     """The first- and last-place teams of every division, however small. Tied teams all appear."""
-    finishes = "array_compact(array(if(is_first, 'first', NULL), if(is_last, 'last', NULL)))"
-    return division_standings(read_table(spark, source, "teams")).selectExpr(
-        *DIVISION, "teamid", f"explode({finishes}) AS finish", "team_rank", "ab", "division_teams"
+    finishes = F.array(F.when(F.col("is_first"), "first"), F.when(F.col("is_last"), "last"))
+    finish = F.explode(F.array_compact(finishes)).alias("finish")
+    standings = division_standings(spark, source)
+    return standings.select(*DIVISION, "teamid", finish, "team_rank", "ab", "division_teams")
+
+
+def team_payrolls(spark: SparkSession, source: Source) -> DataFrame:
+    """Per team and season, the `payroll`: the total of each player's greatest salary there."""
+    return (
+        paid_rows(spark, source, "teamid")
+        .where(filled("teamid"))
+        .groupBy(*TEAM_SEASON, "playerid")
+        .agg(F.max("salary").alias("worth"))
+        .groupBy(*TEAM_SEASON)
+        .agg(F.sum("worth").alias("payroll"))
     )
 
 
 def first_last_place_payroll(spark: SparkSession, source: Source) -> DataFrame:
     """Compare payroll and at-bats of each season's first-place, last-place and other teams."""
-    salaries = paid_rows(read_table(spark, source, "salaries")).where(filled("teamid"))
-    deals = aggregate(salaries, [*TEAM_SEASON, "playerid"], worth="max(salary)")
-    payrolls = store(aggregate(deals, TEAM_SEASON, payroll="sum(worth)"))
-    finishes = division_standings(read_table(spark, source, "teams")).selectExpr(
-        *TEAM_SEASON,
-        "ab",
-        "CASE WHEN is_first THEN 'first' WHEN is_last THEN 'last' ELSE 'middle' END AS finish",
+    standings, payrolls = side_by_side(
+        spark,
+        lambda: division_standings(spark, source),
+        lambda: store(team_payrolls(spark, source)),
     )
-    return aggregate(
-        lookup_join(finishes, payrolls, TEAM_SEASON, "left"),
-        ["yearid", "finish"],
-        team_count="count(*)",
-        paid_teams="count(payroll)",
-        mean_payroll="avg(payroll)",
-        mean_ab="avg(ab)",
+    finish = F.when(F.col("is_first"), "first").when(F.col("is_last"), "last").otherwise("middle")
+    finishes = standings.select(*TEAM_SEASON, "ab", finish.alias("finish"))
+    return (
+        lookup_join(finishes, payrolls, TEAM_SEASON, "left")
+        .groupBy("yearid", "finish")
+        .agg(
+            F.count("*").alias("team_count"),
+            F.count("payroll").alias("paid_teams"),
+            F.avg("payroll").alias("mean_payroll"),
+            F.avg("ab").alias("mean_ab"),
+        )
     )
 
 
 def worst_to_first_teams(spark: SparkSession, source: Source) -> DataFrame:
-    """Teams that went from last in their division to first, or back, from one year to the next."""
-    seasons = aggregate(
-        division_standings(read_table(spark, source, "teams")).where("is_first OR is_last"),
-        TEAM_SEASON,
-        is_first="bool_or(is_first)",
-    )
-    history = "OVER (PARTITION BY teamid ORDER BY yearid)"
-    compared = seasons.selectExpr(
-        "*", f"lag(yearid) {history} = yearid - 1L AND lag(is_first) {history} != is_first AS swung"
-    )
-    return compared.where("swung").selectExpr(
-        *TEAM_SEASON, "if(is_first, 'worst_to_first', 'first_to_worst') AS swing"
+    """Teams that went from last in their division to first, or back, from one year to the next.
+
+    A team that is both first and last in a year counts as first.
+    """
+    history = Window.partitionBy("teamid").orderBy("yearid")
+    follows_directly = F.lag("yearid").over(history) == F.col("yearid").cast("bigint") - 1
+    has_swung = follows_directly & (F.lag("is_first").over(history) != F.col("is_first"))
+    swing = F.when(F.col("is_first"), "worst_to_first").otherwise("first_to_worst")
+    return (
+        division_standings(spark, source)
+        .where("is_first OR is_last")
+        .groupBy(*TEAM_SEASON)
+        .agg(F.bool_or("is_first").alias("is_first"))
+        .select(*TEAM_SEASON, F.when(has_swung, swing).alias("swing"))
+        .where(filled("swing"))
     )

@@ -1,10 +1,15 @@
 """Audits across tables: keys without a partner, ids spelled in several ways, totals that differ."""
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
 from scorebook.functions.text import plain_id
-from scorebook.operators.grouping import aggregate, stack, stack_labelled
+from scorebook.operators.grouping import stack, stack_labelled
+from scorebook.operators.joins import lookup_join
 from scorebook.plans.audits.profiles import shared_key_columns
 from scorebook.sources.tables import (
     PLAYER_SEASON,
@@ -15,32 +20,52 @@ from scorebook.sources.tables import (
     read_table,
     read_tables,
 )
+from scorebook.workspace import materialize, store
+
+
+class Link(NamedTuple):
+    """Every row of the `tables` should find a row of `partner` with the same `key`."""
 
-# Per table, the table in which its rows should find a partner, and the columns that link them.
-PARTNERS = {
-    "salaries": ("appearances", PLAYER_SEASON),
-    "allstar_full": ("appearances", PLAYER_SEASON),
-    "hall_of_fame": ("appearances", ("playerid",)),
-    "pitching_post": ("pitching", (*PLAYER_SEASON, "teamid")),
-    "pitching": ("teams", TEAM_SEASON),
-}
+    tables: tuple[str, ...]
+    partner: str
+    key: tuple[str, ...]
 
 
-def unmatched_keys(frame: DataFrame, partner: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The keys without a null that `frame` has and `partner` lacks, with their `row_count`."""
-    both = stack(frame.selectExpr(*key, "true AS own"), partner.selectExpr(*key, "false AS own"))
-    keys = aggregate(both.where(filled(*key)), key, row_count="count(*)", alone="bool_and(own)")
-    return keys.where("alone").drop("alone")
+LINKS = (
+    Link(("salaries", "allstar_full"), "appearances", PLAYER_SEASON),
+    Link(("hall_of_fame",), "appearances", ("playerid",)),
+    Link(("pitching_post",), "pitching", (*PLAYER_SEASON, "teamid")),
+    Link(("pitching",), "teams", TEAM_SEASON),
+)
+
+
+def unmatched_keys(
+    tables: Mapping[str, DataFrame], partner: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Per `table_name`, the keys without a null that `partner` lacks, with their `row_count`."""
+    own = stack_labelled("table_name", {name: rows.select(*key) for name, rows in tables.items()})
+    counts = (F.count_if(F.col("table_name") == name).alias(name) for name in tables)
+    return (
+        stack(own, partner.select(*key))
+        .where(filled(*key))
+        .groupBy(*key)
+        .agg(F.bool_or(F.isnull("table_name")).alias("has_partner"), *counts)
+        .where(~F.col("has_partner"))
+        .unpivot(list(key), list(tables), "table_name", "row_count")
+        .where(F.col("row_count") > 0)
+    )
 
 
 def unmatched_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that find no partner in a related table, whose rows a join silently loses."""
     tables = read_tables(spark, source, STATISTICS_TABLES)
-    found = {}
-    for name, (partner, key) in PARTNERS.items():
-        unmatched = unmatched_keys(tables[name], tables[partner], key)
-        found[name] = unmatched.selectExpr(*shared_key_columns(key), "row_count")
-    return stack_labelled("table_name", found)
+
+    def audit(link: Link) -> DataFrame:
+        checked = {name: tables[name] for name in link.tables}
+        unmatched = unmatched_keys(checked, tables[link.partner], link.key)
+        return unmatched.select("table_name", *shared_key_columns(link.key), "row_count")
+
+    return stack(*map(audit, LINKS))
 
 
 def player_id_variants(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,40 +74,42 @@ def player_id_variants(spark: SparkSession, source: Source) -> DataFrame:
     `usual_id` is the spelling with the most rows, which is the one to correct the others to.
     """
     tables = read_tables(spark, source, PLAYER_TABLES).values()
-    ids = stack(*(rows.select("playerid") for rows in tables)).where("trim(playerid) != ''")
-    spellings = aggregate(ids, ["playerid"], row_count="count(*)").selectExpr(
-        "playerid", f"{plain_id('playerid')} AS plain_id", "row_count"
+    spellings = materialize(
+        stack(*(rows.select("playerid") for rows in tables))
+        .where(F.trim("playerid") != "")
+        .groupBy("playerid")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain_id", plain_id(F.col("playerid")))
     )
-    same_id = (
-        "PARTITION BY plain_id ORDER BY row_count DESC, playerid "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    most_used = F.min(F.struct(-F.col("row_count"), "playerid"))["playerid"]
+    split_players = store(
+        spellings.groupBy("plain_id")
+        .agg(most_used.alias("usual_id"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
     )
-    compared = spellings.selectExpr(
-        "*",
-        f"first(playerid) OVER ({same_id}) AS usual_id",
-        f"count(*) OVER ({same_id}) AS spellings",
-    )
-    return compared.where("spellings > 1").drop("spellings")
+    variants = lookup_join(spellings, split_players, ["plain_id"])
+    return variants.select("playerid", "plain_id", "row_count", "usual_id")
 
 
 def team_record_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Reconcile each team's wins and losses with the totals credited to its pitchers."""
-    teams = read_table(spark, source, "teams")
-    both = stack(
-        teams.selectExpr(*TEAM_SEASON, "w AS team_w", "l AS team_l"),
-        read_table(spark, source, "pitching").selectExpr(*TEAM_SEASON, "w", "l"),
-    )
-    records = aggregate(
-        both.where(filled(*TEAM_SEASON)),
-        TEAM_SEASON,
-        team_w="max(team_w)",
-        team_l="max(team_l)",
-        pitcher_w="sum(w)",
-        pitcher_l="sum(l)",
+    teams = read_table(spark, source, "teams").select(*TEAM_SEASON, "w", "l")
+    pitching = read_table(spark, source, "pitching").select(*TEAM_SEASON, "w", "l")
+    agrees = (F.col("team_w") == F.col("pitcher_w")) & (F.col("team_l") == F.col("pitcher_l"))
+    status = (
+        F.when(~filled("team_w", "team_l", "pitcher_w", "pitcher_l"), "incomplete")
+        .when(agrees, "agrees")
+        .otherwise("differs")
     )
-    return records.selectExpr(
-        "*",
-        f"""CASE WHEN NOT {filled("team_w", "team_l", "pitcher_w", "pitcher_l")} THEN 'incomplete'
-                 WHEN team_w = pitcher_w AND team_l = pitcher_l THEN 'agrees'
-                 ELSE 'differs' END AS status""",
+    return (
+        stack(teams.withColumnsRenamed({"w": "team_w", "l": "team_l"}), pitching)
+        .where(filled(*TEAM_SEASON))
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.max("team_w").alias("team_w"),
+            F.max("team_l").alias("team_l"),
+            F.sum("w").alias("pitcher_w"),
+            F.sum("l").alias("pitcher_l"),
+        )
+        .withColumn("status", status)
     )

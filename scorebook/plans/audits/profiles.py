@@ -1,9 +1,12 @@
 """Profiles of the source tables: their nulls, repeated keys and dominant values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from scorebook.functions.expressions import literal, quoted
-from scorebook.operators.grouping import aggregate, stack_labelled
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorebook.functions.expressions import column_named
+from scorebook.operators.grouping import stack_labelled
 from scorebook.sources.tables import NATURAL_KEYS, STATISTICS_TABLES, Source, read_tables
 
 # The columns in which audits of different tables report a key.
@@ -13,30 +16,32 @@ HOT_KEY_TABLES = ("appearances", "salaries", "pitching")
 HOT_KEY_COLUMNS = ("playerid", "yearid", "teamid", "lgid")
 
 # A value is reported from this estimated share on. The sketch is off by less than 3.5 rows in
-# SKETCH_SIZE, so a true share of 1% is always reported and one below 0.5% never is.
+# SKETCH_SIZE, so a true share of 1% is always reported and one below 0.5% never is. No more than
+# MAX_REPORTED_VALUES can each hold 0.5%.
 HOT_KEY_SHARE = 0.0075
 SKETCH_SIZE = 3000
 MAX_REPORTED_VALUES = 200
 SKETCHES_PER_MERGE = 1000
 
 
-def shared_key_columns(key: tuple[str, ...]) -> list[str]:
-    """Select items for `SHARED_KEY_TYPES`, null where a column is no part of `key`."""
+def shared_key_columns(key: Sequence[str]) -> list[Column]:
+    """The columns of `SHARED_KEY_TYPES`, null where one is no part of `key`."""
     return [
-        f"CAST({name if name in key else 'NULL'} AS {kind}) AS {name}"
+        (F.col(name) if name in key else F.lit(None)).cast(kind).alias(name)
         for name, kind in SHARED_KEY_TYPES.items()
     ]
 
 
 def null_counts(frame: DataFrame) -> DataFrame:
     """One row per column, from a single pass: `row_count`, `null_count` and `null_share`."""
-    counts = ", ".join(
-        f"struct({literal(name)} AS column_name, count_if({quoted(name)} IS NULL) AS null_count)"
-        for name in frame.columns
-    )
-    totals = frame.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
-    return totals.selectExpr("row_count", "inline(counts)").selectExpr(
-        "column_name", "row_count", "null_count", "try_divide(null_count, row_count) AS null_share"
+    value_counts = F.array(*(F.count(column_named(name)) for name in frame.columns))
+    by_name = F.map_from_arrays(F.lit(frame.columns), value_counts)
+    return (
+        frame.agg(F.count("*").alias("row_count"), by_name.alias("by_name"))
+        .select(F.explode("by_name").alias("column_name", "value_count"), "row_count")
+        .withColumn("null_count", F.col("row_count") - F.col("value_count"))
+        .withColumn("null_share", F.try_divide("null_count", "row_count"))
+        .drop("value_count")
     )
 
 
@@ -46,55 +51,54 @@ def source_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     return stack_labelled("table_name", {name: null_counts(rows) for name, rows in tables.items()})
 
 
-def repeated_keys(frame: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The keys that several rows hold, with their `row_count` and number of different rows."""
-    versions = aggregate(frame, frame.columns, copies="count(*)")
-    keys = aggregate(versions, key, row_count="sum(copies)", versions="count(*)")
-    return keys.where("row_count > 1")
+def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that several rows hold, with their `row_count` and their different `versions`."""
+    return (
+        frame.groupBy(*frame.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def source_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """List repeated natural keys; one `versions` means plain copies, more mean a conflict.
+    """List repeated natural keys; one of `versions` means plain copies, more mean a conflict.
 
     `detail` is the part of the key beyond player, season and team, such as the stint.
     """
     found = {}
     for name, rows in read_tables(spark, source, STATISTICS_TABLES).items():
         key = NATURAL_KEYS[name]
-        detail = next((column for column in key if column not in SHARED_KEY_TYPES), "NULL")
-        found[name] = repeated_keys(rows, key).selectExpr(
-            *shared_key_columns(key), f"string({detail}) AS detail", "row_count", "versions"
+        detail = next((F.col(part) for part in key if part not in SHARED_KEY_TYPES), F.lit(None))
+        found[name] = repeated_keys(rows, key).select(
+            *shared_key_columns(key), detail.cast("string").alias("detail"), "row_count", "versions"
         )
     return stack_labelled("table_name", found)
 
 
-def dominant_values(frame: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def dominant_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that hold a large share of a column's non-null rows.
 
     Each task keeps a frequent-items sketch of fixed size per column, and only these are shuffled.
     They are merged in two steps, so that no task has to take in the sketches of all the others.
     """
-    as_text = frame.selectExpr(
-        f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merger",
-        *(f"string({quoted(name)}) AS {quoted(name)}" for name in columns),
-    )
-    cells = as_text.unpivot("merger", columns, "column_name", "value").where("value IS NOT NULL")
-    sketches = aggregate(
-        cells,
-        ["column_name", "merger"],
-        filled_rows="count(*)",
-        sketch=f"approx_top_k_accumulate(value, {SKETCH_SIZE})",
-    )
-    merged = f"approx_top_k_combine(sketch, {SKETCH_SIZE})"
-    per_column = aggregate(
-        sketches,
-        ["column_name"],
-        filled_rows="sum(filled_rows)",
-        frequent=f"approx_top_k_estimate({merged}, {MAX_REPORTED_VALUES})",
+    merger = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merger")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(SKETCH_SIZE))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(SKETCH_SIZE))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(MAX_REPORTED_VALUES))
+    return (
+        frame.select(merger, *(F.col(name).cast("string") for name in columns))
+        .unpivot("merger", list(columns), "column_name", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("column_name", "merger")
+        .agg(F.count("*").alias("filled_rows"), sketch.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("filled_rows").alias("filled_rows"), frequent.alias("frequent"))
+        .select("*", F.inline("frequent").alias("key_value", "estimated_rows"))
+        .where(F.col("estimated_rows") >= HOT_KEY_SHARE * F.col("filled_rows"))
+        .select("column_name", "key_value", "filled_rows", "estimated_rows")
     )
-    values = per_column.selectExpr("*", "inline(frequent) AS (key_value, estimated_rows)")
-    hot = values.where(f"estimated_rows >= {HOT_KEY_SHARE} * filled_rows")
-    return hot.select("column_name", "key_value", "filled_rows", "estimated_rows")
 
 
 def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,10 +1,13 @@
 """Splitting pitching into rows that pass the null and key checks and rows that need a look."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import filled
+from scorebook.functions.expressions import all_of, filled
 from scorebook.operators.copies import repeat_rows
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import stack
 from scorebook.operators.joins import lookup_join
 from scorebook.sinks.parquet_tables import commit_tables
 from scorebook.sources.tables import NATURAL_KEYS, Source, read_table
@@ -14,32 +17,33 @@ FIGURES = ("era", "w", "l")
 
 
 def split_clean_rows(
-    frame: DataFrame, key: tuple[str, ...], figures: tuple[str, ...]
+    frame: DataFrame, key: Sequence[str], figures: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The clean rows, which hold no null and no key twice, and all others with a `verdict`.
 
     The verdict is the first that applies: 'null_key'; 'null_figure'; 'conflict' for every row of a
     key whose figures differ; 'repeat' for all but one of a key's equal rows.
+
+    Rows are counted per key rather than numbered in a window, so that the copies of one row, of
+    which there may be any number, never meet in one task.
     """
-    columns = [*key, *figures]
-    rows = frame.select(columns)
-    complete = rows.where(filled(*columns))
+    rows = frame.select(*key, *figures)
+    is_complete = filled(*key, *figures)
+    complete = rows.where(is_complete)
     keys = materialize(
-        aggregate(
-            complete,
-            key,
-            **{name: f"min({name})" for name in figures},
-            agreed=" AND ".join(f"min({name}) = max({name})" for name in figures),
-            repeats="count(*) - 1",
+        complete.groupBy(*key).agg(
+            *(F.min(name).alias(name) for name in figures),
+            all_of(F.min(name) == F.max(name) for name in figures).alias("agreed"),
+            (F.count("*") - 1).alias("repeats"),
         )
     )
     agreed = keys.where("agreed").drop("agreed")
     disputed = store(keys.where("NOT agreed").select(*key))
-    incomplete = rows.where(f"NOT {filled(*columns)}")
+    gap = F.when(filled(*key), "null_figure").otherwise("null_key")
     refused = stack(
-        incomplete.selectExpr("*", f"if({filled(*key)}, 'null_figure', 'null_key') AS verdict"),
-        lookup_join(complete, disputed, key, "left_semi").selectExpr("*", "'conflict' AS verdict"),
-        repeat_rows(agreed, "repeats").selectExpr("*", "'repeat' AS verdict"),
+        rows.where(~is_complete).withColumn("verdict", gap),
+        lookup_join(complete, disputed, key, "left_semi").withColumn("verdict", F.lit("conflict")),
+        repeat_rows(agreed, "repeats").withColumn("verdict", F.lit("repeat")),
     )
     return agreed.drop("repeats"), refused
 
@@ -52,4 +56,4 @@ def pitching_quarantine(
     pitching = read_table(spark, source, "pitching")
     clean, refused = split_clean_rows(pitching, NATURAL_KEYS["pitching"], FIGURES)
     stored = commit_tables(spark, output_dir, clean=clean, quarantine=refused)
-    return stack(stored["clean"].selectExpr("*", "'clean' AS verdict"), stored["quarantine"])
+    return stack(stored["clean"].withColumn("verdict", F.lit("clean")), stored["quarantine"])

@@ -3,9 +3,10 @@
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import literal
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.functions.expressions import filled, sum_if
+from scorebook.operators.grouping import stack
 from scorebook.plans.reports.average_salaries import with_role
 from scorebook.plans.reports.report import Report
 from scorebook.plans.reports.run import REPORTS
@@ -18,19 +19,18 @@ from scorebook.sources.tables import PLAYER_SEASON, Source
 
 def source_extract_guard(spark: SparkSession, source: Source) -> DataFrame:
     """Size the eight extracts that the reports read, and flag any that is empty."""
+    report_of = {extract: report for report in REPORTS for extract in report.extracts}
 
-    def sized(entry: tuple[Report, Extract]) -> DataFrame:
-        report, extract = entry
-        return extract.size(spark, source).selectExpr(
-            f"{literal(extract.name)} AS extract_name",
-            f"{literal(report.name)} AS report",
+    def sized(extract: Extract) -> DataFrame:
+        return extract.size(spark, source).select(
+            F.lit(extract.name).alias("extract_name"),
+            F.lit(report_of[extract].name).alias("report"),
             "source_rows",
             "extract_rows",
-            "extract_rows = 0 AS is_empty",
+            (F.col("extract_rows") == 0).alias("is_empty"),
         )
 
-    extracts = [(report, extract) for report in REPORTS for extract in report.extracts]
-    return stack(*run_concurrently(spark, sized, extracts))
+    return stack(*run_concurrently(spark, sized, report_of))
 
 
 def report_contract_checks(
@@ -40,13 +40,13 @@ def report_contract_checks(
 
     def checked(report: Report) -> DataFrame:
         declaration = load_declaration(report.name, declarations)
-        counts = count_violations(report.with_headings(report.compute(spark, source)), declaration)
-        return counts.selectExpr("row_count", "inline(checks)").selectExpr(
-            f"{literal(report.name)} AS report",
+        rows = report.with_headings(report.compute(spark, source))
+        return count_violations(rows, declaration).select(
+            F.lit(report.name).alias("report"),
             "check_name",
-            "row_count AS rows_checked",
+            F.col("row_count").alias("rows_checked"),
             "violations",
-            "violations = 0 AS passed",
+            (F.col("violations") == 0).alias("passed"),
         )
 
     return stack(*run_concurrently(spark, checked, REPORTS))
@@ -59,24 +59,29 @@ def salary_join_accounting(spark: SparkSession, source: Source) -> DataFrame:
     partners have `no_role`, or it has a `null_salary`. A used row counts once per partner with a
     role; `pairs` is the total of that, and `max_pairs` the most for any one row.
     """
-    salaries = SALARIES.read(spark, source).selectExpr("*", "true AS is_salary")
-    partners = with_role(APPEARANCES.read(spark, source)).where("playerid IS NOT NULL")
-    players = aggregate(
-        stack(salaries, partners).where("yearid IS NOT NULL"),
-        PLAYER_SEASON,
-        entries="count(is_salary)",
-        amounts="count(salary)",
-        partners="count_if(is_salary IS NULL)",
-        roles="count(role)",
+    salaries = SALARIES.read(spark, source).withColumn("is_salary", F.lit(True))
+    appearances = with_role(APPEARANCES.read(spark, source)).where(filled("playerid"))
+    players = (
+        stack(salaries, appearances)
+        .where(filled("yearid"))
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            F.count("is_salary").alias("entries"),
+            F.count("salary").alias("amounts"),
+            (F.count("is_salary") - F.count("salary")).alias("blanks"),
+            F.count_if(F.isnull("is_salary")).alias("partners"),
+            F.count("role").alias("roles"),
+        )
+        .where(F.col("entries") > 0)
     )
-    return aggregate(
-        players.where("entries > 0"),
-        ["yearid"],
-        salary_rows="sum(entries)",
-        no_partner="sum(if(partners = 0, entries, 0))",
-        no_role="sum(if(partners > 0 AND roles = 0, entries, 0))",
-        null_salary="sum(if(roles > 0, entries - amounts, 0))",
-        used_rows="sum(if(roles > 0, amounts, 0))",
-        pairs="sum(amounts * roles)",
-        max_pairs="max(if(amounts > 0, roles, 0))",
+    has_partner, has_role = F.col("partners") > 0, F.col("roles") > 0
+    seasons = players.groupBy("yearid").agg(
+        F.sum("entries").alias("salary_rows"),
+        sum_if(~has_partner, "entries").alias("no_partner"),
+        sum_if(has_partner & ~has_role, "entries").alias("no_role"),
+        sum_if(has_role, "blanks").alias("null_salary"),
+        sum_if(has_role, "amounts").alias("used_rows"),
+        F.sum(F.col("amounts") * F.col("roles")).alias("pairs"),
+        F.max(F.when(F.col("amounts") > 0, F.col("roles"))).alias("max_pairs"),
     )
+    return seasons.fillna(0)

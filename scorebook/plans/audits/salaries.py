@@ -3,16 +3,17 @@
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import stack
 from scorebook.operators.joins import lookup_join
 from scorebook.operators.ranking import lower_median
 from scorebook.plans.loads.salary_files import delivered_lines, delivery_declaration
 from scorebook.quality.checks import CHECKS, PASSED
 from scorebook.sources.csv_text import BAD_HEADER, BAD_VALUE, EMPTY_FIELD, FIELD_COUNT
 from scorebook.sources.tables import Source, read_table
-from scorebook.workspace import materialize, store
+from scorebook.workspace import store
 
 # A salary this many times above or below the player's usual pay is suspect.
 SUSPECT_FACTOR = 20
@@ -23,27 +24,32 @@ def salary_file_checks(
 ) -> DataFrame:
     """Give each delivered file a verdict by the same ordered checks that guard the reports.
 
-    `bad_lines` counts the data lines that break the first failed check.
+    A file without data lines is 'empty'. `bad_lines` counts the data lines that break the first
+    failed check.
     """
     declaration = delivery_declaration(declarations)
     files = read_table(spark, source, "salary_files")
-    keys = aggregate(
-        delivered_lines(files, declaration),
-        ["file_id", *(name.lower() for name in declaration.key)],
-        lines="count(*)",
-        bad_columns=f"count_if(reason IN ('{BAD_HEADER}', '{FIELD_COUNT}'))",
-        bad_nulls=f"count_if(reason = '{EMPTY_FIELD}')",
-        bad_types=f"count_if(reason = '{BAD_VALUE}')",
-        bad_keys="count(*) - 1",
+    reason = F.col("reason")
+    keys = (
+        delivered_lines(files, declaration)
+        .groupBy("file_id", *(name.lower() for name in declaration.key))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(reason.isin(BAD_HEADER, FIELD_COUNT)).alias("bad_columns"),
+            F.count_if(reason == EMPTY_FIELD).alias("bad_nulls"),
+            F.count_if(reason == BAD_VALUE).alias("bad_types"),
+            (F.count("*") - 1).alias("bad_keys"),
+        )
     )
-    verdicts = " ".join(f"WHEN sum(bad_{check}) > 0 THEN '{check}'" for check in CHECKS)
-    counts = ", ".join(f"nullif(sum(bad_{check}), 0)" for check in CHECKS)
-    return aggregate(
-        stack(keys, files.select("file_id")),
-        ["file_id"],
-        data_lines="coalesce(sum(lines), 0)",
-        verdict=f"CASE WHEN sum(lines) IS NULL THEN 'empty' {verdicts} ELSE '{PASSED}' END",
-        bad_lines=f"coalesce({counts}, 0)",
+    lines = F.zeroifnull(F.sum("lines"))
+    faults = {check: F.sum(f"bad_{check}") for check in CHECKS}
+    failed_checks = [F.when(count > 0, check) for check, count in faults.items()]
+    verdict = F.coalesce(F.when(lines == 0, "empty"), *failed_checks, F.lit(PASSED))
+    bad_lines = F.coalesce(*(F.when(count > 0, count) for count in faults.values()), F.lit(0))
+    return (
+        stack(keys, files.select("file_id"))
+        .groupBy("file_id")
+        .agg(lines.alias("data_lines"), verdict.alias("verdict"), bad_lines.alias("bad_lines"))
     )
 
 
@@ -53,16 +59,26 @@ def suspect_salaries(spark: SparkSession, source: Source) -> DataFrame:
     `usual_salary` is the exact median of the player's positive salaries. It lies between their
     least and greatest salary, so it is only worked out for the few players whose range is wide.
     """
-    salaries = read_table(spark, source, "salaries").where(filled("playerid", "salary"))
-    salaries = salaries.select("playerid", "yearid", "teamid", "salary")
-    ranges = aggregate(salaries, ["playerid"], lowest="min(salary)", highest="max(salary)")
-    wide = ranges.where(f"lowest <= 0 OR highest > {SUSPECT_FACTOR} * lowest").select("playerid")
-    candidates = materialize(lookup_join(salaries, store(wide), ["playerid"], "left_semi"))
-    usual = lower_median(candidates.where("salary > 0"), ["playerid"], "salary", "usual_salary")
-    judged = lookup_join(candidates, store(usual), ["playerid"], "left").selectExpr(
-        "*",
-        f"""CASE WHEN salary <= 0 THEN 'not_positive'
-                 WHEN salary > {SUSPECT_FACTOR} * usual_salary THEN 'high'
-                 WHEN {SUSPECT_FACTOR} * salary < usual_salary THEN 'low' END AS reason""",
+    salaries = (
+        read_table(spark, source, "salaries")
+        .where(filled("playerid", "salary"))
+        .select("playerid", "yearid", "teamid", "salary")
+    )
+    lowest, highest = F.min("salary"), F.max("salary")
+    is_wide = (lowest <= 0) | (highest > SUSPECT_FACTOR * lowest)
+    wide = store(salaries.groupBy("playerid").agg(is_wide.alias("is_wide")).where("is_wide"))
+    candidates = store(lookup_join(salaries, wide, ["playerid"], "left_semi")).rows
+
+    salary, usual = F.col("salary"), F.col("usual_salary")
+    medians = store(lower_median(candidates.where(salary > 0), ["playerid"], "salary"))
+    reason = (
+        F.when(salary <= 0, "not_positive")
+        .when(salary > SUSPECT_FACTOR * usual, "high")
+        .when(SUSPECT_FACTOR * salary < usual, "low")
+    )
+    return (
+        lookup_join(candidates, medians, ["playerid"], "left")
+        .withColumnRenamed("median", "usual_salary")
+        .withColumn("reason", reason)
+        .where(filled("reason"))
     )
-    return judged.where("reason IS NOT NULL")

@@ -1,28 +1,34 @@
 """Exports: a table as lossless CSV, and a sample of players that keeps all joins intact."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.functions.expressions import filled
+from scorebook.operators.grouping import stack_labelled
 from scorebook.session import run_concurrently
 from scorebook.sinks.csv_files import read_csv, write_csv_folder
 from scorebook.sinks.parquet_tables import write_table
-from scorebook.sources.tables import PLAYER_TABLES, SCHEMAS, Source, conform, read_table
+from scorebook.sources.tables import PLAYER_TABLES, Source, conform, declared_schema, read_table
 from scorebook.workspace import new_folder
 
+# Each id hashes to one of this many lots, of which a sample takes the first.
+SAMPLE_LOTS = 2**32
+
 
 def export_table(
     spark: SparkSession, source: Source, output_dir: str | None = None, table: str = "hall_of_fame"
 ) -> DataFrame:
     """Export a table as a CSV folder in place of its last export, and return what reads back."""
     path = f"{output_dir or new_folder(spark, 'export')}/{table}"
-    write_csv_folder(conform(read_table(spark, source, table), table), path)
-    return read_csv(spark, path, SCHEMAS[table])
+    rows, schema = read_table(spark, source, table), declared_schema(table)
+    write_csv_folder(conform(rows, schema), path)
+    return read_csv(spark, path, schema)
 
 
 def sample_players(rows: DataFrame, share: float, seed: int) -> DataFrame:
     """All rows of about `share` of the players. The choice rests on the id and the seed alone."""
-    draw = f"shiftrightunsigned(xxhash64({seed:d}L, playerid), 11) / {2**53}"
-    return rows.where(f"playerid IS NOT NULL AND {draw} < {share}")
+    lot = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "playerid"), F.lit(SAMPLE_LOTS))
+    return rows.where(filled("playerid") & (lot < share * SAMPLE_LOTS))
 
 
 def player_sample_extract(
@@ -40,9 +46,8 @@ def player_sample_extract(
 
     def write_sample(table: str) -> DataFrame:
         sample = sample_players(read_table(spark, source, table), share, seed)
-        written = write_table(sample, f"{output_dir}/{table}.parquet")
-        return written.selectExpr("playerid", f"'{table}' AS table_name")
+        return write_table(sample, f"{output_dir}/{table}.parquet").select("playerid")
 
-    written = stack(*run_concurrently(spark, write_sample, PLAYER_TABLES))
-    counts = {f"{table}_rows": f"count_if(table_name = '{table}')" for table in PLAYER_TABLES}
-    return aggregate(written, ["playerid"], **counts)
+    written = dict(zip(PLAYER_TABLES, run_concurrently(spark, write_sample, PLAYER_TABLES)))
+    counts = (F.count_if(F.col("table_name") == name).alias(f"{name}_rows") for name in written)
+    return stack_labelled("table_name", written).groupBy("playerid").agg(*counts)

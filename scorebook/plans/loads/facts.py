@@ -1,52 +1,67 @@
 """The wide table of player seasons, for analysts who would otherwise join all seven sources."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import stack
 from scorebook.operators.joins import lookup_join
 from scorebook.plans.reports.first_last_place import first_places
 from scorebook.plans.reports.hall_of_fame_pitchers import induction_years
 from scorebook.quality.checks import enforce
 from scorebook.quality.declarations import Declaration
+from scorebook.session import run_concurrently
 from scorebook.sinks.parquet_tables import VersionedTable
-from scorebook.sources.extracts import ALLSTAR_GAMES, INDUCTIONS, SALARIES
-from scorebook.sources.tables import PLAYER_SEASON, TEAM_SEASON, Source, read_table
-from scorebook.workspace import materialize, new_folder, store
+from scorebook.sources.extracts import ALLSTAR_GAMES, INDUCTIONS
+from scorebook.sources.tables import (
+    PLAYER_SEASON,
+    STATISTICS_TABLES,
+    TEAM_SEASON,
+    Source,
+    read_tables,
+)
+from scorebook.workspace import new_folder, store
 
 FACT_KEY = Declaration("PlayerSeasonFacts", {"playerid": "string", "yearid": "int"}, PLAYER_SEASON)
 
 
 def season_facts(spark: SparkSession, source: Source) -> DataFrame:
     """One row per player and season. The sources are stacked, so none multiplies another's rows."""
-    winners = first_places(read_table(spark, source, "teams"))
-    won = store(winners.selectExpr(*TEAM_SEASON, "true AS won_division").distinct())
-    appearances = read_table(spark, source, "appearances").select("playerid", *TEAM_SEASON, "g_all")
+    tables = read_tables(spark, source, STATISTICS_TABLES)
+    winners = first_places(tables["teams"]).select(*TEAM_SEASON, F.lit(True).alias("won_division"))
+    inductees = induction_years(INDUCTIONS.take_from(tables["hall_of_fame"]))
+    won, inducted = run_concurrently(spark, store, [winners.distinct(), inductees])
+
+    appearances = tables["appearances"].select("playerid", *TEAM_SEASON, "g_all")
     rows = stack(
         lookup_join(appearances, won, TEAM_SEASON, "left").drop("teamid"),
-        SALARIES.read(spark, source),
-        read_table(spark, source, "pitching").selectExpr(*PLAYER_SEASON, "era AS regular_era"),
-        read_table(spark, source, "pitching_post").selectExpr(*PLAYER_SEASON, "era AS post_era"),
-        read_table(spark, source, "allstar_full").selectExpr(*PLAYER_SEASON, "gp"),
+        tables["salaries"].select(*PLAYER_SEASON, "salary"),
+        tables["pitching"].select(*PLAYER_SEASON, F.col("era").alias("regular_era")),
+        tables["pitching_post"].select(*PLAYER_SEASON, F.col("era").alias("post_era")),
+        tables["allstar_full"].select(*PLAYER_SEASON, "gp"),
     )
-    seasons = aggregate(
-        rows.where(filled(*PLAYER_SEASON)),
-        PLAYER_SEASON,
-        games="sum(g_all)",
-        pay="max(salary) FILTER (WHERE salary > 0)",
-        regular_era="avg(regular_era)",
-        post_era="avg(post_era)",
-        allstar_games=f"count_if({ALLSTAR_GAMES.condition})",
-        on_first_place_team="count(won_division) > 0",
+    return (
+        rows.where(filled(*PLAYER_SEASON))
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            F.sum("g_all").alias("games"),
+            F.max(F.when(F.col("salary") > 0, F.col("salary"))).alias("pay"),
+            F.avg("regular_era").alias("regular_era"),
+            F.avg("post_era").alias("post_era"),
+            F.count_if(ALLSTAR_GAMES.matches()).alias("allstar_games"),
+            (F.count("won_division") > 0).alias("on_first_place_team"),
+        )
+        .join(inducted.broadcast_if_small(), "playerid", "left")
     )
-    return seasons.join(induction_years(INDUCTIONS.read(spark, source)), "playerid", "left")
 
 
 def player_season_facts(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store games, pay, ERAs and honours per player and season, once the key proves sound."""
-    facts = materialize(season_facts(spark, source))
-    enforce(facts.select(*PLAYER_SEASON), FACT_KEY)
-    path = f"{output_dir or new_folder(spark, 'facts')}/player_season_facts"
-    return VersionedTable(spark, path).commit(facts)
+
+    def check_key(facts: DataFrame) -> None:
+        enforce(facts.select(*PLAYER_SEASON), FACT_KEY)
+
+    table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'facts')}/player_season_facts")
+    return table.commit(season_facts(spark, source), check_key)

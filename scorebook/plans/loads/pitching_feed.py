@@ -1,44 +1,59 @@
 """The change feed of the pitching table, which delivers late and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
+from scorebook.operators.changes import ChangeSet
 from scorebook.operators.grouping import latest_per_key, stack
-from scorebook.operators.joins import lookup_join
 from scorebook.session import side_by_side
 from scorebook.sinks.parquet_tables import VersionedTable
-from scorebook.sources.tables import NATURAL_KEYS, Source, conform, read_table
-from scorebook.workspace import StoredTable, new_folder, store
+from scorebook.sources.tables import NATURAL_KEYS, Source, conform, declared_schema, read_table
+from scorebook.workspace import new_folder
 
 STINT_KEY = NATURAL_KEYS["pitching"]
 
+UPSERT = "U"
+DELETE = "D"
+
 # When a change was made decides, never when it arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
 
-HAS_KNOWN_OP = "coalesce(op IN ('U', 'D'), false)"
-HAS_FULL_KEY = filled(*STINT_KEY)
-IS_VALID = f"({HAS_KNOWN_OP} AND {HAS_FULL_KEY})"
+
+def has_known_op() -> Column:
+    """True or false, never null: whether a change is an upsert or a deletion."""
+    return filled("op") & F.col("op").isin(UPSERT, DELETE)
+
+
+def is_valid() -> Column:
+    """True or false, never null: whether a change can be applied."""
+    return has_known_op() & filled(*STINT_KEY)
 
 
 def deciding_changes(feed: DataFrame) -> DataFrame:
     """The last valid change of each stint."""
-    return latest_per_key(feed.where(IS_VALID), STINT_KEY, CHANGE_ORDER)
+    return latest_per_key(feed.where(is_valid()), STINT_KEY, CHANGE_ORDER)
+
+
+def stint_changes(feed: DataFrame) -> ChangeSet:
+    """The `deciding_changes`, ready to be applied."""
+    return ChangeSet(deciding_changes(feed), STINT_KEY)
 
 
 def invalid_changes(feed: DataFrame) -> DataFrame:
     """The feed rows that can't be applied, with the `reason`."""
-    reason = f"if({HAS_KNOWN_OP}, 'null_key', 'bad_op') AS reason"
-    return feed.where(f"NOT {IS_VALID}").selectExpr("*", reason)
+    reason = F.when(has_known_op(), "null_key").otherwise("bad_op")
+    return feed.where(~is_valid()).withColumn("reason", reason)
 
 
-def apply_changes(pitching: DataFrame, changes: StoredTable) -> DataFrame:
-    """Apply `deciding_changes`: 'D' removes a stint's rows, 'U' puts one row in their place.
+def apply_changes(pitching: DataFrame, changes: ChangeSet) -> DataFrame:
+    """A deletion removes a stint's rows, and an upsert puts one row in their place.
 
     `change_id` names the change behind a row, and is null for rows that no change has touched.
     """
     columns = [*(name for name in pitching.columns if name != "change_id"), "change_id"]
-    untouched = lookup_join(pitching, changes, STINT_KEY, "left_anti")
-    return stack(untouched, changes.rows.where("op = 'U'")).select(columns)
+    upserts = changes.rows.where(F.col("op") == UPSERT)
+    return stack(changes.untouched(pitching), upserts).select(columns)
 
 
 def pitching_feed_merge(
@@ -52,11 +67,12 @@ def pitching_feed_merge(
     """
     output_dir = output_dir or new_folder(spark, "feed-merge")
     feed = read_table(spark, source, "pitching_feed")
+    pitching = conform(read_table(spark, source, "pitching"), declared_schema("pitching"))
     table = VersionedTable(spark, f"{output_dir}/pitching")
     stored, changes, _ = side_by_side(
         spark,
-        lambda: table.read_or_create(conform(read_table(spark, source, "pitching"), "pitching")),
-        lambda: store(deciding_changes(feed)),
+        lambda: table.read_or_create(pitching),
+        lambda: stint_changes(feed),
         lambda: VersionedTable(spark, f"{output_dir}/quarantine").commit(invalid_changes(feed)),
     )
     return table.commit(apply_changes(stored, changes))

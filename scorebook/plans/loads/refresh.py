@@ -1,18 +1,21 @@
 """Refreshing stored reports. Only the seasons that new data names are recomputed and replaced."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import stack
 from scorebook.operators.joins import restrict
-from scorebook.plans.loads.pitching_feed import apply_changes, deciding_changes
-from scorebook.plans.loads.salary_files import latest_salaries, upsert_salaries
+from scorebook.plans.loads.pitching_feed import apply_changes, stint_changes
+from scorebook.plans.loads.salary_files import STORED_COLUMNS, delivered_salaries
 from scorebook.plans.reports.average_salaries import AVERAGE_SALARIES
 from scorebook.plans.reports.report import Report
 from scorebook.plans.reports.top_ten_pitchers import TOP_TEN_PITCHERS
+from scorebook.session import side_by_side
 from scorebook.sinks.parquet_tables import SeasonTable
 from scorebook.sources.tables import Source, read_table
-from scorebook.workspace import StoredTable, materialize, new_folder, store
+from scorebook.workspace import StoredTable, materialize, new_folder
 
 
 def stored_report(
@@ -27,7 +30,7 @@ def stored_report(
 
 
 def refresh_seasons(
-    table: SeasonTable, report: Report, inputs: dict[str, DataFrame], seasons: StoredTable
+    table: SeasonTable, report: Report, inputs: Mapping[str, DataFrame], seasons: StoredTable
 ) -> None:
     """Recompute `seasons` of a report from its current `inputs`, and replace just those."""
     touched = {name: restrict(rows, seasons) for name, rows in inputs.items()}
@@ -42,46 +45,51 @@ def top_ten_refresh_changes(
 
     `old_era` and `new_era` are the season's mean regular ERA before and after.
     """
-    table = stored_report(spark, source, TOP_TEN_PITCHERS, output_dir)
+    table, changes = side_by_side(
+        spark,
+        lambda: stored_report(spark, source, TOP_TEN_PITCHERS, output_dir),
+        lambda: stint_changes(read_table(spark, source, "pitching_feed")),
+    )
     before = materialize(_chosen_players(table, "old_era"))
-    changes = store(deciding_changes(read_table(spark, source, "pitching_feed")))
     inputs = {
         "pitching": apply_changes(read_table(spark, source, "pitching"), changes),
         "pitching_post": read_table(spark, source, "pitching_post"),
     }
-    refresh_seasons(table, TOP_TEN_PITCHERS, inputs, _seasons_of(changes))
-    return aggregate(
-        stack(before, _chosen_players(table, "new_era")),
-        ["yearid", "playerid"],
-        movement="""CASE WHEN count(old_era) = 0 THEN 'entered'
-                         WHEN count(new_era) = 0 THEN 'left'
-                         ELSE 'stayed' END""",
-        old_era="max(old_era)",
-        new_era="max(new_era)",
+    refresh_seasons(table, TOP_TEN_PITCHERS, inputs, changes.seasons())
+
+    old_era, new_era = F.max("old_era"), F.max("new_era")
+    movement = F.when(old_era.isNull(), "entered").when(new_era.isNull(), "left").otherwise("stayed")
+    return (
+        stack(before, _chosen_players(table, "new_era"))
+        .groupBy("yearid", "playerid")
+        .agg(movement.alias("movement"), old_era.alias("old_era"), new_era.alias("new_era"))
     )
 
 
+def _chosen_players(table: SeasonTable, era: str) -> DataFrame:
+    chosen = table.read().select("Year", "Player", "Regular_Season_ERA")
+    return chosen.toDF("yearid", "playerid", era)
+
+
 def average_salaries_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stored average salaries after deliveries, and mark the `refreshed` seasons."""
-    table = stored_report(spark, source, AVERAGE_SALARIES, output_dir)
-    delivered = store(latest_salaries(read_table(spark, source, "salary_files")))
+    table, delivered = side_by_side(
+        spark,
+        lambda: stored_report(spark, source, AVERAGE_SALARIES, output_dir),
+        lambda: delivered_salaries(read_table(spark, source, "salary_files")),
+    )
+    salaries = read_table(spark, source, "salaries").select(*STORED_COLUMNS)
     inputs = {
-        "salaries": upsert_salaries(read_table(spark, source, "salaries"), delivered),
+        "salaries": delivered.untouched(salaries).unionByName(delivered.rows),
         "appearances": read_table(spark, source, "appearances"),
     }
-    seasons = _seasons_of(delivered)
+    seasons = delivered.seasons()
     refresh_seasons(table, AVERAGE_SALARIES, inputs, seasons)
-    marks = seasons.rows.selectExpr("yearid AS Year", "true AS refreshed")
-    marked = table.read().join(marks, "Year", "left")
-    return marked.fillna({"refreshed": False})
-
-
-def _seasons_of(changes: StoredTable) -> StoredTable:
-    return store(changes.rows.select("yearid").distinct())
-
-
-def _chosen_players(table: SeasonTable, era: str) -> DataFrame:
-    columns = ("Year AS yearid", "Player AS playerid", f"Regular_Season_ERA AS {era}")
-    return table.read().selectExpr(*columns)
+    return (
+        table.read()
+        .join(seasons.broadcast_if_small(), F.col("Year") == F.col("yearid"), "left")
+        .withColumn("refreshed", F.isnotnull("yearid"))
+        .drop("yearid")
+    )

@@ -3,50 +3,53 @@
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import aggregate, latest_per_key, stack
-from scorebook.operators.joins import KeyJoiner
+from scorebook.operators.changes import ChangeSet
+from scorebook.operators.grouping import latest_per_key, stack
 from scorebook.quality.declarations import Declaration, load_declaration
 from scorebook.session import side_by_side
 from scorebook.sinks.parquet_tables import VersionedTable, commit_tables
 from scorebook.sources.csv_text import BAD_HEADER, header_fits, parse_lines
 from scorebook.sources.tables import NATURAL_KEYS, Source, read_table
-from scorebook.workspace import StoredTable, new_folder, store
+from scorebook.workspace import new_folder
 
-SALARY_KEY = list(NATURAL_KEYS["salaries"])
-STORED_COLUMNS = [*SALARY_KEY, "salary"]
+SALARY_KEY = NATURAL_KEYS["salaries"]
+STORED_COLUMNS = (*SALARY_KEY, "salary")
+
+# The line that was sent last wins; ties go to the later file, then to the later line.
+DELIVERY_ORDER = ("sent_at", "file_id", "line_no")
 
 NO_TEXT = "no_text"
 
 
 def delivery_declaration(declarations: str | Path | None = None) -> Declaration:
+    """The columns, types and key that a delivered file must have."""
     return load_declaration("SalaryDelivery", declarations)
 
 
-def delivered_lines(files: DataFrame, declaration: Declaration | None = None) -> DataFrame:
+def delivered_lines(files: DataFrame, declaration: Declaration) -> DataFrame:
     """Every data line of every file, typed, with the `reason` if it is refused."""
-    return parse_lines(files, "csv_text", declaration or delivery_declaration())
+    return parse_lines(files, "csv_text", declaration)
 
 
 def accepted_lines(lines: DataFrame, declaration: Declaration) -> DataFrame:
     """The typed table: the place and the values of each accepted line."""
     fields = [name.lower() for name in declaration.columns]
-    return lines.where("reason IS NULL").select("file_id", "line_no", *fields)
+    return lines.where(F.isnull("reason")).select("file_id", "line_no", *fields)
 
 
 def refused_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("reason IS NOT NULL").selectExpr(
-        "file_id", "file_name", "line_no", "line AS text", "reason"
-    )
+    """The place, the `text` and the `reason` of each refused line."""
+    refused = lines.where(F.isnotnull("reason"))
+    return refused.select("file_id", "file_name", "line_no", F.col("line").alias("text"), "reason")
 
 
 def refused_files(files: DataFrame, declaration: Declaration) -> DataFrame:
-    """The files that are refused as a whole, each with all of its text."""
-    return files.where(f"NOT {header_fits('csv_text', declaration)}").selectExpr(
-        "file_id",
-        "file_name",
-        "csv_text AS text",
-        f"if(csv_text IS NULL, '{NO_TEXT}', '{BAD_HEADER}') AS reason",
+    """The files that are refused as a whole, each with all of its `text` and the `reason`."""
+    reason = F.when(F.isnull("csv_text"), NO_TEXT).otherwise(BAD_HEADER)
+    return files.where(~header_fits("csv_text", declaration)).select(
+        "file_id", "file_name", F.col("csv_text").alias("text"), reason.alias("reason")
     )
 
 
@@ -70,31 +73,30 @@ def salary_files_load(
     return commit_tables(spark, output_dir, accepted=accepted, quarantine=quarantine)["accepted"]
 
 
-def latest_salaries(files: DataFrame) -> DataFrame:
-    """Per key, the accepted line that was sent last; ties go to the later file, then line."""
-    order = ["sent_at", "file_id", "line_no"]
-    accepted = delivered_lines(files).where("reason IS NULL").select(*STORED_COLUMNS, *order)
-    return latest_per_key(accepted, SALARY_KEY, order).select(STORED_COLUMNS)
+def delivered_salaries(files: DataFrame) -> ChangeSet:
+    """Per key, the salary of the accepted line that wins."""
+    lines = delivered_lines(files, delivery_declaration())
+    accepted = lines.where(F.isnull("reason")).select(*STORED_COLUMNS, *DELIVERY_ORDER)
+    winners = latest_per_key(accepted, SALARY_KEY, DELIVERY_ORDER)
+    return ChangeSet(winners.select(*STORED_COLUMNS), SALARY_KEY)
 
 
-def upsert_salaries(salaries: DataFrame, delivered: StoredTable) -> DataFrame:
-    """Merge `latest_salaries` into `salaries`, and tell each row's `origin`.
+def upsert_salaries(salaries: DataFrame, delivered: ChangeSet) -> DataFrame:
+    """Merge `delivered_salaries` into `salaries`, and tell each row's `origin`.
 
     A delivered key replaces all its stored rows ('updated') or is new ('inserted'). All other
     rows stay as they are, repeats and nulls included ('kept').
     """
-    stored = salaries.select(STORED_COLUMNS)
-    by_key = KeyJoiner(stored, SALARY_KEY)
-    keys, small = delivered.rows.select(SALARY_KEY), delivered.fits_broadcast
-    kept = by_key.join(stored, keys, "left_anti", fits_broadcast=small)
-    replaced = by_key.join(stored, keys, "left_semi", fits_broadcast=small)
-    changed = aggregate(
-        stack(delivered.rows, replaced.selectExpr(*SALARY_KEY, "true AS was_stored")),
-        SALARY_KEY,
-        salary="max(salary)",
-        origin="if(count(was_stored) > 0, 'updated', 'inserted')",
+    stored = salaries.select(*STORED_COLUMNS)
+    stored_keys = delivered.candidates(stored).select(*SALARY_KEY, F.lit(True).alias("was_stored"))
+    origin = F.when(F.count("was_stored") > 0, "updated").otherwise("inserted")
+    changed = (
+        stack(delivered.rows, stored_keys)
+        .groupBy(*SALARY_KEY)
+        .agg(F.max("salary").alias("salary"), origin.alias("origin"))
+        .where(F.isnotnull("salary"))
     )
-    return stack(kept.selectExpr("*", "'kept' AS origin"), changed)
+    return delivered.untouched(stored).withColumn("origin", F.lit("kept")).unionByName(changed)
 
 
 def salary_files_upsert(
@@ -107,7 +109,7 @@ def salary_files_upsert(
     table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'salary-upsert')}/salaries")
     stored, delivered = side_by_side(
         spark,
-        lambda: table.read_or_create(read_table(spark, source, "salaries").select(STORED_COLUMNS)),
-        lambda: store(latest_salaries(read_table(spark, source, "salary_files"))),
+        lambda: table.read_or_create(read_table(spark, source, "salaries").select(*STORED_COLUMNS)),
+        lambda: delivered_salaries(read_table(spark, source, "salary_files")),
     )
     return table.commit(upsert_salaries(stored, delivered))

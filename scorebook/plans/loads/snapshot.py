@@ -1,8 +1,9 @@
 """A copy of the source tables in storage, from which all jobs can run without the database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import aggregate, stack_labelled
+from scorebook.operators.grouping import stack_labelled
 from scorebook.session import run_concurrently
 from scorebook.sinks.parquet_tables import SeasonTable
 from scorebook.sources.tables import STATISTICS_TABLES, Source, read_table
@@ -24,9 +25,9 @@ def source_snapshot_by_season(
         rows = read_table(spark, source, name)
         table = SeasonTable(spark, f"{output_dir}/{name}.parquet", rows.schema)
         table.fill_once(rows)
-        reloaded = season if season is not None else rows.selectExpr("max(yearid)").first()[0]
+        reloaded = season if season is not None else rows.agg(F.max("yearid")).first()[0]
         if reloaded is not None:
-            table.replace(rows.where(f"yearid = {reloaded:d}"), [reloaded])
+            table.replace(rows.where(F.col("yearid") == reloaded), [reloaded])
         return _season_counts(table.read())
 
     counts = run_concurrently(spark, land, STATISTICS_TABLES)
@@ -34,5 +35,9 @@ def source_snapshot_by_season(
 
 
 def _season_counts(rows: DataFrame) -> DataFrame:
-    different = aggregate(rows, rows.columns, copies="count(*)")
-    return aggregate(different, ["yearid"], row_count="sum(copies)", distinct_rows="count(*)")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("yearid")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    )

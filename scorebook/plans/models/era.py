@@ -1,57 +1,52 @@
 """Forecasting a pitcher's ERA for the coming season."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.baseball import FULL_SEASON_OUTS, IDENTIFIED_PLAYER, per_game
-from scorebook.operators.grouping import aggregate
-from scorebook.plans.analytics.pitching import ERA, workload_rows
-from scorebook.plans.models.forecasting import CAREER, forecast_change
-from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
+from scorebook.functions.baseball import FULL_SEASON_OUTS, career, is_identified, per_game
+from scorebook.plans.analytics.seasons import workload_rows
+from scorebook.plans.models.forecasting import forecast_change
+from scorebook.sources.tables import PLAYER_SEASON, Source
 
 # With this many career outs, a pitcher's own record is trusted halfway.
 HALF_TRUST_OUTS = 500
 
-_CAREER_OUTS = f"sum(outs) {CAREER}"
-_CAREER_ERA = per_game(f"sum(er) {CAREER}", _CAREER_OUTS)
-_TRUST = f"({_CAREER_OUTS} / ({_CAREER_OUTS} + {HALF_TRUST_OUTS}))"
-
-# What is known at the end of a season.
-FEATURES = {
-    "previous_era": "era",
-    "career_era": _CAREER_ERA,
-    "career_walks": per_game(f"sum(bb) {CAREER}", _CAREER_OUTS),
-    "career_strikeouts": per_game(f"sum(so) {CAREER}", _CAREER_OUTS),
-    "trust": _TRUST,
-    "trusted_era": f"{_TRUST} * {_CAREER_ERA}",
-}
-
-
-def era_cases(pitching: DataFrame) -> DataFrame:
-    """Each full season that directly follows a full season, with the features of the earlier."""
-    seasons = aggregate(
-        workload_rows(pitching).where(IDENTIFIED_PLAYER),
-        PLAYER_SEASON,
-        era=ERA,
-        outs="sum(ipouts)",
-        er="sum(er)",
-        bb="coalesce(sum(bb), 0)",
-        so="coalesce(sum(so), 0)",
-    )
-    known = seasons.selectExpr(
-        *PLAYER_SEASON,
-        "outs",
-        f"lead(struct(yearid, outs, era)) {CAREER} AS next",
-        *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
-    )
-    both_full = f"least(outs, next.outs) >= {FULL_SEASON_OUTS}"
-    return known.where(f"next.yearid = yearid + 1L AND {both_full}").selectExpr(
-        "playerid", "next.yearid", "next.era", "next.era - previous_era AS change", *FEATURES
-    )
+
+def era_features() -> dict[str, Column]:
+    """What is known about a pitcher at the end of a season."""
+    so_far = career()
+    outs = F.sum("ipouts").over(so_far)
+    career_era = per_game(F.sum("er").over(so_far), outs)
+    trust = outs / (outs + HALF_TRUST_OUTS)
+    return {
+        "previous_era": F.col("era"),
+        "career_era": career_era,
+        "career_walks": per_game(F.sum("bb").over(so_far), outs),
+        "career_strikeouts": per_game(F.sum("so").over(so_far), outs),
+        "trust": trust,
+        "trusted_era": trust * career_era,
+    }
 
 
 def next_season_era_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Predict the ERAs of the three latest seasons from each pitcher's career until then."""
-    cases = era_cases(read_table(spark, source, "pitching"))
-    return forecast_change(cases, list(FEATURES)).selectExpr(
-        *PLAYER_SEASON, "era", "previous_era", "previous_era + predicted_change AS predicted_era"
+    """Predict the ERAs of the three latest seasons from each pitcher's career until then.
+
+    A case is a full season that directly follows a full season.
+    """
+    features = era_features()
+    follows_directly = F.col("next.yearid") - 1 == F.col("yearid")
+    cases = (
+        workload_rows(spark, source, "bb", "so")
+        .where(is_identified())
+        .groupBy(*PLAYER_SEASON)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("ipouts", "er", "bb", "so")))
+        .withColumn("era", per_game(F.col("er"), F.col("ipouts")))
+        .withColumns({**features, "next": F.lead(F.struct("yearid", "ipouts", "era")).over(career())})
+        .where(follows_directly & (F.least("ipouts", "next.ipouts") >= FULL_SEASON_OUTS))
+        .select("playerid", "next.yearid", "next.era", *features)
+        .withColumn("change", F.col("era") - F.col("previous_era"))
+    )
+    predicted = F.col("previous_era") + F.col("predicted_change")
+    return forecast_change(cases, list(features)).select(
+        *PLAYER_SEASON, "era", "previous_era", predicted.alias("predicted_era")
     )

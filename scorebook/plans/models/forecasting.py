@@ -10,10 +10,6 @@ from scorebook.workspace import materialize
 
 HELD_OUT_SEASONS = 3
 
-# One player's seasons in order, and those up to the current one. There is one row per season, so
-# the window is small even for an id that holds much of a table.
-CAREER = "OVER (PARTITION BY playerid ORDER BY yearid)"
-
 
 def forecast_change(cases: DataFrame, features: Sequence[str]) -> DataFrame:
     """Learn `change` on the earlier seasons, and give the latest three a `predicted_change`.
@@ -24,7 +20,7 @@ def forecast_change(cases: DataFrame, features: Sequence[str]) -> DataFrame:
     latest = cases.select("yearid").distinct().orderBy(F.desc("yearid"))
     seasons = [season for (season,) in latest.take(HELD_OUT_SEASONS + 1)]
     if len(seasons) <= HELD_OUT_SEASONS:
-        return cases.selectExpr("*", "0D AS predicted_change")
-    is_known = f"yearid <= {seasons[-1]}"
+        return cases.withColumn("predicted_change", F.lit(0.0))
+    is_known = F.col("yearid") <= seasons[-1]
     change = fit_line(cases.where(is_known), "change", features)
-    return cases.where(f"NOT {is_known}").selectExpr("*", f"{change} AS predicted_change")
+    return cases.where(~is_known).withColumn("predicted_change", change)

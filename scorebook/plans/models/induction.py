@@ -1,70 +1,83 @@
 """Learning from playing careers which candidates the Hall of Fame inducts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import stack
 from scorebook.plans.models.linear import fit_chance
 from scorebook.sources.extracts import INDUCTIONS
-from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
+from scorebook.sources.tables import PLAYER_SEASON, Source, read_tables
 from scorebook.workspace import store
 
-# Every fourth year's newcomers to the ballot are scored; the model learns from all others.
-HELD_OUT = "pmod(first_ballot, 4) = 0"
+# The newcomers to the ballot of every fourth year are scored; the model learns from all others.
+HELD_OUT_EVERY = 4
 
-# Aggregates over a candidate's seasons before their first ballot. Votes play no part.
-FEATURES = {
-    "seasons": "count(yearid)",
-    "allstar_seasons": "count(is_allstar)",
-    "allstar_share": "count(is_allstar) / greatest(count(yearid), 1)",
+CANDIDATE = ("playerid", "first_ballot", "inducted")
+
+
+def career_features() -> dict[str, Column]:
+    """Aggregates over a candidate's seasons before their first ballot. Votes play no part."""
+    seasons, allstar_seasons = F.count("yearid"), F.count("is_allstar")
     # Roots keep one id that stands for many people from dwarfing all real careers.
-    "games": "sqrt(greatest(sum(games), 0))",
-    "wins": "sqrt(greatest(sum(wins), 0))",
-    "strikeouts": "sqrt(greatest(sum(strikeouts), 0))",
-}
+    totals = {
+        name: F.sqrt(F.greatest(F.sum(name), F.lit(0))) for name in ("games", "wins", "strikeouts")
+    }
+    return {
+        "seasons": seasons,
+        "allstar_seasons": allstar_seasons,
+        "allstar_share": F.zeroifnull(F.try_divide(allstar_seasons, seasons)),
+        **totals,
+    }
 
 
 def candidate_careers(spark: SparkSession, source: Source) -> DataFrame:
     """Each player on a ballot, with `first_ballot`, whether they were `inducted`, and features."""
-    ballots = read_table(spark, source, "hall_of_fame")
-    candidates = aggregate(
-        ballots.where(f"{filled(*PLAYER_SEASON)} AND category = 'Player'"),
-        ["playerid"],
-        first_ballot="min(yearid)",
-        inducted=f"count_if({INDUCTIONS.condition}) > 0",
+    tables = read_tables(spark, source, ["hall_of_fame", "appearances", "allstar_full", "pitching"])
+    candidates = (
+        tables["hall_of_fame"]
+        .where(filled(*PLAYER_SEASON) & (F.col("category") == "Player"))
+        .groupBy("playerid")
+        .agg(
+            F.min("yearid").alias("first_ballot"),
+            (F.count_if(INDUCTIONS.matches()) > 0).alias("inducted"),
+        )
     )
     rows = stack(
-        read_table(spark, source, "appearances").select(*PLAYER_SEASON, "g_all"),
-        read_table(spark, source, "allstar_full").selectExpr(*PLAYER_SEASON, "true AS is_allstar"),
-        read_table(spark, source, "pitching").select(*PLAYER_SEASON, "w", "so"),
+        tables["appearances"].select(*PLAYER_SEASON, "g_all"),
+        tables["allstar_full"].select(*PLAYER_SEASON, F.lit(True).alias("is_allstar")),
+        tables["pitching"].select(*PLAYER_SEASON, "w", "so"),
+    )
+    seasons = (
+        rows.where(filled(*PLAYER_SEASON))
+        .groupBy(F.col("playerid").alias("played_by"), "yearid")
+        .agg(
+            F.sum("g_all").alias("games"),
+            F.bool_or("is_allstar").alias("is_allstar"),
+            F.sum("w").alias("wins"),
+            F.sum("so").alias("strikeouts"),
+        )
     )
-    seasons = aggregate(
-        rows.where(filled(*PLAYER_SEASON)),
-        PLAYER_SEASON,
-        games="sum(g_all)",
-        is_allstar="bool_or(is_allstar)",
-        wins="sum(w)",
-        strikeouts="sum(so)",
-    ).withColumnRenamed("playerid", "played_by")
-    before = candidates.join(
-        seasons, F.expr("played_by = playerid AND yearid < first_ballot"), "left"
+    return (
+        candidates.join(seasons, F.expr("played_by = playerid AND yearid < first_ballot"), "left")
+        .groupBy(*CANDIDATE)
+        .agg(*(value.alias(name) for name, value in career_features().items()))
     )
-    return aggregate(before, ["playerid", "first_ballot", "inducted"], **FEATURES)
 
 
 def induction_model(spark: SparkSession, source: Source) -> DataFrame:
     """Give each held-out candidate a `chance` of induction, by logistic regression."""
+    is_known = F.col("first_ballot") % HELD_OUT_EVERY != 0
     careers = store(
         candidate_careers(spark, source),
-        known=f"count_if(NOT {HELD_OUT})",
-        known_inducted=f"count_if(inducted AND NOT {HELD_OUT})",
+        known=F.count_if(is_known),
+        known_inducted=F.count_if(is_known & F.col("inducted")),
     )
     known, inducted = careers.measured["known"], careers.measured["known_inducted"]
     if 0 < inducted < known:
-        chance = fit_chance(careers.rows.where(f"NOT {HELD_OUT}"), "inducted", list(FEATURES))
+        features = [name for name in careers.rows.columns if name not in CANDIDATE]
+        chance = fit_chance(careers.rows.where(is_known), "inducted", features)
     else:
         # With at most one outcome to learn from, everyone gets its smoothed frequency.
-        chance = f"{inducted + 1} / {known + 2}"
-    held_out = careers.rows.where(HELD_OUT)
-    return held_out.selectExpr("playerid", "first_ballot", "inducted", f"{chance} AS chance")
+        chance = F.lit((inducted + 1) / (known + 2))
+    return careers.rows.where(~is_known).select(*CANDIDATE, chance.alias("chance"))

@@ -1,25 +1,31 @@
-"""Linear models that MLlib fits and a plain SQL expression applies."""
+"""Linear models that MLlib fits and a plain column expression applies.
+
+Scoring by an expression stays within generated code, and ships no model object to the tasks.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scorebook.functions.expressions import add_up
 
 RIDGE_PENALTY = 1e-3
 
 
-def fit_line(training: DataFrame, label: str, features: Sequence[str]) -> str:
-    """Ridge regression in one pass over the rows. Returns the prediction as an expression."""
+def fit_line(training: DataFrame, label: str, features: Sequence[str]) -> Column:
+    """Fit a ridge regression, and return its prediction of `label` for any row."""
     regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
     return _fit(regression, training, label, features)
 
 
-def fit_chance(training: DataFrame, label: str, features: Sequence[str]) -> str:
-    """Logistic regression. Returns the chance that `label` is true as an expression."""
+def fit_chance(training: DataFrame, label: str, features: Sequence[str]) -> Column:
+    """Fit a logistic regression, and return its chance that `label` is true for any row."""
     regression = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4)
-    return f"1 / (1 + exp(-{_fit(regression, training, label, features)}))"
+    return 1 / (1 + F.exp(-_fit(regression, training, label, features)))
 
 
 def _fit(
@@ -27,10 +33,9 @@ def _fit(
     training: DataFrame,
     label: str,
     features: Sequence[str],
-) -> str:
+) -> Column:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    rows = assembler.transform(training.selectExpr(f"double({label}) AS label", *features))
-    model = estimator.fit(rows)
+    rows = training.select(F.col(label).cast("double").alias("label"), *features)
+    model = estimator.fit(assembler.transform(rows))
     weights = model.coefficients.toArray().tolist()
-    terms = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, features))
-    return f"({model.intercept!r}D + {terms})"
+    return model.intercept + add_up(F.col(name) * weight for name, weight in zip(features, weights))

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.baseball import IDENTIFIED_PLAYER, POSITIONS
-from scorebook.operators.grouping import aggregate
+from scorebook.functions.baseball import POSITIONS, is_identified
+from scorebook.functions.expressions import add_up, filled
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 from scorebook.workspace import materialize
 
@@ -20,47 +21,52 @@ Centre = Sequence[float]
 
 def position_profiles(appearances: DataFrame) -> DataFrame:
     """Per player and season with `position_games`, the share of them at each position."""
-    seasons = aggregate(
-        appearances.where(f"{IDENTIFIED_PLAYER} AND yearid IS NOT NULL"),
-        PLAYER_SEASON,
-        **{position: f"sum(greatest({position}, 0))" for position in POSITIONS},
-    )
-    played = seasons.selectExpr("*", f"{' + '.join(POSITIONS)} AS position_games")
-    return played.where("position_games > 0").selectExpr(
-        *PLAYER_SEASON,
-        "position_games",
-        *(f"{position} / position_games AS {position}" for position in POSITIONS),
+    games = F.col("position_games")
+    return (
+        appearances.where(is_identified() & filled("yearid"))
+        .groupBy(*PLAYER_SEASON)
+        .agg(*(F.sum(F.greatest(position, F.lit(0))).alias(position) for position in POSITIONS))
+        .withColumn("position_games", add_up(map(F.col, POSITIONS)))
+        .where(games > 0)
+        .withColumns({position: F.col(position) / games for position in POSITIONS})
     )
 
 
 def fit_centres(profiles: DataFrame) -> list[Centre]:
     """Run k-means from the seven pure positions.
 
-    Unlike a random start, this gives the same clusters on every run, and their numbers keep a
-    meaning: cluster i grows around `POSITIONS[i]`. Only the seven centres leave the cluster.
+    Unlike MLlib's random start, this gives the same clusters on every run, and their numbers keep
+    a meaning: cluster i grows around `POSITIONS[i]`. Only the seven centres are ever collected.
     """
     centres: list[Centre] = [[float(axis == own) for axis in POSITIONS] for own in POSITIONS]
-    mean = f"array({', '.join(f'avg({position})' for position in POSITIONS)})"
+    mean = F.array(*map(F.avg, POSITIONS))
     for _ in range(MAX_ITERATIONS):
-        assigned = profiles.selectExpr("*", f"{nearest_centre(centres)} AS cluster_id")
-        means = dict(aggregate(assigned, ["cluster_id"], centre=mean).collect())
+        assigned = profiles.withColumn("cluster_id", nearest_centre(centres))
+        means = dict(assigned.groupBy("cluster_id").agg(mean).collect())
         previous, centres = centres, [means.get(index, old) for index, old in enumerate(centres)]
         if max(map(math.dist, previous, centres)) <= SETTLED:
             break
     return centres
 
 
-def nearest_centre(centres: Sequence[Centre]) -> str:
+def nearest_centre(centres: Sequence[Centre]) -> Column:
     """The index of the centre that is closest to a profile."""
-    choices = []
-    for index, centre in enumerate(centres):
-        squares = (f"pow({axis} - {value!r}D, 2)" for axis, value in zip(POSITIONS, centre))
-        choices.append(f"struct({' + '.join(squares)} AS distance, {index} AS index)")
-    return f"least({', '.join(choices)}).index"
+    shares = [F.col(position) for position in POSITIONS]
+
+    def remoteness(centre: Centre) -> Column:
+        # The squared distance less the profile's own squared length, which all centres share.
+        length = sum(value**2 for value in centre)
+        return length - 2 * add_up(share * value for share, value in zip(shares, centre))
+
+    choices = (
+        F.struct(remoteness(centre).alias("remoteness"), F.lit(index).alias("index"))
+        for index, centre in enumerate(centres)
+    )
+    return F.least(*choices)["index"]
 
 
 def position_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Cluster all player seasons by position, catchers and outfielders included."""
     profiles = materialize(position_profiles(read_table(spark, source, "appearances")))
     cluster = nearest_centre(fit_centres(profiles))
-    return profiles.selectExpr(*PLAYER_SEASON, "position_games", f"{cluster} AS cluster_id")
+    return profiles.select(*PLAYER_SEASON, "position_games", cluster.alias("cluster_id"))

@@ -1,72 +1,78 @@
 """Forecasting a player's pay for the coming season."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.baseball import IDENTIFIED_PLAYER, per_game
-from scorebook.operators.grouping import aggregate, stack
-from scorebook.plans.analytics.pitching import workload_rows
-from scorebook.plans.analytics.seasons import paid_rows
-from scorebook.plans.models.forecasting import CAREER, forecast_change
+from scorebook.functions.baseball import career, is_identified, weighted_era
+from scorebook.functions.expressions import filled
+from scorebook.operators.grouping import stack
+from scorebook.plans.analytics.seasons import paid_rows, season_pay, workload_rows
+from scorebook.plans.models.forecasting import forecast_change
 from scorebook.sources.extracts import ALLSTAR_GAMES
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
-# What is known at the end of a paid season.
-FEATURES = {
-    "log_pay": "ln(pay)",
-    "usual_log_pay": f"avg(ln(pay)) {CAREER}",
-    "last_raise": f"coalesce(ln(pay) - ln(lag(pay) {CAREER}), 0)",
-    "experience": f"ln(count(*) {CAREER})",
-    "is_newcomer": f"int(count(*) {CAREER} = 1)",
-    "log_games": "ln(1 + greatest(games, 0))",
-    "log_outs": "ln(1 + greatest(outs, 0))",
-    "is_pitcher": "int(outs IS NOT NULL)",
-    "log_era": f"ln(1 + greatest({per_game('er', 'outs')}, 0))",
-    "is_allstar": "is_allstar",
-    "allstar_share": f"avg(is_allstar) {CAREER}",
-}
-
 # No forecast moves pay by more than e to this power, whatever an outlying feature suggests.
 MAX_LOG_CHANGE = 10
 
 
-def salary_cases(spark: SparkSession, source: Source) -> DataFrame:
-    """Each paid season that directly follows a paid season, with the features of the earlier."""
+def paid_careers(spark: SparkSession, source: Source) -> DataFrame:
+    """Pay, games, outs, ERA and all-star status in each paid season of an identified player."""
     rows = stack(
-        paid_rows(read_table(spark, source, "salaries")).select(*PLAYER_SEASON, "salary"),
+        paid_rows(spark, source),
         read_table(spark, source, "appearances").select(*PLAYER_SEASON, "g_all"),
-        workload_rows(read_table(spark, source, "pitching")).select(*PLAYER_SEASON, "er", "ipouts"),
-        ALLSTAR_GAMES.read(spark, source).selectExpr("*", "1 AS is_allstar"),
-    )
-    seasons = aggregate(
-        rows.where(IDENTIFIED_PLAYER),
-        PLAYER_SEASON,
-        pay="max(salary)",
-        games="sum(g_all)",
-        outs="sum(ipouts)",
-        er="sum(er)",
-        is_allstar="coalesce(max(is_allstar), 0)",
+        workload_rows(spark, source),
+        ALLSTAR_GAMES.read(spark, source).withColumn("is_allstar", F.lit(1)),
     )
-    known = seasons.where("pay IS NOT NULL").selectExpr(
-        "playerid",
-        "yearid AS previous_year",
-        "pay AS previous_pay",
-        f"lead(yearid) {CAREER} AS next_year",
-        f"lead(pay) {CAREER} AS next_pay",
-        *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
-    )
-    return known.where("next_year = previous_year + 1L").selectExpr(
-        "playerid",
-        "next_year AS yearid",
-        "next_pay AS pay",
-        "previous_pay",
-        "ln(next_pay) - ln(previous_pay) AS change",
-        *FEATURES,
+    return (
+        rows.where(is_identified())
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            season_pay(),
+            F.sum("g_all").alias("games"),
+            F.sum("ipouts").alias("outs"),
+            weighted_era().alias("era"),
+            F.zeroifnull(F.max("is_allstar")).alias("is_allstar"),
+        )
+        .where(filled("pay"))
     )
 
 
+def salary_features() -> dict[str, Column]:
+    """What is known about a player at the end of a season of `paid_careers`."""
+    so_far, log_pay = career(), F.ln("pay")
+    seasons = F.count("*").over(so_far)
+    return {
+        "log_pay": log_pay,
+        "usual_log_pay": F.avg(log_pay).over(so_far),
+        "last_raise": F.zeroifnull(log_pay - F.lag(log_pay).over(so_far)),
+        "experience": F.ln(seasons),
+        "is_newcomer": (seasons == 1).cast("int"),
+        "log_games": F.log1p(F.greatest("games", F.lit(0))),
+        "log_outs": F.log1p(F.greatest("outs", F.lit(0))),
+        "log_era": F.log1p(F.greatest("era", F.lit(0))),
+        "is_pitcher": filled("outs").cast("int"),
+        "was_allstar": F.col("is_allstar"),
+        "allstar_share": F.avg("is_allstar").over(so_far),
+    }
+
+
 def salary_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Predict pay in the three latest seasons from earlier pay, games and honours."""
-    change = f"least(greatest(predicted_change, -{MAX_LOG_CHANGE}), {MAX_LOG_CHANGE})"
-    return forecast_change(salary_cases(spark, source), list(FEATURES)).selectExpr(
-        *PLAYER_SEASON, "pay", "previous_pay", f"previous_pay * exp({change}) AS predicted_pay"
+    """Predict pay in the three latest seasons from earlier pay, games and honours.
+
+    A case is a paid season that directly follows a paid season. The model learns the logarithm of
+    the raise, so that a prediction is always positive and the best paid don't dominate it.
+    """
+    features = salary_features()
+    cases = (
+        paid_careers(spark, source)
+        .withColumns({**features, "next": F.lead(F.struct("yearid", "pay")).over(career())})
+        .where(F.col("next.yearid") - 1 == F.col("yearid"))
+        .withColumnRenamed("pay", "previous_pay")
+        .select("playerid", "next.yearid", "next.pay", "previous_pay", *features)
+        .withColumn("change", F.ln("pay") - F.ln("previous_pay"))
+    )
+    limit = F.lit(MAX_LOG_CHANGE)
+    predicted = F.col("previous_pay") * F.exp(F.greatest(F.least("predicted_change", limit), -limit))
+    return forecast_change(cases, list(features)).select(
+        *PLAYER_SEASON, "pay", "previous_pay", predicted.alias("predicted_pay")
     )

@@ -1,10 +1,10 @@
 """Finding the pitchers whose careers look most alike."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.functions.baseball import HAS_WORKLOAD, IDENTIFIED_PLAYER, per_game
+from scorebook.functions.baseball import has_workload, is_identified, per_game
 from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.sources.tables import Source, read_table
 
@@ -15,13 +15,13 @@ RATES = ("er", "bb", "so")
 
 def career_rates(pitching: DataFrame) -> DataFrame:
     """Earned runs, walks and strikeouts per nine innings of every established pitcher."""
-    careers = aggregate(
-        pitching.where(f"{IDENTIFIED_PLAYER} AND {HAS_WORKLOAD} AND {filled(*RATES)}"),
-        ["playerid"],
-        outs="sum(ipouts)",
-        **{rate: per_game(f"sum({rate})", "sum(ipouts)") for rate in RATES},
+    outs = F.sum("ipouts")
+    return (
+        pitching.where(is_identified() & has_workload() & filled(*RATES))
+        .groupBy("playerid")
+        .agg(outs.alias("outs"), *(per_game(F.sum(rate), outs).alias(rate) for rate in RATES))
+        .where(F.col("outs") >= ESTABLISHED_OUTS)
     )
-    return careers.where(f"outs >= {ESTABLISHED_OUTS}")
 
 
 def similar_pitchers(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,39 +5,21 @@ same player and season, whatever the team, so a traded player can count twice an
 The pairs are never formed: a player's salary total is multiplied by the number of such rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.functions.baseball import FIELDING, INFIELD_POSITIONS, PITCHING, role
-from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.functions.expressions import add_up, filled
+from scorebook.operators.grouping import stack
 from scorebook.plans.reports.report import Report
 from scorebook.sources.extracts import APPEARANCES, SALARIES
 from scorebook.sources.tables import PLAYER_SEASON, Source
 
-# What each side contributes per player and season.
-SALARY_TOTALS = {
-    "salary_rows": "count(is_salary)",
-    "salary_total": "sum(double(salary))",
-    "salary_count": "count(salary)",
-}
-ROLE_COUNTS = {
-    "fielding_rows": f"count_if(role = '{FIELDING}')",
-    "pitching_rows": f"count_if(role = '{PITCHING}')",
-}
-
-# Sums over all pairs of a role. They are doubles, since pairs can outnumber a bigint.
-PAIR_TOTALS = {
-    "fielding_total": "sum(salary_total * fielding_rows)",
-    "fielding_pairs": "sum(double(salary_count) * fielding_rows)",
-    "pitching_total": "sum(salary_total * pitching_rows)",
-    "pitching_pairs": "sum(double(salary_count) * pitching_rows)",
-}
-
 
 def with_role(appearances: DataFrame) -> DataFrame:
     """Each row's player, season and `role`. A null among the infield counts gives no role."""
-    infield = " + ".join(f"bigint({position})" for position in INFIELD_POSITIONS)
-    return appearances.selectExpr(*PLAYER_SEASON, f"{role('g_p', infield)} AS role")
+    infield_games = add_up(F.col(position).cast("bigint") for position in INFIELD_POSITIONS)
+    return appearances.select(*PLAYER_SEASON, role(F.col("g_p"), infield_games).alias("role"))
 
 
 def role_rows(appearances: DataFrame) -> DataFrame:
@@ -48,26 +30,54 @@ def role_rows(appearances: DataFrame) -> DataFrame:
 def salary_rows(salaries: DataFrame) -> DataFrame:
     """The salaries rows that can pair with an appearance."""
     keyed = salaries.where(filled(*PLAYER_SEASON))
-    return keyed.selectExpr(*PLAYER_SEASON, "salary", "true AS is_salary")
+    return keyed.select(*PLAYER_SEASON, "salary", F.lit(True).alias("is_salary"))
+
+
+def role_counts() -> list[Column]:
+    """Aggregates: what a player's `role_rows` contribute to a season."""
+    return [
+        F.count_if(F.col("role") == FIELDING).alias("fielding_rows"),
+        F.count_if(F.col("role") == PITCHING).alias("pitching_rows"),
+    ]
+
+
+def salary_totals() -> list[Column]:
+    """Aggregates: what a player's `salary_rows` contribute to a season."""
+    return [
+        F.count("is_salary").alias("salary_rows"),
+        F.sum(F.col("salary").cast("double")).alias("salary_total"),
+        F.count("salary").alias("salary_count"),
+    ]
 
 
 def paired_seasons(salaries: DataFrame, appearances: DataFrame) -> DataFrame:
     """Salary totals and role counts of each player's season that has rows on both sides."""
-    both = stack(salary_rows(salaries), role_rows(appearances))
-    seasons = aggregate(both, PLAYER_SEASON, **SALARY_TOTALS, **ROLE_COUNTS)
-    return seasons.where("salary_rows > 0 AND fielding_rows + pitching_rows > 0")
+    return (
+        stack(salary_rows(salaries), role_rows(appearances))
+        .groupBy(*PLAYER_SEASON)
+        .agg(*salary_totals(), *role_counts())
+        .where("salary_rows > 0 AND fielding_rows + pitching_rows > 0")
+    )
 
 
 def season_totals(paired: DataFrame) -> DataFrame:
-    """`PAIR_TOTALS` per season. The totals of different salary rows can simply be added."""
-    return aggregate(paired, ["yearid"], **PAIR_TOTALS)
+    """Per season and role, the pairs and their total salary. Totals of two batches add up."""
+    # Pairs are counted as doubles, since those of one heavy key can outnumber a bigint.
+    total, count = F.col("salary_total"), F.col("salary_count").cast("double")
+    return paired.groupBy("yearid").agg(
+        F.sum(total * F.col("fielding_rows")).alias("fielding_total"),
+        F.sum(count * F.col("fielding_rows")).alias("fielding_pairs"),
+        F.sum(total * F.col("pitching_rows")).alias("pitching_total"),
+        F.sum(count * F.col("pitching_rows")).alias("pitching_pairs"),
+    )
 
 
 def averages_from_totals(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr(
-        "int(yearid) AS Year",
-        "try_divide(fielding_total, fielding_pairs) AS Fielding",
-        "try_divide(pitching_total, pitching_pairs) AS Pitching",
+    """The report's rows, from `season_totals`."""
+    return totals.select(
+        F.col("yearid").cast("int").alias("Year"),
+        F.try_divide("fielding_total", "fielding_pairs").alias(FIELDING),
+        F.try_divide("pitching_total", "pitching_pairs").alias(PITCHING),
     )
 
 

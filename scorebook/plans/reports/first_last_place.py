@@ -6,8 +6,8 @@ season's greatest rank is 1, its teams are listed twice and the key check bars t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import aggregate
 from scorebook.operators.joins import lookup_join
 from scorebook.plans.reports.report import Report
 from scorebook.sources.extracts import RANKED_TEAMS
@@ -16,12 +16,13 @@ from scorebook.workspace import store
 
 
 def first_places(teams: DataFrame) -> DataFrame:
-    return teams.where("team_rank = 1")
+    """The rows of division winners."""
+    return teams.where(F.col("team_rank") == 1)
 
 
 def last_ranks(teams: DataFrame) -> DataFrame:
     """The greatest `team_rank` of each season."""
-    return aggregate(teams, ["yearid"], team_rank="max(team_rank)")
+    return teams.groupBy("yearid").agg(F.max("team_rank").alias("team_rank"))
 
 
 def last_places(teams: DataFrame) -> DataFrame:
@@ -30,11 +31,12 @@ def last_places(teams: DataFrame) -> DataFrame:
 
 
 def as_report(first: DataFrame, last: DataFrame) -> DataFrame:
-    return first.unionByName(last).selectExpr(
-        "string(teamid) AS Team_ID",
-        "int(yearid) AS Year",
-        "int(team_rank) AS Rank",
-        "int(ab) AS At_Bats",
+    """The report's rows, from `first_places` and `last_places`."""
+    return first.unionByName(last).select(
+        F.col("teamid").cast("string").alias("Team_ID"),
+        F.col("yearid").cast("int").alias("Year"),
+        F.col("team_rank").cast("int").alias("Rank"),
+        F.col("ab").cast("int").alias("At_Bats"),
     )
 
 

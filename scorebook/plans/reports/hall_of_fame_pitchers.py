@@ -5,9 +5,10 @@ season with two games weighs twice. Games count in every season, with or without
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.operators.grouping import stack
 from scorebook.plans.reports.report import Report
 from scorebook.sources.extracts import ALLSTAR_GAMES, INDUCTIONS, PITCHING_ERA
 from scorebook.sources.tables import PLAYER_SEASON, Source
@@ -16,35 +17,36 @@ from scorebook.sources.tables import PLAYER_SEASON, Source
 def induction_years(inductions: DataFrame) -> DataFrame:
     """Each inductee's first `induction_year`, null if none of their inductions is dated."""
     named = inductions.where(filled("playerid"))
-    return aggregate(named, ["playerid"], induction_year="min(yearid)")
+    return named.groupBy("playerid").agg(F.min("yearid").alias("induction_year"))
 
 
 def allstar_seasons(games: DataFrame, pitching: DataFrame) -> DataFrame:
     """Per player and season in either table: all-star `games`, `stints` and their ERA total."""
-    both = stack(
-        games.selectExpr(*PLAYER_SEASON, "true AS is_game"),
-        pitching.selectExpr(*PLAYER_SEASON, "false AS is_game", "double(era) AS era"),
-    )
-    return aggregate(
-        both.where(filled(*PLAYER_SEASON)),
-        PLAYER_SEASON,
-        games="count_if(is_game)",
-        stints="count_if(NOT is_game)",
-        era_total="sum(era)",
-        era_count="count(era)",
+    return (
+        stack(games.withColumn("is_game", F.lit(True)), pitching)
+        .where(filled(*PLAYER_SEASON))
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            F.count("is_game").alias("games"),
+            F.count_if(F.isnull("is_game")).alias("stints"),
+            F.sum(F.col("era").cast("double")).alias("era_total"),
+            F.count("era").alias("era_count"),
+        )
     )
 
 
 def allstar_pitchers(games: DataFrame, pitching: DataFrame) -> DataFrame:
     """All-star `games` and `era` of everyone who pitched in one of their all-star seasons."""
-    careers = aggregate(
-        allstar_seasons(games, pitching).where("games > 0"),
-        ["playerid"],
-        games="sum(games)",
-        era="try_divide(sum(era_total * games), sum(double(era_count) * games))",
-        pitched="bool_or(stints > 0)",
+    weight = F.col("games").cast("double")
+    mean_era = F.try_divide(F.sum(weight * F.col("era_total")), F.sum(weight * F.col("era_count")))
+    return (
+        allstar_seasons(games, pitching)
+        .where(F.col("games") > 0)
+        .groupBy("playerid")
+        .agg(F.sum("games").alias("games"), mean_era.alias("era"), F.sum("stints").alias("stints"))
+        .where(F.col("stints") > 0)
+        .drop("stints")
     )
-    return careers.where("pitched").drop("pitched")
 
 
 def hall_of_fame_pitchers(
@@ -52,11 +54,11 @@ def hall_of_fame_pitchers(
 ) -> DataFrame:
     """One row per inductee, of any category, who pitched in one of their all-star seasons."""
     inducted = allstar_pitchers(games, pitching).join(induction_years(inductions), "playerid")
-    return inducted.selectExpr(
-        "string(playerid) AS Player",
-        "era AS ERA",
-        "games AS All_Star_Appearances",
-        "int(induction_year) AS Hall_of_Fame_Induction_Year",
+    return inducted.select(
+        F.col("playerid").cast("string").alias("Player"),
+        F.col("era").alias("ERA"),
+        F.col("games").alias("All_Star_Appearances"),
+        F.col("induction_year").cast("int").alias("Hall_of_Fame_Induction_Year"),
     )
 
 

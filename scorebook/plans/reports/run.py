@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.errors import EmptyExtractError
 from scorebook.filesystem import FileSystem
-from scorebook.functions.expressions import literal, quoted
+from scorebook.functions.expressions import column_named
 from scorebook.operators.grouping import stack
 from scorebook.plans.reports.average_salaries import AVERAGE_SALARIES
 from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE
@@ -55,18 +56,17 @@ def all_reports_run(
     `data_rows` and `header` are read from the published file, and are null if there is none.
     """
     outcomes = run_reports(spark, source, output_dir or new_folder(spark, "reports"))
-    return stack(
-        *(
-            _describe_file(spark, outcome.path).selectExpr(
-                f"{position} AS run_order",
-                f"{literal(outcome.report)} AS report",
-                f"{literal(outcome.status)} AS status",
-                "data_rows",
-                "header",
-            )
-            for position, outcome in enumerate(outcomes, start=1)
+    described = [
+        _describe_file(spark, outcome.path).select(
+            F.lit(position).alias("run_order"),
+            F.lit(outcome.report).alias("report"),
+            F.lit(outcome.status.value).alias("status"),
+            "data_rows",
+            "header",
         )
-    )
+        for position, outcome in enumerate(outcomes, start=1)
+    ]
+    return stack(*described)
 
 
 def rerun_reports(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def rerun_reports(spark: SparkSession, source: Source, output_dir: str) -> DataF
     outcomes = run_reports(spark, source, output_dir)
     replaced = {outcome.report for outcome in outcomes if outcome.published}
     listed = [
-        _describe_file(spark, f"{output_dir}/{name}").selectExpr(
-            f"{literal(name)} AS file_name", f"{name in replaced} AS replaced", "data_rows"
+        _describe_file(spark, f"{output_dir}/{name}").select(
+            F.lit(name).alias("file_name"), F.lit(name in replaced).alias("replaced"), "data_rows"
         )
         for name in FileSystem(spark, output_dir).names(output_dir)
     ]
@@ -102,20 +102,20 @@ def reports_to_bucket(
 
 
 def _describe_file(spark: SparkSession, path: str | None) -> DataFrame:
+    """One row: the number of `data_rows` in a CSV file, and its `header`."""
     if path is None:
         return spark.sql("SELECT bigint(NULL) AS data_rows, string(NULL) AS header")
     records = read_csv_as_text(spark, path)
-    header = literal(",".join(records.columns))
-    return records.selectExpr("count(*) AS data_rows", f"{header} AS header")
+    header = F.lit(",".join(records.columns))
+    return records.agg(F.count("*").alias("data_rows"), header.alias("header"))
 
 
 def _figures(rows: DataFrame, declaration: Declaration) -> DataFrame:
     """A report in long form: one row per record and non-key column."""
     measures = [name for name in declaration.columns if name not in declaration.key]
-    pairs = ", ".join(f"{literal(name)}, double({quoted(name)})" for name in measures)
-    key = ", ".join(f"string({quoted(name)})" for name in declaration.key)
-    return rows.selectExpr(
-        f"{literal(declaration.name)} AS report",
-        f"concat_ws('|', {key}) AS row_key",
-        f"stack({len(measures)}, {pairs}) AS (measure, amount)",
+    wide = rows.select(
+        F.lit(declaration.name).alias("report"),
+        F.concat_ws("|", *map(column_named, declaration.key)).alias("row_key"),
+        *(column_named(name).cast("double") for name in measures),
     )
+    return wide.unpivot(["report", "row_key"], None, "measure", "amount")

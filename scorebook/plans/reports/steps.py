@@ -4,6 +4,7 @@ Each job stops one report after one of its steps, and runs the same code as the
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.functions.baseball import FIELDING, PITCHING
 from scorebook.plans.reports.average_salaries import paired_seasons, role_rows, season_totals
@@ -40,12 +41,16 @@ def salary_role_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 def salary_by_season_and_role(spark: SparkSession, source: Source) -> DataFrame:
     """AverageSalaries: each mean as a row of its own, with the number of `pairs` behind it."""
-    cells = season_totals(salary_role_pairs(spark, source)).selectExpr(
-        "yearid",
-        f"""stack(2, '{FIELDING}', fielding_total, fielding_pairs,
-                     '{PITCHING}', pitching_total, pitching_pairs) AS (role, total, pairs)""",
-    )
-    return cells.where("pairs > 0").selectExpr("yearid", "role", "pairs", "total / pairs AS salary")
+    cells = [
+        F.struct(
+            F.lit(role).alias("role"),
+            F.col(f"{role.lower()}_pairs").alias("pairs"),
+            F.try_divide(f"{role.lower()}_total", f"{role.lower()}_pairs").alias("salary"),
+        )
+        for role in (FIELDING, PITCHING)
+    ]
+    totals = season_totals(salary_role_pairs(spark, source))
+    return totals.select("yearid", F.inline(F.array(*cells))).where(F.col("pairs") > 0)
 
 
 def induction_extract(spark: SparkSession, source: Source) -> DataFrame:

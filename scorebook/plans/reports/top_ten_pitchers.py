@@ -5,11 +5,11 @@ count. Every chosen player's row carries the means over that season's chosen pla
 figures; for those, see `postseason_pitcher_ranking`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from scorebook.functions.baseball import win_loss
-from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
+from scorebook.functions.expressions import filled, sum_if
 from scorebook.operators.ranking import top_per_group
 from scorebook.plans.reports.report import Report
 from scorebook.sources.extracts import POSTSEASON_RECORDS, REGULAR_RECORDS
@@ -17,66 +17,74 @@ from scorebook.sources.tables import PLAYER_SEASON, Source
 
 PITCHERS_PER_SEASON = 10
 
-# Best first; all ascending with nulls first. ERAs are compared at nine decimals, so that the order
-# in which Spark happens to add them up can't decide a tie.
-RANKING_ORDER = ("round(regular_era, 9)", "regular_win_loss", "playerid")
+# ERAs are compared at this many decimals, so that the order in which Spark happens to add them up
+# can't decide a tie.
+ERA_DECIMALS = 9
 
-_PHASES = ("regular", "post")
 
-_REPORT_COLUMNS = {
-    "regular_era": "Regular_Season_ERA",
-    "regular_win_loss": "Regular_Season_Win_Loss",
-    "post_era": "Post_Season_ERA",
-    "post_win_loss": "Post_Season_Win_Loss",
-}
+def team_totals(regular: DataFrame, post: DataFrame) -> DataFrame:
+    """Per player, season and team: the rows, ERA total, wins and losses of both phases.
+
+    Post-season rows count whatever their team, but a regular stint without one links to none.
+    """
+    is_post = F.col("is_post")
+    return (
+        regular.where(filled("teamid"))
+        .withColumn("is_post", F.lit(False))
+        .unionByName(post.withColumn("is_post", F.lit(True)))
+        .where(filled(*PLAYER_SEASON))
+        .withColumn("era", F.col("era").cast("double"))
+        .groupBy(*PLAYER_SEASON, "teamid")
+        .agg(*_phase_totals("regular", ~is_post), *_phase_totals("post", is_post))
+    )
 
 
-def team_totals(regular: DataFrame, post: DataFrame) -> DataFrame:
-    """Per player, season and team: the rows, ERA total, wins and losses of both phases."""
-    sides, totals = [], {}
-    for phase, records in zip(_PHASES, (regular, post)):
-        figures = (f"double(era) AS {phase}_era", f"w AS {phase}_w", f"l AS {phase}_l")
-        sides.append(records.selectExpr(*PLAYER_SEASON, "teamid", *figures))
-        totals |= {
-            f"{phase}_rows": f"count({phase}_era)",
-            f"{phase}_era_total": f"sum({phase}_era)",
-            f"{phase}_wins": f"sum({phase}_w)",
-            f"{phase}_losses": f"sum({phase}_l)",
-        }
-    both = stack(*sides).where(filled(*PLAYER_SEASON))
-    return aggregate(both, [*PLAYER_SEASON, "teamid"], **totals)
+def _phase_totals(phase: str, in_phase: Column) -> list[Column]:
+    return [
+        F.count_if(in_phase).alias(f"{phase}_rows"),
+        sum_if(in_phase, "era").alias(f"{phase}_era_total"),
+        sum_if(in_phase, "w").alias(f"{phase}_wins"),
+        sum_if(in_phase, "l").alias(f"{phase}_losses"),
+    ]
 
 
 def pitcher_figures(totals: DataFrame) -> DataFrame:
     """Mean ERA and win/loss in both phases, per season and pitcher who is in the running."""
+    return (
+        totals.where(F.col("post_rows") > 0)
+        .groupBy("yearid", "playerid")
+        .agg(*_phase_figures("regular"), *_phase_figures("post"))
+        .where(filled("regular_era"))
+    )
+
+
+def _phase_figures(phase: str) -> list[Column]:
+    return [
+        F.try_divide(F.sum(f"{phase}_era_total"), F.sum(f"{phase}_rows")).alias(f"{phase}_era"),
+        win_loss(F.sum(f"{phase}_wins"), F.sum(f"{phase}_losses")).alias(f"{phase}_win_loss"),
+    ]
 
-    def total(phase: str, figure: str) -> str:
-        # Post-season rows count whatever their team, but an unknown team links no regular stint.
-        linked = " FILTER (WHERE teamid IS NOT NULL)" if phase == "regular" else ""
-        return f"sum({phase}_{figure}){linked}"
 
-    figures = {}
-    for phase in _PHASES:
-        figures[f"{phase}_era"] = f"try_divide({total(phase, 'era_total')}, {total(phase, 'rows')})"
-        figures[f"{phase}_win_loss"] = win_loss(total(phase, "wins"), total(phase, "losses"))
-    pitchers = aggregate(totals.where("post_rows > 0"), ["yearid", "playerid"], **figures)
-    return pitchers.where(filled("regular_era"))
+def ranking_order() -> list[Column]:
+    """The order of `pitcher_figures`, best first: all ascending, with nulls first."""
+    return [F.round("regular_era", ERA_DECIMALS), F.col("regular_win_loss"), F.col("playerid")]
 
 
 def best_pitchers(figures: DataFrame) -> DataFrame:
     """Each season's first ten rows of `pitcher_figures`, or all if fewer, with their `place`."""
-    return top_per_group(figures, ["yearid"], RANKING_ORDER, PITCHERS_PER_SEASON)
+    return top_per_group(figures, ["yearid"], ranking_order(), PITCHERS_PER_SEASON)
 
 
 def top_ten_pitchers(regular: DataFrame, post: DataFrame) -> DataFrame:
     """The report, from regular and post-season rows whose ERA, wins and losses are all known."""
-    return best_pitchers(pitcher_figures(team_totals(regular, post))).selectExpr(
-        "int(yearid) AS Year",
-        "string(playerid) AS Player",
-        *(
-            f"double(avg({figure}) OVER (PARTITION BY yearid)) AS {name}"
-            for figure, name in _REPORT_COLUMNS.items()
-        ),
+    the_ten = Window.partitionBy("yearid")
+    return best_pitchers(pitcher_figures(team_totals(regular, post))).select(
+        F.col("yearid").cast("int").alias("Year"),
+        F.col("playerid").cast("string").alias("Player"),
+        F.avg("regular_era").over(the_ten).alias("Regular_Season_ERA"),
+        F.avg("regular_win_loss").over(the_ten).alias("Regular_Season_Win_Loss"),
+        F.avg("post_era").over(the_ten).alias("Post_Season_ERA"),
+        F.avg("post_win_loss").over(the_ten).alias("Post_Season_Win_Loss"),
     )
 
 

@@ -4,11 +4,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.errors import CheckFailedError
-from scorebook.functions.expressions import literal
-from scorebook.operators.grouping import aggregate, stack_labelled
+from scorebook.functions.expressions import add_up
+from scorebook.operators.grouping import stack_labelled
 from scorebook.quality.declarations import Declaration
 
 # The checks, in the order in which their failures are reported.
@@ -39,55 +40,42 @@ class Verdict:
         )
 
 
-def count_violations(frame: DataFrame, declaration: Declaration) -> DataFrame:
-    """Run all checks in one pass over `frame`.
+def check(frame: DataFrame, declaration: Declaration) -> Verdict:
+    """Hold `frame` against its declaration, in one pass over its rows."""
+    (row,) = first_failure(frame, declaration).collect()
+    return Verdict(declaration.name, row.verdict, row.violations, row.columns, row.row_count)
 
-    The one resulting row holds `row_count` and `checks`, which lists each check's `check_name`,
-    `violations` and faulty `columns` in order. The violations are: names missing or surplus, null
-    cells, columns of another type than declared, and rows beyond the first of each key.
-    """
-    actual, declared = Counter(frame.columns), Counter(declaration.columns.keys())
-    misnamed = [*(declared - actual).elements(), *(actual - declared).elements()]
-    mistyped = [name for name, kind in frame.dtypes if declaration.columns.get(name, kind) != kind]
 
-    # Columns go by position here, since a faulty table may well hold a name twice.
-    names = {f"c{index}": name for index, name in enumerate(frame.columns)}
-    key = [column for column, name in names.items() if name in declaration.key]
-    nulls = {f"nulls_{column}": f"count_if({column} IS NULL)" for column in names}
-    per_key = aggregate(frame.toDF(*names), key, copies="count(*)", **nulls)
-    totals = aggregate(
-        per_key,
-        [],
-        row_count="coalesce(sum(copies), 0)",
-        repeats="coalesce(sum(greatest(copies - 1, 0)), 0)",
-        **{count: f"coalesce(sum({count}), 0)" for count in nulls},
-    )
-    with_nulls = [f"if(nulls_{c} > 0, {literal(name)}, NULL)" for c, name in names.items()]
-    results = {
-        "columns": _result(str(len(misnamed)), [literal(name) for name in misnamed]),
-        "nulls": _result(" + ".join(nulls), with_nulls),
-        "types": _result(str(len(mistyped)), [literal(name) for name in mistyped]),
-        "keys": _result("repeats", [literal(name) for name in declaration.key]),
-    }
-    checks = ", ".join(f"struct('{check}' AS check_name, {results[check]})" for check in CHECKS)
-    return totals.selectExpr("row_count", f"array({checks}) AS checks")
+def enforce(frame: DataFrame, declaration: Declaration) -> None:
+    """Raise `CheckFailedError` unless `frame` passes all checks."""
+    verdict = check(frame, declaration)
+    if not verdict.passed:
+        raise CheckFailedError(str(verdict))
 
 
-def _result(violations: str, columns: Sequence[str]) -> str:
-    names = f"array_compact(CAST(array({', '.join(columns)}) AS array<string>))"
-    return f"bigint({violations}) AS violations, {names} AS columns"
+def count_violations(frame: DataFrame, declaration: Declaration) -> DataFrame:
+    """One row per check: `row_count`, `check_name`, `violations` and the `columns` at fault.
+
+    The violations are: names missing or surplus, null cells, columns of another type than
+    declared, and rows beyond the first of each key.
+    """
+    return _run_checks(frame, declaration, declaration.key).select("row_count", F.inline("results"))
 
 
 def first_failure(frame: DataFrame, declaration: Declaration) -> DataFrame:
     """One row: the `verdict` on `frame`, its `violations`, the `columns` at fault, `row_count`."""
-    failure = count_violations(frame, declaration).selectExpr(
-        "row_count", "get(filter(checks, result -> result.violations > 0), 0) AS failure"
-    )
-    return failure.selectExpr(
-        f"coalesce(failure.check_name, '{PASSED}') AS verdict",
-        "coalesce(failure.violations, 0) AS violations",
-        "coalesce(failure.columns, array()) AS columns",
-        "row_count",
+    # Only the key check shuffles. It comes last, so a fault in the schema makes it needless.
+    schema_fits = not (_misnamed(frame, declaration) or _mistyped(frame, declaration))
+    failures = F.filter("results", lambda result: result["violations"] > 0)
+    return (
+        _run_checks(frame, declaration, declaration.key if schema_fits else ())
+        .select("row_count", F.get(failures, 0).alias("failure"))
+        .select(
+            F.coalesce("failure.check_name", F.lit(PASSED)).alias("verdict"),
+            F.zeroifnull("failure.violations").alias("violations"),
+            F.coalesce("failure.columns", F.array()).alias("columns"),
+            "row_count",
+        )
     )
 
 
@@ -97,14 +85,40 @@ def judge_tables(tables: Mapping[str, DataFrame], declaration: Declaration) -> D
     return stack_labelled("table_name", verdicts)
 
 
-def check(frame: DataFrame, declaration: Declaration) -> Verdict:
-    """Hold `frame` against its declaration."""
-    (row,) = first_failure(frame, declaration).collect()
-    return Verdict(declaration.name, row.verdict, row.violations, row.columns, row.row_count)
+def _misnamed(frame: DataFrame, declaration: Declaration) -> list[str]:
+    actual, declared = Counter(frame.columns), Counter(declaration.columns.keys())
+    return [*(declared - actual).elements(), *(actual - declared).elements()]
 
 
-def enforce(frame: DataFrame, declaration: Declaration) -> None:
-    """Raise `CheckFailedError` unless `frame` passes all checks."""
-    verdict = check(frame, declaration)
-    if not verdict.passed:
-        raise CheckFailedError(str(verdict))
+def _mistyped(frame: DataFrame, declaration: Declaration) -> list[str]:
+    return [name for name, kind in frame.dtypes if declaration.columns.get(name, kind) != kind]
+
+
+def _run_checks(frame: DataFrame, declaration: Declaration, key: Sequence[str]) -> DataFrame:
+    """One row: `row_count`, and the `results` of all checks in order."""
+    # Columns go by position here, since a faulty table may well hold a name twice.
+    names = {f"c{index}": name for index, name in enumerate(frame.columns)}
+    per_key = (
+        frame.toDF(*names)
+        .groupBy(*(column for column, name in names.items() if name in key))
+        .agg(F.count("*").alias("copies"), *(F.count(c).alias(f"filled_{c}") for c in names))
+    )
+    row_count = F.zeroifnull(F.sum("copies"))
+    nulls = {column: row_count - F.zeroifnull(F.sum(f"filled_{column}")) for column in names}
+    misnamed, mistyped = _misnamed(frame, declaration), _mistyped(frame, declaration)
+    findings = {
+        "columns": (F.lit(len(misnamed)), misnamed),
+        "nulls": (add_up(nulls.values()), [F.when(nulls[c] > 0, names[c]) for c in names]),
+        "types": (F.lit(len(mistyped)), mistyped),
+        "keys": (F.greatest(row_count - F.count("*"), F.lit(0)), key),
+    }
+    results = F.array(*(_result(name, *findings[name]) for name in CHECKS))
+    return per_key.agg(row_count.alias("row_count"), results.alias("results"))
+
+
+def _result(name: str, violations: Column, columns: Sequence[Column | str]) -> Column:
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        violations.cast("bigint").alias("violations"),
+        F.array_compact(F.array(*map(F.lit, columns)).cast("array<string>")).alias("columns"),
+    )

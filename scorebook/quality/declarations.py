@@ -46,7 +46,10 @@ class Declaration:
 def load_declaration(name: str, path: str | Path | None = None) -> Declaration:
     """Look `name` up in the JSON file at `path`, by default the one in this package."""
     file = Path(path) if path else resources.files(__package__) / "declarations.json"
-    entry = json.loads(file.read_text(encoding="utf-8")).get(name)
+    try:
+        entry = json.loads(file.read_text(encoding="utf-8")).get(name)
+    except (OSError, json.JSONDecodeError) as error:
+        raise DeclarationError(f"Cannot read the declarations in {file}: {error}") from error
     if entry is None:
         raise DeclarationError(f"{name!r} is not declared in {file}")
     return Declaration(name, entry.get("columns", {}), tuple(entry.get("key", ())))

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 partitions, map outputs report only average block sizes, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python line behind every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

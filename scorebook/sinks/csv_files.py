@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorebook.filesystem import FileSystem
-from scorebook.functions.expressions import quoted
+from scorebook.functions.expressions import column_named
 from scorebook.sinks.failures import writing_to
 
 _DIALECT = {
@@ -61,7 +61,7 @@ def _write_in_one_task(
 ) -> str:
     rows = frame.coalesce(1)
     if order:
-        rows = rows.sortWithinPartitions(*map(quoted, order))
+        rows = rows.sortWithinPartitions(*map(column_named, order))
     rows.write.mode("append").options(**_DIALECT, maxRecordsPerFile=0).csv(staging)
     (part,) = _parts(files, staging)
     return part

@@ -1,7 +1,7 @@
 """Parquet tables: written once, replaced as a whole in one step, or replaced season by season."""
 
 import re
-import uuid
+from collections import deque
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +12,13 @@ from scorebook.errors import ExtractError
 from scorebook.filesystem import FileSystem
 from scorebook.session import run_concurrently
 
+# A writer that keeps running, as a stream does, leaves this many of its versions for readers.
+KEPT_VERSIONS = 10
+
+_VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]+")
+_COMMITTED = "_COMMITTED"
+_FILLED = "_FILLED"
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new table and return its stored rows. It is an error if `path` exists."""
@@ -22,31 +29,38 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 class VersionedTable:
     """A table that readers see either before or after a change, never halfway. It has one writer.
 
-    Each version is a Parquet folder of its own, which counts from the moment an empty file of the
-    same name appears in `_commits`. A version can therefore be computed from the one before it,
-    and a stopped write is simply never seen. Old versions are left to the storage's retention.
+    Each version is a numbered Parquet folder of its own, which counts from the moment an empty file
+    `_COMMITTED` appears in it. A version can therefore be computed from the one before it, and a
+    stopped write is simply never seen. Versions of earlier runs are left to the storage's
+    retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
         self._files = FileSystem(spark, path)
+        self._own_versions: deque[str] = deque()
 
     def version(self) -> int:
         """The number of the latest version, counted from 0; -1 if there is none yet."""
-        folder = self._latest_folder()
-        return -1 if folder is None else int(folder.partition("-")[0])
+        latest = self._latest()
+        return -1 if latest is None else int(latest[1])
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        folder = self._latest_folder()
-        if folder is None:
+        latest = self._latest()
+        if latest is None:
             raise ExtractError(f"The table {self._path} has not been written yet")
-        return self._spark.read.parquet(f"{self._path}/{folder}")
+        return self._spark.read.parquet(f"{self._path}/{latest[0]}")
+
+    def commit(
+        self, frame: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Store `frame` as the next version, and return its stored rows.
 
-    def commit(self, frame: DataFrame) -> DataFrame:
-        """Store `frame` as the next version, and return its stored rows."""
-        return self._commit(frame, self.version() + 1)
+        `check` gets to see the rows first. If it raises, the table stays as it was.
+        """
+        return self._commit(frame, self.version() + 1, check)
 
     def read_or_create(self, first_version: DataFrame) -> DataFrame:
         """The latest rows, after storing `first_version` if the table has no version yet."""
@@ -65,14 +79,30 @@ class VersionedTable:
         both = rows if version < 0 else rows.unionByName(self.read())
         return self._commit(combine(both), batch_id)
 
-    def _commit(self, frame: DataFrame, version: int) -> DataFrame:
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
-        rows = write_table(frame, f"{self._path}/{folder}")
-        self._files.write_text(f"{self._path}/_commits/{folder}", "")
+    def _commit(
+        self, frame: DataFrame, version: int, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        folder = self._files.make_own_folder(f"{self._path}/{version:010d}-")
+        try:
+            frame.write.mode("append").parquet(folder)
+            rows = self._spark.read.schema(frame.schema).parquet(folder)
+            if check is not None:
+                check(rows)
+        except Exception:
+            self._files.remove_own_folder(folder)
+            raise
+        self._files.write_text(f"{folder}/{_COMMITTED}", "")
+        self._own_versions.append(folder)
+        if len(self._own_versions) > KEPT_VERSIONS:
+            self._files.remove_own_folder(self._own_versions.popleft())
         return rows
 
-    def _latest_folder(self) -> str | None:
-        return max(self._files.names(f"{self._path}/_commits"), default=None)
+    def _latest(self) -> re.Match[str] | None:
+        for name in reversed(self._files.names(self._path)):
+            version = _VERSION_NAME.fullmatch(name)
+            if version and self._files.exists(f"{self._path}/{name}/{_COMMITTED}"):
+                return version
+        return None
 
 
 def commit_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -101,11 +131,12 @@ class SeasonTable:
         return sorted(int(folder[1]) for folder in folders if folder)
 
     def read(self) -> DataFrame:
+        """All rows. A filter on the season skips the other seasons' folders."""
         return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
 
     def fill_once(self, frame: DataFrame) -> None:
         """Store all of `frame`, unless an earlier run has filled the table to the end."""
-        marker = f"{self._path}/_FILLED"
+        marker = f"{self._path}/{_FILLED}"
         if not self._files.exists(marker):
             self.replace(frame, self.seasons())
             self._files.write_text(marker, "")

@@ -4,9 +4,10 @@ Every sender orders the columns differently and faults must be traced to a line
 Spark's CSV reader can't do. Fields are never quoted and nothing is trimmed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import computed_once, filled, literal, quoted
+from scorebook.functions.expressions import column_named, computed_once, filled
 from scorebook.functions.text import parse_field
 from scorebook.quality.declarations import Declaration
 
@@ -16,17 +17,17 @@ FIELD_COUNT = "field_count"
 EMPTY_FIELD = "empty_field"
 BAD_VALUE = "bad_value"
 
-_LINE_END = literal(r"\r?\n")
+_LINE_END = r"\r?\n"
 
 
-def header_fits(text: str, declaration: Declaration) -> str:
+def header_fits(text: str, declaration: Declaration) -> Column:
     """True if the first line of the column `text` holds just the declared names, in any order."""
-    declared = ", ".join(map(literal, declaration.columns))
-    return f"coalesce(sort_array({_header(text)}) = sort_array(array({declared})), false)"
+    declared = F.sort_array(F.lit(list(declaration.columns)))
+    return F.sort_array(_header(text)).eqNullSafe(declared)
 
 
-def _header(text: str) -> str:
-    return f"split(split({quoted(text)}, {_LINE_END}, 2)[0], ',')"
+def _header(text: str) -> Column:
+    return F.split(F.split(text, _LINE_END, 2)[0], ",")
 
 
 def parse_lines(files: DataFrame, text: str, declaration: Declaration) -> DataFrame:
@@ -36,34 +37,34 @@ def parse_lines(files: DataFrame, text: str, declaration: Declaration) -> DataFr
     typed column per declared field under its lower-case name, and the `reason` why the line is
     refused, which is null for an accepted line.
     """
-    carried = [quoted(name) for name in files.columns if name != text]
-    names = list(declaration.columns)
-    with_layout = files.selectExpr(
-        "*",
-        f"{header_fits(text, declaration)} AS _header_fits",
-        *(
-            f"int(array_position({_header(text)}, {literal(name)})) - 1 AS _position{index}"
-            for index, name in enumerate(names)
-        ),
-    )
-    lines = with_layout.selectExpr(
-        "*", f"posexplode(split({quoted(text)}, {_LINE_END})) AS (_index, line)"
-    ).where("_index > 0 AND line != ''")
-    values = {
-        name.lower(): parse_field(f"get(_fields, _position{index})", declaration.columns[name])
-        for index, name in enumerate(names)
+    names = [name.lower() for name in declaration.columns]
+    header = _header(text)
+    layout = {
+        "_header_fits": header_fits(text, declaration),
+        "_places": F.array(*(F.array_position(header, name) - 1 for name in declaration.columns)),
     }
-    typed = lines.selectExpr("*", "split(line, ',') AS _fields").selectExpr(
-        "*", computed_once(_width="size(_fields)", _has_gap="array_contains(_fields, '')", **values)
+    values = [
+        parse_field(F.get("_fields", F.col("_places")[index].cast("int")), kind).alias(names[index])
+        for index, kind in enumerate(declaration.columns.values())
+    ]
+    shape = F.size("_fields").alias("_width"), F.array_contains("_fields", "").alias("_has_gap")
+    reason = (
+        F.when(~F.col("_header_fits"), BAD_HEADER)
+        .when(F.col("_width") != len(names), FIELD_COUNT)
+        .when(F.col("_has_gap"), EMPTY_FIELD)
+        .when(~filled(*names), BAD_VALUE)
     )
-    return typed.selectExpr(
-        *carried,
-        "_index + 1 AS line_no",
-        "line",
-        *map(quoted, values),
-        f"""CASE WHEN NOT _header_fits THEN '{BAD_HEADER}'
-                 WHEN _width != {len(names)} THEN '{FIELD_COUNT}'
-                 WHEN _has_gap THEN '{EMPTY_FIELD}'
-                 WHEN NOT {filled(*values)} THEN '{BAD_VALUE}'
-            END AS reason""",
+    return (
+        files.withColumns(layout)
+        .select("*", F.posexplode(F.split(text, _LINE_END)).alias("_index", "line"))
+        .where((F.col("_index") > 0) & (F.col("line") != ""))
+        .withColumn("_fields", F.split("line", ","))
+        .select("*", computed_once(*shape, *values))
+        .select(
+            *(name for name in files.columns if name != text),
+            (F.col("_index") + 1).alias("line_no"),
+            "line",
+            *map(column_named, names),
+            reason.alias("reason"),
+        )
     )

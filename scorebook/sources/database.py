@@ -57,8 +57,12 @@ class Database:
         return rows
 
     def connection_options(self) -> dict[str, str]:
+        """What Spark's JDBC source needs to reach this database."""
         login = {"user": self.user, "password": self.password}
         given = {name: value for name, value in login.items() if value is not None}
+        if self.url.startswith("jdbc:mysql:"):
+            # Without a cursor, MySQL ignores the fetch size and sends a whole result at once.
+            given["useCursorFetch"] = "true"
         return {"url": self.url, "fetchsize": str(self.fetch_rows), **given, **self.options}
 
     def _read(self, spark: SparkSession, relation: str) -> DataFrame:

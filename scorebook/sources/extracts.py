@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
 from scorebook.functions.baseball import INFIELD_POSITIONS
-from scorebook.functions.expressions import filled
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
 
@@ -24,10 +24,16 @@ class Extract:
         query = f"SELECT {', '.join(self.columns)} FROM {self.table} WHERE {self.condition}"
         return f"extract {self.name!r} ({query})"
 
+    def matches(self) -> Column:
+        """True for the rows of the table that belong to the extract."""
+        return F.expr(self.condition)
+
     def take_from(self, table: DataFrame) -> DataFrame:
-        return table.where(self.condition).selectExpr(*self.columns)
+        """The extract of a table or stream that is already open."""
+        return table.where(self.matches()).select(*self.columns)
 
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The extract, with its columns and condition pushed into the file or database scan."""
         return self._open(spark, source)[1]
 
     def read_required(self, spark: SparkSession, source: Source) -> DataFrame:
@@ -40,8 +46,8 @@ class Extract:
     def size(self, spark: SparkSession, source: Source) -> DataFrame:
         """One row: the table's `source_rows` and how many of them are `extract_rows`."""
         table, _ = self._open(spark, source)
-        return table.selectExpr(
-            "count(*) AS source_rows", f"count_if({self.condition}) AS extract_rows"
+        return table.agg(
+            F.count("*").alias("source_rows"), F.count_if(self.matches()).alias("extract_rows")
         )
 
     def _open(self, spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +62,9 @@ class Extract:
 
 
 _RECORD = ("yearid", "playerid", "teamid", "era", "w", "l")
-_HAS_RECORD = filled("era", "w", "l")
+_HAS_RECORD = "era IS NOT NULL AND w IS NOT NULL AND l IS NOT NULL"
+_STANDING = ("teamid", "yearid", "team_rank", "ab")
+_HAS_STANDING = "team_rank IS NOT NULL AND ab IS NOT NULL"
 
 SALARIES = Extract("salaries", "salaries", (*PLAYER_SEASON, "salary"))
 APPEARANCES = Extract("appearances", "appearances", (*PLAYER_SEASON, *INFIELD_POSITIONS, "g_p"))
@@ -65,6 +73,4 @@ ALLSTAR_GAMES = Extract("allstar_games", "allstar_full", PLAYER_SEASON, "gp = 1"
 PITCHING_ERA = Extract("pitching", "pitching", (*PLAYER_SEASON, "era"))
 REGULAR_RECORDS = Extract("pitching_complete", "pitching", _RECORD, _HAS_RECORD)
 POSTSEASON_RECORDS = Extract("post_complete", "pitching_post", _RECORD, _HAS_RECORD)
-RANKED_TEAMS = Extract(
-    "teams_ranked", "teams", ("teamid", "yearid", "team_rank", "ab"), filled("team_rank", "ab")
-)
+RANKED_TEAMS = Extract("teams_ranked", "teams", _STANDING, _HAS_STANDING)

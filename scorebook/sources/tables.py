@@ -6,6 +6,7 @@ from os import PathLike
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.errors import ExtractError
@@ -61,12 +62,15 @@ PLAYER_SEASON = ("playerid", "yearid")
 TEAM_SEASON = ("teamid", "yearid")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Just the table's declared columns, in their order and with their types."""
-    declared = StructType.fromDDL(SCHEMAS[table])
-    return rows.selectExpr(
-        *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in declared)
-    )
+def declared_schema(table: str, columns: Sequence[str] | None = None) -> StructType:
+    """The schema of a source table, or of some of its `columns`."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    return schema if columns is None else StructType([schema[name] for name in columns])
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the schema's columns, in its order and with its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -77,11 +81,15 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
         if table not in source:
             raise ExtractError(f"No table {table!r} among {sorted(source)}")
         return source[table]
-    path = f"{source}/{table}.parquet"
+    return read_parquet(spark, f"{source}/{table}.parquet")
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder. If there is none, the error is an `ExtractError`."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        raise ExtractError(f"No readable table {table!r} at {path}") from error
+        raise ExtractError(f"No readable table at {path}") from error
 
 
 def read_tables(spark: SparkSession, source: Source, tables: Sequence[str]) -> dict[str, DataFrame]:

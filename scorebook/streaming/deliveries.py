@@ -1,11 +1,14 @@
 """Continuous checks and ingestion of what senders deliver."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.functions.expressions import filled
-from scorebook.operators.grouping import aggregate, stack
-from scorebook.plans.loads.pitching_feed import HAS_FULL_KEY, HAS_KNOWN_OP
+from scorebook.operators.grouping import stack
+from scorebook.plans.loads.pitching_feed import STINT_KEY, UPSERT, has_known_op
 from scorebook.plans.loads.salary_files import (
     accepted_lines,
     delivered_lines,
@@ -13,39 +16,51 @@ from scorebook.plans.loads.salary_files import (
     refused_lines,
 )
 from scorebook.sources.tables import Source
-from scorebook.streaming.job import StreamingJob, replay, replay_folders
+from scorebook.streaming.job import StreamingJob
+from scorebook.streaming.replay import replay
+
+# A change is late if it reaches the log more than this long after it was made.
+ALLOWED_DELAY = timedelta(hours=24)
+
+REQUIRED_FIGURES = ("era", "w", "l")
+
 
-# What is counted once per change, however often the change is delivered.
-CHANGE_CHECKS = {
-    "changes": "true",
-    "null_keys": f"NOT {HAS_FULL_KEY}",
-    "bad_ops": f"NOT {HAS_KNOWN_OP}",
-    "null_figures": f"op = 'U' AND NOT {filled('era', 'w', 'l')}",
-    "late_changes": "logged_at > changed_at + INTERVAL 24 HOURS",
-}
+def change_faults() -> dict[str, Column]:
+    """What can be wrong with a change, under the name of its count. Faults may overlap."""
+    return {
+        "null_keys": ~filled(*STINT_KEY),
+        "bad_ops": ~has_known_op(),
+        "null_figures": (F.col("op") == UPSERT) & ~filled(*REQUIRED_FIGURES),
+        "late_changes": F.col("logged_at") - F.col("changed_at") > F.lit(ALLOWED_DELAY),
+    }
 
 
 class FeedDailyChecks(StreamingJob):
     """Keeps the table `daily_checks` current, with one row per day on which changes were made.
 
-    The state holds every change id seen, since a change can be delivered again at any time.
+    `deliveries` counts every row; the other counts take each change once. The state holds every
+    change id seen, since a change can be delivered again at any time.
     """
 
-    tables = ("pitching_feed",)
+    inputs = {
+        "pitching_feed": ("change_id", "changed_at", "logged_at", "op", *STINT_KEY, *REQUIRED_FIGURES)
+    }
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        checked = feed.selectExpr(
-            "date(changed_at) AS change_day",
-            "change_id",
-            *(f"{condition} AS {name}" for name, condition in CHANGE_CHECKS.items()),
-        )
+        faults = change_faults()
+        checked = feed.withColumns({"change_day": F.col("changed_at").cast("date"), **faults})
         # Repeats are first dropped per reading task, so a flood of one change stays spread out.
-        by_reader = checked.selectExpr("*", "spark_partition_id() AS reader")
-        changes = by_reader.dropDuplicates(["change_id", "reader"]).dropDuplicates(["change_id"])
-        days = aggregate(
-            stack(checked.selectExpr("change_day", "true AS deliveries"), changes),
-            ["change_day"],
-            **{name: f"count_if({name})" for name in ("deliveries", *CHANGE_CHECKS)},
+        changes = (
+            checked.select("change_id", "change_day", *faults)
+            .withColumn("reader", F.spark_partition_id())
+            .dropDuplicates(["change_id", "reader"])
+            .dropDuplicates(["change_id"])
+            .withColumn("changes", F.lit(True))
+        )
+        days = (
+            stack(checked.select("change_day", F.lit(True).alias("deliveries")), changes)
+            .groupBy("change_day")
+            .agg(*(F.count_if(name).alias(name) for name in ("deliveries", "changes", *faults)))
         )
         return {"days": days.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
@@ -59,7 +74,7 @@ class FeedDailyChecks(StreamingJob):
 class SalaryFilesIngest(StreamingJob):
     """Appends each arriving file's lines to the tables `accepted` and `quarantine`."""
 
-    tables = ("salary_files",)
+    inputs = {"salary_files": ("file_id", "file_name", "csv_text")}
 
     def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
         declaration = delivery_declaration()
@@ -72,30 +87,25 @@ class SalaryFilesIngest(StreamingJob):
     def result(self) -> DataFrame:
         """Per file with a line in either table: the two line counts and the greatest salary."""
         lines = stack(
-            self._read("accepted", "file_id bigint, salary double"),
-            self._read("quarantine", "file_id bigint, reason string"),
+            self.appended("accepted", "file_id bigint, salary double"),
+            self.appended("quarantine", "file_id bigint, reason string"),
         )
-        return aggregate(
-            lines,
-            ["file_id"],
-            accepted_lines="count(salary)",
-            quarantined_lines="count(reason)",
-            top_salary="max(salary)",
+        return lines.groupBy("file_id").agg(
+            F.count("salary").alias("accepted_lines"),
+            F.count("reason").alias("quarantined_lines"),
+            F.max("salary").alias("top_salary"),
         )
 
-    def _read(self, table: str, columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(f"{self.output_dir}/{table}")
-
 
 def stream_feed_daily_checks(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the change feed as a stream; return its faulty, repeated and late changes per day."""
-    return replay(FeedDailyChecks(spark, *replay_folders(spark, output_dir)), source)
+    return replay(FeedDailyChecks, spark, source, output_dir)
 
 
 def stream_salary_files_ingest(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the salary files as a stream, and return what became of each file's lines."""
-    return replay(SalaryFilesIngest(spark, *replay_folders(spark, output_dir)), source)
+    return replay(SalaryFilesIngest, spark, source, output_dir)

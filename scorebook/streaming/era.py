@@ -1,23 +1,24 @@
 """Running average ERA per season, over new pitching rows or over the change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scorebook.operators.grouping import aggregate
-from scorebook.plans.loads.pitching_feed import CHANGE_ORDER, STINT_KEY, deciding_changes
+from scorebook.plans.loads.pitching_feed import CHANGE_ORDER, STINT_KEY, UPSERT, deciding_changes
 from scorebook.sinks.csv_files import read_csv, write_csv_file
 from scorebook.sources.tables import Source
-from scorebook.streaming.job import StreamingJob, replay, replay_folders
+from scorebook.streaming.job import StreamingJob
+from scorebook.streaming.replay import replay
 
 
 class YearlyEra(StreamingJob):
     """Keeps the CSV file `YearlyEra` current. The state is one sum and count per season."""
 
-    tables = ("pitching",)
+    inputs = {"pitching": ("yearid", "era")}
     file_name = "YearlyEra"
 
     def writers(self, pitching: DataFrame) -> dict[str, DataStreamWriter]:
-        seasons = aggregate(pitching, ["yearid"], avg_era="avg(era)")
+        seasons = pitching.groupBy("yearid").agg(F.avg("era").alias("avg_era"))
         return {"seasons": seasons.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
@@ -25,6 +26,7 @@ class YearlyEra(StreamingJob):
         return read_csv(self.spark, path, "yearid int, avg_era double")
 
     def _publish(self, seasons: DataFrame, _batch_id: int) -> None:
+        # Without this shuffle, the one task that writes would also update all of the state.
         write_csv_file(seasons.repartition(1), self.output_dir, self.file_name, order=["yearid"])
 
 
@@ -32,14 +34,14 @@ class CorrectedYearlyEra(StreamingJob):
     """Keeps the CSV file `CorrectedYearlyEra` current while stints are replaced and deleted.
 
     The state is the deciding change of each stint. Deletions stay in it, so that an older change
-    can't revive a stint. Only a batch's own changes are shuffled; the state is summed where it lies.
+    can't revive a stint. Only a batch's changes are shuffled; the state is summed where it lies.
     """
 
-    tables = ("pitching_feed",)
+    inputs = {"pitching_feed": (*STINT_KEY, *CHANGE_ORDER, "op", "era")}
     file_name = "CorrectedYearlyEra"
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        stints = deciding_changes(feed.select(*STINT_KEY, *CHANGE_ORDER, "op", "era"))
+        stints = deciding_changes(feed)
         return {"stints": stints.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
@@ -47,8 +49,11 @@ class CorrectedYearlyEra(StreamingJob):
         return read_csv(self.spark, path, "yearid int, stints bigint, avg_era double")
 
     def _publish(self, stints: DataFrame, _batch_id: int) -> None:
-        live = stints.where("op = 'U'")
-        seasons = aggregate(live, ["yearid"], stints="count(*)", avg_era="avg(era)")
+        seasons = (
+            stints.where(F.col("op") == UPSERT)
+            .groupBy("yearid")
+            .agg(F.count("*").alias("stints"), F.avg("era").alias("avg_era"))
+        )
         write_csv_file(seasons, self.output_dir, self.file_name, order=["yearid"])
 
 
@@ -56,11 +61,11 @@ def stream_yearly_era(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Replay pitching as a stream, and return the published mean ERA per season."""
-    return replay(YearlyEra(spark, *replay_folders(spark, output_dir)), source)
+    return replay(YearlyEra, spark, source, output_dir)
 
 
 def stream_corrected_yearly_era(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the change feed as a stream, and return the live stints and mean ERA per season."""
-    return replay(CorrectedYearlyEra(spark, *replay_folders(spark, output_dir)), source)
+    return replay(CorrectedYearlyEra, spark, source, output_dir)

@@ -1,44 +1,54 @@
-"""What the streaming jobs share: declared inputs, checkpoints, and replay of stored tables."""
+"""What the streaming jobs share: declared inputs, checkpoints, starting and stopping."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from scorebook.filesystem import FileSystem
 from scorebook.sinks.parquet_tables import VersionedTable
-from scorebook.sources.tables import SCHEMAS, Source, conform, read_table
-from scorebook.workspace import new_folder
+from scorebook.sources.tables import declared_schema
 
-# The most input that one batch takes, so that a backlog is worked off in bounded steps.
-MAX_BATCH_BYTES = 64 * 2**30
-
-REPLAY_DELIVERIES = 3
+SOURCE_OPTIONS = {
+    "recursiveFileLookup": True,
+    # A backlog is worked off in batches of bounded size.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default, Spark ignores a file that was written over a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 class StreamingJob(ABC):
-    """A job that reads `<inbox>/<table>/` for each of its `tables`, and writes under `output_dir`.
+    """A job that reads Parquet files from `<inbox>/<table>/`, and writes under `output_dir`.
 
     Its checkpoints lie under `output_dir` too, so the same two folders continue where the last run
     stopped. No job sets a watermark: a row counts however late it comes.
     """
 
-    tables: ClassVar[tuple[str, ...]]
+    # The tables that the job reads as streams, each with the columns that it needs.
+    inputs: ClassVar[Mapping[str, Sequence[str]]]
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         self.spark = spark
         self.inbox = inbox
         self.output_dir = output_dir
+        self._tables: dict[str, VersionedTable] = {}
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, given one stream per table."""
+        """The job's queries by name, given one stream per input."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job's output holds now."""
 
+    def input_schema(self, table: str) -> StructType:
+        """The declared schema under which an input's files are read."""
+        return declared_schema(table, self.inputs[table])
+
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Look for new files at an `interval` such as '1 minute'; without one, stop when done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -46,60 +56,35 @@ class StreamingJob(ABC):
             writer.trigger(**trigger)
             .option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
             .start()
-            for name, writer in self.writers(*map(self._stream, self.tables)).items()
+            for name, writer in self.writers(*map(self._stream, self.inputs)).items()
         ]
 
     def run(self, interval: str | None = None) -> None:
         """Start the job and wait for its end. If one of its queries fails, all are stopped."""
-        queries = self.start(interval)
+        running = self.start(interval)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
 
     def output_table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}")
+        """A table that each batch replaces as a whole."""
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, f"{self.output_dir}/{name}")
+        return self._tables[name]
 
     def appender(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append to a Parquet table. Spark logs its files, so a repeated batch doubles nothing."""
         return rows.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}")
 
-    def _stream(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        limited = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-        return limited.parquet(f"{self.inbox}/{table}")
-
-
-def replay_folders(spark: SparkSession, output_dir: str | None) -> tuple[str, str]:
-    """A new inbox for a replay, and its output folder."""
-    return new_folder(spark, "inbox"), output_dir or new_folder(spark, "stream")
+    def appended(self, name: str, schema: StructType | str) -> DataFrame:
+        """What an `appender` has committed so far."""
+        return self.spark.read.schema(schema).parquet(f"{self.output_dir}/{name}")
 
-
-def replay(job: StreamingJob, source: Source, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-    """Feed whole stored tables through a new job, and return its result.
-
-    The rows are dealt out over several deliveries. The job is started for each and stopped after
-    it, just as a scheduler would run it, so every delivery but the first resumes a checkpoint.
-    """
-    if FileSystem(job.spark, job.output_dir).names(job.output_dir):
-        raise FileExistsError(f"A replay into {job.output_dir} would count its rows twice")
-    files = FileSystem(job.spark, job.inbox)
-    with files.temporary_folder(f"{job.inbox}/_undelivered-") as waiting:
-        for table in job.tables:
-            rows = conform(read_table(job.spark, source, table), table)
-            _deal_out(rows, f"{waiting}/{table}", deliveries, files)
-        for number in range(deliveries):
-            for table in job.tables:
-                files.move(f"{waiting}/{table}/delivery={number}", f"{job.inbox}/{table}/{number}")
-            job.run()
-    return job.result()
-
-
-def _deal_out(rows: DataFrame, path: str, deliveries: int, files: FileSystem) -> None:
-    dealt = rows.selectExpr("*", f"int(rand(0) * {deliveries}) AS delivery")
-    dealt.write.partitionBy("delivery").parquet(path)
-    for number in range(deliveries):
-        if not files.exists(f"{path}/delivery={number}"):
-            rows.limit(0).write.parquet(f"{path}/delivery={number}")
+    def _stream(self, table: str) -> DataFrame:
+        folder = f"{self.inbox}/{table}"
+        FileSystem(self.spark, folder).make_folder(folder)
+        reader = self.spark.readStream.schema(self.input_schema(table))
+        return reader.options(**SOURCE_OPTIONS).parquet(folder)

@@ -1,19 +1,18 @@
 """Three of the reports, kept current from streams by the same rules as in the batch run."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scorebook.operators.grouping import aggregate
 from scorebook.plans.reports.average_salaries import (
     AVERAGE_SALARIES,
-    PAIR_TOTALS,
-    ROLE_COUNTS,
-    SALARY_TOTALS,
     averages_from_totals,
+    role_counts,
     role_rows,
     salary_rows,
+    salary_totals,
     season_totals,
 )
 from scorebook.plans.reports.first_last_place import as_report, first_places, last_places
@@ -25,46 +24,51 @@ from scorebook.sources.extracts import (
     POSTSEASON_RECORDS,
     RANKED_TEAMS,
     REGULAR_RECORDS,
+    SALARIES,
 )
 from scorebook.sources.tables import PLAYER_SEASON, Source
-from scorebook.streaming.job import StreamingJob, replay, replay_folders
-from scorebook.workspace import materialize, temporary_workspace
+from scorebook.streaming.job import StreamingJob
+from scorebook.streaming.replay import replay
+from scorebook.workspace import store, temporary_workspace
 
 
 class AverageSalaries(StreamingJob):
     """Keeps the CSV file `AverageSalaries` current as salaries arrive; appearances are at rest.
 
-    A batch is reduced to one row per player and season before it meets the roles, which a
-    stream-static join could not do. Its totals are added to those of the batch before.
+    The table `roles` is worked out from the appearances in `source` at the first start. A batch is
+    reduced to one row per player and season before it meets them, which a stream-static join could
+    not do, and what it contributes is added to the table `totals`.
     """
 
-    tables = ("salaries",)
+    inputs = {SALARIES.table: SALARIES.columns}
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str, source: Source):
         super().__init__(spark, inbox, output_dir)
         self._source = source
-        self._totals = self.output_table("totals")
 
     def writers(self, salaries: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": salary_rows(salaries).writeStream.foreachBatch(self._add_batch)}
+        appearances = APPEARANCES.read(self.spark, self._source)
+        counted = role_rows(appearances).groupBy(*PLAYER_SEASON).agg(*role_counts())
+        add_batch = partial(self._add_batch, self.output_table("roles").read_or_create(counted))
+        return {"totals": salary_rows(salaries).writeStream.foreachBatch(add_batch)}
 
     def result(self) -> DataFrame:
         name = AVERAGE_SALARIES.name
         return read_csv(self.spark, f"{self.output_dir}/{name}", load_declaration(name).schema)
 
-    @cached_property
-    def _roles(self) -> DataFrame:
-        rows = role_rows(APPEARANCES.read(self.spark, self._source))
-        return materialize(aggregate(rows, PLAYER_SEASON, **ROLE_COUNTS))
+    def _add_batch(self, roles: DataFrame, salaries: DataFrame, batch_id: int) -> None:
+        with temporary_workspace(self.spark):
+            # A small batch is sent to the roles, which are then not shuffled for it.
+            paid = store(salaries.groupBy(*PLAYER_SEASON).agg(*salary_totals()))
+            added = season_totals(roles.join(paid.broadcast_if_small(), list(PLAYER_SEASON)))
+            totals = self.output_table("totals").add_batch(added, batch_id, _sum_per_season)
+        report = averages_from_totals(totals)
+        write_csv_file(report, self.output_dir, AVERAGE_SALARIES.name, AVERAGE_SALARIES.order)
+
 
-    def _add_batch(self, salaries: DataFrame, batch_id: int) -> None:
-        players = aggregate(salaries, PLAYER_SEASON, **SALARY_TOTALS)
-        totals = season_totals(players.join(self._roles, list(PLAYER_SEASON)))
-        sums = {name: f"sum({name})" for name in PAIR_TOTALS}
-        report = averages_from_totals(
-            self._totals.add_batch(totals, batch_id, lambda both: aggregate(both, ["yearid"], **sums))
-        )
-        write_csv_file(report, self.output_dir, AVERAGE_SALARIES.name, order=["Year"])
+def _sum_per_season(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in totals.columns if name != "yearid")
+    return totals.groupBy("yearid").agg(*sums)
 
 
 class TopTenPitchers(StreamingJob):
@@ -75,7 +79,7 @@ class TopTenPitchers(StreamingJob):
     return, every batch ranks all who reached the post-season.
     """
 
-    tables = ("pitching", "pitching_post")
+    inputs = {extract.table: extract.columns for extract in (REGULAR_RECORDS, POSTSEASON_RECORDS)}
 
     def writers(self, regular: DataFrame, post: DataFrame) -> dict[str, DataStreamWriter]:
         totals = team_totals(REGULAR_RECORDS.take_from(regular), POSTSEASON_RECORDS.take_from(post))
@@ -97,7 +101,7 @@ class FirstLastPlace(StreamingJob):
     lower finish arrives, so `last_places` gets a new version from its last one and the batch.
     """
 
-    tables = ("teams",)
+    inputs = {RANKED_TEAMS.table: RANKED_TEAMS.columns}
 
     def writers(self, teams: DataFrame) -> dict[str, DataStreamWriter]:
         ranked = RANKED_TEAMS.take_from(teams)
@@ -108,8 +112,7 @@ class FirstLastPlace(StreamingJob):
 
     def result(self) -> DataFrame:
         last = self.output_table("last_places").read()
-        first = self.spark.read.schema(last.schema).parquet(f"{self.output_dir}/first_places")
-        return as_report(first, last)
+        return as_report(self.appended("first_places", last.schema), last)
 
     def _update_last_places(self, teams: DataFrame, batch_id: int) -> None:
         with temporary_workspace(self.spark):
@@ -120,18 +123,18 @@ def stream_average_salaries(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Replay salaries as a stream against the stored appearances, and return the report."""
-    return replay(AverageSalaries(spark, *replay_folders(spark, output_dir), source), source)
+    return replay(partial(AverageSalaries, source=source), spark, source, output_dir)
 
 
 def stream_top_ten_pitchers(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Replay regular and post-season pitching as two streams, and return each season's top ten."""
-    return replay(TopTenPitchers(spark, *replay_folders(spark, output_dir)), source)
+    return replay(TopTenPitchers, spark, source, output_dir)
 
 
 def stream_first_last_place(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the standings as a stream, and return the first- and last-place teams."""
-    return replay(FirstLastPlace(spark, *replay_folders(spark, output_dir)), source)
+    return replay(FirstLastPlace, spark, source, output_dir)

@@ -10,18 +10,18 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.errors import ConfigurationError
 from scorebook.filesystem import FileSystem
-from scorebook.functions.expressions import named_columns
 from scorebook.sinks.parquet_tables import write_table
 
 # Parquet can pack very many rows into few bytes, so a broadcast is bounded in rows as well.
@@ -30,9 +30,6 @@ MAX_BROADCAST_ROWS = 500_000
 # A table of up to this many rows is read as one partition, so that grouping it takes no shuffle.
 MAX_UNSPLIT_ROWS = 20_000
 
-# A loop's state is stored after this many steps, which bounds its plan and what a failure costs.
-STEPS_PER_CHECKPOINT = 5
-
 # The thread's own workspace, kept as a Spark property so that threads started from it inherit it.
 _WORKSPACE_PROPERTY = "scorebook.workspace"
 
@@ -99,6 +96,10 @@ class StoredTable:
         spark = self.rows.sparkSession
         return FileSystem(spark, self.path).size(self.path) <= _broadcast_limit(spark)
 
+    def broadcast_if_small(self) -> DataFrame:
+        """The rows, for a join in which no key is heavy; for any other, see `lookup_join`."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -106,11 +107,12 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def store(frame: DataFrame, /, **measures: str) -> StoredTable:
-    """Compute `frame` once. Its row count and the SQL aggregates `measures` need no second pass."""
+def store(frame: DataFrame, /, **measures: Column) -> StoredTable:
+    """Compute `frame` once. Its row count and the aggregates `measures` need no second pass."""
     path = new_folder(frame.sparkSession, "table")
     observation = Observation()
-    observed = frame.observe(observation, *named_columns(row_count="count(*)", **measures))
+    measures = {"row_count": F.count("*"), **measures}
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
     rows, measured = write_table(observed, path), observation.get
     if measured["row_count"] <= MAX_UNSPLIT_ROWS:
         rows = rows.coalesce(1)
@@ -120,12 +122,3 @@ def store(frame: DataFrame, /, **measures: str) -> StoredTable:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return the stored rows."""
     return write_table(frame, new_folder(frame.sparkSession, "table"))
-
-
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply `step` so many `times`. It should use the state once, or its plan doubles each time."""
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_CHECKPOINT == 0:
-            state = materialize(state)
-    return state

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import copies, joins, ranking
 from scorebook.session import build_session, run_concurrently
+from tests.season import TABLES
 from tests.tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -31,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
     }
@@ -76,6 +78,11 @@ def other_odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("other-odd"), **odd_tables(seed=2))
 
 
+@pytest.fixture(scope="session")
+def season_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("season"), **TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

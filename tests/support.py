@@ -1,8 +1,7 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -62,20 +61,11 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def data_files(folder: Path) -> dict[str, int]:
+    """When each Parquet file in `folder` was written. There must be one."""
+    written = {path.name: path.stat().st_mtime_ns for path in folder.glob("*.parquet")}
+    assert written
+    return written
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -69,6 +69,12 @@ def rows(columns: str, *values: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in values]
 
 
+def changes(columns: str, *values: tuple) -> list[dict]:
+    """Feed rows. Unless named, they are made and logged on 1 April, for a first stint in 2016."""
+    usual = {"changed_at": APRIL, "logged_at": APRIL, "yearid": 2016, "teamid": "AAA", "stint": 1}
+    return [{"playerid": "ann"} | usual | row for row in rows(columns, *values)]
+
+
 def salary_files(*texts: str | None) -> list[dict]:
     """One delivery per text, numbered from 1 and sent a day apart."""
     return [

@@ -5,7 +5,7 @@ from itertools import product
 
 from scorebook.operators import graph
 from scorebook.plans.analytics.networks import (
-    MAX_TEAMS_PER_WINTER,
+    MAX_LISTED_CAREER_ROWS,
     hall_of_fame_distance,
     team_draw_scores,
     teammate_groups,
@@ -151,7 +151,7 @@ def test_team_draw_scores(on_all_tables):
 
 
 def test_a_player_with_very_many_teams_counts_all_moves(spark, tmp_path):
-    teams = range(3 * MAX_TEAMS_PER_WINTER)
+    teams = range(3 * MAX_LISTED_CAREER_ROWS)
     stays = [("rover", 2000, f"T{n}") for n in teams] + [("rover", 2001, f"T{n + 9}") for n in teams]
     stays += [("plain", 2000, "T30"), ("plain", 2001, "T0"), ("idle", 2000, "T99")]
     folder = write_tables(tmp_path, appearances=rows("playerid yearid teamid", *stays))
