@@ -19,6 +19,8 @@ from scorebook.sinks.failures import writing_to
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which would then vanish from beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

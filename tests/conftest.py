@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.errors import EmptyExtractError
 from scorebook.operators import copies, joins, ranking
 from scorebook.session import build_session, run_concurrently
 from tests.season import TABLES
@@ -90,7 +91,10 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def on_all_tables(spark, large_spark, sample_dir, odd_dir, other_odd_dir, empty_dir) -> Callable:
-    """Runs a job on four sets of tables, and gives each result and its folder to a check."""
+    """Runs a job on four sets of tables, and gives each result and its folder to a check.
+
+    A job that `needs_rows` must refuse the empty tables instead.
+    """
     cases = {
         "sample": (spark, sample_dir),
         "odd": (spark, odd_dir),
@@ -98,9 +102,13 @@ def on_all_tables(spark, large_spark, sample_dir, odd_dir, other_odd_dir, empty_
         "empty": (spark, empty_dir),
     }
 
-    def run(job: Callable[..., DataFrame], check: Callable[[DataFrame, str], None]) -> None:
+    def run(job: Callable, check: Callable[[DataFrame, str], None], needs_rows=False) -> None:
         def run_case(name: str) -> None:
             session, folder = cases[name]
+            if needs_rows and name == "empty":
+                with pytest.raises(EmptyExtractError):
+                    job(session, folder)
+                return
             try:
                 check(job(session, folder), folder)
             except Exception as error:

@@ -88,7 +88,22 @@ DEFINITIONS = {job: sql_definition(name) for job, name in SQL_FILES.items()} | {
     steps.last_place_teams: steps_sql.LAST_PLACE_TEAMS,
 }
 
+# For these jobs, an empty extract is an error.
+NEED_ROWS = {
+    average_salaries.average_salaries_report,
+    hall_of_fame_pitchers.hall_of_fame_pitchers_report,
+    top_ten_pitchers.top_ten_pitchers_report,
+    first_last_place.first_last_place_report,
+    steps.salary_extract,
+    steps.induction_extract,
+    steps.postseason_extract,
+    steps.standings_extract,
+}
+
 
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
 def test_job_equals_its_sql(job, on_all_tables):
-    on_all_tables(job, lambda result, folder: assert_matches_sql(result, folder, DEFINITIONS[job]))
+    def check(result, folder):
+        assert_matches_sql(result, folder, DEFINITIONS[job])
+
+    on_all_tables(job, check, needs_rows=job in NEED_ROWS)

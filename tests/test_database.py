@@ -20,11 +20,18 @@ def fill_database(spark, folder: str, name: str) -> Database:
     """Copy all tables, under the names that the statistics database has for them."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:{name}"
-    for table, stored_as in TABLE_NAMES.items():
+    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
+    for table, known_as in TABLE_NAMES.items():
         rows = read_table(spark, folder, table).withColumnRenamed("team_rank", "rank")
-        rows = rows.toDF(*map(str.upper, rows.columns))
-        texts = ", ".join(f"{name} VARCHAR(99)" for name, kind in rows.dtypes if kind == "string")
-        rows.write.option("createTableColumnTypes", texts).jdbc(f"{url};create=true", stored_as)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, f"raw_{table}")
+        # Spark stores text in Derby as CLOB, which can't be compared.
+        columns = ", ".join(
+            f"CAST({column} AS VARCHAR(99)) AS {column}" if kind == "string" else column
+            for column, kind in rows.dtypes
+        )
+        view = f"CREATE VIEW {known_as} AS SELECT {columns} FROM raw_{table}"
+        connection.createStatement().execute(view)
+    connection.close()
     return Database(url, partitions=4)
 
 

@@ -65,8 +65,9 @@ def test_a_season_of_winners_only_lists_them_twice_and_bars_the_report(spark, tm
 
 def test_ties_for_the_top_ten_go_to_no_record_then_the_worse_record_then_the_id(spark, tmp_path):
     leaders = [(f"a{number}", 1.0, 1, 1) for number in range(7)]
-    # The mean of 0.1 and 0.5 exceeds 0.3 by a rounding error, which must not decide.
-    tied = [("z", 1.1, 0, 0), ("z", 1.5, 0, 0), ("y", 1.3, 0, 1), ("w", 1.3, 1, 1), ("x", 1.3, 1, 1)]
+    # The mean of 1.1 and 1.3 exceeds 1.2 by a rounding error, which must not decide.
+    tied = [("z", 1.1, 0, 0), ("z", 1.3, 0, 0), ("y", 1.2, 0, 1)]
+    tied += [("w", 1.2, 1, 1), ("x", 1.2, 1, 1)]
     stints = rows("yearid teamid playerid era w l", *((2000, "T", *row) for row in leaders + tied))
     source = write_tables(tmp_path, pitching=stints, pitching_post=stints)
     chosen = {row.Player for row in TOP_TEN_PITCHERS.compute(spark, source).collect()}

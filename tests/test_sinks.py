@@ -1,10 +1,9 @@
 """CSV that reads back without loss, tables that change in one step, and write errors."""
 
 import csv
+from itertools import product
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
@@ -30,21 +29,16 @@ TEXTS = "first string, number int, last string"
 AWKWARD = [None, "", " ", "NULL", '"', '""', "\\", '\\"', ",", "#", "\t", "\n", "\r", "\r\n", "\0"]
 AWKWARD += ["\ufeff", "é", "\U0001f600", "\u2028", "x" * 30_000]
 
-mixed_text = st.none() | st.lists(st.sampled_from(AWKWARD[1:-1]), max_size=6).map("".join)
-
 
 def failing_halfway(spark):
     return spark.range(10, numPartitions=2).where(F.assert_true(F.col("id") < 7).isNull())
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(mixed_text, min_size=200, max_size=200))
-@example(texts=AWKWARD)
-def test_any_text_survives_a_csv_folder(spark, tmp_path_factory, texts):
-    content = [(text, None, text) for text in texts]
-    path = str(tmp_path_factory.mktemp("csv"))
-    write_csv_folder(spark.createDataFrame(content, TEXTS), path)
-    assert_rows(read_csv(spark, path, TEXTS), content)
+def test_any_mix_of_awkward_texts_survives_a_csv_folder(spark, tmp_path):
+    mixed = map("".join, product(AWKWARD[1:-1], repeat=3))
+    content = [(text, None, text) for text in [*AWKWARD, *mixed]]
+    write_csv_folder(spark.createDataFrame(content, TEXTS), str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path), TEXTS), content)
 
 
 @pytest.mark.parametrize("storage_joins_parts", [True, False])
