@@ -81,16 +81,20 @@ JOB_GROUPS = {
         steps.classified_appearances,
         steps.salary_role_pairs,
         steps.salary_by_season_and_role,
+        steps.average_salaries_draft,
         steps.induction_extract,
         steps.first_inductions,
         steps.allstar_pitcher_totals,
+        steps.hall_of_fame_pitchers_draft,
         steps.postseason_extract,
         steps.postseason_team_totals,
         steps.contender_figures,
         steps.chosen_pitchers,
+        steps.top_ten_pitchers_draft,
         steps.standings_extract,
         steps.last_place_ranks,
         steps.last_place_teams,
+        steps.first_last_place_draft,
     ),
 }
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup_join
+from scorebook.operators.joins import lookup_join, narrow
 from scorebook.workspace import StoredTable, store
 
 
@@ -39,10 +39,7 @@ class ChangeSet:
 
     def candidates(self, stored: DataFrame) -> DataFrame:
         """All stored rows whose key has a change, and whatever only a shuffle could rule out."""
-        inside = stored.where(self._in_range())
-        if self._table.fits_broadcast:
-            return lookup_join(inside, self._table, self._key, "left_semi")
-        return inside
+        return narrow(stored.where(self._in_range()), self._table, self._key)
 
     def _in_range(self) -> Column:
         first, last = self._table.measured["first"], self._table.measured["last"]

@@ -149,6 +149,14 @@ def with_group_measures(rows: DataFrame, keys: Sequence[str], *measures: Column)
     return lookup_join(rows, store(rows.groupBy(*keys).agg(*measures)), keys)
 
 
+def narrow(rows: DataFrame, lookup: StoredTable, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows without a partner in `lookup` if that takes no shuffle, else keep them all.
+
+    Use it ahead of an aggregation of which only the keys in `lookup` are wanted.
+    """
+    return lookup_join(rows, lookup, keys, "left_semi") if lookup.fits_broadcast else rows
+
+
 def restrict(rows: DataFrame, values: StoredTable) -> DataFrame:
     """Keep the rows that hold one of `values`, a table of one column without repeats."""
     (column,) = values.rows.columns

@@ -1,113 +1,144 @@
 """Weighted PageRank, on a graph whose dense parts need not be listed edge by edge.
 
-`edges` have a `source`, a `target` and a `weight`. A junction stands for an edge of weight 1 from
-each of its sources to each of its other targets. `junctions` have one row per `junction` and
-`node`, which `is_source`, `is_target` or both, so n nodes take n rows rather than n squared.
+Nodes are named by text. `edges` have a `source`, a `target` and a `weight`. A junction stands for
+an edge of weight 1 from each of its sources to each of its other targets. `junctions` have one row
+per `junction` and `node`, which `is_source`, `is_target` or both: n rows rather than n squared.
 """
 
-from collections.abc import Callable
+import uuid
 from contextlib import ExitStack
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import sum_if
 from scorebook.operators.grouping import stack
-from scorebook.operators.joins import RepeatedJoin, lookup_join
+from scorebook.operators.joins import KeyJoiner, RepeatedJoin, lookup_join
 from scorebook.workspace import StoredTable, materialize, store
 
-# Turns the nodes' scores into rows of a `node` and an `amount` that it receives.
-Flow = Callable[[StoredTable], DataFrame]
+# The scores are stored this often, which bounds the plan and what a lost executor costs.
+ITERATIONS_PER_CHECKPOINT = 5
 
+# The name of a helper node, and the prefix of all junctions. No real node has such a name.
+_POOL = f"pool-{uuid.uuid4().hex}"
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    junctions: DataFrame | None,
-    iterations: int,
-    damping: float,
-) -> DataFrame:
-    """Per different `node`, its `in_weight`, its `out_weight` and its `score`; scores total 1.
 
-    All nodes start equal. A node without outgoing weight passes its score to all nodes alike.
-    """
-    with ExitStack() as caches:
-        flows, weights = [], [nodes]
-        if junctions is not None:
-            junctions = materialize(junctions)
-            sizes = _junction_sizes(junctions)
-            edges = edges.unionByName(_cancelled_loops(junctions))
-            flows.append(_junction_flow(junctions, sizes, caches))
-            weights.append(_junction_weights(junctions, sizes))
-        edges = store(edges).rows
-        flows.append(_edge_flow(edges, caches))
-        weights.append(_edge_weights(edges))
-
-        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("in_weight", "out_weight")]
-        weighed = store(stack(*weights).groupBy("node").agg(*totals))
-        even_share = 1 / max(weighed.row_count, 1)
-        stranded = F.zeroifnull(sum_if(F.col("out_weight") == 0, "score"))
-        scores = store(weighed.rows.withColumn("score", F.lit(even_share)), stranded=stranded)
-        for _ in range(iterations):
-            base = (1 - damping + damping * scores.measured["stranded"]) * even_share
-            score = base + damping * F.zeroifnull(F.sum("amount"))
-            received = stack(weighed.rows, *(flow(scores) for flow in flows))
-            updated = received.groupBy("node").agg(*totals, score.alias("score"))
-            scores = store(updated, stranded=stranded)
-        return scores.rows
-
-
-def _sent_along(links: RepeatedJoin, scores: StoredTable) -> DataFrame:
-    """Add to each link the `share` of its source's score that one unit of weight carries."""
-    shares = scores.rows.select(
-        F.col("node").alias("source"), F.try_divide("score", "out_weight").alias("share")
-    )
-    return links.join(shares, fits_broadcast=scores.fits_broadcast)
+@dataclass(frozen=True)
+class Graph:
+    """A graph that is ready to be ranked.
 
+    `nodes` have an `in_weight` and an `out_weight`. `edges` start at a node or a junction, and end
+    at a node. `entries` lead from a `source` into a `junction`. If the graph `is_small`, one row
+    per node and junction is proven to fit a broadcast.
+    """
 
-def _edge_weights(edges: DataFrame) -> DataFrame:
-    return stack(
-        edges.select("source", "weight").toDF("node", "out_weight"),
-        edges.select("target", "weight").toDF("node", "in_weight"),
-    )
+    nodes: StoredTable
+    edges: DataFrame
+    entries: DataFrame | None
+    is_small: bool
 
 
-def _edge_flow(edges: DataFrame, caches: ExitStack) -> Flow:
-    by_source = caches.enter_context(RepeatedJoin(edges, ["source"]))
-    received = F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("amount")
-    return lambda scores: _sent_along(by_source, scores).select(*received)
+def build_graph(nodes: DataFrame, edges: DataFrame, junctions: DataFrame | None = None) -> Graph:
+    """Store the edges and junctions, and total the weights of each different `node`."""
+    if junctions is None:
+        edges = store(edges).rows
+        weighed = _weigh_nodes(nodes, edges)
+        return Graph(weighed, edges, None, weighed.fits_broadcast)
+
+    ends = materialize(junctions.withColumn("junction", F.concat(F.lit(f"{_POOL}:"), "junction")))
+    sizes = store(
+        ends.groupBy("junction").agg(
+            F.count_if("is_source").alias("sources"), F.count_if("is_target").alias("targets")
+        )
+    )
+    through_junctions = lookup_join(ends, sizes, ["junction"]).select(
+        "node",
+        F.when(F.col("is_source"), F.col("targets")).alias("out_weight"),
+        F.when(F.col("is_target"), F.col("sources")).alias("in_weight"),
+    )
+    # A junction would also lead a node back to itself, which a loop of weight -1 cancels.
+    loops = ends.where("is_source AND is_target").select(_edge("node", "node", -1))
+    edges = store(edges.unionByName(loops)).rows
+    weighed = _weigh_nodes(stack(nodes, through_junctions), edges)
+    return Graph(
+        weighed,
+        edges.unionByName(ends.where("is_target").select(_edge("junction", "node", 1))),
+        ends.where("is_source").select(F.col("node").alias("source"), "junction"),
+        weighed.fits_broadcast and sizes.fits_broadcast,
+    )
 
 
-def _junction_sizes(junctions: DataFrame) -> StoredTable:
-    counts = F.count_if("is_source").alias("sources"), F.count_if("is_target").alias("targets")
-    return store(junctions.groupBy("junction").agg(*counts))
+def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
+    """Add each node's `score`. All nodes start equal, and the scores total 1.
 
+    A dead end, which has no outgoing weight, passes its score to all nodes alike. One more node,
+    the pool, `stands_for` all dead ends together (Ipsen and Selee, 2007). An iteration is then
+    just a join and a sum, and no total has to be fetched in between.
+    """
+    node_count = max(graph.nodes.row_count, 1)
+    pool = graph.nodes.rows.agg(
+        F.lit(_POOL).alias("node"),
+        F.lit(node_count).alias("out_weight"),
+        F.count_if(F.col("out_weight") == 0).alias("stands_for"),
+    )
+    nodes = stack(graph.nodes.rows.withColumn("stands_for", F.lit(1)), pool)
+    even_score = F.col("stands_for") / node_count
+    received = F.zeroifnull(F.sum(F.col("share") * F.col("weight")))
+    next_score = ((1 - damping) * F.sum(even_score) + damping * received).alias("score")
+    share = F.try_divide("score", "out_weight").alias("share")
 
-def _cancelled_loops(junctions: DataFrame) -> DataFrame:
-    """A junction would lead a node that is source and target back to itself; these undo that."""
-    both = junctions.where(F.col("is_source") & F.col("is_target"))
-    return both.groupBy(F.col("node").alias("source"), F.col("node").alias("target")).agg(
-        (-F.count("*")).alias("weight")
+    with ExitStack() as caches:
+        along_edges = caches.enter_context(RepeatedJoin(_edges_with_pool(graph, nodes), ["source"]))
+        into_junctions = None
+        if graph.entries is not None:
+            into_junctions = caches.enter_context(RepeatedJoin(graph.entries, ["source"]))
+
+        scores = nodes.withColumn("score", even_score).drop("stands_for")
+        for done in range(1, iterations + 1):
+            shares = scores.select(F.col("node").alias("source"), share)
+            if into_junctions is not None:
+                shares = materialize(shares)
+                entering = into_junctions.join(shares, fits_broadcast=graph.is_small)
+                shares = shares.union(entering.groupBy("junction").agg(F.sum("share")))
+            sent = along_edges.join(shares, fits_broadcast=graph.is_small)
+            scores = sent.groupBy(F.col("target").alias("node")).agg(*_weight_totals(), next_score)
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = materialize(scores)
+    return scores.where(F.col("node") != _POOL)
+
+
+def _edges_with_pool(graph: Graph, nodes: DataFrame) -> DataFrame:
+    """Let the pool receive whatever a dead end receives, and give it an edge to every node.
+
+    These edges also carry their node's own figures, and so bring them into every iteration.
+    """
+    is_real = F.col("target") != _POOL
+    from_pool = nodes.withColumnRenamed("node", "target").withColumns(
+        {"source": F.lit(_POOL), "weight": is_real.cast("int")}
+    )
+    edges = stack(graph.edges, from_pool)
+    dead_ends = graph.nodes.rows.where(F.col("out_weight") == 0).select("node").toDF("target")
+    into_pool = (
+        KeyJoiner(edges, ["target"])
+        .join(edges, dead_ends, "left_semi", fits_broadcast=graph.is_small)
+        .select("source", F.lit(_POOL).alias("target"), "weight")
     )
+    return store(stack(edges, into_pool)).rows
 
 
-def _junction_weights(junctions: DataFrame, sizes: StoredTable) -> DataFrame:
-    return lookup_join(junctions, sizes, ["junction"]).select(
-        "node",
-        F.when(F.col("is_source"), F.col("targets")).alias("out_weight"),
-        F.when(F.col("is_target"), F.col("sources")).alias("in_weight"),
-    )
+def _edge(source: str, target: str, weight: int) -> list[Column]:
+    ends = F.col(source).alias("source"), F.col(target).alias("target")
+    return [*ends, F.lit(weight).alias("weight")]
 
 
-def _junction_flow(junctions: DataFrame, sizes: StoredTable, caches: ExitStack) -> Flow:
-    sources = junctions.where("is_source").select("junction", F.col("node").alias("source"))
-    targets = junctions.where("is_target").select("junction", "node")
-    inward = caches.enter_context(RepeatedJoin(sources, ["source"]))
-    outward = caches.enter_context(RepeatedJoin(targets, ["junction"]))
+def _weigh_nodes(nodes: DataFrame, edges: DataFrame) -> StoredTable:
+    weights = stack(
+        nodes,
+        edges.select("source", "weight").toDF("node", "out_weight"),
+        edges.select("target", "weight").toDF("node", "in_weight"),
+    )
+    return store(weights.groupBy("node").agg(*_weight_totals()))
 
-    def flow(scores: StoredTable) -> DataFrame:
-        pooled = _sent_along(inward, scores).groupBy("junction").agg(F.sum("share").alias("amount"))
-        # There is at most one such row per row of `sizes`, which is measured.
-        return outward.join(pooled, fits_broadcast=sizes.fits_broadcast).select("node", "amount")
 
-    return flow
+def _weight_totals() -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("in_weight", "out_weight")]

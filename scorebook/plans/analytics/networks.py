@@ -1,13 +1,13 @@
 """Who played with whom, and where players move."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.baseball import career, is_identified
+from scorebook.functions.baseball import is_identified
 from scorebook.functions.expressions import filled
 from scorebook.operators.graph import linked_members, nearest_origins
 from scorebook.operators.joins import lookup_join
-from scorebook.operators.page_rank import page_rank
+from scorebook.operators.page_rank import build_graph, page_rank
 from scorebook.sources.extracts import INDUCTIONS
 from scorebook.sources.tables import PLAYER_SEASON, TEAM_SEASON, Source, read_table
 from scorebook.workspace import store
@@ -64,24 +64,24 @@ def team_draw_scores(spark: SparkSession, source: Source) -> DataFrame:
         ordinary = lookup_join(rows, rovers, ["playerid"], "left_anti")
         winters = _winter_junctions(lookup_join(rows, rovers, ["playerid"], "left_semi"))
     teams = rows.select(F.col("teamid").alias("node"))
-    scores = page_rank(teams, _listed_moves(ordinary), winters, DRAW_ITERATIONS, DAMPING)
-    return scores.withColumnsRenamed(
+    graph = build_graph(teams, _listed_moves(ordinary), winters)
+    return page_rank(graph, DRAW_ITERATIONS, DAMPING).withColumnsRenamed(
         {"node": "teamid", "in_weight": "moves_in", "out_weight": "moves_out"}
     )
 
 
 def _listed_moves(rows: DataFrame) -> DataFrame:
     """The number of moves between any two teams, from careers that are known to be short."""
-    next_season = F.lead(F.struct("yearid", "teams")).over(career())
+
+    def is_move_to(stay: Column) -> Column:
+        a_year_later = stay["yearid"].cast("bigint") - 1 == F.col("yearid")
+        return a_year_later & (stay["teamid"] != F.col("source"))
+
     return (
-        rows.repartition("playerid")
-        .groupBy(*PLAYER_SEASON)
-        .agg(F.collect_set("teamid").alias("teams"))
-        .withColumn("next", next_season)
-        .where(F.col("next.yearid") - 1 == F.col("yearid"))
-        .withColumn("source", F.explode("teams"))
-        .withColumn("target", F.explode("next.teams"))
-        .where(F.col("source") != F.col("target"))
+        rows.groupBy("playerid")
+        .agg(F.collect_set(F.struct("teamid", "yearid")).alias("stays"))
+        .select("stays", F.inline("stays").alias("source", "yearid"))
+        .select("source", F.explode(F.filter("stays", is_move_to)["teamid"]).alias("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )

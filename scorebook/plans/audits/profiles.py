@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import column_named
 from scorebook.operators.grouping import stack_labelled
-from scorebook.sources.tables import NATURAL_KEYS, STATISTICS_TABLES, Source, read_tables
+from scorebook.operators.joins import lookup_join
+from scorebook.session import run_concurrently
+from scorebook.sources.tables import (
+    NATURAL_KEYS,
+    STATISTICS_TABLES,
+    Source,
+    read_table,
+    read_tables,
+)
+from scorebook.workspace import store
 
 # The columns in which audits of different tables report a key.
 SHARED_KEY_TYPES = {"playerid": "string", "yearid": "int", "teamid": "string"}
@@ -52,9 +61,16 @@ def source_null_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that several rows hold, with their `row_count` and their different `versions`."""
+    """The keys that several rows hold, with their `row_count` and their different `versions`.
+
+    Most keys occur once. Counting their hashes, which are cheap to shuffle, rules these out, so
+    that whole rows are compared only for the rest.
+    """
+    hashed = frame.withColumn("_hash", F.xxhash64(*key))
+    repeated = store(hashed.groupBy("_hash").count().where(F.col("count") > 1))
     return (
-        frame.groupBy(*frame.columns)
+        lookup_join(hashed, repeated, ["_hash"], "left_semi")
+        .groupBy(*frame.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
@@ -67,14 +83,16 @@ def source_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     `detail` is the part of the key beyond player, season and team, such as the stint.
     """
-    found = {}
-    for name, rows in read_tables(spark, source, STATISTICS_TABLES).items():
-        key = NATURAL_KEYS[name]
+
+    def audit(table: str) -> DataFrame:
+        key = NATURAL_KEYS[table]
         detail = next((F.col(part) for part in key if part not in SHARED_KEY_TYPES), F.lit(None))
-        found[name] = repeated_keys(rows, key).select(
+        return repeated_keys(read_table(spark, source, table), key).select(
             *shared_key_columns(key), detail.cast("string").alias("detail"), "row_count", "versions"
         )
-    return stack_labelled("table_name", found)
+
+    found = run_concurrently(spark, audit, STATISTICS_TABLES)
+    return stack_labelled("table_name", dict(zip(STATISTICS_TABLES, found)))
 
 
 def dominant_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
 from scorebook.operators.grouping import stack
+from scorebook.operators.joins import narrow
 from scorebook.plans.models.linear import fit_chance
 from scorebook.sources.extracts import INDUCTIONS
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_tables
@@ -34,7 +35,7 @@ def career_features() -> dict[str, Column]:
 def candidate_careers(spark: SparkSession, source: Source) -> DataFrame:
     """Each player on a ballot, with `first_ballot`, whether they were `inducted`, and features."""
     tables = read_tables(spark, source, ["hall_of_fame", "appearances", "allstar_full", "pitching"])
-    candidates = (
+    candidates = store(
         tables["hall_of_fame"]
         .where(filled(*PLAYER_SEASON) & (F.col("category") == "Player"))
         .groupBy("playerid")
@@ -49,7 +50,7 @@ def candidate_careers(spark: SparkSession, source: Source) -> DataFrame:
         tables["pitching"].select(*PLAYER_SEASON, "w", "so"),
     )
     seasons = (
-        rows.where(filled(*PLAYER_SEASON))
+        narrow(rows.where(filled(*PLAYER_SEASON)), candidates, ["playerid"])
         .groupBy(F.col("playerid").alias("played_by"), "yearid")
         .agg(
             F.sum("g_all").alias("games"),
@@ -58,8 +59,9 @@ def candidate_careers(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("so").alias("strikeouts"),
         )
     )
+    before_first_ballot = F.expr("played_by = playerid AND yearid < first_ballot")
     return (
-        candidates.join(seasons, F.expr("played_by = playerid AND yearid < first_ballot"), "left")
+        candidates.rows.join(seasons, before_first_ballot, "left")
         .groupBy(*CANDIDATE)
         .agg(*(value.alias(name) for name, value in career_features().items()))
     )

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
 from scorebook.operators.grouping import stack
+from scorebook.operators.joins import narrow
 from scorebook.plans.reports.report import Report
 from scorebook.sources.extracts import ALLSTAR_GAMES, INDUCTIONS, PITCHING_ERA
 from scorebook.sources.tables import PLAYER_SEASON, Source
+from scorebook.workspace import store
 
 
 def induction_years(inductions: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def hall_of_fame_pitchers(
     inductions: DataFrame, games: DataFrame, pitching: DataFrame
 ) -> DataFrame:
     """One row per inductee, of any category, who pitched in one of their all-star seasons."""
-    inducted = allstar_pitchers(games, pitching).join(induction_years(inductions), "playerid")
+    inductees = store(induction_years(inductions))
+    games, pitching = (narrow(rows, inductees, ["playerid"]) for rows in (games, pitching))
+    inducted = allstar_pitchers(games, pitching).join(inductees.broadcast_if_small(), "playerid")
     return inducted.select(
         F.col("playerid").cast("string").alias("Player"),
         F.col("era").alias("ERA"),

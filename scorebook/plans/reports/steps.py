@@ -1,16 +1,31 @@
 """The reports' intermediate results, for tracing a surprising figure back to the rows behind it.
 
-Each job stops one report after one of its steps, and runs the same code as the report does.
+Each job stops one report after one of its steps, and runs the same code as the report does. The
+last of a report's jobs is its draft: all of its rows, neither checked nor published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.baseball import FIELDING, PITCHING
-from scorebook.plans.reports.average_salaries import paired_seasons, role_rows, season_totals
-from scorebook.plans.reports.first_last_place import last_places, last_ranks
-from scorebook.plans.reports.hall_of_fame_pitchers import allstar_pitchers, induction_years
-from scorebook.plans.reports.top_ten_pitchers import best_pitchers, pitcher_figures, team_totals
+from scorebook.plans.reports.average_salaries import (
+    AVERAGE_SALARIES,
+    paired_seasons,
+    role_rows,
+    season_totals,
+)
+from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE, last_places, last_ranks
+from scorebook.plans.reports.hall_of_fame_pitchers import (
+    HALL_OF_FAME_PITCHERS,
+    allstar_pitchers,
+    induction_years,
+)
+from scorebook.plans.reports.top_ten_pitchers import (
+    TOP_TEN_PITCHERS,
+    best_pitchers,
+    pitcher_figures,
+    team_totals,
+)
 from scorebook.sources.extracts import (
     ALLSTAR_GAMES,
     APPEARANCES,
@@ -53,6 +68,11 @@ def salary_by_season_and_role(spark: SparkSession, source: Source) -> DataFrame:
     return totals.select("yearid", F.inline(F.array(*cells))).where(F.col("pairs") > 0)
 
 
+def average_salaries_draft(spark: SparkSession, source: Source) -> DataFrame:
+    """AverageSalaries: the draft, with one column per role."""
+    return AVERAGE_SALARIES.compute(spark, source)
+
+
 def induction_extract(spark: SparkSession, source: Source) -> DataFrame:
     """HallOfFameAllStarPitchers: the ballots that ended in an induction."""
     return INDUCTIONS.read_required(spark, source)
@@ -68,6 +88,11 @@ def allstar_pitcher_totals(spark: SparkSession, source: Source) -> DataFrame:
     return allstar_pitchers(ALLSTAR_GAMES.read(spark, source), PITCHING_ERA.read(spark, source))
 
 
+def hall_of_fame_pitchers_draft(spark: SparkSession, source: Source) -> DataFrame:
+    """HallOfFameAllStarPitchers: the draft, with only the inductees among these."""
+    return HALL_OF_FAME_PITCHERS.compute(spark, source)
+
+
 def postseason_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Pitching: the post-season rows whose ERA and record are known."""
     return POSTSEASON_RECORDS.read_required(spark, source)
@@ -89,6 +114,11 @@ def chosen_pitchers(spark: SparkSession, source: Source) -> DataFrame:
     return best_pitchers(contender_figures(spark, source))
 
 
+def top_ten_pitchers_draft(spark: SparkSession, source: Source) -> DataFrame:
+    """Pitching: the draft, with the ten's joint averages on each of their rows."""
+    return TOP_TEN_PITCHERS.compute(spark, source)
+
+
 def standings_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Rankings: the teams whose rank and at-bats are known."""
     return RANKED_TEAMS.read_required(spark, source)
@@ -102,3 +132,8 @@ def last_place_ranks(spark: SparkSession, source: Source) -> DataFrame:
 def last_place_teams(spark: SparkSession, source: Source) -> DataFrame:
     """Rankings: the teams at that rank."""
     return last_places(RANKED_TEAMS.read(spark, source)).select(*RANKED_TEAMS.columns)
+
+
+def first_last_place_draft(spark: SparkSession, source: Source) -> DataFrame:
+    """Rankings: the draft, with the first places and the last places together."""
+    return FIRST_LAST_PLACE.compute(spark, source)

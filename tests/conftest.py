@@ -36,6 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
     }
     with build_session(settings) as session:
         session.sparkContext.setLogLevel("OFF")

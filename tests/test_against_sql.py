@@ -26,6 +26,10 @@ SQL_FILES = {
     run.all_reports_run: "report_statuses",
     run.reports_to_bucket: "published_figures",
     steps.first_inductions: "induction_years",
+    steps.average_salaries_draft: "average_salaries",
+    steps.hall_of_fame_pitchers_draft: "hall_of_fame_pitchers",
+    steps.top_ten_pitchers_draft: "top_ten_pitchers",
+    steps.first_last_place_draft: "first_last_place",
     salary_files.salary_files_load: "accepted_lines",
     salary_files.salary_files_upsert: "upserted_salaries",
     pitching_feed.pitching_feed_merge: "merged_pitching",
