@@ -11,11 +11,11 @@ from scorebook.plans.analytics import (
 )
 from scorebook.plans.audits import links, profiles, quarantine, report_checks, salaries
 from scorebook.plans.loads import export, facts, pitching_feed, refresh, salary_files, snapshot
-from scorebook.plans.models import era, induction, positions, salary, similarity
+from scorebook.plans.models import accuracy, era, induction, positions, salary, similarity
 from scorebook.plans.reports import steps
-from scorebook.streaming.deliveries import FeedDailyChecks, SalaryFilesIngest
-from scorebook.streaming.era import CorrectedYearlyEra, YearlyEra
-from scorebook.streaming.reports import AverageSalaries, FirstLastPlace, TopTenPitchers
+from scorebook.streaming import deliveries as delivery_streams
+from scorebook.streaming import era as era_streams
+from scorebook.streaming import reports as report_streams
 
 JOB_GROUPS = {
     "Loads": (
@@ -32,6 +32,7 @@ JOB_GROUPS = {
     "Audits": (
         report_checks.source_extract_guard,
         report_checks.report_contract_checks,
+        report_checks.report_blockers,
         report_checks.salary_join_accounting,
         profiles.source_null_profile,
         profiles.source_duplicate_keys,
@@ -72,10 +73,20 @@ JOB_GROUPS = {
     "Models": (
         salary.salary_model,
         era.next_season_era_model,
+        accuracy.forecast_accuracy,
         induction.induction_model,
         positions.position_clusters,
         similarity.similar_pitchers,
     ),
+    "Replays": (
+        era_streams.stream_yearly_era,
+        era_streams.stream_corrected_yearly_era,
+        report_streams.stream_average_salaries,
+        report_streams.stream_top_ten_pitchers,
+        report_streams.stream_first_last_place,
+        delivery_streams.stream_feed_daily_checks,
+        delivery_streams.stream_salary_files_ingest,
+    ),
     "Report steps": (
         steps.salary_extract,
         steps.classified_appearances,
@@ -101,11 +112,11 @@ JOB_GROUPS = {
 JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
 
 STREAMS = {
-    "yearly_era": YearlyEra,
-    "corrected_yearly_era": CorrectedYearlyEra,
-    "average_salaries": AverageSalaries,
-    "top_ten_pitchers": TopTenPitchers,
-    "first_last_place": FirstLastPlace,
-    "feed_daily_checks": FeedDailyChecks,
-    "salary_files_ingest": SalaryFilesIngest,
+    "yearly_era": era_streams.YearlyEra,
+    "corrected_yearly_era": era_streams.CorrectedYearlyEra,
+    "average_salaries": report_streams.AverageSalaries,
+    "top_ten_pitchers": report_streams.TopTenPitchers,
+    "first_last_place": report_streams.FirstLastPlace,
+    "feed_daily_checks": delivery_streams.FeedDailyChecks,
+    "salary_files_ingest": delivery_streams.SalaryFilesIngest,
 }

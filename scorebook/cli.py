@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +16,10 @@ from scorebook.quality.checks import check
 from scorebook.quality.declarations import load_declaration
 from scorebook.session import build_session
 from scorebook.sinks.bucket import Bucket
+from scorebook.sinks.failures import writing_to
 from scorebook.sinks.parquet_tables import write_table
 from scorebook.sources.database import Database
-from scorebook.sources.tables import Source, read_parquet
+from scorebook.sources.tables import SCHEMAS, Overlay, Source, read_parquet
 from scorebook.workspace import temporary_workspace
 
 logger = logging.getLogger("scorebook")
@@ -64,11 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs and streams")
 
-    def add_command(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument(
-            "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
-        )
+        command.add_argument("--conf", help="a Spark setting", **_repeated_pairs("NAME=VALUE"))
         command.set_defaults(run=run)
         return command
 
@@ -90,7 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = add_command("stream", _run_stream, "keep a result current as files arrive")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="holds one folder of Parquet files per table")
+    stream.add_argument("--inbox", required=True, help="has a folder of Parquet files per table")
     stream.add_argument("--output-dir", required=True, help="gets the output and the checkpoints")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     _add_source_options(stream, required=False)
@@ -103,28 +103,38 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_source_options(command: argparse.ArgumentParser, required: bool) -> None:
-    group = command.add_argument_group("source", f"A database password goes in {DATABASE_PASSWORD}.")
+    group = command.add_argument_group("source", f"A password goes in {DATABASE_PASSWORD}.")
     group.add_argument("--source", required=required, help="a folder of tables, or a JDBC URL")
-    group.add_argument("--db-user")
+    group.add_argument("--use", help="read a table from elsewhere", **_repeated_pairs("TABLE=PATH"))
+    group.add_argument("--db-user", help="the name to log in with")
     group.add_argument("--db-partitions", type=int, default=8, help="connections per table")
-    group.add_argument("--db-split-column", default=Database.split_column)
-    group.add_argument(
-        "--db-option", type=_setting, action="append", default=[], help="a JDBC option, NAME=VALUE"
-    )
+    group.add_argument("--db-split-column", default=Database.split_column, help="divides the reads")
+    group.add_argument("--db-option", help="a JDBC option", **_repeated_pairs("NAME=VALUE"))
+
+
+def _repeated_pairs(form: str) -> dict[str, Any]:
+    """What makes an option take a name and a value in this `form`, any number of times."""
 
+    def pair(text: str) -> tuple[str, str]:
+        name, separator, value = text.partition("=")
+        if not separator:
+            raise argparse.ArgumentTypeError(f"expected {form}, not {text!r}")
+        return name, value
 
-def _setting(text: str) -> tuple[str, str]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    return name, value
+    return {"type": pair, "action": "append", "default": [], "metavar": form}
 
 
 def _source(options: argparse.Namespace) -> Source:
     if options.source is None:
         raise ConfigurationError(f"{options.name} needs --source")
-    if not options.source.startswith("jdbc:"):
-        return options.source
+    paths = dict(options.use)
+    if unknown := sorted(paths.keys() - SCHEMAS.keys()):
+        raise ConfigurationError(f"There is no source table {' or '.join(unknown)}")
+    base = _database(options) if options.source.startswith("jdbc:") else options.source
+    return Overlay(base, paths)
+
+
+def _database(options: argparse.Namespace) -> Database:
     return Database(
         options.source,
         user=options.db_user,
@@ -159,7 +169,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> bool:
         raise ConfigurationError(f"{options.name} writes tables and needs --output-dir")
     result = job(spark, _source(options), **given)
     if options.save:
-        write_table(result, options.save)
+        with writing_to(options.save):
+            write_table(result, options.save)
     else:
         result.show(truncate=40)
     return True
@@ -184,5 +195,6 @@ def _catalog_text() -> str:
     lines = []
     for title, jobs in {**groups, "Streams": STREAMS}.items():
         lines.append(title)
-        lines += [f"  {name:29} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()]
+        for name, job in jobs.items():
+            lines.append(f"  {name:29} {inspect.getdoc(job).splitlines()[0]}")
     return "\n".join(lines)

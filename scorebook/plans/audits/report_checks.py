@@ -10,7 +10,7 @@ from scorebook.operators.grouping import stack
 from scorebook.plans.reports.average_salaries import with_role
 from scorebook.plans.reports.report import Report
 from scorebook.plans.reports.run import REPORTS
-from scorebook.quality.checks import count_violations
+from scorebook.quality.checks import count_violations, faulty_keys
 from scorebook.quality.declarations import load_declaration
 from scorebook.session import run_concurrently
 from scorebook.sources.extracts import APPEARANCES, SALARIES, Extract
@@ -52,6 +52,19 @@ def report_contract_checks(
     return stack(*run_concurrently(spark, checked, REPORTS))
 
 
+def report_blockers(
+    spark: SparkSession, source: Source, *, declarations: str | Path | None = None
+) -> DataFrame:
+    """List the seasons, players and teams whose nulls or repeats keep a report unpublished."""
+
+    def blockers(report: Report) -> DataFrame:
+        declaration = load_declaration(report.name, declarations)
+        rows = report.with_headings(report.compute(spark, source))
+        return faulty_keys(rows, declaration).select(F.lit(report.name).alias("report"), "*")
+
+    return stack(*run_concurrently(spark, blockers, REPORTS))
+
+
 def salary_join_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """Explain per season which salary rows the average-salary report drops or counts repeatedly.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.errors import CheckFailedError
-from scorebook.functions.expressions import add_up
+from scorebook.functions.expressions import add_up, column_named
 from scorebook.operators.grouping import stack_labelled
 from scorebook.quality.declarations import Declaration
 
@@ -85,6 +85,23 @@ def judge_tables(tables: Mapping[str, DataFrame], declaration: Declaration) -> D
     return stack_labelled("table_name", verdicts)
 
 
+def faulty_keys(frame: DataFrame, declaration: Declaration) -> DataFrame:
+    """The keys whose rows fail the null or the key check, in a table with the declared columns.
+
+    `row_key` is the key's values joined by '|'. It has `row_count` rows, and `null_columns` names
+    the columns in which any of them is null.
+    """
+    key = [column_named(name) for name in declaration.key]
+    key_text = F.concat_ws("|", *(F.coalesce(part.cast("string"), F.lit("(null)")) for part in key))
+    with_nulls = (F.when(F.bool_or(column_named(name).isNull()), name) for name in frame.columns)
+    return (
+        frame.groupBy(*key)
+        .agg(F.count("*").alias("row_count"), F.concat_ws(", ", *with_nulls).alias("null_columns"))
+        .where("row_count > 1 OR null_columns != ''")
+        .select(key_text.alias("row_key"), "row_count", "null_columns")
+    )
+
+
 def _misnamed(frame: DataFrame, declaration: Declaration) -> list[str]:
     actual, declared = Counter(frame.columns), Counter(declaration.columns.keys())
     return [*(declared - actual).elements(), *(actual - declared).elements()]

@@ -27,4 +27,5 @@ def writing_to(path: str) -> Iterator[None]:
             raise WriteDeniedError(f"Not allowed to write {path}") from error
         if kinds & MISSING:
             raise MissingPathError(f"Cannot write {path}: a path does not exist") from error
-        raise WriteError(f"Cannot write {path}") from error
+        reason = causes[-1].toString() if causes else str(error)
+        raise WriteError(f"Cannot write {path}: {reason.splitlines()[0]}") from error

@@ -1,6 +1,7 @@
 """The source tables, and reading them from any kind of source."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from os import PathLike
 
@@ -11,10 +12,20 @@ from pyspark.sql.types import StructType
 
 from scorebook.errors import ExtractError
 from scorebook.session import run_concurrently
+from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.sources.database import Database
 
+
+@dataclass(frozen=True)
+class Overlay:
+    """A source in which some tables come from other `paths`, such as those that a merge keeps."""
+
+    base: "Source"
+    paths: Mapping[str, str]
+
+
 # A folder that holds `<table>.parquet` for each table, a database, or DataFrames by table name.
-Source = str | PathLike | Database | Mapping[str, DataFrame]
+Source = str | PathLike | Database | Mapping[str, DataFrame] | Overlay
 
 _STAY = "playerid string, yearid int, teamid string, lgid string"
 _PITCHING = (
@@ -75,6 +86,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A whole table. Columns and filters that follow are pushed into the file or database scan."""
+    if isinstance(source, Overlay):
+        if table in source.paths:
+            return read_parquet(spark, source.paths[table])
+        return read_table(spark, source.base, table)
     if isinstance(source, Database):
         return source.read_table(spark, table)
     if isinstance(source, Mapping):
@@ -85,11 +100,14 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder. If there is none, the error is an `ExtractError`."""
+    """A Parquet file or folder, or the latest version of a `VersionedTable`."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        raise ExtractError(f"No readable table at {path}") from error
+        versioned = VersionedTable(spark, path)
+        if versioned.version() < 0:
+            raise ExtractError(f"No readable table at {path}") from error
+        return versioned.read()
 
 
 def read_tables(spark: SparkSession, source: Source, tables: Sequence[str]) -> dict[str, DataFrame]:

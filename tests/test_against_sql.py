@@ -39,6 +39,7 @@ SQL_FILES = {
     facts.player_season_facts: "player_season_facts",
     report_checks.source_extract_guard: "extract_sizes",
     report_checks.report_contract_checks: "report_violations",
+    report_checks.report_blockers: "report_blockers",
     report_checks.salary_join_accounting: "salary_join_accounting",
     profiles.source_null_profile: "null_profile",
     profiles.source_duplicate_keys: "duplicate_keys",

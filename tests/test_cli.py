@@ -6,7 +6,7 @@ from scorebook.catalog import JOBS, STREAMS
 from scorebook.cli import build_parser, execute, main
 from tests.season import FILES, TABLES
 from tests.support import assert_rows
-from tests.tables import write_rows
+from tests.tables import HEADER, salary_files, write_rows, write_tables
 
 
 @pytest.fixture
@@ -37,13 +37,23 @@ def test_a_stopped_run_fails(command, empty_dir, tmp_path, capsys):
     assert capsys.readouterr().out.count("skipped") == 3
 
 
-def test_a_jobs_result_is_saved_and_then_checked(spark, command, season_dir, tmp_path, capsys):
-    assert command(f"job last_place_ranks --source {season_dir} --save {tmp_path}/ranks") == 0
+def test_a_result_is_saved_once_and_then_checked(spark, command, season_dir, tmp_path, capsys):
+    save = f"job last_place_ranks --source {season_dir} --save {tmp_path}/ranks"
+    assert [command(save), command(save)] == [0, 1]
     assert_rows(spark.read.parquet(f"{tmp_path}/ranks"), [(2000, 3)])
     assert command(f"check {tmp_path}/ranks SeasonEra") == 1
     assert "SeasonEra failed the columns check" in capsys.readouterr().out
 
 
+def test_a_report_runs_on_the_table_that_a_merge_keeps(command, tmp_path):
+    files = salary_files(f"{HEADER}\npitcher,2001,AAA,30,1")
+    source = f"--source {write_tables(tmp_path / 'source', **TABLES, salary_files=files)}"
+    assert command(f"job salary_files_upsert {source} --output-dir {tmp_path}/merged") == 0
+    merged = f"--use salaries={tmp_path}/merged/salaries"
+    assert command(f"reports {source} {merged} --output-dir {tmp_path} --only AverageSalaries") == 0
+    assert (tmp_path / "AverageSalaries").read_text().endswith("2001,20.0,20.0\n")
+
+
 def test_a_stream_works_off_its_inbox(command, season_dir, tmp_path):
     write_rows(tmp_path / "salaries" / "all.parquet", "salaries", TABLES["salaries"])
     folders = f"--inbox {tmp_path} --output-dir {tmp_path}/output"
@@ -59,6 +69,7 @@ def test_a_stream_works_off_its_inbox(command, season_dir, tmp_path):
         ("job pitcher_careers --source tables --season 2000", "takes no season"),
         ("job pitcher_careers --source nowhere", "No readable table at nowhere/pitching"),
         ("stream average_salaries --inbox inbox --output-dir output", "needs --source"),
+        ("job pitcher_careers --source tables --use pitchers=merged", "no source table pitchers"),
         ("check nowhere SeasonEra", "No readable table"),
     ],
 )

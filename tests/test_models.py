@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from scorebook.functions.baseball import POSITIONS
+from scorebook.plans.models.accuracy import forecast_accuracy
 from scorebook.plans.models.era import next_season_era_model
 from scorebook.plans.models.induction import induction_model
 from scorebook.plans.models.positions import position_clusters
@@ -108,6 +109,18 @@ def test_a_constant_raise_is_learned_from_a_single_case(spark, tmp_path):
         assert_rows(result.select("yearid", "predicted_pay"), [(n, factor**n) for n in (2, 3, 4)])
 
 
+def test_forecast_accuracy_equals_the_errors_of_the_single_cases(spark, odd_dir):
+    expected = []
+    for name, model, scale in [("pay", salary_model, np.log), ("era", next_season_era_model, np.array)]:
+        cases = model(spark, odd_dir).collect()
+        for year in {row.yearid for row in cases}:
+            actual, previous, predicted = scale([row[2:] for row in cases if row.yearid == year]).T
+            learned, repeated = map(root_mean_square, (predicted - actual, previous - actual))
+            expected.append((name, year, len(actual), learned, repeated, learned / repeated))
+    assert len(expected) == 6
+    assert_rows(forecast_accuracy(spark, odd_dir), expected)
+
+
 def test_induction_model_scores_the_held_out_candidates(on_all_tables):
     def check(result, folder):
         assert_matches_sql(result.drop("chance"), folder, CANDIDATES)
