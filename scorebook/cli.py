@@ -41,6 +41,7 @@ JOB_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own, and return the exit code."""
     options = build_parser().parse_args(arguments)
     if options.command == "list":
         print(_catalog_text())
@@ -62,6 +63,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options. Each but `list` sets `run` to the function behind it."""
     parser = argparse.ArgumentParser(prog="scorebook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs and streams")

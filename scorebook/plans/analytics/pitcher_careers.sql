@@ -3,7 +3,8 @@ careers AS (
     SELECT playerid, min(yearid) AS first_year, max(yearid) AS last_year,
            count(DISTINCT yearid) AS seasons,
            coalesce(sum(w), 0)::BIGINT AS wins, coalesce(sum(l), 0)::BIGINT AS losses,
-           27 * sum(er) FILTER (ipouts > 0) / sum(ipouts) FILTER (er IS NOT NULL AND ipouts > 0) AS era
+           27 * sum(er) FILTER (ipouts > 0)
+               / sum(ipouts) FILTER (er IS NOT NULL AND ipouts > 0) AS era
     FROM used
     GROUP BY playerid
 ),

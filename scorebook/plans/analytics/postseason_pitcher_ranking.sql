@@ -16,7 +16,8 @@ post_figures AS (
 )
 SELECT yearid, playerid,
        row_number() OVER (
-           PARTITION BY yearid ORDER BY round(regular_era, 9), regular_win_loss NULLS FIRST, playerid
+           PARTITION BY yearid
+           ORDER BY round(regular_era, 9), regular_win_loss NULLS FIRST, playerid
        ) AS place,
        regular_era, regular_win_loss, post_era, post_win_loss
 FROM regular_figures JOIN post_figures USING (yearid, playerid)

@@ -1,5 +1,6 @@
 SELECT yearid, season_role,
-       row_number() OVER (PARTITION BY yearid, season_role ORDER BY pay DESC, playerid)::INT AS place,
+       row_number() OVER (PARTITION BY yearid, season_role ORDER BY pay DESC, playerid)::INT
+           AS place,
        playerid, pay,
        EXISTS (
            FROM allstar_full game

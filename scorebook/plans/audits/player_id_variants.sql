@@ -1,7 +1,7 @@
 WITH spellings AS (
     SELECT playerid,
-           translate(trim(playerid, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-               AS plain_id,
+           translate(trim(playerid, ' '),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain_id,
            count(*) AS row_count
     FROM (
         SELECT playerid FROM salaries UNION ALL SELECT playerid FROM appearances

@@ -8,7 +8,8 @@ numbered AS (
 ),
 texts AS (
     SELECT file_id, sent_at, line_no, string_split(line, ',') AS fields,
-           list_sort(names) = ['contractNo', 'playerID', 'salary', 'teamID', 'yearID'] AS header_fits,
+           list_sort(names) = ['contractNo', 'playerID', 'salary', 'teamID', 'yearID']
+               AS header_fits,
            fields[list_position(names, 'playerID')] AS playerid,
            fields[list_position(names, 'yearID')] AS year_text,
            fields[list_position(names, 'teamID')] AS teamid,

@@ -58,7 +58,8 @@ def top_ten_refresh_changes(
     refresh_seasons(table, TOP_TEN_PITCHERS, inputs, changes.seasons())
 
     old_era, new_era = F.max("old_era"), F.max("new_era")
-    movement = F.when(old_era.isNull(), "entered").when(new_era.isNull(), "left").otherwise("stayed")
+    entered, left = old_era.isNull(), new_era.isNull()
+    movement = F.when(entered, "entered").when(left, "left").otherwise("stayed")
     return (
         stack(before, _chosen_players(table, "new_era"))
         .groupBy("yearid", "playerid")

@@ -34,6 +34,7 @@ def next_season_era_model(spark: SparkSession, source: Source) -> DataFrame:
     A case is a full season that directly follows a full season.
     """
     features = era_features()
+    next_season = F.lead(F.struct("yearid", "ipouts", "era")).over(career())
     follows_directly = F.col("next.yearid") - 1 == F.col("yearid")
     cases = (
         workload_rows(spark, source, "bb", "so")
@@ -41,7 +42,7 @@ def next_season_era_model(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*PLAYER_SEASON)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("ipouts", "er", "bb", "so")))
         .withColumn("era", per_game(F.col("er"), F.col("ipouts")))
-        .withColumns({**features, "next": F.lead(F.struct("yearid", "ipouts", "era")).over(career())})
+        .withColumns({**features, "next": next_season})
         .where(follows_directly & (F.least("ipouts", "next.ipouts") >= FULL_SEASON_OUTS))
         .select("playerid", "next.yearid", "next.era", *features)
         .withColumn("change", F.col("era") - F.col("previous_era"))

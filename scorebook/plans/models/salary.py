@@ -72,7 +72,8 @@ def salary_model(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("change", F.ln("pay") - F.ln("previous_pay"))
     )
     limit = F.lit(MAX_LOG_CHANGE)
-    predicted = F.col("previous_pay") * F.exp(F.greatest(F.least("predicted_change", limit), -limit))
+    change = F.greatest(F.least("predicted_change", limit), -limit)
+    predicted = F.col("previous_pay") * F.exp(change)
     return forecast_change(cases, list(features)).select(
         *PLAYER_SEASON, "pay", "previous_pay", predicted.alias("predicted_pay")
     )

@@ -24,6 +24,8 @@ Destination = str | Bucket
 
 
 class Status(StrEnum):
+    """That a report was published, or why it was not."""
+
     PUBLISHED = "published"
     SKIPPED = "skipped"
     EMPTY_SOURCE = "empty_source"

@@ -17,7 +17,8 @@ SELECT run_order, report, status,
        if(status = 'published', [
            'Year,Fielding,Pitching',
            'Player,ERA,# All Star Appearances,Hall of Fame Induction Year',
-           'Year,Player,Regular Season ERA,Regular Season Win/Loss,Post-season ERA,Post-season Win/Loss',
+           'Year,Player,Regular Season ERA,Regular Season Win/Loss,'
+               || 'Post-season ERA,Post-season Win/Loss',
            'Team ID,Year,Rank,At Bats'
        ][run_order], NULL) AS header
 FROM statuses

@@ -34,8 +34,9 @@ INDUCTION_EXTRACT = "SELECT playerid, yearid FROM hall_of_fame WHERE inducted =
 ALLSTAR_PITCHER_TOTALS = """
 WITH played AS (FROM allstar_full WHERE gp = 1)
 FROM (SELECT playerid, count(yearid) AS games FROM played GROUP BY playerid)
-JOIN (SELECT playerid, avg(era) AS era FROM played JOIN pitching USING (playerid, yearid) GROUP BY 1)
-    USING (playerid)
+JOIN (
+    SELECT playerid, avg(era) AS era FROM played JOIN pitching USING (playerid, yearid) GROUP BY 1
+) USING (playerid)
 """
 
 POSTSEASON_EXTRACT = """

@@ -38,9 +38,11 @@ class Declaration:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(name, TYPES[kind], nullable=False) for name, kind in self.columns.items()]
-        )
+        """The declared columns as a schema to read with."""
+        schema = T.StructType()
+        for column, type_name in self.columns.items():
+            schema.add(column, TYPES[type_name], nullable=False)
+        return schema
 
 
 def load_declaration(name: str, path: str | Path | None = None) -> Declaration:

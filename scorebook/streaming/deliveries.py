@@ -22,7 +22,8 @@ from scorebook.streaming.replay import replay
 # A change is late if it reaches the log more than this long after it was made.
 ALLOWED_DELAY = timedelta(hours=24)
 
-REQUIRED_FIGURES = ("era", "w", "l")
+# The figures that an upsert must bring for the reports to use it.
+FIGURES = ("era", "w", "l")
 
 
 def change_faults() -> dict[str, Column]:
@@ -30,7 +31,7 @@ def change_faults() -> dict[str, Column]:
     return {
         "null_keys": ~filled(*STINT_KEY),
         "bad_ops": ~has_known_op(),
-        "null_figures": (F.col("op") == UPSERT) & ~filled(*REQUIRED_FIGURES),
+        "null_figures": (F.col("op") == UPSERT) & ~filled(*FIGURES),
         "late_changes": F.col("logged_at") - F.col("changed_at") > F.lit(ALLOWED_DELAY),
     }
 
@@ -42,9 +43,7 @@ class FeedDailyChecks(StreamingJob):
     change id seen, since a change can be delivered again at any time.
     """
 
-    inputs = {
-        "pitching_feed": ("change_id", "changed_at", "logged_at", "op", *STINT_KEY, *REQUIRED_FIGURES)
-    }
+    inputs = {"pitching_feed": ("change_id", "changed_at", "logged_at", "op", *STINT_KEY, *FIGURES)}
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         faults = change_faults()

@@ -1,6 +1,7 @@
 SELECT changed_at::DATE AS change_day, count(*) AS deliveries, count(DISTINCT change_id) AS changes,
        count(DISTINCT change_id)
-           FILTER (playerid IS NULL OR yearid IS NULL OR teamid IS NULL OR stint IS NULL) AS null_keys,
+           FILTER (playerid IS NULL OR yearid IS NULL OR teamid IS NULL OR stint IS NULL)
+           AS null_keys,
        count(DISTINCT change_id) FILTER (op IS NULL OR op NOT IN ('U', 'D')) AS bad_ops,
        count(DISTINCT change_id)
            FILTER (op = 'U' AND (era IS NULL OR w IS NULL OR l IS NULL)) AS null_figures,

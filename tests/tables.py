@@ -50,11 +50,12 @@ ODD_VALUES = {
     "op": ["U", "U", "U", "D", "u", "?"],
 }
 
+ODD_AMOUNTS = ["1e3", "5.", ".5", "NaN", "1" * 16, "1" * 15, " 7"]
 ODD_FIELDS = {
     "playerID": ["p00", "p01", "p02", "p03", "unknown", " p01", "new"] * 3 + [""],
     "yearID": ["2000", "2001", "2017", "02000"] * 8 + ["", "+2000", "2147483648", "２０００", "2000\r"],
     "teamID": ["AAA", "BBB"] * 9 + ["", '"AAA"'],
-    "salary": ["100", "250.75", "-3", "0"] * 8 + ["1e3", "5.", ".5", "NaN", "1" * 16, "1" * 15, " 7"],
+    "salary": ["100", "250.75", "-3", "0"] * 8 + ODD_AMOUNTS,
     "contractNo": ["1", str(2**63 - 1), str(-(2**63))] * 6 + [str(2**63), "1.0", "-"],
 }
 
@@ -109,10 +110,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         content += draw.choices(content, k=len(content) // 10) + [complete] * (len(content) // 2)
         draw.shuffle(content)
     texts = [None, "", HEADER, HEADER + "\n\n", *(_odd_file(draw) for _ in range(80))]
-    tables["salary_files"] = [
-        {**file, "file_name": draw.choice("abcdefgh"), "sent_at": APRIL + timedelta(draw.randrange(4))}
-        for file in salary_files(*texts)
-    ]
+    tables["salary_files"] = salary_files(*texts)
+    for file in tables["salary_files"]:
+        file.update(file_name=draw.choice("abcdefgh"), sent_at=APRIL + timedelta(draw.randrange(4)))
     return tables
 
 
@@ -127,8 +127,8 @@ def _odd_change(change_id: int, draw: random.Random) -> dict:
     changed_at = APRIL + timedelta(hours=12 * draw.randrange(6))
     delay = draw.choice([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1)])
     stamps = {"change_id": change_id, "changed_at": changed_at, "logged_at": changed_at + delay}
-    few_keys = {"playerid": draw.choice([*PLAYERS[:8], None]), "yearid": draw.choice([2000, 2001, 2017])}
-    return _odd_row("pitching_feed", draw) | few_keys | stamps
+    player, year = draw.choice([*PLAYERS[:8], None]), draw.choice([2000, 2001, 2017])
+    return _odd_row("pitching_feed", draw) | {"playerid": player, "yearid": year} | stamps
 
 
 def _odd_file(draw: random.Random) -> str:

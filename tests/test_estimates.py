@@ -121,8 +121,8 @@ def test_hot_keys(on_all_tables):
 
 def test_one_percent_stands_out_among_many_single_values(spark, monkeypatch):
     monkeypatch.setattr(profiles, "SKETCHES_PER_MERGE", 3)
-    value = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END AS key"
-    values = spark.range(200_000, numPartitions=8).selectExpr(value)
+    value = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
+    values = spark.range(200_000, numPartitions=8).selectExpr(value).toDF("key")
     (found,) = profiles.dominant_values(values, ("key",)).collect()
     assert (found.key_value, found.filled_rows) == ("", 200_000)
     assert abs(found.estimated_rows - 2000) <= 250

@@ -45,7 +45,9 @@ def check_groups(result, folder):
         if player not in groups:
             group = distances_from(player, links)
             groups |= dict.fromkeys(group, (min(group), len(group)))
-    assert result.dtypes == [("playerid", "string"), ("group_id", "string"), ("group_size", "bigint")]
+    assert result.schema.simpleString() == (
+        "struct<playerid:string,group_id:string,group_size:bigint>"
+    )
     assert_rows(result, [(player, *group) for player, group in groups.items()])
 
 
@@ -152,7 +154,8 @@ def test_team_draw_scores(on_all_tables):
 
 def test_a_player_with_very_many_teams_counts_all_moves(spark, tmp_path):
     teams = range(3 * MAX_LISTED_CAREER_ROWS)
-    stays = [("rover", 2000, f"T{n}") for n in teams] + [("rover", 2001, f"T{n + 9}") for n in teams]
+    stays = [("rover", 2000, f"T{n}") for n in teams]
+    stays += [("rover", 2001, f"T{n + 9}") for n in teams]
     stays += [("plain", 2000, "T30"), ("plain", 2001, "T0"), ("idle", 2000, "T99")]
     folder = write_tables(tmp_path, appearances=rows("playerid yearid teamid", *stays))
     check_scores(team_draw_scores(spark, folder), folder)

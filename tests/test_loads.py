@@ -123,7 +123,8 @@ def test_a_snapshot_reloads_one_season_and_serves_as_a_source(spark, season_dir,
 
     source_snapshot_by_season(spark, source, snapshot, season=2001)
 
-    assert_rows(AVERAGE_SALARIES.compute(spark, snapshot), [(2000, 60.0, 190.0), (2001, 20.0, 20.0)])
+    report = AVERAGE_SALARIES.compute(spark, snapshot)
+    assert_rows(report, [(2000, 60.0, 190.0), (2001, 20.0, 20.0)])
 
 
 def test_clean_and_quarantined_rows_are_stored_apart(spark, tmp_path):

@@ -17,7 +17,8 @@ from tests.tables import rows, write_tables
 LATEST_CASES = """
 WITH seasons AS ({seasons}),
 cases AS (
-    SELECT later.playerid, later.yearid, later.figure AS {figure}, earlier.figure AS previous_{figure}
+    SELECT later.playerid, later.yearid,
+           later.figure AS {figure}, earlier.figure AS previous_{figure}
     FROM seasons later
     JOIN seasons earlier ON earlier.playerid = later.playerid
                         AND earlier.yearid::BIGINT + 1 = later.yearid
@@ -27,7 +28,8 @@ FROM cases QUALIFY dense_rank() OVER (ORDER BY yearid DESC) <= 3
 """
 SALARY_CASES = LATEST_CASES.format(
     figure="pay",
-    seasons="SELECT playerid, yearid, max(salary) AS figure FROM salaries WHERE salary > 0 GROUP BY ALL",
+    seasons="""SELECT playerid, yearid, max(salary) AS figure FROM salaries
+               WHERE salary > 0 GROUP BY ALL""",
 )
 ERA_CASES = LATEST_CASES.format(
     figure="era",
@@ -87,7 +89,8 @@ def test_forecasts_do_not_see_the_season_they_predict(spark, sample_dir):
     for table, column in {"salaries": "salary", "pitching": "er", "appearances": "g_all"}.items():
         tripled = f"if(yearid >= 2014, 3, 1) * {column} AS {column}"
         changed[table] = tables[table].selectExpr(f"* EXCEPT ({column})", tripled)
-    for model, column in {salary_model: "predicted_pay", next_season_era_model: "predicted_era"}.items():
+    predictions = {salary_model: "predicted_pay", next_season_era_model: "predicted_era"}
+    for model, column in predictions.items():
         before, after = (
             model(spark, source).where("yearid = 2014").select("playerid", column).collect()
             for source in (tables, changed)
@@ -111,7 +114,8 @@ def test_a_constant_raise_is_learned_from_a_single_case(spark, tmp_path):
 
 def test_forecast_accuracy_equals_the_errors_of_the_single_cases(spark, odd_dir):
     expected = []
-    for name, model, scale in [("pay", salary_model, np.log), ("era", next_season_era_model, np.array)]:
+    forecasts = [("pay", salary_model, np.log), ("era", next_season_era_model, np.array)]
+    for name, model, scale in forecasts:
         cases = model(spark, odd_dir).collect()
         for year in {row.yearid for row in cases}:
             actual, previous, predicted = scale([row[2:] for row in cases if row.yearid == year]).T
@@ -147,8 +151,8 @@ def test_inductees_get_higher_chances_without_their_verdicts_being_seen(spark, l
 
 def test_position_clusters_cover_every_profile(on_all_tables):
     def check(result, folder):
-        totals = f"SELECT playerid, yearid, list_sum(games)::BIGINT AS position_games FROM ({PROFILES})"
-        assert_matches_sql(result.drop("cluster_id"), folder, totals)
+        totals = "playerid, yearid, list_sum(games)::BIGINT AS position_games"
+        assert_matches_sql(result.drop("cluster_id"), folder, f"SELECT {totals} FROM ({PROFILES})")
         assert {row.cluster_id for row in result.collect()} <= set(range(7))
 
     on_all_tables(position_clusters, check)

@@ -76,10 +76,11 @@ def test_a_change_set_keeps_rows_in_and_outside_its_seasons(spark, large_spark):
 
 
 def test_places_run_on_across_slices(large_spark):
-    rows = large_spark.range(500).selectExpr("least(id % 9, 2) AS part", "nullif(id % 7, 3) v", "id")
-    in_order = Window.partitionBy("part").orderBy(F.desc("v"), "id")
+    columns = ("least(id % 9, 2) AS part", "nullif(id % 7, 3) AS score", "id")
+    rows = large_spark.range(500).selectExpr(*columns)
+    in_order = Window.partitionBy("part").orderBy(F.desc("score"), "id")
     expected = rows.withColumn("place", F.row_number().over(in_order)).collect()
-    assert_rows(with_place(rows, ["part"], [F.desc("v"), "id"]), expected)
+    assert_rows(with_place(rows, ["part"], [F.desc("score"), "id"]), expected)
 
 
 def test_the_top_of_a_group_may_keep_ties(spark):

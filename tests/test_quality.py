@@ -11,6 +11,7 @@ from tests.support import assert_rows, physical_plan
 
 SCORES = Declaration("Scores", {"Team No.": "int", "Win/Loss": "double"}, ("Team No.",))
 FITTING = "`Team No.` int, `Win/Loss` double"
+MISTYPED = "`Team No.` int, `Win/Loss` int"
 
 CASES = {
     "sound": (FITTING, [(1, 0.5), (2, 0.5)], ("passed", 0, [])),
@@ -25,8 +26,8 @@ CASES = {
         ("columns", 2, ["Win/Loss", "win/loss"]),
     ),
     "nulls": (FITTING, [(1, None), (1, None), (2, 0.5)], ("nulls", 2, ["Win/Loss"])),
-    "nulls before types": ("`Team No.` int, `Win/Loss` int", [(None, 1)], ("nulls", 1, ["Team No."])),
-    "types before keys": ("`Team No.` int, `Win/Loss` int", [(1, 1)] * 2, ("types", 1, ["Win/Loss"])),
+    "nulls before types": (MISTYPED, [(None, 1)], ("nulls", 1, ["Team No."])),
+    "types before keys": (MISTYPED, [(1, 1)] * 2, ("types", 1, ["Win/Loss"])),
     "keys": (FITTING, [(1, 0.1), (1, 0.2), (1, 0.2), (2, 0.1)], ("keys", 2, ["Team No."])),
 }
 
@@ -40,7 +41,7 @@ def test_the_verdict_is_the_first_failed_check(spark, case):
 
 
 def test_all_checks_are_counted_with_null_keys_equal_to_each_other(spark):
-    frame = spark.createDataFrame([(None, 1), (None, None)], "`Team No.` int, `Win/Loss` int")
+    frame = spark.createDataFrame([(None, 1), (None, None)], MISTYPED)
     counts = count_violations(frame, SCORES).select("check_name", "violations")
     assert_rows(counts, [("columns", 0), ("nulls", 3), ("types", 1), ("keys", 1)])
 
@@ -68,7 +69,7 @@ def test_a_declaration_gives_a_schema_without_nulls():
     ("text", "complaint"),
     [
         (json.dumps({}), "'Scores' is not declared"),
-        (json.dumps({"Scores": {"columns": {"day": "date"}, "key": ["day"]}}), "declared as 'date'"),
+        (json.dumps({"Scores": {"columns": {"day": "date"}, "key": ["day"]}}), "as 'date'"),
         (json.dumps({"Scores": {"columns": {"team": "int"}, "key": ["year"]}}), "key of Scores"),
         (json.dumps({"Scores": {"columns": {"team": "int"}}}), "key of Scores"),
         ("{", "Cannot read"),

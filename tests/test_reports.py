@@ -115,7 +115,8 @@ def test_a_rerun_replaces_only_what_passes_and_ignores_leftovers(spark, tmp_path
 
     kept = [(name, False, 0) for name in [*FILES, "Notes"] if name != "AverageSalaries"]
     for _ in range(2):
-        assert_rows(rerun_reports(spark, source, str(output)), [("AverageSalaries", True, 2), *kept])
+        listed = rerun_reports(spark, source, str(output))
+        assert_rows(listed, [("AverageSalaries", True, 2), *kept])
     assert lines_of(output / "AverageSalaries") == FILES["AverageSalaries"]
     assert all(lines_of(output / name) == ["old"] for name, *_ in kept)
 

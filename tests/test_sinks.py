@@ -135,13 +135,16 @@ def test_no_failed_refused_or_killed_write_is_ever_seen(spark, tmp_path):
 
 
 def test_a_batch_that_is_added_twice_counts_once(spark, tmp_path):
+    def summed(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
     table = VersionedTable(spark, str(tmp_path))
     for batch_id in (0, 0, 1, 1):
-        total = table.add_batch(spark.range(3), batch_id, lambda both: both.selectExpr("sum(id) id"))
+        total = table.add_batch(spark.range(3), batch_id, summed)
     assert_rows(total, [(6,)])
 
 
-def test_a_writer_removes_its_own_old_versions_but_not_those_of_others(spark, tmp_path, monkeypatch):
+def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parquet_tables, "KEPT_VERSIONS", 2)
     VersionedTable(spark, str(tmp_path)).commit(spark.range(1))
     table = VersionedTable(spark, str(tmp_path))
