@@ -1,4 +1,4 @@
-"""The command line. It exits with 0 on success, 1 if a job or check fails, and 2 on misuse."""
+"""The command line. It exits with 0 on success, 1 if a job or check fails, 2 on bad syntax."""
 
 import argparse
 import inspect

@@ -4,11 +4,13 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 from scorebook.errors import WriteError
 
+_CHECKSUMMED = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`; `options` add to the session's settings."""
@@ -24,7 +26,7 @@ class FileSystem:
         self._files = self._path(location).getFileSystem(self._settings)
         self._own_folders: set[str] = set()
         self._is_local = self._files.getScheme() == "file"
-        if self._is_local:
+        if is_instance_of(spark.sparkContext._gateway, self._files, _CHECKSUMMED):
             # The raw file system does not put a hidden checksum file beside what it moves.
             self._files = self._files.getRawFileSystem()
 

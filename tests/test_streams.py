@@ -137,7 +137,8 @@ def test_an_ingest_batch_that_runs_twice_doubles_neither_output(spark, folders):
     forget_last_commit(job)
     assert_rows(deliver(job, salary_files=[second]), [(1, 1, 1, 5.0), (2, 0, 2, None)])
     reasons = job.appended("quarantine", "text string, reason string")
-    assert_rows(reasons, [("bob,20", "field_count"), ("ann,1", "bad_header"), ("bob,2", "bad_header")])
+    under_wrong_header = [("ann,1", "bad_header"), ("bob,2", "bad_header")]
+    assert_rows(reasons, [("bob,20", "field_count"), *under_wrong_header])
 
 
 def test_when_one_query_fails_the_others_are_stopped(spark, folders, monkeypatch):
