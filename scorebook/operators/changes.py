@@ -5,24 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.grouping import latest_per_key
 from scorebook.operators.joins import lookup_join, narrow
+from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.workspace import StoredTable, store
 
 
 class ChangeSet:
-    """Changes with one row per `key`, of which the column `season` is a part.
+    """Per `key`, of which the column `season` is a part, the change that is last by `order`.
+
+    With a `memory`, the changes that it keeps from earlier runs compete too, and it is brought up
+    to date with the winners.
 
     Few changes are broadcast. With many, only the stored rows from their first to their last
     season are shuffled; as changes mostly concern recent seasons, history stays where it lies.
     """
 
-    def __init__(self, changes: DataFrame, key: Sequence[str], season: str = "yearid"):
+    def __init__(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        memory: VersionedTable | None = None,
+        season: str = "yearid",
+    ):
         self._key = key
         self._season = season
-        self._table = store(changes, first=F.min(season), last=F.max(season))
+        latest = latest_per_key(memory.read_with(changes) if memory else changes, key, order)
+        self._table = store(latest, first=F.min(season), last=F.max(season))
+        if memory:
+            memory.commit(self.rows)
 
     @property
     def rows(self) -> DataFrame:
+        """The winning changes."""
         return self._table.rows
 
     def seasons(self) -> StoredTable:

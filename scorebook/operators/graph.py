@@ -4,6 +4,8 @@ A table of memberships has one row per `member` and `group`. Members of a group
 but their pairs are never formed: everything travels from member to group to member.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from scorebook.operators.grouping import stack
 from scorebook.operators.joins import KeyJoiner, lookup_join, with_group_measures
 from scorebook.workspace import StoredTable, store
 
+logger = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected `edges` (a, b), some node that names its `component`.
@@ -24,6 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions: list[StoredTable] = []
     remaining = store(_without_loops_and_repeats(edges))
     while remaining.row_count > 0:
+        logger.info("Contraction %d starts with %d edges", len(contractions), remaining.row_count)
         leaders = store(_choose_leaders(remaining.rows, seed=len(contractions)))
         contractions.append(leaders)
         contracted = remaining.rows
@@ -96,6 +101,7 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     least_origin = F.min("nearest").alias("nearest")
     levels: list[DataFrame] = []
     while True:
+        logger.info("%d memberships at distance %d", state.measured["frontier"], len(levels))
         frontier = state.rows.where(F.isnotnull("nearest"))
         unreached = state.rows.where(F.isnull("nearest")).drop("nearest")
         levels.append(frontier.select("member", F.lit(len(levels)).alias("distance"), "nearest"))

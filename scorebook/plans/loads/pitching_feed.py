@@ -35,9 +35,9 @@ def deciding_changes(feed: DataFrame) -> DataFrame:
     return latest_per_key(feed.where(is_valid()), STINT_KEY, CHANGE_ORDER)
 
 
-def stint_changes(feed: DataFrame) -> ChangeSet:
-    """The `deciding_changes`, ready to be applied."""
-    return ChangeSet(deciding_changes(feed), STINT_KEY)
+def stint_changes(feed: DataFrame, memory: VersionedTable | None = None) -> ChangeSet:
+    """The `deciding_changes` of the feed and of any earlier ones in `memory`, ready to apply."""
+    return ChangeSet(feed.where(is_valid()), STINT_KEY, CHANGE_ORDER, memory)
 
 
 def invalid_changes(feed: DataFrame) -> DataFrame:
@@ -61,18 +61,21 @@ def pitching_feed_merge(
 ) -> DataFrame:
     """Apply the feed of corrections, new stints and deletions to the stored pitching table.
 
-    The table `pitching` starts as a copy of the source and gets one new version per merge; the
-    table `quarantine` gets the invalid feed rows. Give it the whole feed each time, since a late
-    change must be weighed against those that came before it.
+    The table `pitching` starts as a copy of the source and gets one new version per merge, and
+    `quarantine` gets the merge's invalid feed rows. `deciding_changes` remembers each stint's last
+    change, so the feed may come whole or in parts: a late change never undoes a newer one.
     """
     output_dir = output_dir or new_folder(spark, "feed-merge")
+    table, decided, quarantine = (
+        VersionedTable(spark, f"{output_dir}/{name}")
+        for name in ("pitching", "deciding_changes", "quarantine")
+    )
     feed = read_table(spark, source, "pitching_feed")
     pitching = conform(read_table(spark, source, "pitching"), declared_schema("pitching"))
-    table = VersionedTable(spark, f"{output_dir}/pitching")
     stored, changes, _ = side_by_side(
         spark,
         lambda: table.read_or_create(pitching),
-        lambda: stint_changes(feed),
-        lambda: VersionedTable(spark, f"{output_dir}/quarantine").commit(invalid_changes(feed)),
+        lambda: stint_changes(feed, decided),
+        lambda: quarantine.commit(invalid_changes(feed)),
     )
     return table.commit(apply_changes(stored, changes))

@@ -83,7 +83,7 @@ def average_salaries_refresh(
     )
     salaries = read_table(spark, source, "salaries").select(*STORED_COLUMNS)
     inputs = {
-        "salaries": delivered.untouched(salaries).unionByName(delivered.rows),
+        "salaries": stack(delivered.untouched(salaries), delivered.rows),
         "appearances": read_table(spark, source, "appearances"),
     }
     seasons = delivered.seasons()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.changes import ChangeSet
-from scorebook.operators.grouping import latest_per_key, stack
+from scorebook.operators.grouping import stack
 from scorebook.quality.declarations import Declaration, load_declaration
 from scorebook.session import side_by_side
 from scorebook.sinks.parquet_tables import VersionedTable, commit_tables
@@ -73,12 +73,11 @@ def salary_files_load(
     return commit_tables(spark, output_dir, accepted=accepted, quarantine=quarantine)["accepted"]
 
 
-def delivered_salaries(files: DataFrame) -> ChangeSet:
-    """Per key, the salary of the accepted line that wins."""
+def delivered_salaries(files: DataFrame, memory: VersionedTable | None = None) -> ChangeSet:
+    """Per key, the accepted line that wins among these files and any earlier ones in `memory`."""
     lines = delivered_lines(files, delivery_declaration())
     accepted = lines.where(F.isnull("reason")).select(*STORED_COLUMNS, *DELIVERY_ORDER)
-    winners = latest_per_key(accepted, SALARY_KEY, DELIVERY_ORDER)
-    return ChangeSet(winners.select(*STORED_COLUMNS), SALARY_KEY)
+    return ChangeSet(accepted, SALARY_KEY, DELIVERY_ORDER, memory)
 
 
 def upsert_salaries(salaries: DataFrame, delivered: ChangeSet) -> DataFrame:
@@ -105,11 +104,14 @@ def salary_files_upsert(
     """Merge delivered salary lines into the stored salaries; the latest delivery wins.
 
     The table `salaries` starts as a copy of the source and gets one new version per merge.
+    `winning_lines` remembers each key's latest delivery, so files may be merged in any order.
     """
-    table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'salary-upsert')}/salaries")
+    output_dir = output_dir or new_folder(spark, "salary-upsert")
+    table = VersionedTable(spark, f"{output_dir}/salaries")
+    winners = VersionedTable(spark, f"{output_dir}/winning_lines")
     stored, delivered = side_by_side(
         spark,
         lambda: table.read_or_create(read_table(spark, source, "salaries").select(*STORED_COLUMNS)),
-        lambda: delivered_salaries(read_table(spark, source, "salary_files")),
+        lambda: delivered_salaries(read_table(spark, source, "salary_files"), winners),
     )
     return table.commit(upsert_salaries(stored, delivered))

@@ -32,7 +32,10 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The master, memory and jars are left to `settings` or `spark-submit`."""
+    """Start a session with `DEFAULT_SETTINGS`, which only `settings` override.
+
+    The master, memory and jars are left to `settings` or `spark-submit`.
+    """
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("scorebook").config(map=options).getOrCreate()
 

@@ -6,6 +6,7 @@ White space is kept, and a quote within a field is doubled.
 
 import csv
 import io
+import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -46,7 +47,7 @@ def write_csv_file(frame: DataFrame, folder: str, name: str, order: Sequence[str
     All tasks write parts, which the storage then joins. Where it can't, or if the file is to be
     sorted, one task writes it all; for anything large, use `write_csv_folder` there.
     """
-    target = f"{folder}/{name}"
+    target = posixpath.join(folder, name)
     with writing_to(target):
         files = FileSystem(frame.sparkSession, folder)
         with files.temporary_folder(staging_prefix(files.absolute(folder))) as staging:

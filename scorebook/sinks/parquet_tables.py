@@ -1,5 +1,6 @@
 """Parquet tables: written once, replaced as a whole in one step, or replaced season by season."""
 
+import logging
 import re
 from collections import deque
 from collections.abc import Callable, Collection
@@ -12,6 +13,8 @@ from scorebook.errors import ExtractError
 from scorebook.filesystem import FileSystem
 from scorebook.session import run_concurrently
 
+logger = logging.getLogger(__name__)
+
 # A writer that keeps running, as a stream does, leaves this many of its versions for readers.
 KEPT_VERSIONS = 10
 
@@ -66,6 +69,10 @@ class VersionedTable:
         """The latest rows, after storing `first_version` if the table has no version yet."""
         return self.commit(first_version) if self.version() < 0 else self.read()
 
+    def read_with(self, rows: DataFrame) -> DataFrame:
+        """`rows` together with those of the latest version, if there is one."""
+        return rows if self.version() < 0 else rows.unionByName(self.read())
+
     def add_batch(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -73,11 +80,9 @@ class VersionedTable:
 
         The version takes the batch's number, so a batch that runs twice takes effect once.
         """
-        version = self.version()
-        if version >= batch_id:
+        if self.version() >= batch_id:
             return self.read()
-        both = rows if version < 0 else rows.unionByName(self.read())
-        return self._commit(combine(both), batch_id)
+        return self._commit(combine(self.read_with(rows)), batch_id)
 
     def _commit(
         self, frame: DataFrame, version: int, check: Callable[[DataFrame], None] | None = None
@@ -92,6 +97,7 @@ class VersionedTable:
             self._files.remove_own_folder(folder)
             raise
         self._files.write_text(f"{folder}/{_COMMITTED}", "")
+        logger.info("Committed version %d of %s", version, self._path)
         self._own_versions.append(folder)
         if len(self._own_versions) > KEPT_VERSIONS:
             self._files.remove_own_folder(self._own_versions.popleft())
@@ -149,6 +155,8 @@ class SeasonTable:
         rows = rows.observe(written, F.collect_set(self._season).alias("seasons"))
         writer = rows.write.partitionBy(self._season).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._path)
-        for season in set(seasons) - set(written.get["seasons"]):
+        filled = set(written.get["seasons"])
+        for season in set(seasons) - filled:
             nothing = frame.drop(self._season).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self._path}/{self._season}={season}")
+        logger.info("Wrote %d season(s) of %s", len(filled.union(seasons)), self._path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from scorebook.errors import ExtractError
 from scorebook.filesystem import FileSystem
 from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.sources.tables import declared_schema
@@ -84,7 +85,10 @@ class StreamingJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.output_dir}/{name}")
 
     def _stream(self, table: str) -> DataFrame:
-        folder = f"{self.inbox}/{table}"
-        FileSystem(self.spark, folder).make_folder(folder)
+        files, folder = FileSystem(self.spark, self.inbox), f"{self.inbox}/{table}"
+        if not files.is_folder(self.inbox):
+            raise ExtractError(f"There is no inbox at {self.inbox}")
+        # A table's first file may come only after the job has started.
+        files.make_folder(folder)
         reader = self.spark.readStream.schema(self.input_schema(table))
         return reader.options(**SOURCE_OPTIONS).parquet(folder)

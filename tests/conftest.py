@@ -35,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny tasks, each of which would clear a large page.
         "spark.buffer.pageSize": "2m",
     }
     with build_session(settings) as session:

@@ -70,6 +70,7 @@ def test_a_stream_works_off_its_inbox(command, season_dir, tmp_path):
         ("job pitcher_careers --source nowhere", "No readable table at nowhere/pitching"),
         ("stream average_salaries --inbox inbox --output-dir output", "needs --source"),
         ("job pitcher_careers --source tables --use pitchers=merged", "no source table pitchers"),
+        ("stream yearly_era --inbox nowhere --output-dir output", "no inbox at nowhere"),
         ("check nowhere SeasonEra", "No readable table"),
     ],
 )

@@ -84,6 +84,25 @@ def test_the_feed_is_applied_in_the_order_of_its_changes_and_only_once(spark, tm
     assert_rows(quarantine.select("change_id", "reason"), [(5, "bad_op"), (6, "null_key")])
 
 
+def test_older_changes_that_come_in_a_later_merge_undo_nothing(spark, tmp_path):
+    columns, later = "change_id changed_at op playerid era", APRIL + timedelta(1)
+    first_file, correction = salary_files(*(f"{HEADER}\nann,2016,AAA,{pay},1" for pay in (10, 20)))
+    newer = write_tables(
+        tmp_path / "newer",
+        pitching_feed=changes(columns, (1, later, "U", "ann", 2.0), (2, later, "D", "bob", None)),
+        salary_files=[correction],
+    )
+    older = write_tables(
+        tmp_path / "older",
+        pitching_feed=changes(columns, (3, APRIL, "U", "ann", 9.0), (4, APRIL, "U", "bob", 9.0)),
+        salary_files=[first_file],
+    )
+    for source in (newer, older):
+        pitching = pitching_feed_merge(spark, source, str(tmp_path))
+        assert_rows(pitching.select("playerid", "era", "change_id"), [("ann", 2.0, 1)])
+        assert_rows(salary_files_upsert(spark, source, str(tmp_path)).select("salary"), [(20.0,)])
+
+
 def test_a_salary_refresh_rewrites_only_the_delivered_seasons(spark, season_dir, tmp_path):
     average_salaries_refresh(spark, season_dir, str(tmp_path))
     untouched = data_files(tmp_path / "AverageSalaries" / "Year=2000")

@@ -69,7 +69,9 @@ def test_a_change_set_keeps_rows_in_and_outside_its_seasons(spark, large_spark):
     others = [("ann", 2000), ("ann", 2002), ("ann", None), (None, 2001), ("bob", 2003)]
     for session in (spark, large_spark):
         stored = session.createDataFrame((changed + others) * 2, schema)
-        changes = ChangeSet(session.createDataFrame(changed, schema), ["playerid", "yearid"])
+        numbered = session.createDataFrame(changed, schema).selectExpr("*", "stack(2, 2, 1) AS n")
+        changes = ChangeSet(numbered, ["playerid", "yearid"], order=["n"])
+        assert_rows(changes.rows, [(*key, 2) for key in changed])
         assert_rows(changes.untouched(stored), others * 2)
         candidates = set(map(tuple, changes.candidates(stored).collect()))
         assert set(changed) <= candidates and ("ann", 2000) not in candidates

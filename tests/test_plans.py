@@ -12,38 +12,33 @@ from scorebook.plans.reports.run import REPORTS
 from scorebook.plans.reports.top_ten_pitchers import TOP_TEN_PITCHERS
 from tests.support import physical_plan
 
-RECORD = "playerid yearid teamid w l era"
-STANDING = "teamid yearid team_rank ab"
-
-SCANNED_COLUMNS = {
-    AVERAGE_SALARIES.name: ["playerid yearid salary", "playerid yearid g_p g_1b g_2b g_3b g_ss"],
-    HALL_OF_FAME_PITCHERS.name: [
-        "playerid yearid gp",
-        "playerid yearid era",
-        "playerid yearid inducted",
-    ],
-    TOP_TEN_PITCHERS.name: [RECORD, RECORD],
-    FIRST_LAST_PLACE.name: [STANDING, STANDING, "yearid team_rank"],
+RECORDS = ("playerid yearid teamid w l era", "IsNotNull(era), IsNotNull(w), IsNotNull(l)")
+
+# Per extract, the columns that its scan reads and the filters that reach the files.
+SCANS = {
+    "salaries": ("playerid yearid salary", ""),
+    "appearances": ("playerid yearid g_p g_1b g_2b g_3b g_ss", ""),
+    "inductions": ("playerid yearid inducted", "IsNotNull(inducted), EqualTo(inducted,Y)"),
+    "allstar_games": ("playerid yearid gp", "IsNotNull(gp), EqualTo(gp,1)"),
+    "pitching": ("playerid yearid era", ""),
+    "pitching_complete": RECORDS,
+    "post_complete": RECORDS,
+    "teams_ranked": ("teamid yearid team_rank ab", "IsNotNull(team_rank), IsNotNull(ab)"),
 }
 
-PUSHED_FILTERS = {
-    AVERAGE_SALARIES.name: ["IsNotNull(playerid)"],
-    HALL_OF_FAME_PITCHERS.name: ["EqualTo(inducted,Y)", "EqualTo(gp,1)"],
-    TOP_TEN_PITCHERS.name: ["IsNotNull(era), IsNotNull(w), IsNotNull(l)"],
-    FIRST_LAST_PLACE.name: ["IsNotNull(ab)", "EqualTo(team_rank,1)"],
-}
+EXTRACTS = [extract for report in REPORTS for extract in report.extracts]
 
 
-def scanned_columns(plan: str) -> list[str]:
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    return [" ".join(re.findall(r"(\w+):", schema)) for schema in schemas]
+@pytest.mark.parametrize("extract", EXTRACTS, ids=lambda extract: extract.name)
+def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_dir, extract):
+    plan = physical_plan(extract.read(spark, sample_dir))
+    ((filters, schema),) = re.findall(r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan)
+    assert (" ".join(re.findall(r"(\w+):", schema)), filters) == SCANS[extract.name]
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
-def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_dir, report):
-    plan = physical_plan(report.compute(spark, sample_dir))
-    assert scanned_columns(plan) == SCANNED_COLUMNS[report.name]
-    assert all(pushed in plan for pushed in PUSHED_FILTERS[report.name])
+def test_only_inductees_are_shuffled_where_they_fit_a_broadcast(spark, large_spark, sample_dir):
+    assert physical_plan(HALL_OF_FAME_PITCHERS.compute(spark, sample_dir)).count("LeftSemi") == 2
+    assert "Broadcast" not in physical_plan(HALL_OF_FAME_PITCHERS.compute(large_spark, sample_dir))
 
 
 @pytest.mark.parametrize(

@@ -19,6 +19,7 @@ from tests.tables import APRIL, HEADER, changes, rows, salary_files, write_rows
 
 @pytest.fixture
 def folders(tmp_path) -> tuple[str, str]:
+    (tmp_path / "inbox").mkdir()
     return str(tmp_path / "inbox"), str(tmp_path / "output")
 
 
