@@ -110,7 +110,11 @@ def _add_source_options(command: argparse.ArgumentParser, required: bool) -> Non
     group.add_argument("--use", help="read a table from elsewhere", **_repeated_pairs("TABLE=PATH"))
     group.add_argument("--db-user", help="the name to log in with")
     group.add_argument("--db-partitions", type=int, default=8, help="connections per table")
-    group.add_argument("--db-split-column", default=Database.split_column, help="divides the reads")
+    group.add_argument(
+        "--db-split",
+        help="a number that divides a table among the connections, in place of the season",
+        **_repeated_pairs("TABLE=SQL"),
+    )
     group.add_argument("--db-option", help="a JDBC option", **_repeated_pairs("NAME=VALUE"))
 
 
@@ -142,7 +146,7 @@ def _database(options: argparse.Namespace) -> Database:
         user=options.db_user,
         password=os.environ.get(DATABASE_PASSWORD),
         partitions=options.db_partitions,
-        split_column=options.db_split_column,
+        table_splits=dict(options.db_split),
         options=dict(options.db_option),
     )
 

@@ -15,6 +15,10 @@ from scorebook.workspace import StoredTable, store
 
 logger = logging.getLogger(__name__)
 
+# While the order stays the same, a node that has absorbed others stays ahead of its neighbours and
+# absorbs them too. On rosters, this halves the number of passes.
+PASSES_PER_ORDER = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected `edges` (a, b), some node that names its `component`.
@@ -22,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is linked only to itself gets no row.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    whichever of itself and its neighbours comes first in a fresh pseudo-random order. A constant
-    share of the nodes goes each time, so even one long chain takes only O(log n) passes.
+    whichever of itself and its neighbours comes first in a pseudo-random order. Each new order
+    removes a constant share of the nodes, so even one long chain takes only O(log n) passes.
     """
     contractions: list[StoredTable] = []
     remaining = store(_without_loops_and_repeats(edges))
     while remaining.row_count > 0:
         logger.info("Contraction %d starts with %d edges", len(contractions), remaining.row_count)
-        leaders = store(_choose_leaders(remaining.rows, seed=len(contractions)))
+        leaders = store(_choose_leaders(remaining.rows, seed=len(contractions) // PASSES_PER_ORDER))
         contractions.append(leaders)
         contracted = remaining.rows
         for end in ("a", "b"):

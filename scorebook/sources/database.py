@@ -29,28 +29,31 @@ FAULTY_QUERY_STATES = ("0A", "21", "22", "42")
 class Database:
     """A JDBC address and login.
 
-    With `partitions` above 1, that many connections each read a range of the whole-number column
-    `split_column`; rows where it is null are read too. Prefer an evenly spread, indexed column.
-    `options` go to Spark's JDBC source unchanged.
+    With `partitions` above 1, that many connections each read a range of `split_by`; rows where it
+    is null are read too. It is a whole-number column, best an indexed one, or an expression in the
+    database's dialect. `table_splits` overrides it for a table whose seasons are too large for one
+    connection each, with `CRC32(teamID)`, say. `options` go to Spark's JDBC source unchanged.
     """
 
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     partitions: int = 1
-    split_column: str = "yearID"
+    split_by: str = "yearID"
+    table_splits: Mapping[str, str] = field(default_factory=dict)
     fetch_rows: int = 10_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=lambda: TABLE_NAMES, repr=False)
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
         """A source table, under the column names that the jobs use."""
-        rows = self._read(spark, self.table_names.get(table, table))
+        split_by = self.table_splits.get(table, self.split_by)
+        rows = self._read(spark, self.table_names.get(table, table), split_by)
         return rows.toDF(*(COLUMN_NAMES.get(name.lower(), name.lower()) for name in rows.columns))
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The rows of a SELECT statement in the database's own dialect; none is an error."""
-        rows = self._read(spark, f"({query}) selected")
+        rows = self._read(spark, f"({query})", self.split_by)
         with _explained_failure(query):
             if rows.isEmpty():
                 raise EmptyExtractError(f"No rows in {query}")
@@ -65,20 +68,20 @@ class Database:
             given["useCursorFetch"] = "true"
         return {"url": self.url, "fetchsize": str(self.fetch_rows), **given, **self.options}
 
-    def _read(self, spark: SparkSession, relation: str) -> DataFrame:
+    def _read(self, spark: SparkSession, relation: str, split_by: str) -> DataFrame:
         with _explained_failure(relation):
-            return self._load(spark, relation, **self._split_options(spark, relation))
+            if self.partitions <= 1:
+                return self._load(spark, f"{relation} whole")
+            keyed = f"(SELECT whole.*, {split_by} AS split_key FROM {relation} whole) keyed"
+            return self._load(spark, keyed, **self._split_options(spark, keyed)).drop("split_key")
 
-    def _split_options(self, spark: SparkSession, relation: str) -> dict[str, str | int]:
-        if self.partitions <= 1:
-            return {}
-        column = self.split_column
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}"
+    def _split_options(self, spark: SparkSession, keyed: str) -> dict[str, str | int]:
+        bounds = f"SELECT MIN(split_key) AS lowest, MAX(split_key) AS highest FROM {keyed}"
         ((lowest, highest),) = self._load(spark, f"({bounds}) bounds").collect()
         if lowest is None:
             return {}
         return {
-            "partitionColumn": column,
+            "partitionColumn": "split_key",
             "lowerBound": int(lowest),
             "upperBound": int(highest) + 1,
             "numPartitions": self.partitions,

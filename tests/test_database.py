@@ -51,11 +51,14 @@ def test_the_reports_run_straight_from_a_database(spark, season_database, tmp_pa
         assert sorted((tmp_path / name).read_text().splitlines()) == sorted(lines)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize(
+    ("partitions", "splits"), [(1, {}), (7, {}), (4, {"pitching": "MOD(ABS(w), 4)"})]
+)
 def test_no_row_is_lost_or_doubled_however_a_read_is_split(
-    spark, odd_database, odd_dir, partitions
+    spark, odd_database, odd_dir, partitions, splits
 ):
-    rows = replace(odd_database, partitions=partitions).read_table(spark, "pitching")
+    database = replace(odd_database, partitions=partitions, table_splits=splits)
+    rows = database.read_table(spark, "pitching")
     assert rows.rdd.getNumPartitions() == partitions
     assert_rows(rows, query(odd_dir, "FROM pitching"))
 
