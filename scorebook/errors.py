@@ -6,7 +6,7 @@ class ScorebookError(Exception):
 
 
 class ConfigurationError(ScorebookError, RuntimeError):
-    """The Spark session lacks a setting that the job needs."""
+    """A job lacks a setting or option that it needs, or was given one that can't work."""
 
 
 class DeclarationError(ScorebookError, ValueError):

@@ -18,10 +18,13 @@ from scorebook.workspace import StoredTable, store
 # what is broadcast about them.
 BUCKETS = 65_536
 
-# A bucket is heavy beyond this many rows and this many times the mean, and is cut to that size.
-ROWS_PER_SALT = 10_000
+# A bucket is heavy beyond this many rows and this many times the mean.
+HEAVY_ROWS = 10_000
 TIMES_THE_MEAN = 4
 
+# A heavy bucket is cut finely, as a few large pieces would hash unevenly onto the tasks.
+MIN_ROWS_PER_SALT = 500
+
 # Up to this many values go into a filter, which the scan can use to skip files.
 MAX_FILTER_VALUES = 1000
 
@@ -81,10 +84,11 @@ class KeyJoiner:
             total=F.zeroifnull(F.sum("count")),
             largest=F.zeroifnull(F.max("count")),
         )
-        limit = max(ROWS_PER_SALT, TIMES_THE_MEAN * sizes.measured["total"] // BUCKETS)
+        usual_limit = TIMES_THE_MEAN * sizes.measured["total"] // BUCKETS
+        limit = max(usual_limit, HEAVY_ROWS)
         if sizes.measured["largest"] <= limit:
             return None
-        salts = F.ceil(F.col("count") / limit).cast("int")
+        salts = F.ceil(F.col("count") / max(usual_limit, MIN_ROWS_PER_SALT)).cast("int")
         return sizes.rows.where(F.col("count") > limit).select("_bucket", salts.alias("_salts"))
 
 

@@ -11,7 +11,11 @@ from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
 
 def allstar_against_other_years(spark: SparkSession, source: Source) -> DataFrame:
-    """For every all-star pitcher, inducted or not, the ERA in all-star years and in the others."""
+    """For every all-star pitcher, inducted or not, the ERA in all-star years and in the others.
+
+    Each ERA is the plain mean over stints. Unlike in the Hall of Fame report, a second all-star
+    game in a year adds no weight.
+    """
 
     def mean_era(years: Column) -> Column:
         return F.try_divide(sum_if(years, "era_total"), sum_if(years, "era_count"))
@@ -35,7 +39,10 @@ def allstar_against_other_years(spark: SparkSession, source: Source) -> DataFram
 
 
 def allstar_streaks(spark: SparkSession, source: Source) -> DataFrame:
-    """Runs of consecutive seasons in which a player played an all-star game."""
+    """Runs of consecutive seasons in which a player played an all-star game.
+
+    A single season is a streak too. `games` can exceed `seasons`, as some seasons have two.
+    """
     # Within a streak, the year and the number of all-star seasons so far rise in step.
     streak = F.col("yearid").cast("bigint") - F.row_number().over(career())
     return (

@@ -46,7 +46,11 @@ def teammate_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hall_of_fame_distance(spark: SparkSession, source: Source) -> DataFrame:
-    """For every player, the fewest teammate links to an inductee, and which inductee that is."""
+    """For every player, the fewest teammate links to an inductee, and which inductee that is.
+
+    An inductee is at `distance` 0 from themself. Of several equally close ones, `nearest` is the
+    least id. Both are null if no chain of teammates leads to an inductee.
+    """
     inductees = INDUCTIONS.read(spark, source).withColumnRenamed("playerid", "member")
     distances = nearest_origins(roster_memberships(spark, source), inductees)
     return distances.withColumnRenamed("member", "playerid")
@@ -55,7 +59,8 @@ def hall_of_fame_distance(spark: SparkSession, source: Source) -> DataFrame:
 def team_draw_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score teams by how strongly they draw players from other sought-after teams (PageRank).
 
-    A move leads from each of a player's teams in one year to each other team in the next.
+    A move leads from each of a player's teams in one year to each other team in the next. A team
+    passes on its `score` in equal shares per move that leaves it, and all scores total 1.
     """
     rows = roster_rows(spark, source)
     rovers = store(rows.groupBy("playerid").count().where(F.col("count") > MAX_LISTED_CAREER_ROWS))

@@ -42,7 +42,11 @@ PERCENTILE_ACCURACY = 2000
 
 
 def average_salaries_per_player(spark: SparkSession, source: Source) -> DataFrame:
-    """Mean pay of infielders and pitchers per season, with every player counted exactly once."""
+    """Mean pay of infielders and pitchers per season, with every player counted exactly once.
+
+    The published report weighs a salary once per appearances row, so traded players and repeated
+    rows pull its means. These are free of that.
+    """
     fielding_pay = F.when(F.col("season_role") == FIELDING, F.col("pay"))
     pitching_pay = F.when(F.col("season_role") == PITCHING, F.col("pay"))
     return (
@@ -93,7 +97,11 @@ def salary_rollup_by_role(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def salary_against_role_average(spark: SparkSession, source: Source) -> DataFrame:
-    """Set every player's pay against the mean and the exact distribution of season and role."""
+    """Set every player's pay against the mean and the exact distribution of season and role.
+
+    A player's peers include the player. `share_at_or_below` is the share of them who are paid no
+    more, so equal pay gives equal shares and the best paid get 1.
+    """
     seasons = materialize(paid_seasons(spark, source))
     distribution = store(value_distribution(seasons, PEERS, "pay"))
     peer_mean = F.col("group_total") / F.col("group_rows")
@@ -108,7 +116,10 @@ def salary_against_role_average(spark: SparkSession, source: Source) -> DataFram
 
 
 def top_earners_by_role(spark: SparkSession, source: Source) -> DataFrame:
-    """The ten best-paid pitchers and infielders of each season, and who of them was an all-star."""
+    """The ten best-paid pitchers and infielders of each season, and who of them was an all-star.
+
+    Equal pay is ordered by id. An `allstar` played in an all-star game that season.
+    """
     allstar_games = ALLSTAR_GAMES.read(spark, source).withColumn("is_allstar_game", F.lit(True))
     candidates = (
         stack(paid_rows(spark, source), game_rows(spark, source), allstar_games)
@@ -141,7 +152,12 @@ def salary_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def salary_median_and_gini(spark: SparkSession, source: Source) -> DataFrame:
-    """The exact median, top-tenth share and Gini coefficient of each season's pay."""
+    """The exact median, top-tenth share and Gini coefficient of each season's pay.
+
+    Pay is long-tailed, so a mean says little about the typical player. The top tenth is rounded up
+    to whole players. All three figures follow from how often each amount occurs, so only the
+    different amounts are sorted.
+    """
     seasons = paid_rows(spark, source).groupBy(*PLAYER_SEASON).agg(season_pay())
     pay, copies = F.col("pay"), F.col("copies")
     players, at_or_below = F.col("group_rows"), F.col("at_or_below")
@@ -164,7 +180,10 @@ def salary_median_and_gini(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_salary_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Approximate pay percentiles per season and role, from sketches that merge across tasks."""
+    """Approximate pay percentiles per season and role, from sketches that merge across tasks.
+
+    Each percentile is some player's real pay, and `players` is exact.
+    """
     found = F.percentile_approx("pay", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     percentiles = (found[index].alias(name) for index, name in enumerate(PERCENTILES))
     return (
@@ -173,7 +192,11 @@ def approx_salary_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def pay_against_era_fit(spark: SparkSession, source: Source) -> DataFrame:
-    """Per season, the least-squares line and correlation of log pay on ERA over full seasons."""
+    """Per season, the least-squares line and correlation of log pay on ERA over full seasons.
+
+    A negative `slope` means that better pitchers are paid more. The line is null if all ERAs are
+    equal, and the correlation also if all pay is.
+    """
     points = (
         stack(paid_rows(spark, source), workload_rows(spark, source))
         .groupBy(*PLAYER_SEASON)

@@ -29,7 +29,10 @@ ADJUSTMENT_ITERATIONS = 10
 
 
 def postseason_pitcher_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """The full yearly ranking behind the top-ten report, with each pitcher's own figures."""
+    """The full yearly ranking behind the top-ten report, with each pitcher's own figures.
+
+    `place` runs on without gaps, and places 1 to 10 are the report's players.
+    """
     regular, post = REGULAR_RECORDS.read(spark, source), POSTSEASON_RECORDS.read(spark, source)
     ranked = with_place(pitcher_figures(team_totals(regular, post)), ["yearid"], ranking_order())
     figures = ("regular_era", "regular_win_loss", "post_era", "post_win_loss")
@@ -56,7 +59,11 @@ def league_era_leaders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def pitcher_careers(spark: SparkSession, source: Source) -> DataFrame:
-    """One career line per pitcher: span, teams in order, record, and ERA in both phases."""
+    """One career line per pitcher: span, teams in order, record, and ERA in both phases.
+
+    `team_path` names each team once, in the order of arrival and then of id, joined by '>'. Both
+    ERAs are weighted by outs. A pitcher without a regular-season row gets no line.
+    """
     arrivals = F.collect_list(F.when(filled("teamid"), F.struct(F.array_min("years"), "teamid")))
     team_path = F.when(F.count("teamid") > 0, F.array_join(F.sort_array(arrivals)["teamid"], ">"))
     years = F.array_distinct(F.flatten(F.collect_list("years")))

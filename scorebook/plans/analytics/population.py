@@ -43,7 +43,11 @@ def combine_summaries(summaries: DataFrame) -> DataFrame:
 def approx_distinct_players(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one summary per league and season, and estimate all player counts from these alone."""
+    """Store one summary per league and season, and estimate all player counts from these alone.
+
+    Exact counts per season can't be added up, since players stay for years and change leagues.
+    Sketches can, and are off by about 1%.
+    """
     path = f"{output_dir or new_folder(spark, 'population')}/player_summaries"
     summaries = player_summaries(read_table(spark, source, "appearances"))
     return combine_summaries(VersionedTable(spark, path).commit(summaries))

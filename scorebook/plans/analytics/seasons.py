@@ -68,7 +68,10 @@ def paid_seasons(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def player_season_roles(spark: SparkSession, source: Source) -> DataFrame:
-    """Classify every player's season by the majority of games over all their teams."""
+    """Classify every player's season by the majority of games over all their teams.
+
+    A tie goes to Fielding. Without pitching or infield games, the role is Other.
+    """
     return (
         game_rows(spark, source, "teamid")
         .groupBy(*PLAYER_SEASON)

@@ -55,7 +55,11 @@ def team_payrolls(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def first_last_place_payroll(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare payroll and at-bats of each season's first-place, last-place and other teams."""
+    """Compare payroll and at-bats of each season's first-place, last-place and other teams.
+
+    A team that is both first and last counts as first. `mean_payroll` is over the `paid_teams`, for
+    which any salary is known, and `mean_ab` over all.
+    """
     standings, payrolls = side_by_side(
         spark,
         lambda: division_standings(spark, source),

@@ -57,7 +57,10 @@ def unmatched_keys(
 
 
 def unmatched_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """List the keys that find no partner in a related table, whose rows a join silently loses."""
+    """List the keys that find no partner in a related table, whose rows a join silently loses.
+
+    `LINKS` names what is compared. A key column that a link does not use is null.
+    """
     tables = read_tables(spark, source, STATISTICS_TABLES)
 
     def audit(link: Link) -> DataFrame:
@@ -92,7 +95,11 @@ def player_id_variants(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def team_record_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Reconcile each team's wins and losses with the totals credited to its pitchers."""
+    """Reconcile each team's wins and losses with the totals credited to its pitchers.
+
+    Every decision goes to one pitcher, so a `status` of 'differs' points to missing, repeated or
+    misfiled pitching rows. It is 'incomplete' if either side lacks a figure.
+    """
     teams = read_table(spark, source, "teams").select(*TEAM_SEASON, "w", "l")
     pitching = read_table(spark, source, "pitching").select(*TEAM_SEASON, "w", "l")
     agrees = (F.col("team_w") == F.col("pitcher_w")) & (F.col("team_l") == F.col("pitcher_l"))

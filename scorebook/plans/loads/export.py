@@ -7,6 +7,7 @@ from scorebook.functions.expressions import filled
 from scorebook.operators.grouping import stack_labelled
 from scorebook.session import run_concurrently
 from scorebook.sinks.csv_files import read_csv, write_csv_folder
+from scorebook.sinks.failures import writing_to
 from scorebook.sinks.parquet_tables import write_table
 from scorebook.sources.tables import PLAYER_TABLES, Source, conform, declared_schema, read_table
 from scorebook.workspace import new_folder
@@ -46,7 +47,9 @@ def player_sample_extract(
 
     def write_sample(table: str) -> DataFrame:
         sample = sample_players(read_table(spark, source, table), share, seed)
-        return write_table(sample, f"{output_dir}/{table}.parquet").select("playerid")
+        path = f"{output_dir}/{table}.parquet"
+        with writing_to(path):
+            return write_table(sample, path).select("playerid")
 
     written = dict(zip(PLAYER_TABLES, run_concurrently(spark, write_sample, PLAYER_TABLES)))
     counts = (F.count_if(F.col("table_name") == name).alias(f"{name}_rows") for name in written)

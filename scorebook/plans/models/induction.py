@@ -68,7 +68,10 @@ def candidate_careers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def induction_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each held-out candidate a `chance` of induction, by logistic regression."""
+    """Give each held-out candidate a `chance` of induction, by logistic regression.
+
+    The model sees only what a player did before their first ballot, so it can score newcomers.
+    """
     is_known = F.col("first_ballot") % HELD_OUT_EVERY != 0
     careers = store(
         candidate_careers(spark, source),

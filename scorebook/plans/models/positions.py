@@ -66,7 +66,10 @@ def nearest_centre(centres: Sequence[Centre]) -> Column:
 
 
 def position_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Cluster all player seasons by position, catchers and outfielders included."""
+    """Cluster all player seasons by position, catchers and outfielders included.
+
+    The reports' fixed rule knows only pitchers and infielders, and drops all other players.
+    """
     profiles = materialize(position_profiles(read_table(spark, source, "appearances")))
     cluster = nearest_centre(fit_centres(profiles))
     return profiles.select(*PLAYER_SEASON, "position_games", cluster.alias("cluster_id"))

@@ -25,7 +25,11 @@ def career_rates(pitching: DataFrame) -> DataFrame:
 
 
 def similar_pitchers(spark: SparkSession, source: Source) -> DataFrame:
-    """For every established pitcher, five others with nearly the closest career rates."""
+    """For every established pitcher, five others with nearly the closest career rates.
+
+    They serve as comparisons for pay and induction. A closer pitcher is missed now and then, but
+    every `distance` is the true one.
+    """
     rates = career_rates(read_table(spark, source, "pitching"))
     found = nearest_neighbours(rates, "playerid", RATES, LOOK_ALIKES)
     return found.withColumnRenamed("neighbour", "similar_id")

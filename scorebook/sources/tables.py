@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebook.errors import ExtractError
+from scorebook.errors import DeclarationError, ExtractError
 from scorebook.session import run_concurrently
 from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.sources.database import Database
@@ -27,31 +27,41 @@ class Overlay:
 # A folder that holds `<table>.parquet` for each table, a database, or DataFrames by table name.
 Source = str | PathLike | Database | Mapping[str, DataFrame] | Overlay
 
+# Most rows describe a player's stay with a team (in league `lgid`) in the season `yearid`.
 _STAY = "playerid string, yearid int, teamid string, lgid string"
+
+# Per stint, a player's nth stay in a season: wins, losses, games, outs pitched, earned runs, walks,
+# strikeouts and the earned run average.
 _PITCHING = (
     f"{_STAY}, stint int, w int, l int, g int, ipouts int, er int, bb int, so int, era double"
 )
 
 SCHEMAS = {
     "salaries": f"{_STAY}, salary double",
+    # Games in all, as pitcher, as catcher, at the four infield positions, and in the outfield.
     "appearances": (
         f"{_STAY}, g_all int, g_p int, g_c int, g_1b int, g_2b int, g_3b int, g_ss int, g_of int"
     ),
+    # One row per person and ballot, with the `ballots` cast and the `votes` received.
     "hall_of_fame": (
         "playerid string, yearid int, votedby string, ballots int, votes int, inducted string, "
         "category string, remark string"
     ),
+    # One row per selection for an all-star game; `gp` is 1 if the player played.
     "allstar_full": f"{_STAY}, gamenum int, gp int",
     "pitching": _PITCHING,
     "pitching_post": f"{_STAY}, series string, w int, l int, g int, ipouts int, er int, era double",
+    # Standings: the rank within the division `divid`, wins, losses and at-bats.
     "teams": (
         "teamid string, yearid int, lgid string, divid string, team_rank int, w int, l int, "
         "ab int, team_name string"
     ),
+    # Changes to pitching, each with the whole new row. Rows with the same id are copies.
     "pitching_feed": (
         "change_id bigint, changed_at timestamp_ntz, logged_at timestamp_ntz, op string, "
         f"{_PITCHING}"
     ),
+    # Delivered CSV files, one per row. A correction comes under the same name and a new id.
     "salary_files": "file_id bigint, file_name string, sent_at timestamp_ntz, csv_text string",
 }
 
@@ -75,6 +85,8 @@ TEAM_SEASON = ("teamid", "yearid")
 
 def declared_schema(table: str, columns: Sequence[str] | None = None) -> StructType:
     """The schema of a source table, or of some of its `columns`."""
+    if table not in SCHEMAS:
+        raise DeclarationError(f"{table!r} is not one of the source tables {list(SCHEMAS)}")
     schema = StructType.fromDDL(SCHEMAS[table])
     return schema if columns is None else StructType([schema[name] for name in columns])
 

@@ -46,7 +46,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def large_spark(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
     """A session in which a few dozen rows already make a heavy key."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(joins, "HEAVY_ROWS", 20)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 20)
     monkeypatch.setattr(ranking, "MAX_GATHERED_ROWS", 20)
     monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 20)
     session = spark.newSession()
