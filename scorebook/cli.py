@@ -15,7 +15,7 @@ from scorebook.plans.reports.run import REPORTS, run_reports
 from scorebook.quality.checks import check
 from scorebook.quality.declarations import load_declaration
 from scorebook.session import build_session
-from scorebook.sinks.bucket import Bucket
+from scorebook.sinks.destinations import Bucket
 from scorebook.sinks.failures import writing_to
 from scorebook.sinks.parquet_tables import write_table
 from scorebook.sources.database import Database

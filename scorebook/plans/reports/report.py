@@ -11,17 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.quality.checks import PASSED, check
 from scorebook.quality.declarations import load_declaration
 from scorebook.session import run_concurrently
-from scorebook.sinks.bucket import Bucket
-from scorebook.sinks.csv_files import write_csv_file
+from scorebook.sinks.destinations import Destination, Folder
 from scorebook.sources.extracts import Extract
 from scorebook.sources.tables import Source
 from scorebook.workspace import new_folder, store
 
 logger = logging.getLogger(__name__)
 
-# A folder that gets one CSV file per report, or a bucket that gets one CSV folder per report.
-Destination = str | Bucket
-
 
 class Status(StrEnum):
     """That a report was published, or why it was not."""
@@ -79,19 +75,20 @@ class Report:
         return self.transform(*inputs)
 
     def with_headings(self, rows: DataFrame) -> DataFrame:
+        """The report's rows under the column names that are declared and published."""
         return rows.toDF(*(self.headings.get(name, name) for name in rows.columns))
 
     def run(
         self,
         spark: SparkSession,
         source: Source,
-        destination: Destination | None = None,
+        destination: Destination | str | None = None,
         declarations: str | Path | None = None,
     ) -> Outcome:
         """Compute the report once, check it, and publish it if it passes.
 
         A failed check is logged and writes nothing, so an earlier file stays. An empty extract
-        raises `EmptyExtractError`.
+        raises `EmptyExtractError`. A plain path as `destination` stands for a `Folder`.
         """
         declaration = load_declaration(self.name, declarations)
         result = store(self.compute(spark, source))
@@ -107,10 +104,8 @@ class Report:
             logger.error("Not published: %s", verdict)
             return Outcome(self.name, status, result.rows)
 
-        if isinstance(destination, Bucket):
-            path = destination.write(table, self.name)
-        else:
-            folder = destination or new_folder(spark, "reports")
-            path = write_csv_file(table, folder, self.name, self.order)
+        if not isinstance(destination, Destination):
+            destination = Folder(str(destination or new_folder(spark, "reports")))
+        path = destination.write(table, self.name, self.order)
         logger.info("Published %s: %s", path, verdict)
         return Outcome(self.name, status, result.rows, path)

@@ -14,11 +14,11 @@ from scorebook.operators.grouping import stack
 from scorebook.plans.reports.average_salaries import AVERAGE_SALARIES
 from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE
 from scorebook.plans.reports.hall_of_fame_pitchers import HALL_OF_FAME_PITCHERS
-from scorebook.plans.reports.report import Destination, Outcome, Report, Status
+from scorebook.plans.reports.report import Outcome, Report, Status
 from scorebook.plans.reports.top_ten_pitchers import TOP_TEN_PITCHERS
 from scorebook.quality.declarations import Declaration, load_declaration
-from scorebook.sinks.bucket import Bucket
 from scorebook.sinks.csv_files import read_csv_as_text
+from scorebook.sinks.destinations import Bucket, Destination, Folder
 from scorebook.sources.tables import Source
 from scorebook.workspace import new_folder
 
@@ -30,7 +30,7 @@ REPORTS = (AVERAGE_SALARIES, HALL_OF_FAME_PITCHERS, TOP_TEN_PITCHERS, FIRST_LAST
 def run_reports(
     spark: SparkSession,
     source: Source,
-    destination: Destination,
+    destination: Destination | str,
     reports: Sequence[Report] = REPORTS,
     declarations: str | Path | None = None,
 ) -> list[Outcome]:
@@ -84,6 +84,13 @@ def rerun_reports(spark: SparkSession, source: Source, output_dir: str) -> DataF
     return stack(*listed)
 
 
+def reports_to_folder(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the four reports as CSV files, and return what reads back, one row per figure."""
+    return _publish_and_read(spark, source, Folder(output_dir or new_folder(spark, "reports")))
+
+
 def reports_to_bucket(
     spark: SparkSession, source: Source, bucket: Bucket | str | None = None
 ) -> DataFrame:
@@ -91,14 +98,20 @@ def reports_to_bucket(
     if bucket is None:
         bucket = new_folder(spark, "bucket")
         FileSystem(spark, bucket).make_folder(bucket)
-    if not isinstance(bucket, Bucket):
-        bucket = Bucket(bucket)
-    outcomes = run_reports(spark, source, bucket)
-    declared = [load_declaration(outcome.report) for outcome in outcomes if outcome.published]
-    if not declared:
+    return _publish_and_read(spark, source, Bucket(bucket) if isinstance(bucket, str) else bucket)
+
+
+def _publish_and_read(spark: SparkSession, source: Source, destination: Destination) -> DataFrame:
+    figures = []
+    for outcome in run_reports(spark, source, destination):
+        if outcome.published:
+            declaration = load_declaration(outcome.report)
+            rows = destination.read(spark, outcome.report, declaration.schema)
+            figures.append(_figures(rows, declaration))
+    if not figures:
         schema = "report string, row_key string, measure string, amount double"
         return spark.createDataFrame([], schema)
-    return stack(*(_figures(bucket.read(spark, it.name, it.schema), it) for it in declared))
+    return stack(*figures)
 
 
 def _describe_file(spark: SparkSession, path: str | None) -> DataFrame:

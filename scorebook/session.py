@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 partitions, map outputs report only average block sizes, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Stored tables report their measurements through this queue, which drops events when full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "100000",
     # Loops and streams repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The state of a stream grows with its keys, so it is kept on disk rather than on the heap.

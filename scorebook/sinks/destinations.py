@@ -1,5 +1,6 @@
-"""Publishing CSV folders to an object store."""
+"""Where named tables are published: as single CSV files, or as CSV folders in an object store."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,26 @@ from pyspark.sql.types import StructType
 
 from scorebook.errors import MissingPathError
 from scorebook.filesystem import FileSystem
-from scorebook.sinks.csv_files import read_csv, write_csv_folder
+from scorebook.functions.expressions import column_named
+from scorebook.sinks.csv_files import read_csv, write_csv_file, write_csv_folder
 from scorebook.sinks.failures import writing_to
 
 
+@dataclass(frozen=True)
+class Folder:
+    """A folder that gets one CSV file per table. It is made if need be, and other files stay."""
+
+    location: str
+
+    def write(self, frame: DataFrame, name: str, order: Sequence[str] = ()) -> str:
+        """Write the file `name` in place of an earlier one, and return its path."""
+        return write_csv_file(frame, self.location, name, order)
+
+    def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
+        """The rows of the file `name`, which must fit `schema`."""
+        return read_csv(spark, f"{self.location}/{name}", schema)
+
+
 @dataclass(frozen=True)
 class Bucket:
     """An existing base location, such as `s3a://reports/baseball`; any folder can stand in.
@@ -38,14 +55,19 @@ class Bucket:
     def path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}"
 
-    def write(self, frame: DataFrame, name: str) -> str:
+    def write(self, frame: DataFrame, name: str, order: Sequence[str] = ()) -> str:
         """Write the folder `name` in place of an earlier one, and return its path."""
         path, options = self.path(name), self.storage_options()
         with writing_to(path):
             if not FileSystem(frame.sparkSession, self.location, options).exists(self.location):
                 raise MissingPathError(f"Cannot write {path}: {self.location} does not exist")
-        write_csv_folder(frame, path, options)
+        rows = frame.orderBy(*map(column_named, order)) if order else frame
+        write_csv_folder(rows, path, options)
         return path
 
     def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
+        """The rows of the folder `name`, which must fit `schema`."""
         return read_csv(spark, self.path(name), schema, self.storage_options())
+
+
+Destination = Folder | Bucket

@@ -23,9 +23,9 @@ def writing_to(path: str) -> Iterator[None]:
         causes = list(java_causes(error))
         kinds = set().union(*map(class_names, causes))
         messages = " ".join(cause.getMessage() or "" for cause in causes)
+        reason = (causes[-1].toString() if causes else str(error)).partition("\n")[0]
         if kinds & DENIED or any(text in messages for text in DENIED_MESSAGES):
-            raise WriteDeniedError(f"Not allowed to write {path}") from error
+            raise WriteDeniedError(f"Not allowed to write {path}: {reason}") from error
         if kinds & MISSING:
-            raise MissingPathError(f"Cannot write {path}: a path does not exist") from error
-        reason = causes[-1].toString() if causes else str(error)
-        raise WriteError(f"Cannot write {path}: {reason.splitlines()[0]}") from error
+            raise MissingPathError(f"A path is missing to write {path}: {reason}") from error
+        raise WriteError(f"Cannot write {path}: {reason}") from error

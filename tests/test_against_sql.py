@@ -24,6 +24,7 @@ SQL_FILES = {
     top_ten_pitchers.top_ten_pitchers_report: "top_ten_pitchers",
     first_last_place.first_last_place_report: "first_last_place",
     run.all_reports_run: "report_statuses",
+    run.reports_to_folder: "published_figures",
     run.reports_to_bucket: "published_figures",
     steps.first_inductions: "induction_years",
     steps.average_salaries_draft: "average_salaries",

@@ -11,8 +11,8 @@ from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE
 from scorebook.plans.reports.hall_of_fame_pitchers import hall_of_fame_pitchers_report
 from scorebook.plans.reports.run import REPORTS, reports_to_bucket, rerun_reports, run_reports
 from scorebook.plans.reports.top_ten_pitchers import TOP_TEN_PITCHERS
-from scorebook.sinks.bucket import Bucket
 from scorebook.sinks.csv_files import staging_prefix
+from scorebook.sinks.destinations import Bucket
 from scorebook.sources.tables import STATISTICS_TABLES, read_tables
 from tests.season import FILES, TABLES, with_more
 from tests.support import assert_rows
@@ -134,6 +134,8 @@ def test_a_bucket_gets_folders_that_replace_earlier_ones_and_keep_odd_ids(spark,
     known = {"A|2000": 100, "C|2000": 300, "D|2000": 110, "F|2000": 310}
     assert at_bats == known | {"|2000": 7, ' a,"b" |2000': 8}
     assert {path.name for path in (tmp_path / "bucket").iterdir()} == FILES.keys()
+    (part,) = (tmp_path / "bucket" / "Pitching").glob("part-*")
+    assert lines_of(part) == FILES["Pitching"]
 
 
 def test_a_bucket_must_exist(spark, season_dir, tmp_path):

@@ -17,8 +17,8 @@ from scorebook.errors import (
 from scorebook.filesystem import FileSystem
 from scorebook.jvm import SPARK_ERRORS
 from scorebook.sinks import parquet_tables
-from scorebook.sinks.bucket import Bucket
 from scorebook.sinks.csv_files import read_csv, write_csv_file, write_csv_folder
+from scorebook.sinks.destinations import Bucket
 from scorebook.sinks.failures import writing_to
 from scorebook.sinks.parquet_tables import SeasonTable, VersionedTable
 from tests.support import assert_rows, data_files
