@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.grouping import stack
-from scorebook.operators.joins import KeyJoiner, lookup_join, with_group_measures
+from scorebook.operators.joins import KeyJoiner, balanced_join, lookup_join, with_group_measures
 from scorebook.workspace import StoredTable, store
 
 logger = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _replace_nodes(rows: DataFrame, column: str, leaders: DataFrame, is_small: bool) -> DataFrame:
     """Put its leader in place of each node in `column` that has one."""
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = KeyJoiner(rows, [column]).join(rows, renamed, "left", fits_broadcast=is_small)
+    joined = balanced_join(rows, renamed, [column], "left", fits_broadcast=is_small)
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 

@@ -131,18 +131,18 @@ class RepeatedJoin:
         return self._cached
 
 
-def lookup_join(
-    rows: DataFrame, lookup: StoredTable, keys: Sequence[str], how: str = "inner"
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, fits_broadcast: bool = False
 ) -> DataFrame:
-    """Join `rows` to a stored table with at most one row per key."""
-    return KeyJoiner(rows, keys).join(rows, lookup.rows, how, fits_broadcast=lookup.fits_broadcast)
+    """Join `rows` to a lookup that is not stored; by salts, unless it is proven to be small."""
+    return KeyJoiner(rows, keys).join(rows, lookup, how, fits_broadcast=fits_broadcast)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+def lookup_join(
+    rows: DataFrame, lookup: StoredTable, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a lookup that is about as large as they are, and not worth measuring."""
-    return KeyJoiner(rows, keys).join(rows, lookup, how, fits_broadcast=False)
+    """Join `rows` to a stored lookup, in the way that its measured size allows."""
+    return balanced_join(rows, lookup.rows, keys, how, lookup.fits_broadcast)
 
 
 def with_group_measures(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

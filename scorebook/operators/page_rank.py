@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.grouping import stack
-from scorebook.operators.joins import KeyJoiner, RepeatedJoin, lookup_join
+from scorebook.operators.joins import RepeatedJoin, balanced_join, lookup_join
 from scorebook.workspace import StoredTable, materialize, store
 
 # The scores are stored this often, which bounds the plan and what a lost executor costs.
@@ -97,6 +97,7 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
         for done in range(1, iterations + 1):
             shares = scores.select(F.col("node").alias("source"), share)
             if into_junctions is not None:
+                # The shares are used twice here, which would double the plan in each iteration.
                 shares = materialize(shares)
                 entering = into_junctions.join(shares, fits_broadcast=graph.is_small)
                 shares = shares.union(entering.groupBy("junction").agg(F.sum("share")))
@@ -118,11 +119,8 @@ def _edges_with_pool(graph: Graph, nodes: DataFrame) -> DataFrame:
     )
     edges = stack(graph.edges, from_pool)
     dead_ends = graph.nodes.rows.where(F.col("out_weight") == 0).select("node").toDF("target")
-    into_pool = (
-        KeyJoiner(edges, ["target"])
-        .join(edges, dead_ends, "left_semi", fits_broadcast=graph.is_small)
-        .select("source", F.lit(_POOL).alias("target"), "weight")
-    )
+    into_dead_ends = balanced_join(edges, dead_ends, ["target"], "left_semi", graph.is_small)
+    into_pool = into_dead_ends.select("source", F.lit(_POOL).alias("target"), "weight")
     return store(stack(edges, into_pool)).rows
 
 

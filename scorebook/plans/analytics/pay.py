@@ -13,7 +13,7 @@ from scorebook.functions.baseball import (
 )
 from scorebook.functions.expressions import filled, sum_if
 from scorebook.operators.grouping import stack
-from scorebook.operators.joins import lookup_join, salted_join
+from scorebook.operators.joins import balanced_join, lookup_join
 from scorebook.operators.ranking import (
     lower_middle,
     top_per_group,
@@ -75,7 +75,7 @@ def salary_rollup_by_role(spark: SparkSession, source: Source) -> DataFrame:
     ]
     # Joining first lets the deals be formed where the join has put the rows, with no new shuffle.
     teams = (
-        salted_join(salaries, roles, PLAYER_SEASON, "left")
+        balanced_join(salaries, roles, PLAYER_SEASON, "left")
         .fillna({"season_role": OTHER})
         .groupBy("playerid", *levels, "season_role")
         .agg(F.max("salary").alias("worth"))

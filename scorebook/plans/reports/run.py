@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.errors import EmptyExtractError
 from scorebook.filesystem import FileSystem
@@ -80,7 +81,7 @@ def rerun_reports(spark: SparkSession, source: Source, output_dir: str) -> DataF
         for name in FileSystem(spark, output_dir).names(output_dir)
     ]
     if not listed:
-        return spark.createDataFrame([], "file_name string, replaced boolean, data_rows bigint")
+        return _no_rows(spark, "file_name string, replaced boolean, data_rows bigint")
     return stack(*listed)
 
 
@@ -109,11 +110,14 @@ def _publish_and_read(spark: SparkSession, source: Source, destination: Destinat
             rows = destination.read(spark, outcome.report, declaration.schema)
             figures.append(_figures(rows, declaration))
     if not figures:
-        schema = "report string, row_key string, measure string, amount double"
-        return spark.createDataFrame([], schema)
+        return _no_rows(spark, "report string, row_key string, measure string, amount double")
     return stack(*figures)
 
 
+def _no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    return spark.range(0).to(StructType.fromDDL(columns))
+
+
 def _describe_file(spark: SparkSession, path: str | None) -> DataFrame:
     """One row: the number of `data_rows` in a CSV file, and its `header`."""
     if path is None:
