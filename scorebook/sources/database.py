@@ -98,8 +98,12 @@ def _explained_failure(relation: str) -> Iterator[None]:
     try:
         yield
     except SPARK_ERRORS as error:
-        refusals = (cause for cause in java_causes(error) if "SQLException" in class_names(cause))
-        for refusal in refusals:
-            if (refusal.getSQLState() or "").startswith(FAULTY_QUERY_STATES):
-                raise ExtractError(f"Faulty query {relation}: {refusal.getMessage()}") from error
-        raise DatabaseConnectionError(f"No database connection to read {relation}") from error
+        # A failed connection is told by codes only, as its message may quote a URL with a password.
+        reasons = []
+        for cause in java_causes(error):
+            state = cause.getSQLState() if "SQLException" in class_names(cause) else None
+            if state and state.startswith(FAULTY_QUERY_STATES):
+                raise ExtractError(f"Faulty query {relation}: {cause.getMessage()}") from error
+            reasons.append(f"SQLSTATE {state}" if state else cause.getClass().getSimpleName())
+        message = f"No database connection to read {relation} ({', '.join(reasons)})"
+        raise DatabaseConnectionError(message) from error

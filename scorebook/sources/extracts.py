@@ -58,7 +58,7 @@ class Extract:
         except (AnalysisException, ExtractError) as error:
             raise ExtractError(f"Cannot read {self}: {str(error).splitlines()[0]}") from error
         except DatabaseConnectionError as error:
-            raise DatabaseConnectionError(f"No database connection to read {self}") from error
+            raise DatabaseConnectionError(f"Cannot read {self}: {error}") from error
 
 
 _RECORD = ("yearid", "playerid", "teamid", "era", "w", "l")

@@ -94,8 +94,10 @@ def test_an_empty_or_faulty_query_is_named(spark, season_database, statement, ex
 
 @pytest.mark.parametrize("url", ["jdbc:derby:memory:absent", "jdbc:no-such-kind:baseball"])
 def test_a_failed_connection_is_another_error_and_names_the_query(spark, url):
-    with pytest.raises(DatabaseConnectionError, match="SELECT teamid, yearid, team_rank, ab"):
+    with pytest.raises(DatabaseConnectionError, match="SELECT teamid, yearid, team_rank") as caught:
         RANKED_TEAMS.read(spark, Database(url))
+    assert str(RANKED_TEAMS) in str(caught.value)
+    assert "SQLSTATE" in str(caught.value) and url not in str(caught.value)
 
 
 def test_a_login_is_passed_on_but_not_shown():
