@@ -57,9 +57,20 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file. It is an error if the file exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
