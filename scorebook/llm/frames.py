@@ -75,6 +75,15 @@ def with_lookup(frame: DataFrame, key: Column, lookup: StoredTable, name: str) -
     return frame.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, most of which may share one key, to a summary with one row per key.
+
+    Spark splits a dominant key only if it shuffles both sides for the join itself, and not when one
+    comes straight from an aggregation. Hence the summary is stored first.
+    """
+    return rows.join(store_step(summary).broadcast_if_small(), key, how)
+
+
 def column_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.frames import (
     digest,
+    join_summary,
     map_groups,
     map_texts,
     store_step,
@@ -84,10 +85,10 @@ def _grouped_rows(documents: DataFrame, minhash: MinHash) -> DataFrame:
     labels = _connect(_contenders(sets, texts, minhash), minhash)
     labelled = sets.select("set_digest", "set_id", "least_id").join(labels, "set_id")
     components = labelled.groupBy("label").agg(F.min("least_id").alias("linked_id"))
-    linked = labelled.join(components, "label").select("set_digest", "linked_id")
+    linked = join_summary(labelled, components, "label").select("set_digest", "linked_id")
     per_set = sets.select("set_digest", "least_id").join(linked, "set_digest", "left")
     component_id = F.coalesce("linked_id", "least_id", "doc_id")
-    return sketches.join(store_step(per_set).broadcast_if_small(), "set_digest", "left").select(
+    return join_summary(sketches, per_set, "set_digest", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -107,7 +108,7 @@ def _contenders(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     lengths = postings.groupBy("list_key").count().where(F.col("count") > 1)
     prefix_size = F.size("lists") - minhash.min_matches + 1
     prefixes = store_step(
-        postings.join(lengths, "list_key")
+        join_summary(postings, lengths, "list_key")
         .groupBy("set_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "list_key")))["list_key"].alias("lists"),
@@ -146,8 +147,8 @@ def _connect(contenders: DataFrame, minhash: MinHash) -> DataFrame:
         if not proposals.measured["cut_short"]:
             return labels
         unfinished = proposals.rows.where("more").select("list_key").distinct()
-        open_entries, partners = entries.join(unfinished, "list_key"), partners * PARTNERS
-        links = links.limit(0)
+        open_entries = join_summary(entries, unfinished, "list_key")
+        links, partners = links.limit(0), partners * PARTNERS
 
 
 def _leader_pairs(entries: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def _leader_pairs(entries: DataFrame) -> DataFrame:
     rank = F.struct("centrality", "set_id")
     leaders = entries.groupBy("list_key").agg(F.max(rank).alias("leader"))
     return (
-        entries.join(leaders, "list_key")
+        join_summary(entries, leaders, "list_key")
         .where(F.col("set_id") != F.col("leader.set_id"))
         .groupBy(F.col("set_id").alias("a"))
         .agg(F.mode("leader.set_id", deterministic=True).alias("b"))
@@ -183,7 +184,7 @@ def _tiles(entries: DataFrame) -> DataFrame:
     probed = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: seat(row, own_column, False))
     probing = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: seat(own_row, at, True))
     seats = F.when(in_majority, probed).otherwise(F.concat(probed, probing))
-    return entries.join(lists, "list_key").select(
+    return join_summary(entries, lists, "list_key").select(
         "list_key", "set_id", "label", in_majority.alias("in_majority"), F.inline(seats)
     )
 
@@ -205,4 +206,5 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     if merged.row_count == 0:
         return labels
     relabelled = labels.join(merged.broadcast_if_small(), "label", "left")
-    return store_step(relabelled.select("set_id", F.coalesce("merged", "label").alias("label"))).rows
+    label = F.coalesce("merged", "label").alias("label")
+    return store_step(relabelled.select("set_id", label)).rows
