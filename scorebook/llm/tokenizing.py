@@ -1,8 +1,10 @@
 """Token ids by the `tokenizers` library, which is asked only once for each different word."""
 
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from scorebook.errors import ConfigurationError
-from scorebook.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, slices
+from scorebook.llm.arrays import binary_array, flat_bytes, slices
 from scorebook.llm.fingerprints import is_among
 
 # Texts are encoded this many bytes at a time; the more, the fewer words need looking up.
@@ -26,6 +28,9 @@ _STOPS = b".,;:!?"
 # Every white-space character of Unicode begins with one of these bytes in UTF-8.
 _MAY_BEGIN_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
+# Latin, Greek and Cyrillic letters, which no normalizer joins to their neighbours.
+_ALPHABETS = [chr(code) for code in range(0x500) if category(chr(code)) in ("Lu", "Ll")]
+
 _PROBE = "Of the sea, it's  said:\n\n  \"Été 1999 – ΟΔΟΣ...\"\nNo!\nend.x, é ́ 日本 "
 
 
@@ -51,8 +56,11 @@ def encode(definition: Broadcast, texts: pa.Array, end_id: int) -> tuple[np.ndar
 class WordEncoder:
     """Cuts texts where the tokenizer itself would, and looks up the ids of the words.
 
-    The cuts suit tokenizers that split before a word's leading space and between a letter and a
-    punctuation mark. One that encodes a trial text differently when it is cut gets whole texts.
+    A new word of plain letters goes straight to the tokenizer's model, spelled letter by letter as
+    its normalizer and pre-tokenizer would, since those two cost more than the model does.
+
+    This suits tokenizers that split before a word's leading space and between a letter and a
+    punctuation mark. One that encodes a trial text differently this way gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -62,6 +70,13 @@ class WordEncoder:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
+        self._model = self._tokenizer.model
+        letters = [letter for letter in _ALPHABETS if len(self._pre_tokens(letter)) == 1]
+        self._spelling = {ord(letter): self._pre_tokens(letter)[0] for letter in letters}
+        self._spelling[ord(" ")] = "".join(self._pre_tokens(" a")).removesuffix("a")
+        small = "".join(filter(str.islower, letters))
+        self._is_plain = re.compile(f" ?[{''.join(letters)}][{small}]*").fullmatch
+
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE.join(["", *added, ""])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
@@ -94,16 +109,24 @@ class WordEncoder:
         unknown = np.flatnonzero(rows < 0)
         rows[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        new_ids = [self._tokenize(new_words[part]) for part in slices(new_words, 4096)]
+        new_ids = [self._tokenize(new_words[part]) for part in slices(new_words)]
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(rows)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
+        def ids(word: str) -> list[int]:
+            if self.cuts_words and self._is_plain(word):
+                return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
         strings = words.cast(pa.string()).to_pylist()
-        encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return list_array(np.array(encoded.ids, np.int32), offsets_of(counts))
+        return pa.array(map(ids, strings), self._ids.type, size=len(strings))
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 @lru_cache(maxsize=1)

@@ -48,6 +48,13 @@ def test_cutting_texts_into_words_changes_no_id(name, texts):
     assert found == [ids_of(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_spelling_words_letter_by_letter_changes_no_id(name):
+    letters = list(filter(str.isalpha, map(chr, range(0x600))))
+    text = " ".join(f"{one}{other} a{one}{one}" for one in letters for other in letters[::40])
+    assert loaded(name)[1].encode(pa.array([text]))[0].tolist() == ids_of(text, name)
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 2000)
     for text in (prose(seed, 500) for seed in range(4)):
