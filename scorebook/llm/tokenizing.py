@@ -89,6 +89,8 @@ class WordEncoder:
         if self.cuts_words and len(data):
             is_border[:-2] = is_among(data[:-1], b" \n") & ~is_among(data[1:], _MAY_BEGIN_SPACE)
             is_border[1:-1] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], _STOPS)
+            # What follows a text's last byte belongs to the next text.
+            is_border[text_offsets - 1] = False
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
         words = binary_array(data, borders).dictionary_encode()

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ def ids_of(text, name=WORDS):
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text()))
+@example(["\n\n", "0"])
 def test_cutting_texts_into_words_changes_no_id(name, texts):
     encoder = loaded(name)[1]
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
