@@ -5,13 +5,13 @@ compared only with those just before and after it on each (Zhang, Li and Jestes,
 linear in the points however they cluster, even where many of them coincide.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import add_up
+from scorebook.operators.ranking import with_place
 from scorebook.workspace import StoredTable, store
 
 # In three dimensions, these many curves and extra candidates on either side find about 99% of the
@@ -20,7 +20,6 @@ CURVES = 5
 EXTRA_REACH = 3
 
 POINTS_PER_SLICE = 20_000
-MAX_SLICES = 100_000
 MAX_DIMENSIONS = 5
 
 
@@ -48,11 +47,16 @@ def nearest_neighbours(
 
 
 def _closest_per_curve(points: StoredTable, axes: Sequence[str], count: int) -> DataFrame:
-    """Per point and curve, the `closest` of the points beside it there."""
-    slices = min(math.ceil((points.row_count + 1) * CURVES / POINTS_PER_SLICE), MAX_SLICES)
-    order = ("coarse_code", "fine_code", "id")
+    """Per point and curve, the `closest` of the points beside it there.
+
+    A curve is searched in slices. Each slice also gets the points within reach of its borders, so
+    where those fall makes no difference.
+    """
     reach = count + EXTRA_REACH
-    beside = Window.partitionBy("curve", "slice").orderBy(*order).rowsBetween(-reach, reach)
+    beside = Window.partitionBy("curve", "slice").orderBy("place").rowsBetween(-reach, reach)
+
+    def slice_at(distance: int) -> Column:
+        return F.floor((F.col("place") + distance) / POINTS_PER_SLICE)
 
     def measured(other: Column) -> Column:
         distance = F.sqrt(add_up((other[axis] - F.col(axis)) ** 2 for axis in axes))
@@ -61,10 +65,10 @@ def _closest_per_curve(points: StoredTable, axes: Sequence[str], count: int) ->
     others = F.filter("candidates", lambda other: other["id"] != F.col("id"))
     closest = F.slice(F.sort_array(F.transform(others, measured)), 1, count)
     return (
-        _on_curves(points, axes)
-        .repartitionByRange(slices, "curve", *order)
-        .withColumn("slice", F.spark_partition_id())
+        with_place(_on_curves(points, axes), ["curve"], ["coarse_code", "fine_code", "id"])
+        .withColumn("slice", F.explode(F.sequence(slice_at(-reach), slice_at(reach))))
         .withColumn("candidates", F.collect_list(F.struct("id", *axes)).over(beside))
+        .where(F.col("slice") == slice_at(0))
         .select("id", closest.alias("closest"))
     )
 

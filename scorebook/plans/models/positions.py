@@ -11,8 +11,6 @@ from scorebook.functions.expressions import add_up, filled
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 from scorebook.workspace import materialize
 
-MAX_ITERATIONS = 20
-
 # The clusters count as settled once no centre moves further than this.
 SETTLED = 0.01
 
@@ -37,16 +35,16 @@ def fit_centres(profiles: DataFrame) -> list[Centre]:
 
     Unlike MLlib's random start, this gives the same clusters on every run, and their numbers keep
     a meaning: cluster i grows around `POSITIONS[i]`. Only the seven centres are ever collected.
+    Every pass that moves a centre lowers the total spread, so the loop ends.
     """
     centres: list[Centre] = [[float(axis == own) for axis in POSITIONS] for own in POSITIONS]
     mean = F.array(*map(F.avg, POSITIONS))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         assigned = profiles.withColumn("cluster_id", nearest_centre(centres))
         means = dict(assigned.groupBy("cluster_id").agg(mean).collect())
         previous, centres = centres, [means.get(index, old) for index, old in enumerate(centres)]
         if max(map(math.dist, previous, centres)) <= SETTLED:
-            break
-    return centres
+            return centres
 
 
 def nearest_centre(centres: Sequence[Centre]) -> Column:

@@ -1,5 +1,7 @@
 """Forecasting a player's pay for the coming season."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,6 @@ from scorebook.plans.models.forecasting import forecast_change
 from scorebook.sources.extracts import ALLSTAR_GAMES
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
-# No forecast moves pay by more than e to this power, whatever an outlying feature suggests.
-MAX_LOG_CHANGE = 10
-
 
 def paid_careers(spark: SparkSession, source: Source) -> DataFrame:
     """Pay, games, outs, ERA and all-star status in each paid season of an identified player."""
@@ -71,9 +70,9 @@ def salary_model(spark: SparkSession, source: Source) -> DataFrame:
         .select("playerid", "next.yearid", "next.pay", "previous_pay", *features)
         .withColumn("change", F.ln("pay") - F.ln("previous_pay"))
     )
-    limit = F.lit(MAX_LOG_CHANGE)
-    change = F.greatest(F.least("predicted_change", limit), -limit)
-    predicted = F.col("previous_pay") * F.exp(change)
+    # Only a result that a double can't hold is replaced, by the nearest positive one that it can.
+    predicted = F.col("previous_pay") * F.exp("predicted_change")
+    predicted = F.least(F.greatest(predicted, F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
     return forecast_change(cases, list(features)).select(
         *PLAYER_SEASON, "pay", "previous_pay", predicted.alias("predicted_pay")
     )
