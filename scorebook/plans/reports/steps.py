@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.baseball import FIELDING, PITCHING
-from scorebook.plans.reports.average_salaries import (
-    AVERAGE_SALARIES,
-    paired_seasons,
-    role_rows,
-    season_totals,
-)
+from scorebook.plans.reports.average_salaries import AVERAGE_SALARIES, paired_seasons, role_rows
 from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE, last_places, last_ranks
 from scorebook.plans.reports.hall_of_fame_pitchers import (
     HALL_OF_FAME_PITCHERS,
@@ -55,17 +50,19 @@ def salary_role_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def salary_by_season_and_role(spark: SparkSession, source: Source) -> DataFrame:
-    """AverageSalaries: each mean as a row of its own, with the number of `pairs` behind it."""
+    """AverageSalaries: each mean as a row of its own, with the `pairs` that have a salary."""
     cells = [
-        F.struct(
-            F.lit(role).alias("role"),
-            F.col(f"{role.lower()}_pairs").alias("pairs"),
-            F.try_divide(f"{role.lower()}_total", f"{role.lower()}_pairs").alias("salary"),
-        )
+        F.struct(F.lit(role).alias("role"), F.col(f"{role.lower()}_rows").alias("times"))
         for role in (FIELDING, PITCHING)
     ]
-    totals = season_totals(salary_role_pairs(spark, source))
-    return totals.select("yearid", F.inline(F.array(*cells))).where(F.col("pairs") > 0)
+    pairs, total = (F.sum(F.col("times") * F.col(f"salary_{name}")) for name in ("count", "total"))
+    return (
+        salary_role_pairs(spark, source)
+        .select("*", F.inline(F.array(*cells)))
+        .where(F.col("times") > 0)
+        .groupBy("yearid", "role")
+        .agg(pairs.alias("pairs"), F.try_divide(total, pairs).alias("salary"))
+    )
 
 
 def average_salaries_draft(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,14 +96,17 @@ def postseason_extract(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def postseason_team_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Pitching: a pitcher's totals in both phases with each team they had a post-season with."""
-    regular, post = REGULAR_RECORDS.read(spark, source), POSTSEASON_RECORDS.read(spark, source)
-    return team_totals(regular, post).where("post_rows > 0")
+    """Pitching: a pitcher's totals in both phases with each team that they pitched for in both."""
+    return _team_totals(spark, source).where("regular_rows > 0 AND post_rows > 0")
+
+
+def _team_totals(spark: SparkSession, source: Source) -> DataFrame:
+    return team_totals(REGULAR_RECORDS.read(spark, source), POSTSEASON_RECORDS.read(spark, source))
 
 
 def contender_figures(spark: SparkSession, source: Source) -> DataFrame:
     """Pitching: the figures by which the pitchers are ranked."""
-    return pitcher_figures(postseason_team_totals(spark, source))
+    return pitcher_figures(_team_totals(spark, source))
 
 
 def chosen_pitchers(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,9 +23,8 @@ FROM paid JOIN played USING (playerid, yearid)
 """
 
 SALARY_BY_SEASON_AND_ROLE = f"""
-SELECT yearid, role, count(*)::DOUBLE AS pairs, avg(salary) AS salary
+SELECT yearid, role, count(salary) AS pairs, avg(salary) AS salary
 FROM salaries JOIN ({CLASSIFIED_APPEARANCES}) USING (playerid, yearid)
-WHERE salary IS NOT NULL
 GROUP BY yearid, role
 """
 
@@ -49,11 +48,10 @@ WITH regular AS (
            sum(w)::BIGINT AS regular_wins, sum(l)::BIGINT AS regular_losses
     FROM pitching WHERE era + w + l IS NOT NULL GROUP BY ALL
 )
-SELECT playerid, yearid, teamid, coalesce(stints, 0) AS regular_rows, regular_era_total,
+SELECT playerid, yearid, teamid, stints AS regular_rows, regular_era_total,
        regular_wins, regular_losses, count(*) AS post_rows, sum(era) AS post_era_total,
        sum(w)::BIGINT AS post_wins, sum(l)::BIGINT AS post_losses
-FROM ({POSTSEASON_EXTRACT}) LEFT JOIN regular USING (playerid, yearid, teamid)
-WHERE playerid IS NOT NULL AND yearid IS NOT NULL
+FROM ({POSTSEASON_EXTRACT}) JOIN regular USING (playerid, yearid, teamid)
 GROUP BY ALL
 """
 
