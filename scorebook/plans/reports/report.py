@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from scorebook.quality.checks import PASSED, check
 from scorebook.quality.declarations import load_declaration
 from scorebook.session import run_concurrently
 from scorebook.sinks.destinations import Destination, Folder
+from scorebook.sources.database import fetching
 from scorebook.sources.extracts import Extract
 from scorebook.sources.tables import Source
 from scorebook.workspace import new_folder, store
@@ -88,14 +90,13 @@ class Report:
         """Compute the report once, check it, and publish it if it passes.
 
         A failed check is logged and writes nothing, so an earlier file stays. An empty extract
-        raises `EmptyExtractError`. A plain path as `destination` stands for a `Folder`.
+        raises `EmptyExtractError` before any work. A plain path stands for a `Folder`.
         """
         declaration = load_declaration(self.name, declarations)
-        result = store(self.compute(spark, source))
-        if result.row_count == 0:
-            # Every report row draws on every extract, so only now can one of them be empty.
-            for extract in self.extracts:
-                extract.read_required(spark, source)
+        read = partial(Extract.read_required, spark=spark, source=source)
+        inputs = run_concurrently(spark, read, self.extracts)
+        with fetching(" and ".join(map(str, self.extracts))):
+            result = store(self.transform(*inputs))
 
         table = self.with_headings(result.rows)
         verdict = check(table, declaration)

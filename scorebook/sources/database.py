@@ -6,7 +6,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
+from scorebook.errors import (
+    DatabaseConnectionError,
+    EmptyExtractError,
+    ExtractError,
+    ScorebookError,
+)
 from scorebook.jvm import SPARK_ERRORS, class_names, java_causes
 
 # The names under which the statistics database keeps its tables and the standings rank.
@@ -92,18 +97,34 @@ class Database:
         return spark.read.format("jdbc").options(**settings).load()
 
 
+@contextmanager
+def fetching(what: str) -> Iterator[None]:
+    """Explain a database's failure during an action that reads `what`; let any other pass."""
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        if not any("SQLException" in class_names(cause) for cause in java_causes(error)):
+            raise
+        raise _explanation(error, what) from error
+
+
 @contextmanager
 def _explained_failure(relation: str) -> Iterator[None]:
-    """Tell a faulty query from a failed connection, naming the query either way."""
+    """Explain any failure of a step that involves nothing but the database."""
     try:
         yield
     except SPARK_ERRORS as error:
-        # A failed connection is told by codes only, as its message may quote a URL with a password.
-        reasons = []
-        for cause in java_causes(error):
-            state = cause.getSQLState() if "SQLException" in class_names(cause) else None
-            if state and state.startswith(FAULTY_QUERY_STATES):
-                raise ExtractError(f"Faulty query {relation}: {cause.getMessage()}") from error
-            reasons.append(f"SQLSTATE {state}" if state else cause.getClass().getSimpleName())
-        message = f"No database connection to read {relation} ({', '.join(reasons)})"
-        raise DatabaseConnectionError(message) from error
+        raise _explanation(error, relation) from error
+
+
+def _explanation(error: Exception, relation: str) -> ScorebookError:
+    """Tell a faulty query from a failed connection, naming the query either way."""
+    # A failed connection is told by codes only, as its message may quote a URL with a password.
+    reasons = []
+    for cause in java_causes(error):
+        state = cause.getSQLState() if "SQLException" in class_names(cause) else None
+        if state and state.startswith(FAULTY_QUERY_STATES):
+            return ExtractError(f"Faulty query {relation}: {cause.getMessage()}")
+        reasons.append(f"SQLSTATE {state}" if state else cause.getClass().getSimpleName())
+    message = f"No database connection to read {relation} ({', '.join(reasons)})"
+    return DatabaseConnectionError(message)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
 from scorebook.functions.baseball import INFIELD_POSITIONS
+from scorebook.sources.database import fetching
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
 
@@ -39,8 +40,9 @@ class Extract:
     def read_required(self, spark: SparkSession, source: Source) -> DataFrame:
         """Like `read`, but an extract without rows is an error."""
         rows = self.read(spark, source)
-        if rows.isEmpty():
-            raise EmptyExtractError(f"No rows in {self}")
+        with fetching(str(self)):
+            if rows.isEmpty():
+                raise EmptyExtractError(f"No rows in {self}")
         return rows
 
     def size(self, spark: SparkSession, source: Source) -> DataFrame:
@@ -65,10 +67,13 @@ _RECORD = ("yearid", "playerid", "teamid", "era", "w", "l")
 _HAS_RECORD = "era IS NOT NULL AND w IS NOT NULL AND l IS NOT NULL"
 _STANDING = ("teamid", "yearid", "team_rank", "ab")
 _HAS_STANDING = "team_rank IS NOT NULL AND ab IS NOT NULL"
+# A database applies the first test by its collation, which may ignore case and padding. The second
+# stays in Spark and is exact.
+_IS_INDUCTED = r"inducted = 'Y' AND inducted RLIKE r'\AY\z'"
 
 SALARIES = Extract("salaries", "salaries", (*PLAYER_SEASON, "salary"))
 APPEARANCES = Extract("appearances", "appearances", (*PLAYER_SEASON, *INFIELD_POSITIONS, "g_p"))
-INDUCTIONS = Extract("inductions", "hall_of_fame", PLAYER_SEASON, "inducted = 'Y'")
+INDUCTIONS = Extract("inductions", "hall_of_fame", PLAYER_SEASON, _IS_INDUCTED)
 ALLSTAR_GAMES = Extract("allstar_games", "allstar_full", PLAYER_SEASON, "gp = 1")
 PITCHING_ERA = Extract("pitching", "pitching", (*PLAYER_SEASON, "era"))
 REGULAR_RECORDS = Extract("pitching_complete", "pitching", _RECORD, _HAS_RECORD)

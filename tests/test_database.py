@@ -7,9 +7,10 @@ import pytest
 
 from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
 from scorebook.plans.loads.snapshot import source_snapshot_by_season
+from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE
 from scorebook.plans.reports.run import run_reports
 from scorebook.sources.database import TABLE_NAMES, Database
-from scorebook.sources.extracts import RANKED_TEAMS, REGULAR_RECORDS
+from scorebook.sources.extracts import INDUCTIONS, RANKED_TEAMS, REGULAR_RECORDS
 from scorebook.sources.tables import read_table
 from scorebook.sql_definitions import sql_definition
 from tests.season import FILES
@@ -100,6 +101,22 @@ def test_a_failed_connection_is_another_error_and_names_the_query(spark, url):
     assert "SQLSTATE" in str(caught.value) and url not in str(caught.value)
 
 
+def test_a_padded_mark_that_the_database_accepts_is_no_induction(spark, season_database):
+    ballots = "VALUES ('a', 2000, CAST('Y' AS VARCHAR(9))), ('b', 2000, 'Y '), ('c', 2000, 'y')"
+    view = f"(SELECT * FROM ({ballots}) AS ballots (playerID, yearID, inducted))"
+    database = replace(season_database, table_names={"hall_of_fame": view})
+    assert database.read_table(spark, "hall_of_fame").where("inducted = 'Y'").count() == 2
+    assert_rows(INDUCTIONS.read(spark, database), [("a", 2000)])
+
+
+@pytest.mark.parametrize("divisor", ["AB - AB", "AB - 310"])
+def test_a_failure_while_rows_are_fetched_names_the_extract(spark, season_database, divisor):
+    view = f"(SELECT teamID, yearID, Rank, AB / ({divisor}) AS AB FROM Teams)"
+    database = replace(season_database, partitions=1, table_names={"teams": view})
+    with pytest.raises(ExtractError, match="Faulty query extract 'teams_ranked'"):
+        FIRST_LAST_PLACE.run(spark, database)
+
+
 def test_a_login_is_passed_on_but_not_shown():
     # This login is made up for the test.
     database = Database("jdbc:mysql://db.example.com/baseball", "reporter", "made-up-password")
