@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.filesystem import FileSystem
@@ -108,6 +109,18 @@ def read_csv(
     return spark.read.schema(schema).options(**settings).csv(path)
 
 
+def read_csv_file(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """`read_csv` for one large file, which many tasks share unless a field holds a line break."""
+    return read_csv(spark, path, schema, {"multiLine": str(_has_broken_field(spark, path))})
+
+
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file of unknown layout, with text columns that are named after its header."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    """Like `read_csv_file`, with text columns that are named after the file's header."""
+    return spark.read.options(**_DIALECT, multiLine=_has_broken_field(spark, path)).csv(path)
+
+
+def _has_broken_field(spark: SparkSession, path: str) -> bool:
+    """Whether a field holds a CR, or an LF, which leaves a line with an odd number of quotes."""
+    lines, line = spark.read.text(path, lineSep=_DIALECT["lineSep"]), F.col("value")
+    ends_in_field = F.regexp_count(line, F.lit('"')) % 2 == 1
+    return not lines.where(ends_in_field | line.contains("\r")).isEmpty()

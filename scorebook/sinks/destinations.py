@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from scorebook.errors import MissingPathError
 from scorebook.filesystem import FileSystem
 from scorebook.functions.expressions import column_named
-from scorebook.sinks.csv_files import read_csv, write_csv_file, write_csv_folder
+from scorebook.sinks.csv_files import read_csv, read_csv_file, write_csv_file, write_csv_folder
 from scorebook.sinks.failures import writing_to
 
 
@@ -25,7 +25,7 @@ class Folder:
 
     def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
         """The rows of the file `name`, which must fit `schema`."""
-        return read_csv(spark, f"{self.location}/{name}", schema)
+        return read_csv_file(spark, f"{self.location}/{name}", schema)
 
 
 @dataclass(frozen=True)
