@@ -1,62 +1,84 @@
 """Holding a batch of keyed changes against a stored table that may be far larger."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.grouping import latest_per_key
+from scorebook.operators.grouping import latest_per_key, stack
 from scorebook.operators.joins import lookup_join, narrow
-from scorebook.sinks.parquet_tables import VersionedTable
-from scorebook.workspace import StoredTable, store
+from scorebook.sinks.table_group import Replacement, TableGroup
+from scorebook.workspace import store
 
 
 class ChangeSet:
-    """Per `key`, of which the column `season` is a part, the change that is last by `order`.
+    """Per `key`, of which `yearid` is a part, the change that is last by `order`.
 
-    With a `memory`, the changes that it keeps from earlier runs compete too, and it is brought up
-    to date with the winners.
-
-    Few changes are broadcast. With many, only the stored rows from their first to their last
-    season are shuffled; as changes mostly concern recent seasons, history stays where it lies.
+    Few changes are broadcast. With many, only the stored rows of their seasons are shuffled.
     """
 
-    def __init__(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str],
-        memory: VersionedTable | None = None,
-        season: str = "yearid",
-    ):
-        self._key = key
-        self._season = season
-        latest = latest_per_key(memory.read_with(changes) if memory else changes, key, order)
-        self._table = store(latest, first=F.min(season), last=F.max(season))
-        if memory:
-            memory.commit(self.rows)
+    def __init__(self, changes: DataFrame, key: Sequence[str], order: Sequence[str]):
+        self.key = key
+        self.order = order
+        self._table = store(latest_per_key(changes, key, order), seasons=F.collect_set("yearid"))
 
     @property
     def rows(self) -> DataFrame:
         """The winning changes."""
         return self._table.rows
 
-    def seasons(self) -> StoredTable:
+    @property
+    def seasons(self) -> list[int]:
         """The seasons that have a change."""
-        return store(self.rows.select(self._season).distinct())
+        return sorted(self._table.measured["seasons"])
 
     def untouched(self, stored: DataFrame) -> DataFrame:
         """Exactly the stored rows whose key has no change. A key with a null has none."""
         if self._table.fits_broadcast:
-            return lookup_join(stored, self._table, self._key, "left_anti")
-        outside = stored.where(~self._in_range() | F.isnull(self._season))
-        inside = stored.where(self._in_range())
-        return lookup_join(inside, self._table, self._key, "left_anti").unionByName(outside)
+            return lookup_join(stored, self._table, self.key, "left_anti")
+        outside = stored.where(~self._in_seasons() | F.isnull("yearid"))
+        inside = stored.where(self._in_seasons())
+        return lookup_join(inside, self._table, self.key, "left_anti").unionByName(outside)
 
     def candidates(self, stored: DataFrame) -> DataFrame:
         """All stored rows whose key has a change, and whatever only a shuffle could rule out."""
-        return narrow(stored.where(self._in_range()), self._table, self._key)
+        return narrow(stored.where(self._in_seasons()), self._table, self.key)
+
+    def _in_seasons(self) -> Column:
+        return F.col("yearid").isin(self.seasons)
+
+
+@dataclass(frozen=True)
+class ChangeMemory:
+    """The table `name` of `tables`, divided by season, with the winners of all earlier deliveries.
+
+    Deliveries may therefore come in parts, twice, and in any order.
+    """
+
+    tables: TableGroup
+    name: str
+
+    def news(self, delivery: ChangeSet) -> ChangeSet:
+        """The changes of a delivery that come after the one remembered for their key."""
+        if not self.tables.has(self.name):
+            return delivery
+        known = delivery.candidates(self.tables.read(self.name, delivery.seasons))
+        rivals = stack(known.withColumn("_known", F.lit(True)), delivery.rows)
+        winners = latest_per_key(rivals, delivery.key, [*delivery.order, "_known"])
+        unknown = winners.where(F.isnull("_known")).drop("_known")
+        return ChangeSet(unknown, delivery.key, delivery.order)
+
+    def updated(self, news: ChangeSet) -> Replacement:
+        """What the seasons of `news` hold once those are remembered too."""
+        if not self.tables.has(self.name):
+            return Replacement(news.rows, news.seasons)
+        others = news.untouched(self.tables.read(self.name, news.seasons))
+        return Replacement(news.rows.unionByName(others), news.seasons)
 
-    def _in_range(self) -> Column:
-        first, last = self._table.measured["first"], self._table.measured["last"]
-        return F.lit(False) if first is None else F.col(self._season).between(first, last)
+    def remember(self, delivery: ChangeSet) -> ChangeSet:
+        """Add a delivery, and return all winners, old and new, of the seasons that it names."""
+        rows, seasons = self.tables.with_stored(self.name, delivery.rows)
+        winners = ChangeSet(rows, delivery.key, delivery.order) if seasons else delivery
+        self.tables.commit({self.name: Replacement(winners.rows)})
+        return winners

@@ -25,9 +25,6 @@ TIMES_THE_MEAN = 4
 # A heavy bucket is cut finely, as a few large pieces would hash unevenly onto the tasks.
 MIN_ROWS_PER_SALT = 500
 
-# Up to this many values go into a filter, which the scan can use to skip files.
-MAX_FILTER_VALUES = 1000
-
 
 class KeyJoiner:
     """Joins lookups to `rows`, or to any part of them. Heavy keys are sought at most once."""
@@ -159,11 +156,3 @@ def narrow(rows: DataFrame, lookup: StoredTable, keys: Sequence[str]) -> DataFra
     Use it ahead of an aggregation of which only the keys in `lookup` are wanted.
     """
     return lookup_join(rows, lookup, keys, "left_semi") if lookup.fits_broadcast else rows
-
-
-def restrict(rows: DataFrame, values: StoredTable) -> DataFrame:
-    """Keep the rows that hold one of `values`, a table of one column without repeats."""
-    (column,) = values.rows.columns
-    if values.row_count > MAX_FILTER_VALUES:
-        return lookup_join(rows, values, [column], "left_semi")
-    return rows.where(F.col(column).isin([value for (value,) in values.rows.collect()]))

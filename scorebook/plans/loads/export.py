@@ -8,7 +8,7 @@ from scorebook.operators.grouping import stack_labelled
 from scorebook.session import run_concurrently
 from scorebook.sinks.csv_files import read_csv, write_csv_folder
 from scorebook.sinks.failures import writing_to
-from scorebook.sinks.parquet_tables import write_table
+from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.sources.tables import PLAYER_TABLES, Source, conform, declared_schema, read_table
 from scorebook.workspace import new_folder
 
@@ -41,7 +41,7 @@ def player_sample_extract(
 ) -> DataFrame:
     """Write a repeatable sample of players with all their rows, and count those rows per player.
 
-    `output_dir` must not hold an earlier sample. Afterwards it can serve as a job's source.
+    The sample supersedes any earlier one in `output_dir`, which can then serve as a job's source.
     """
     output_dir = output_dir or new_folder(spark, "sample")
 
@@ -49,7 +49,7 @@ def player_sample_extract(
         sample = sample_players(read_table(spark, source, table), share, seed)
         path = f"{output_dir}/{table}.parquet"
         with writing_to(path):
-            return write_table(sample, path).select("playerid")
+            return VersionedTable(spark, path).commit(sample).select("playerid")
 
     written = dict(zip(PLAYER_TABLES, run_concurrently(spark, write_sample, PLAYER_TABLES)))
     counts = (F.count_if(F.col("table_name") == name).alias(f"{name}_rows") for name in written)

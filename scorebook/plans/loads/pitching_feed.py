@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.expressions import filled
-from scorebook.operators.changes import ChangeSet
-from scorebook.operators.grouping import latest_per_key, stack
+from scorebook.operators.changes import ChangeMemory, ChangeSet
+from scorebook.operators.grouping import stack
 from scorebook.session import side_by_side
-from scorebook.sinks.parquet_tables import VersionedTable
+from scorebook.sinks.table_group import Replacement, TableGroup
 from scorebook.sources.tables import NATURAL_KEYS, Source, conform, declared_schema, read_table
 from scorebook.workspace import new_folder
 
@@ -30,14 +30,9 @@ def is_valid() -> Column:
     return has_known_op() & filled(*STINT_KEY)
 
 
-def deciding_changes(feed: DataFrame) -> DataFrame:
-    """The last valid change of each stint."""
-    return latest_per_key(feed.where(is_valid()), STINT_KEY, CHANGE_ORDER)
-
-
-def stint_changes(feed: DataFrame, memory: VersionedTable | None = None) -> ChangeSet:
-    """The `deciding_changes` of the feed and of any earlier ones in `memory`, ready to apply."""
-    return ChangeSet(feed.where(is_valid()), STINT_KEY, CHANGE_ORDER, memory)
+def stint_changes(feed: DataFrame) -> ChangeSet:
+    """The last valid change of each stint, ready to apply."""
+    return ChangeSet(feed.where(is_valid()), STINT_KEY, CHANGE_ORDER)
 
 
 def invalid_changes(feed: DataFrame) -> DataFrame:
@@ -61,21 +56,30 @@ def pitching_feed_merge(
 ) -> DataFrame:
     """Apply the feed of corrections, new stints and deletions to the stored pitching table.
 
-    The table `pitching` starts as a copy of the source and gets one new version per merge, and
-    `quarantine` gets the merge's invalid feed rows. `deciding_changes` remembers each stint's last
-    change, so the feed may come whole or in parts: a late change never undoes a newer one.
+    The table `pitching` starts as a copy of the source. `deciding_changes` remembers each stint's
+    last change, so the feed may come whole or in parts: a late change never undoes a newer one.
+    `quarantine` gathers every invalid change once. All three change in one step, and only in the
+    seasons for which the feed brings something new.
     """
-    output_dir = output_dir or new_folder(spark, "feed-merge")
-    table, decided, quarantine = (
-        VersionedTable(spark, f"{output_dir}/{name}")
-        for name in ("pitching", "deciding_changes", "quarantine")
-    )
+    season, month = F.col("yearid"), F.year("changed_at") * 100 + F.month("changed_at")
+    folder = output_dir or new_folder(spark, "feed-merge")
+    tables = TableGroup(spark, folder, pitching=season, deciding_changes=season, quarantine=month)
+    memory = ChangeMemory(tables, "deciding_changes")
     feed = read_table(spark, source, "pitching_feed")
     pitching = conform(read_table(spark, source, "pitching"), declared_schema("pitching"))
-    stored, changes, _ = side_by_side(
+    first_copy = pitching.withColumn("change_id", F.lit(None).cast("bigint"))
+    changes, _ = side_by_side(
         spark,
-        lambda: table.read_or_create(pitching),
-        lambda: stint_changes(feed, decided),
-        lambda: quarantine.commit(invalid_changes(feed)),
+        lambda: memory.news(stint_changes(feed)),
+        lambda: tables.fill_once("pitching", first_copy),
+    )
+    merged = apply_changes(tables.read("pitching", changes.seasons), changes)
+    invalid, months = tables.with_stored("quarantine", invalid_changes(feed))
+    tables.commit(
+        {
+            "pitching": Replacement(conform(merged, first_copy.schema), changes.seasons),
+            "deciding_changes": memory.updated(changes),
+            "quarantine": Replacement(invalid.dropDuplicates(["change_id"]), months),
+        }
     )
-    return table.commit(apply_changes(stored, changes))
+    return tables.read("pitching")

@@ -1,12 +1,16 @@
-"""Refreshing stored reports. Only the seasons that new data names are recomputed and replaced."""
+"""Refreshing stored reports. Only the seasons that new data names are recomputed and replaced.
+
+The source stays as it is, so a refresh remembers all deliveries beside its report, and applies the
+earlier ones too when it recomputes a season. A refresh that was stopped can simply be run again.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.operators.changes import ChangeMemory, ChangeSet
 from scorebook.operators.grouping import stack
-from scorebook.operators.joins import restrict
 from scorebook.plans.loads.pitching_feed import apply_changes, stint_changes
 from scorebook.plans.loads.salary_files import STORED_COLUMNS, delivered_salaries
 from scorebook.plans.reports.average_salaries import AVERAGE_SALARIES
@@ -14,28 +18,35 @@ from scorebook.plans.reports.report import Report
 from scorebook.plans.reports.top_ten_pitchers import TOP_TEN_PITCHERS
 from scorebook.session import side_by_side
 from scorebook.sinks.parquet_tables import SeasonTable
+from scorebook.sinks.table_group import TableGroup
 from scorebook.sources.tables import Source, read_table
-from scorebook.workspace import StoredTable, materialize, new_folder
+from scorebook.workspace import materialize, new_folder
 
 
 def stored_report(
-    spark: SparkSession, source: Source, report: Report, output_dir: str | None
+    spark: SparkSession, source: Source, report: Report, output_dir: str
 ) -> SeasonTable:
     """The report's table in `output_dir`, which is first filled from `source` if it is new."""
     rows = report.compute(spark, source)
-    path = f"{output_dir or new_folder(spark, 'refresh')}/{report.name}"
-    table = SeasonTable(spark, path, rows.schema, season="Year")
+    table = SeasonTable(spark, f"{output_dir}/{report.name}", rows.schema, season="Year")
     table.fill_once(rows)
     return table
 
 
+def with_earlier_deliveries(delivery: ChangeSet, report: Report, output_dir: str) -> ChangeSet:
+    """The winning changes of all deliveries for a report, in the seasons that this one names."""
+    folder = f"{output_dir}/{report.name}.deliveries"
+    tables = TableGroup(delivery.rows.sparkSession, folder, winners=F.col("yearid"))
+    return ChangeMemory(tables, "winners").remember(delivery)
+
+
 def refresh_seasons(
-    table: SeasonTable, report: Report, inputs: Mapping[str, DataFrame], seasons: StoredTable
+    table: SeasonTable, report: Report, inputs: Mapping[str, DataFrame], seasons: list[int]
 ) -> None:
     """Recompute `seasons` of a report from its current `inputs`, and replace just those."""
-    touched = {name: restrict(rows, seasons) for name, rows in inputs.items()}
-    stale = seasons.rows.where(F.col("yearid").isin(table.seasons())).collect()
-    table.replace(report.compute(seasons.rows.sparkSession, touched), [year for (year,) in stale])
+    touched = {name: rows.where(F.col("yearid").isin(seasons)) for name, rows in inputs.items()}
+    fresh = report.transform(*(each.take_from(touched[each.table]) for each in report.extracts))
+    table.replace(fresh, set(seasons).intersection(table.seasons()))
 
 
 def top_ten_refresh_changes(
@@ -45,17 +56,19 @@ def top_ten_refresh_changes(
 
     `old_era` and `new_era` are the season's mean regular ERA before and after.
     """
+    output_dir = output_dir or new_folder(spark, "refresh")
+    feed = read_table(spark, source, "pitching_feed")
     table, changes = side_by_side(
         spark,
         lambda: stored_report(spark, source, TOP_TEN_PITCHERS, output_dir),
-        lambda: stint_changes(read_table(spark, source, "pitching_feed")),
+        lambda: with_earlier_deliveries(stint_changes(feed), TOP_TEN_PITCHERS, output_dir),
     )
     before = materialize(_chosen_players(table, "old_era"))
     inputs = {
         "pitching": apply_changes(read_table(spark, source, "pitching"), changes),
         "pitching_post": read_table(spark, source, "pitching_post"),
     }
-    refresh_seasons(table, TOP_TEN_PITCHERS, inputs, changes.seasons())
+    refresh_seasons(table, TOP_TEN_PITCHERS, inputs, changes.seasons)
 
     old_era, new_era = F.max("old_era"), F.max("new_era")
     entered, left = old_era.isNull(), new_era.isNull()
@@ -76,21 +89,17 @@ def average_salaries_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stored average salaries after deliveries, and mark the `refreshed` seasons."""
+    output_dir = output_dir or new_folder(spark, "refresh")
+    files = read_table(spark, source, "salary_files")
     table, delivered = side_by_side(
         spark,
         lambda: stored_report(spark, source, AVERAGE_SALARIES, output_dir),
-        lambda: delivered_salaries(read_table(spark, source, "salary_files")),
+        lambda: with_earlier_deliveries(delivered_salaries(files), AVERAGE_SALARIES, output_dir),
     )
     salaries = read_table(spark, source, "salaries").select(*STORED_COLUMNS)
     inputs = {
         "salaries": stack(delivered.untouched(salaries), delivered.rows),
         "appearances": read_table(spark, source, "appearances"),
     }
-    seasons = delivered.seasons()
-    refresh_seasons(table, AVERAGE_SALARIES, inputs, seasons)
-    return (
-        table.read()
-        .join(seasons.broadcast_if_small(), F.col("Year") == F.col("yearid"), "left")
-        .withColumn("refreshed", F.isnotnull("yearid"))
-        .drop("yearid")
-    )
+    refresh_seasons(table, AVERAGE_SALARIES, inputs, delivered.seasons)
+    return table.read().withColumn("refreshed", F.col("Year").isin(delivered.seasons))

@@ -5,13 +5,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.changes import ChangeSet
+from scorebook.operators.changes import ChangeMemory, ChangeSet
 from scorebook.operators.grouping import stack
 from scorebook.quality.declarations import Declaration, load_declaration
 from scorebook.session import side_by_side
-from scorebook.sinks.parquet_tables import VersionedTable, commit_tables
+from scorebook.sinks.parquet_tables import commit_tables
+from scorebook.sinks.table_group import Replacement, TableGroup
 from scorebook.sources.csv_text import BAD_HEADER, header_fits, parse_lines
-from scorebook.sources.tables import NATURAL_KEYS, Source, read_table
+from scorebook.sources.tables import NATURAL_KEYS, Source, conform, declared_schema, read_table
 from scorebook.workspace import new_folder
 
 SALARY_KEY = NATURAL_KEYS["salaries"]
@@ -73,20 +74,20 @@ def salary_files_load(
     return commit_tables(spark, output_dir, accepted=accepted, quarantine=quarantine)["accepted"]
 
 
-def delivered_salaries(files: DataFrame, memory: VersionedTable | None = None) -> ChangeSet:
-    """Per key, the accepted line that wins among these files and any earlier ones in `memory`."""
+def delivered_salaries(files: DataFrame) -> ChangeSet:
+    """Per key, the accepted line that wins among these files."""
     lines = delivered_lines(files, delivery_declaration())
     accepted = lines.where(F.isnull("reason")).select(*STORED_COLUMNS, *DELIVERY_ORDER)
-    return ChangeSet(accepted, SALARY_KEY, DELIVERY_ORDER, memory)
+    return ChangeSet(accepted, SALARY_KEY, DELIVERY_ORDER)
 
 
 def upsert_salaries(salaries: DataFrame, delivered: ChangeSet) -> DataFrame:
     """Merge `delivered_salaries` into `salaries`, and tell each row's `origin`.
 
     A delivered key replaces all its stored rows ('updated') or is new ('inserted'). All other
-    rows stay as they are, repeats and nulls included ('kept').
+    rows stay as they are, repeats, nulls and their `origin` included.
     """
-    stored = salaries.select(*STORED_COLUMNS)
+    stored = salaries.select(*STORED_COLUMNS, "origin")
     stored_keys = delivered.candidates(stored).select(*SALARY_KEY, F.lit(True).alias("was_stored"))
     origin = F.when(F.count("was_stored") > 0, "updated").otherwise("inserted")
     changed = (
@@ -95,7 +96,7 @@ def upsert_salaries(salaries: DataFrame, delivered: ChangeSet) -> DataFrame:
         .agg(F.max("salary").alias("salary"), origin.alias("origin"))
         .where(F.isnotnull("salary"))
     )
-    return delivered.untouched(stored).withColumn("origin", F.lit("kept")).unionByName(changed)
+    return delivered.untouched(stored).unionByName(changed)
 
 
 def salary_files_upsert(
@@ -103,15 +104,21 @@ def salary_files_upsert(
 ) -> DataFrame:
     """Merge delivered salary lines into the stored salaries; the latest delivery wins.
 
-    The table `salaries` starts as a copy of the source and gets one new version per merge.
-    `winning_lines` remembers each key's latest delivery, so files may be merged in any order.
+    The table `salaries` starts as a copy of the source, with the origin 'kept'. `winning_lines`
+    remembers each key's latest delivery, so files may be merged in any order. Both change in one
+    step, and only in the seasons for which the files bring something new.
     """
-    output_dir = output_dir or new_folder(spark, "salary-upsert")
-    table = VersionedTable(spark, f"{output_dir}/salaries")
-    winners = VersionedTable(spark, f"{output_dir}/winning_lines")
-    stored, delivered = side_by_side(
+    season, folder = F.col("yearid"), output_dir or new_folder(spark, "salary-upsert")
+    tables = TableGroup(spark, folder, salaries=season, winning_lines=season)
+    memory = ChangeMemory(tables, "winning_lines")
+    schema = declared_schema("salaries", STORED_COLUMNS)
+    salaries = conform(read_table(spark, source, "salaries"), schema)
+    delivered, _ = side_by_side(
         spark,
-        lambda: table.read_or_create(read_table(spark, source, "salaries").select(*STORED_COLUMNS)),
-        lambda: delivered_salaries(read_table(spark, source, "salary_files"), winners),
+        lambda: memory.news(delivered_salaries(read_table(spark, source, "salary_files"))),
+        lambda: tables.fill_once("salaries", salaries.withColumn("origin", F.lit("kept"))),
     )
-    return table.commit(upsert_salaries(stored, delivered))
+    merged = upsert_salaries(tables.read("salaries", delivered.seasons), delivered)
+    replaced = Replacement(merged, delivered.seasons)
+    tables.commit({"salaries": replaced, "winning_lines": memory.updated(delivered)})
+    return tables.read("salaries")

@@ -15,9 +15,10 @@ def source_snapshot_by_season(
 ) -> DataFrame:
     """Land the seven statistics tables by season, reload one season, and count what is stored.
 
-    A table is copied whole only the first time. After that, a run reads and replaces just `season`,
-    by default each table's latest, which is still being played. Rows without a season are kept as
-    a season of their own. `output_dir` can then serve as a job's source.
+    A table is copied whole only the first time. After that, a run adds the seasons that are not yet
+    stored and replaces just `season`. By default that is each table's latest, which is still being
+    played, and the one that was when the table was last landed. Rows without a season are kept as a
+    season of their own. `output_dir` can then serve as a job's source.
     """
     output_dir = output_dir or new_folder(spark, "snapshot")
 
@@ -25,9 +26,10 @@ def source_snapshot_by_season(
         rows = read_table(spark, source, name)
         table = SeasonTable(spark, f"{output_dir}/{name}.parquet", rows.schema)
         table.fill_once(rows)
-        reloaded = season if season is not None else rows.agg(F.max("yearid")).first()[0]
-        if reloaded is not None:
-            table.replace(rows.where(F.col("yearid") == reloaded), [reloaded])
+        offered, stored = rows.agg(F.collect_set("yearid")).first()[0], table.seasons()
+        reloaded = [season] if season is not None else sorted(offered)[-1:] + stored[-1:]
+        if due := set(offered).difference(stored).union(reloaded):
+            table.replace(rows.where(F.col("yearid").isin(due)), due)
         return _season_counts(table.read())
 
     counts = run_concurrently(spark, land, STATISTICS_TABLES)

@@ -65,10 +65,6 @@ class VersionedTable:
         """
         return self._commit(frame, self.version() + 1, check)
 
-    def read_or_create(self, first_version: DataFrame) -> DataFrame:
-        """The latest rows, after storing `first_version` if the table has no version yet."""
-        return self.commit(first_version) if self.version() < 0 else self.read()
-
     def read_with(self, rows: DataFrame) -> DataFrame:
         """`rows` together with those of the latest version, if there is one."""
         return rows if self.version() < 0 else rows.unionByName(self.read())

@@ -1,5 +1,6 @@
 """The source tables, and reading them from any kind of source."""
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from scorebook.errors import DeclarationError, ExtractError
 from scorebook.session import run_concurrently
 from scorebook.sinks.parquet_tables import VersionedTable
+from scorebook.sinks.table_group import TableGroup
 from scorebook.sources.database import Database
 
 
@@ -112,11 +114,14 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder, or the latest version of a `VersionedTable`."""
+    """A Parquet file or folder, or the latest state of a `VersionedTable` or a group's table."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        versioned = VersionedTable(spark, path)
+        folder, name = posixpath.split(path.rstrip("/"))
+        group, versioned = TableGroup(spark, folder or "."), VersionedTable(spark, path)
+        if group.has(name):
+            return group.read(name)
         if versioned.version() < 0:
             raise ExtractError(f"No readable table at {path}") from error
         return versioned.read()

@@ -7,19 +7,22 @@ import pytest
 from scorebook.errors import CheckFailedError, ExtractError
 from scorebook.plans.audits.quarantine import pitching_quarantine
 from scorebook.plans.loads import facts
+from scorebook.plans.loads.export import player_sample_extract
 from scorebook.plans.loads.pitching_feed import pitching_feed_merge
 from scorebook.plans.loads.refresh import average_salaries_refresh, top_ten_refresh_changes
 from scorebook.plans.loads.salary_files import salary_files_load, salary_files_upsert
 from scorebook.plans.loads.snapshot import source_snapshot_by_season
 from scorebook.plans.reports.average_salaries import AVERAGE_SALARIES
-from scorebook.sinks.parquet_tables import VersionedTable
+from scorebook.sinks.table_group import TableGroup
+from scorebook.sources.tables import SCHEMAS, STATISTICS_TABLES, read_parquet, read_tables
+from scorebook.sql_definitions import sql_definition
 from tests.season import TABLES, with_more
-from tests.support import assert_rows, data_files
+from tests.support import assert_matches_sql, assert_rows, data_files
 from tests.tables import APRIL, HEADER, changes, rows, salary_files, write_tables
 
 
 def stored(spark, path):
-    return VersionedTable(spark, str(path)).read()
+    return read_parquet(spark, str(path))
 
 
 def test_refused_files_and_lines_are_kept_with_their_text_and_reason(spark, tmp_path):
@@ -103,6 +106,77 @@ def test_older_changes_that_come_in_a_later_merge_undo_nothing(spark, tmp_path):
         assert_rows(salary_files_upsert(spark, source, str(tmp_path)).select("salary"), [(20.0,)])
 
 
+@pytest.mark.parametrize(
+    ("merge", "table"), [(pitching_feed_merge, "pitching"), (salary_files_upsert, "salaries")]
+)
+def test_a_merge_rewrites_only_seasons_with_news_and_all_or_nothing(
+    spark, season_dir, tmp_path, monkeypatch, merge, table
+):
+    def fail_on_the_memory(group, name, *arguments, write=TableGroup._write):
+        if name != table:
+            raise OSError("storage is down")
+        return write(group, name, *arguments)
+
+    feed = changes("change_id op playerid yearid", (1, "U", "new", 2001))
+    files = salary_files(f"{HEADER}\nnew,2001,AAA,30,1")
+    source = write_tables(tmp_path / "source", pitching_feed=feed, salary_files=files)
+    before = set(merge(spark, season_dir, str(tmp_path)).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(TableGroup, "_write", fail_on_the_memory)
+        merge(spark, source, str(tmp_path))
+    assert set(stored(spark, tmp_path / table).inputFiles()) == before
+
+    merged = merge(spark, source, str(tmp_path))
+    after = set(merged.inputFiles())
+    assert merged.where("playerid = 'new'").count() == 1
+    assert before & after and {path.split("/")[-2] for path in before ^ after} == {"part=2001"}
+    assert set(merge(spark, source, str(tmp_path)).inputFiles()) == after
+
+
+def test_the_quarantine_gathers_each_invalid_change_of_a_feed_in_parts_once(spark, tmp_path):
+    for number, ids in enumerate([(1, 2), (3, 2, 3)]):
+        feed = changes("change_id op", *((change_id, "?") for change_id in ids))
+        source = write_tables(tmp_path / f"part-{number}", pitching_feed=feed)
+        pitching_feed_merge(spark, source, str(tmp_path))
+    assert_rows(stored(spark, tmp_path / "quarantine").select("change_id"), [(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize(
+    ("refresh", "report", "table", "column"),
+    [
+        (top_ten_refresh_changes, "Pitching", "pitching_feed", "changed_at"),
+        (average_salaries_refresh, "AverageSalaries", "salary_files", "sent_at"),
+    ],
+)
+def test_refreshing_in_parts_ends_like_one_whole_delivery(
+    spark, sample_dir, tmp_path, refresh, report, table, column
+):
+    tables = read_tables(spark, sample_dir, list(SCHEMAS))
+    early, late = (tables[table].where(f"{column} {sign} '2017-07-01'") for sign in ("<", ">="))
+    refresh(spark, tables, f"{tmp_path}/whole")
+    for order, parts in {"forwards": (early, late), "backwards": (late, early)}.items():
+        for part in parts:
+            refresh(spark, tables | {table: part}, f"{tmp_path}/{order}")
+        expected = stored(spark, tmp_path / "whole" / report).collect()
+        assert_rows(stored(spark, tmp_path / order / report), expected)
+
+
+def test_a_snapshot_that_is_two_seasons_behind_catches_up(spark, sample_dir, tmp_path):
+    tables = read_tables(spark, sample_dir, STATISTICS_TABLES)
+    halfway = "yearid IS NULL OR yearid < 2014 OR (yearid = 2014 AND hash(*) > 0)"
+    earlier = {name: table.where(halfway) for name, table in tables.items()}
+    source_snapshot_by_season(spark, earlier, str(tmp_path))
+    counts = source_snapshot_by_season(spark, sample_dir, str(tmp_path))
+    assert_matches_sql(counts, sample_dir, sql_definition("season_row_counts"))
+
+
+def test_a_sample_can_be_taken_again_into_the_same_folder(spark, season_dir, tmp_path):
+    player_sample_extract(spark, season_dir, str(tmp_path), share=0.5)
+    player_sample_extract(spark, season_dir, str(tmp_path), share=1)
+    expected = AVERAGE_SALARIES.compute(spark, season_dir).collect()
+    assert_rows(AVERAGE_SALARIES.compute(spark, str(tmp_path)), expected)
+
+
 def test_a_salary_refresh_rewrites_only_the_delivered_seasons(spark, season_dir, tmp_path):
     average_salaries_refresh(spark, season_dir, str(tmp_path))
     untouched = data_files(tmp_path / "AverageSalaries" / "Year=2000")

@@ -16,11 +16,18 @@ from scorebook.errors import (
 )
 from scorebook.filesystem import FileSystem
 from scorebook.jvm import SPARK_ERRORS
-from scorebook.sinks import parquet_tables
-from scorebook.sinks.csv_files import read_csv, write_csv_file, write_csv_folder
+from scorebook.sinks import parquet_tables, table_group
+from scorebook.sinks.csv_files import (
+    read_csv,
+    read_csv_as_text,
+    read_csv_file,
+    write_csv_file,
+    write_csv_folder,
+)
 from scorebook.sinks.destinations import Bucket
 from scorebook.sinks.failures import writing_to
 from scorebook.sinks.parquet_tables import SeasonTable, VersionedTable
+from scorebook.sinks.table_group import Replacement, TableGroup
 from tests.support import assert_rows, data_files
 
 TEXTS = "first string, number int, last string"
@@ -56,6 +63,29 @@ def test_one_file_holds_all_partitions_under_one_header(
     assert read_elsewhere == set(AWKWARD) - {None}
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_many_tasks_read_one_file_unless_a_field_holds_a_line_break(spark, tmp_path, line_breaks):
+    texts = [text for text in AWKWARD if line_breaks or text not in ("\n", "\r", "\r\n")]
+    content = [(text, number, text) for number, text in enumerate(texts * 3)]
+    path = write_csv_file(spark.createDataFrame(content, TEXTS), str(tmp_path), "Texts")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    assert_rows(read_csv_file(session, path, TEXTS), content)
+    per_task = read_csv_as_text(session, path).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == len(content)
+    assert (len(per_task) == 1) == line_breaks
+
+
+def test_a_group_removes_only_its_own_outdated_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_group, "KEPT_VERSIONS", 2)
+    TableGroup(spark, str(tmp_path), ids=F.col("id")).fill_once("ids", spark.range(1))
+    group = TableGroup(spark, str(tmp_path), ids=F.col("id"))
+    for rows, emptied in [(3, []), (1, [2]), (1, []), (1, [])]:
+        group.commit({"ids": Replacement(spark.range(rows), emptied)})
+    assert sorted(int(path.name[1:11]) for path in (tmp_path / "ids").iterdir()) == [0, 1, 3, 4]
+    assert_rows(group.read("ids"), [(0,), (1,)])
+
+
 def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, tmp_path):
     write_csv_file(spark.range(1), f"{tmp_path}/output", "Numbers")
     with pytest.raises(WriteError, match="output/Numbers"):
@@ -109,11 +139,11 @@ def test_a_versioned_table_is_computed_from_itself(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(ExtractError):
         table.read()
-    table.read_or_create(spark.range(2))
+    table.commit(spark.range(2))
     table.commit(table.read().withColumn("id", F.col("id") + 10))
     reopened = VersionedTable(spark, str(tmp_path))
     assert reopened.version() == 1
-    assert_rows(reopened.read_or_create(spark.range(5)), [(10,), (11,)])
+    assert_rows(reopened.read(), [(10,), (11,)])
 
 
 def test_no_failed_refused_or_killed_write_is_ever_seen(spark, tmp_path):
