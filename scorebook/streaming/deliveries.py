@@ -18,6 +18,7 @@ from scorebook.plans.loads.salary_files import (
 from scorebook.sources.tables import Source
 from scorebook.streaming.job import StreamingJob
 from scorebook.streaming.replay import replay
+from scorebook.workspace import materialize, temporary_workspace
 
 # A change is late if it reaches the log more than this long after it was made.
 ALLOWED_DELAY = timedelta(hours=24)
@@ -39,8 +40,9 @@ def change_faults() -> dict[str, Column]:
 class FeedDailyChecks(StreamingJob):
     """Keeps the table `daily_checks` current, with one row per day on which changes were made.
 
-    `deliveries` counts every row; the other counts take each change once. The state holds every
-    change id seen, since a change can be delivered again at any time.
+    `deliveries` counts every row; the other counts take each change once. The one state store holds
+    every change id seen, since a change can be delivered again at any time, and under a null id
+    each day's deliveries. A batch passes on only the entries that it touches.
     """
 
     inputs = {"pitching_feed": ("change_id", "changed_at", "logged_at", "op", *STINT_KEY, *FIGURES)}
@@ -48,26 +50,37 @@ class FeedDailyChecks(StreamingJob):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         faults = change_faults()
         checked = feed.withColumns({"change_day": F.col("changed_at").cast("date"), **faults})
-        # Repeats are first dropped per reading task, so a flood of one change stays spread out.
-        changes = (
-            checked.select("change_id", "change_day", *faults)
-            .withColumn("reader", F.spark_partition_id())
-            .dropDuplicates(["change_id", "reader"])
-            .dropDuplicates(["change_id"])
-            .withColumn("changes", F.lit(True))
+        # In a stream, the current time is that of the batch, and stays so if the batch runs again.
+        touched = (
+            checked.withColumn("change_id", F.explode(F.array("change_id", F.lit(None))))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("change_day", "change_id")
+            .agg(
+                F.count("*").alias("deliveries"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                *(F.bool_or(name).alias(name) for name in faults),
+            )
         )
-        days = (
-            stack(checked.select("change_day", F.lit(True).alias("deliveries")), changes)
-            .groupBy("change_day")
-            .agg(*(F.count_if(name).alias(name) for name in ("deliveries", "changes", *faults)))
-        )
-        return {"days": days.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        return {"changes": touched.writeStream.outputMode("update").foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
         return self.output_table("daily_checks").read()
 
-    def _publish(self, days: DataFrame, _batch_id: int) -> None:
-        self.output_table("daily_checks").commit(days)
+    def _add_batch(self, touched: DataFrame, batch_id: int) -> None:
+        is_new = F.col("is_new") & filled("change_id")
+        counted = {"changes": is_new, **{name: is_new & F.col(name) for name in change_faults()}}
+        # A day's running total is the greatest of all its counts of deliveries.
+        deliveries = F.max("deliveries").alias("deliveries")
+
+        def add_up(days: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in counted)
+            return days.groupBy("change_day").agg(deliveries, *sums)
+
+        counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+        with temporary_workspace(self.spark):
+            # Even a batch that has been added before must be read, or its state is not saved.
+            added = materialize(touched.groupBy("change_day").agg(deliveries, *counts))
+            self.output_table("daily_checks").add_batch(added, batch_id, add_up)
 
 
 class SalaryFilesIngest(StreamingJob):

@@ -1,11 +1,13 @@
 """Running average ERA per season, over new pitching rows or over the change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scorebook.plans.loads.pitching_feed import CHANGE_ORDER, STINT_KEY, UPSERT, deciding_changes
+from scorebook.operators.changes import ChangeMemory
+from scorebook.plans.loads.pitching_feed import CHANGE_ORDER, STINT_KEY, UPSERT, stint_changes
 from scorebook.sinks.csv_files import read_csv, write_csv_file
+from scorebook.sinks.table_group import Replacement
 from scorebook.sources.tables import Source
 from scorebook.streaming.job import StreamingJob
 from scorebook.streaming.replay import replay
@@ -33,27 +35,36 @@ class YearlyEra(StreamingJob):
 class CorrectedYearlyEra(StreamingJob):
     """Keeps the CSV file `CorrectedYearlyEra` current while stints are replaced and deleted.
 
-    The state is the deciding change of each stint. Deletions stay in it, so that an older change
-    can't revive a stint. Only a batch's changes are shuffled; the state is summed where it lies.
+    The table `stints` holds the deciding change of each stint. Deletions stay in it, so that an
+    older change can't revive a stint. A batch sums up only the seasons in which it changes one.
     """
 
     inputs = {"pitching_feed": (*STINT_KEY, *CHANGE_ORDER, "op", "era")}
     file_name = "CorrectedYearlyEra"
 
+    def divisions(self) -> dict[str, Column]:
+        return {"stints": F.col("yearid"), "seasons": F.col("yearid")}
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        stints = deciding_changes(feed)
-        return {"stints": stints.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        return {"seasons": feed.writeStream.foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
         path = f"{self.output_dir}/{self.file_name}"
         return read_csv(self.spark, path, "yearid int, stints bigint, avg_era double")
 
-    def _publish(self, stints: DataFrame, _batch_id: int) -> None:
+    def changes(self, batch: DataFrame) -> dict[str, Replacement]:
+        memory = ChangeMemory(self.divided_tables, "stints")
+        stints = memory.updated(memory.news(stint_changes(batch)))
         seasons = (
-            stints.where(F.col("op") == UPSERT)
+            stints.rows.where(F.col("op") == UPSERT)
             .groupBy("yearid")
             .agg(F.count("*").alias("stints"), F.avg("era").alias("avg_era"))
         )
+        return {"stints": stints, "seasons": Replacement(seasons, stints.parts)}
+
+    def _publish(self, feed: DataFrame, batch_id: int) -> None:
+        self.commit_batch(feed, batch_id)
+        seasons = self.divided_tables.read("seasons")
         write_csv_file(seasons, self.output_dir, self.file_name, order=["yearid"])
 
 

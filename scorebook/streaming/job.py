@@ -2,16 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from scorebook.errors import ExtractError
 from scorebook.filesystem import FileSystem
 from scorebook.sinks.parquet_tables import VersionedTable
+from scorebook.sinks.table_group import Replacement, TableGroup
 from scorebook.sources.tables import declared_schema
+from scorebook.workspace import temporary_workspace
 
 SOURCE_OPTIONS = {
     "recursiveFileLookup": True,
@@ -76,6 +79,25 @@ class StreamingJob(ABC):
             self._tables[name] = VersionedTable(self.spark, f"{self.output_dir}/{name}")
         return self._tables[name]
 
+    def divisions(self) -> dict[str, Column]:
+        """The tables of `divided_tables`, each with the season that divides it."""
+        return {}
+
+    @cached_property
+    def divided_tables(self) -> TableGroup:
+        """The tables that grow with the input, of which a batch touches only its own seasons."""
+        return TableGroup(self.spark, self.output_dir, **self.divisions())
+
+    def changes(self, batch: DataFrame) -> dict[str, Replacement]:
+        """What a batch changes in `divided_tables`."""
+        return {}
+
+    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch's `changes` in one step, unless an earlier run of the batch has."""
+        if not self.divided_tables.has_batch(batch_id):
+            with temporary_workspace(self.spark):
+                self.divided_tables.commit(self.changes(batch), batch_id)
+
     def appender(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append to a Parquet table. Spark logs its files, so a repeated batch doubles nothing."""
         return rows.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}")

@@ -1,11 +1,13 @@
 """Three of the reports, kept current from streams by the same rules as in the batch run."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scorebook.operators.grouping import stack_labelled
 from scorebook.plans.reports.average_salaries import (
     AVERAGE_SALARIES,
     averages_from_totals,
@@ -19,6 +21,7 @@ from scorebook.plans.reports.first_last_place import as_report, first_places, la
 from scorebook.plans.reports.top_ten_pitchers import best_pitchers, pitcher_figures, team_totals
 from scorebook.quality.declarations import load_declaration
 from scorebook.sinks.csv_files import read_csv, write_csv_file
+from scorebook.sinks.table_group import Replacement
 from scorebook.sources.extracts import (
     APPEARANCES,
     POSTSEASON_RECORDS,
@@ -29,15 +32,15 @@ from scorebook.sources.extracts import (
 from scorebook.sources.tables import PLAYER_SEASON, Source
 from scorebook.streaming.job import StreamingJob
 from scorebook.streaming.replay import replay
-from scorebook.workspace import store, temporary_workspace
+from scorebook.workspace import materialize, store, temporary_workspace
 
 
 class AverageSalaries(StreamingJob):
     """Keeps the CSV file `AverageSalaries` current as salaries arrive; appearances are at rest.
 
     The table `roles` is worked out from the appearances in `source` at the first start. A batch is
-    reduced to one row per player and season before it meets them, which a stream-static join could
-    not do, and what it contributes is added to the table `totals`.
+    reduced to one row per player and season before it meets the roles of just its seasons, which a
+    stream-static join could not do, and what it contributes is added to the table `totals`.
     """
 
     inputs = {SALARIES.table: SALARIES.columns}
@@ -46,77 +49,93 @@ class AverageSalaries(StreamingJob):
         super().__init__(spark, inbox, output_dir)
         self._source = source
 
+    def divisions(self) -> dict[str, Column]:
+        return {"roles": F.col("yearid")}
+
     def writers(self, salaries: DataFrame) -> dict[str, DataStreamWriter]:
         appearances = APPEARANCES.read(self.spark, self._source)
         counted = role_rows(appearances).groupBy(*PLAYER_SEASON).agg(*role_counts())
-        add_batch = partial(self._add_batch, self.output_table("roles").read_or_create(counted))
-        return {"totals": salary_rows(salaries).writeStream.foreachBatch(add_batch)}
+        self.divided_tables.fill_once("roles", counted)
+        return {"totals": salary_rows(salaries).writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
         name = AVERAGE_SALARIES.name
         return read_csv(self.spark, f"{self.output_dir}/{name}", load_declaration(name).schema)
 
-    def _add_batch(self, roles: DataFrame, salaries: DataFrame, batch_id: int) -> None:
+    def _add_batch(self, salaries: DataFrame, batch_id: int) -> None:
         with temporary_workspace(self.spark):
             # A small batch is sent to the roles, which are then not shuffled for it.
-            paid = store(salaries.groupBy(*PLAYER_SEASON).agg(*salary_totals()))
+            per_player = salaries.groupBy(*PLAYER_SEASON).agg(*salary_totals())
+            paid = store(per_player, seasons=F.collect_set("yearid"))
+            roles = self.divided_tables.read("roles", paid.measured["seasons"])
             added = season_totals(roles.join(paid.broadcast_if_small(), list(PLAYER_SEASON)))
-            totals = self.output_table("totals").add_batch(added, batch_id, _sum_per_season)
+            totals = self.output_table("totals").add_batch(added, batch_id, _add_up)
         report = averages_from_totals(totals)
         write_csv_file(report, self.output_dir, AVERAGE_SALARIES.name, AVERAGE_SALARIES.order)
 
 
-def _sum_per_season(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in totals.columns if name != "yearid")
-    return totals.groupBy("yearid").agg(*sums)
+def _add_up(totals: DataFrame, key: Sequence[str] = ("yearid",)) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in totals.columns if name not in key)
+    return totals.groupBy(*key).agg(*sums)
 
 
 class TopTenPitchers(StreamingJob):
     """Keeps the table `top_ten` current from the regular-season and post-season streams.
 
-    Both streams add to one row of totals per player, season and team. That needs less state than a
-    stream-stream join, and the order of arrival can't matter. As a pitcher who was pushed out can
-    return, every batch ranks all who reached the post-season.
+    Both streams add to the table `totals`, with one row per player, season and team. That is less
+    than a stream-stream join would keep, and the order of arrival can't matter. As a pitcher who
+    was pushed out can return, a batch ranks all contenders of the seasons that it touches.
     """
 
     inputs = {extract.table: extract.columns for extract in (REGULAR_RECORDS, POSTSEASON_RECORDS)}
 
+    def divisions(self) -> dict[str, Column]:
+        return {"totals": F.col("yearid"), "top_ten": F.col("yearid")}
+
     def writers(self, regular: DataFrame, post: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = team_totals(REGULAR_RECORDS.take_from(regular), POSTSEASON_RECORDS.take_from(post))
-        return {"totals": totals.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        regular, post = REGULAR_RECORDS.take_from(regular), POSTSEASON_RECORDS.take_from(post)
+        records = stack_labelled("phase", {"regular": regular, "post": post})
+        return {"top_ten": records.writeStream.foreachBatch(self.commit_batch)}
 
     def result(self) -> DataFrame:
-        return self.output_table("top_ten").read()
+        return self.divided_tables.read("top_ten")
 
-    def _publish(self, totals: DataFrame, _batch_id: int) -> None:
-        best = best_pitchers(pitcher_figures(totals))
+    def changes(self, batch: DataFrame) -> dict[str, Replacement]:
+        added = team_totals(batch.where("phase = 'regular'"), batch.where("phase = 'post'"))
+        rows, seasons = self.divided_tables.with_stored("totals", materialize(added))
+        totals = materialize(_add_up(rows, [*PLAYER_SEASON, "teamid"]))
         columns = ("yearid", "place", "playerid", "regular_era", "regular_win_loss")
-        self.output_table("top_ten").commit(best.select(*columns))
+        best = best_pitchers(pitcher_figures(totals)).select(*columns)
+        return {"totals": Replacement(totals, seasons), "top_ten": Replacement(best, seasons)}
 
 
 class FirstLastPlace(StreamingJob):
-    """Keeps the Rankings report current in two tables, as standings arrive.
+    """Keeps the table `Rankings` current as standings arrive.
 
-    A first place is final, so `first_places` is only appended to. A last place is withdrawn when a
-    lower finish arrives, so `last_places` gets a new version from its last one and the batch.
+    A last place is withdrawn when a lower finish arrives, and never returns. So only the rows that
+    are now first or last are kept, in `standings`, to be held against later batches.
     """
 
     inputs = {RANKED_TEAMS.table: RANKED_TEAMS.columns}
 
+    def divisions(self) -> dict[str, Column]:
+        return {"standings": F.col("yearid"), "Rankings": F.col("Year")}
+
     def writers(self, teams: DataFrame) -> dict[str, DataStreamWriter]:
         ranked = RANKED_TEAMS.take_from(teams)
-        return {
-            "first_places": self.appender(first_places(ranked), "first_places"),
-            "last_places": ranked.writeStream.foreachBatch(self._update_last_places),
-        }
+        return {"rankings": ranked.writeStream.foreachBatch(self.commit_batch)}
 
     def result(self) -> DataFrame:
-        last = self.output_table("last_places").read()
-        return as_report(self.appended("first_places", last.schema), last)
+        return self.divided_tables.read("Rankings")
 
-    def _update_last_places(self, teams: DataFrame, batch_id: int) -> None:
-        with temporary_workspace(self.spark):
-            self.output_table("last_places").add_batch(teams, batch_id, last_places)
+    def changes(self, batch: DataFrame) -> dict[str, Replacement]:
+        teams, seasons = self.divided_tables.with_stored("standings", batch)
+        first, last = first_places(teams), last_places(teams)
+        either = first.unionByName(last.where(F.col("team_rank") != 1))
+        return {
+            "standings": Replacement(either, seasons),
+            "Rankings": Replacement(as_report(first, last), seasons),
+        }
 
 
 def stream_average_salaries(

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorebook.errors import ConfigurationError
+from scorebook.filesystem import FileSystem
+from scorebook.sources.tables import read_parquet
 from scorebook.streaming.deliveries import FeedDailyChecks, SalaryFilesIngest
 from scorebook.streaming.era import CorrectedYearlyEra, YearlyEra, stream_yearly_era
 from scorebook.streaming.job import StreamingJob
@@ -124,6 +126,7 @@ def test_a_change_is_checked_once_however_late_it_is_delivered_again(spark, fold
     deliver(job, pitching_feed=faulty * 2 + changes(columns, (2, a_day_later, "U")))
     a_year_later = changes("change_id changed_at op stint", (3, APRIL + timedelta(365), "D", None))
     deliver(job, pitching_feed=a_year_later)
+    forget_last_commit(job)
     assert_rows(
         deliver(job, pitching_feed=faulty),
         [(date(2017, 4, 1), 4, 2, 0, 1, 1, 1), (date(2018, 4, 1), 1, 1, 1, 0, 0, 0)],
@@ -142,12 +145,43 @@ def test_an_ingest_batch_that_runs_twice_doubles_neither_output(spark, folders):
     assert_rows(reasons, [("bob,20", "field_count"), *under_wrong_header])
 
 
-def test_when_one_query_fails_the_others_are_stopped(spark, folders, monkeypatch):
-    def fail(*_arguments):
-        raise OSError("storage is down")
+def fail(*_arguments):
+    raise OSError("storage is down")
+
+
+def test_a_failed_batch_leaves_the_stored_rankings_whole(spark, folders, monkeypatch):
+    job, columns = FirstLastPlace(spark, *folders), "teamid yearid team_rank ab"
+    first, later = [("A", 2000, 1, 10), ("B", 2000, 2, 20)], [("C", 2000, 1, 5), ("D", 2000, 3, 7)]
+    deliver(job, teams=rows(columns, *first))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FileSystem, "move", fail)
+        deliver(job, teams=rows(columns, *later))
+    stored = read_parquet(spark, f"{job.output_dir}/Rankings")
+    assert stored.columns == ["Team_ID", "Year", "Rank", "At_Bats"]
+    assert_rows(stored, first)
+    assert_rows(deliver(job), [first[0], *later])
+
+
+def test_a_batch_of_one_season_reads_no_other(spark, folders):
+    def deliver_both(*years: int):
+        stints = rows("yearid teamid w l playerid era", *((y, "T", 1, 1, "a", 2.0) for y in years))
+        return deliver(job, pitching=stints, pitching_post=stints)
+
+    job = TopTenPitchers(spark, *folders)
+    deliver_both(2000, 2001)
+    (other_season,) = Path(job.output_dir).glob("totals/*/part=2000/*.parquet")
+    # This damage is made up for the test: any read of the file would fail.
+    other_season.write_text("no Parquet")
+    assert_rows(deliver_both(2001), [(year, 1, "a", 2.0, 0.5) for year in (2000, 2001)])
+
+
+def test_when_one_query_fails_the_others_are_stopped(spark, folders):
+    class HalfBroken(FirstLastPlace):
+        def writers(self, teams):
+            broken = teams.writeStream.foreachBatch(fail)
+            return {"sound": self.appender(teams, "all"), "broken": broken}
 
-    monkeypatch.setattr(FirstLastPlace, "_update_last_places", fail)
-    job = FirstLastPlace(spark, *folders)
+    job = HalfBroken(spark, *folders)
     drop_in_inbox(job, "teams", rows("team_rank ab", (1, 1)))
     with pytest.raises(StreamingQueryException, match="storage is down"):
         job.run("1 second")
