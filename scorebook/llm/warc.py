@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.frames import digest, store_step
+from scorebook.operators.grouping import stack
 from scorebook.operators.joins import balanced_join
 from scorebook.operators.ranking import with_running_total
 
@@ -135,7 +136,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     # Bodies take no part in the search, and each different one is shuffled once.
     bodies = records.where(is_response).select(digest(F.col("payload")), "payload")
     bodies = bodies.toDF("payload_digest", "payload").dropDuplicates(["payload_digest"])
-    return balanced_join(revisits, bodies, ["payload_digest"], "left").drop("payload_digest")
+    filled = balanced_join(revisits.where(is_resolved), bodies, ["payload_digest"], "left")
+    return stack(filled, revisits.where(~is_resolved)).drop("payload_digest")
 
 
 def _with_latest_response(heads: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def _with_latest_response(heads: DataFrame) -> DataFrame:
 
 
 def _outcome() -> Column:
-    own, stored = (F.array_join(name, "\r\n") for name in ("http_headers", "response.http_headers"))
+    own, stored = _as_head(F.col("http_headers")), _as_head(F.col("response.http_headers"))
     tag, stored_tag = _field(own, "ETag"), _field(stored, "ETag")
     # A weak tag also vouches for a response with the same strong tag, but not the other way round.
     tags_agree = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
@@ -176,7 +178,7 @@ def _merge_headers(stored: Column, offered: Column) -> Column:
     def name(line: Column) -> Column:
         return F.lower(F.trim(F.substring_index(line, ":", 1)))
 
-    connection = F.lower(_field(F.array_join(offered, "\r\n"), "Connection"))
+    connection = F.lower(_field(_as_head(offered), "Connection"))
     per_connection = F.split(F.coalesce(connection, F.lit("")), r"\s*,\s*")
     permitted = F.array_except(
         F.transform(offered, name), F.concat(F.lit(list(PROTECTED_HEADERS)), per_connection)
@@ -190,7 +192,11 @@ def _merge_headers(stored: Column, offered: Column) -> Column:
     return F.transform(F.array(F.array_compact(permitted)), updated)[0]
 
 
+def _as_head(lines: Column) -> Column:
+    return F.concat_ws("\r\n", F.lit(""), lines)
+
+
 def _field(head: Column, name: str) -> Column:
-    """The value of the first header line called `name`, or null."""
-    pattern = rf"(?i)(?:\A|\n){name}:[ \t]*([^\r\n]*[^\s])"
+    """The value of the first field `name` below the opening line of `head`, or null."""
+    pattern = rf"\n(?i){name}:[ \t]*([^\r\n]*[^\s])"
     return F.get(F.regexp_extract_all(head, F.lit(pattern)), 0)
