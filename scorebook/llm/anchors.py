@@ -1,6 +1,6 @@
 """Anchors, which decide the task in which each suffix of a corpus is sorted.
 
-A window is a string of the least repeat length. Its anchor is the substring of half that length with
+A window is a string of the least repeat length. Its anchor is the half-length substring with
 the least hash (a minimizer). Equal windows have equal anchors, so all suffixes that share a window
 can be compared in the bucket of its anchor. Neighbouring windows mostly share their anchor, so
 their suffixes travel together, as one segment of the text.

@@ -43,7 +43,7 @@ def replace_personal_data(
 
     Replaced are names, email addresses, phone, card, account and social security numbers, IPv4
     addresses, and access keys and passwords. Different values get different surrogates, and none
-    gets a value that the corpus really holds, except that given names trade places among their kind.
+    gets a value that the corpus really holds, except that given names only trade places.
 
     Texts are searched whole. One without a mention, like a null or empty one, stays as it is. Ids
     play no part, and equal texts are rewritten alike.

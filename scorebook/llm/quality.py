@@ -39,7 +39,7 @@ DECIMALS = 3
 
 @dataclass(frozen=True)
 class Guarantee:
-    """With `confidence`, in no `stratum` do the rules reject over `max_false_rejection` of the good.
+    """With `confidence`, no `stratum` loses over `max_false_rejection` of its good documents.
 
     This is about good documents that pass the base rules, and takes the different labelled texts
     for a random sample of their stratum.

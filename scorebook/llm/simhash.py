@@ -149,7 +149,7 @@ class ItemIndex:
         return pa.array(matches, pa.list_(_MATCH_FIELDS))
 
     def _candidates(self, words: Words) -> np.ndarray:
-        """Sorted rows of text, item, Hamming distance and the word at which the item would begin."""
+        """Sorted rows of text, item, Hamming distance and the word where the item would begin."""
         found = []
         for size, prints in window_fingerprints(words.hashes, list(self._rungs)).items():
             index, items, shifts = self._rungs[size]

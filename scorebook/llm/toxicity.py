@@ -159,7 +159,8 @@ def _fit(start: Lexicon, sample: pa.Table, penalty: float = 0.02, sparsity: floa
 
 def _scored(documents: DataFrame, lexicon: Lexicon) -> Column:
     result_type = "score double, terms array<string>"
-    return text_function(documents.sparkSession, partial(_score, lexicon), result_type)(whole_text())
+    score = text_function(documents.sparkSession, partial(_score, lexicon), result_type)
+    return score(whole_text())
 
 
 def _score(lexicon: Lexicon, texts: pa.Array) -> pa.Array:

@@ -29,8 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     `rules` has the columns of `RULE_SCHEMA`. Of the rules that match, the highest priority decides,
     then the longest pattern, then the last verdict in the alphabet, so "block" before "allow". If
-    none matches, `pattern` is null and the verdict is `default`. A rule without a pattern or verdict
-    is ignored; a null priority is 0, and a null `match_case` false.
+    none matches, `pattern` is null and the verdict is `default`. A rule without a pattern or
+    verdict is ignored; a null priority is 0, and a null `match_case` false.
 
     The host lies between the first `://` and the next `/`, `?` or `#`, with A-Z in lower case. A
     null URL, or one without `://`, has an empty host and path. Each row is judged on its own.

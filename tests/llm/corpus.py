@@ -48,5 +48,5 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *extra_columns: str) -> DataFrame:
     """Rows of id and text. Each of `extra_columns` holds its own name."""
-    schema = ", ".join(["doc_id long, text string", *(f"`{name}` string" for name in extra_columns)])
+    schema = "doc_id long, text string" + "".join(f", `{name}` string" for name in extra_columns)
     return spark.createDataFrame([(*row, *extra_columns) for row in rows], schema).coalesce(3)

@@ -44,7 +44,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
 def test_items_of_every_length_are_found_in_several_passes(large_spark, monkeypatch):
     monkeypatch.setattr(decontamination, "WORDS_PER_PASS", 4000)
     benchmark = [(length, prose(length, length)) for length in (*range(5, 70), 300, 7000)]
-    texts = [f"one two “{text.replace(' ', ', ').replace('a', 'A')}” three" for _, text in benchmark]
+    texts = [f"so it “{text.replace(' ', ', ').replace('a', 'A')}” three" for _, text in benchmark]
     found = items_found(large_spark, texts, benchmark)
     assert [[match.item_id for match in each] for each in found] == [[at] for at, _ in benchmark]
     assert found[20] == [(25, 2, 1.0)]
@@ -70,7 +70,7 @@ def test_odd_rows_odd_items_and_empty_tables(spark):
     listed = [(1, None), (2, ""), (3, "one"), (None, prose(9011, 30)), *[(4, prose(9008, 20))] * 2]
     frame, benchmark = documents(spark, odd_rows(), "matches", "_matches"), items(spark, listed)
     found = find_contamination(frame, benchmark).where("contaminated")
-    assert_rows(found.select("doc_id", "matches.item_id"), [(9008, [4]), (9008, [4]), (None, [None])])
+    assert_rows(found.select("doc_id", "matches.item_id"), [(9008, [4])] * 2 + [(None, [None])])
     kept = drop_contaminated(frame, benchmark).select("matches", "_matches")
     assert_rows(kept, [("matches", "_matches")] * (len(odd_rows()) - 3))
     assert drop_contaminated(frame, benchmark.limit(0)).count() == len(odd_rows())

@@ -51,7 +51,8 @@ def test_collisions_are_binomial_in_the_similarity():
         one, other = (shingle_set(text, 3) for text in pair)
         rate = len(one & other) / len(one | other)
         signatures = STRICT.sketch(pa.record_batch({"text": pair}))["signature"].to_pylist()
-        deviations.append((np.equal(*signatures).sum() - 128 * rate) / (128 * rate * (1 - rate)) ** 0.5)
+        collisions = np.equal(*signatures).sum()
+        deviations.append((collisions - 128 * rate) / (128 * rate * (1 - rate)) ** 0.5)
     assert abs(np.mean(deviations)) < 0.2 and 0.85 < np.std(deviations) < 1.15
 
 

@@ -46,12 +46,13 @@ def test_odd_rows_and_a_flood_of_copies_are_packed_exactly(large_spark):
         rebuilt[-1][2].extend(np.frombuffer(piece.ids, "<u4").tolist())
     encoded = [(doc_id, [*ids_of(text, BYTES), 70_000]) for doc_id, text in rows]
     assert_rows(rebuilt, [(doc_id, len(ids), ids) for doc_id, ids in encoded])
-    assert pieces.selectExpr("spark_partition_id()", "doc_id").distinct().where("doc_id = 7").count() > 2
+    assert pieces.where("doc_id = 7").selectExpr("spark_partition_id()").distinct().count() > 2
 
     sequences = assemble_sequences(pieces, 5, 100).orderBy("sequence_id").collect()
     stream = b"".join(piece.ids for piece in ordered)
     assert {len(row.ids) for row in sequences} == {400}
-    assert b"".join(row.ids for row in sequences) == stream + b"\5\0\0\0" * (-len(stream) % 400 // 4)
+    padding = b"\5\0\0\0" * (-len(stream) % 400 // 4)
+    assert b"".join(row.ids for row in sequences) == stream + padding
 
 
 def test_documents_on_one_topic_become_neighbours(spark):

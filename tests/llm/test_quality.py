@@ -38,7 +38,11 @@ def fails_base(text):
 
 def labelled(spark, first_id, sizes):
     """Good "code" has as many symbols as bad "prose"; in "mixed", good and bad overlap widely."""
-    symbols = {"prose": [(20, 30), (0, 3)], "code": [(80, 99), (20, 30)], "mixed": [(9, 60), (0, 30)]}
+    symbols = {
+        "prose": [(20, 30), (0, 3)],
+        "code": [(80, 99), (20, 30)],
+        "mixed": [(9, 60), (0, 30)],
+    }
     chance, rows = random.Random(first_id), []
     for stratum, size in sizes.items():
         for doc_id in range(first_id + len(rows), first_id + len(rows) + size):
@@ -85,7 +89,9 @@ def test_odd_rows_odd_labels_and_empty_tables(spark):
     marks = [(9008, 1), (9008, 0), (None, 1), (9009, None), (9001, 0)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
     judged = apply_cutoffs(frame, calibrate(frame, labels))
-    expected = [(at, *plain_counts(text), not fails_base(text), "scores") for at, text in odd_rows()]
+    expected = [
+        (doc_id, *plain_counts(text), not fails_base(text), "scores") for doc_id, text in odd_rows()
+    ]
     assert_rows(judged.select("doc_id", *COUNTS, "kept", "scores"), expected)
     assert apply_cutoffs(frame.limit(0), calibrate(frame.limit(0), labels.limit(0))).collect() == []
 

@@ -104,7 +104,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (1, long), (2, edited(long, 2, 9)), (3, "la " * 50_000), (4, "z" * 201)]
     result = find_repeats(documents(spark, rows, "digest", "_cuts", "n_spans", "a.b")).remove()
     found = result.collect()
-    assert_rows([[row[name] for name in COUNTS] for row in found], removed_by_brute_force(rows, 200))
+    counts = [[row[name] for name in COUNTS] for row in found]
+    assert_rows(counts, removed_by_brute_force(rows, 200))
     assert {(row.digest, row["_cuts"], row["a.b"]) for row in found} == {("digest", "_cuts", "a.b")}
     texts = {row.doc_id: row.text for row in found}
     assert (texts[9001], texts[9004], texts[9008]) == (None, "one", "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.llm.lexicon import LENGTH_PRIOR, SATURATION, Lexicon
 from scorebook.llm.queries import is_held_out, toxicity_scores
 from scorebook.llm.toxicity import STARTING_LEXICON, drop_toxic, learn_lexicon, score_toxicity
+from scorebook.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
 
@@ -20,7 +21,8 @@ def score(text, lexicon=LEXICON):
 
 @pytest.mark.parametrize(
     "word",
-    ["IDIOT!", "1d10t", "іdіоt", "ídîöt", "id\u200biot", "ｉｄｉｏｔ", "10$3r", "a$$", "Shut, up", "dimwits"],
+    ["IDIOT!", "1d10t", "іdіоt", "ídîöt", "id\u200biot", "ｉｄｉｏｔ"]
+    + ["10$3r", "a$$", "Shut, up", "dimwits"],
 )
 def test_disguises_are_undone(word):
     assert score(f"oh, {word} there") > 0.5
@@ -53,7 +55,8 @@ def test_the_automaton_counts_what_a_plain_search_does(words):
 def test_unknown_insults_are_learned_from_odd_labels(spark):
     insults = ["grobnak", "grobnaks", "vurpel", "snarfle"]
     rows = [(at, prose(at, 80) + f" {insults[at % 4]}" * 2 * (at % 5 == 0)) for at in range(400)]
-    marks = [(at, int(at % 5 == 0)) for at in range(400)] + [(0, 0), (None, 1), (1, None), (9001, 0)]
+    marks = [(at, int(at % 5 == 0)) for at in range(400)]
+    marks += [(0, 0), (None, 1), (1, None), (9001, 0)]
     frame = documents(spark, [*rows, *odd_rows()], "toxic")
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     lexicon = learn_lexicon(frame, labels, max_labelled=300)
@@ -76,13 +79,13 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
     folder = data_root / "sf0.1"
-    scored = toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    scored = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     rates = dict(scored.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
     assert rates[1] > 0.85 and rates[0] < 0.01
 
 
 def test_held_out_labels_change_no_score(spark, sample_dir):
-    texts, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    texts, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.abs(F.col("toxic") - is_held_out().cast("int")))
     expected = toxicity_scores(spark, {"documents": texts, "labels": labels}).collect()
     assert_rows(toxicity_scores(spark, {"documents": texts, "labels": flipped}), expected)

@@ -84,11 +84,12 @@ def test_a_rule_is_filed_under_its_rarest_token(spark):
 
 
 def test_odd_rules_long_urls_repeated_rows_and_empty_tables(spark):
-    listed = [(None, "block", 9, True), ("a", None, 9, True), *[("a*a*a*a*b", "block", 0, True)] * 2]
-    rules = spark.createDataFrame([*listed, ("a*a*a*a*b", "allow", 0, True)], RULE_SCHEMA)
+    listed = [(None, "block", 9, True), ("a", None, 9, True)]
+    listed += [("a*a*a*a*b", verdict, 0, True) for verdict in ("block", "block", "allow")]
+    rules = spark.createDataFrame(listed, RULE_SCHEMA)
     long = "http://h/" + "a" * 200_000
     rows = [(url, "x", "y", "z") for url in (long, long + "b", long + "b")]
-    pages = spark.createDataFrame(rows, "url string, token string, _decision string, verdict string")
+    pages = spark.createDataFrame(rows, ["url", "token", "_decision", "verdict"])
     judged = judge_urls(pages, rules).select("token", "_decision", "verdict")
     assert_rows(judged, [("x", "y", verdict) for verdict in ("allow", "block", "block")])
     assert_rows(judge_urls(pages, rules.limit(0)).select("verdict"), [("allow",)] * 3)

@@ -28,7 +28,8 @@ def response(name, url, minute, *headers, body=b"body", status=200, extra=()):
 
 
 def revisit(name, url, minute, *headers, profile="server-not-modified"):
-    return record("revisit", name, url, minute, ["HTTP/1.1 304 X", *headers], b"", [PROFILES + profile])
+    http = ["HTTP/1.1 304 X", *headers]
+    return record("revisit", name, url, minute, http, b"", [PROFILES + profile])
 
 
 def resolve(spark, records):
@@ -94,7 +95,8 @@ def test_only_permitted_headers_are_updated(spark):
     offered = ['ETag: "1"', "vary: C,\r\n D", "Link: 1", "Link: 2", "Content-Length: 0"]
     offered += ["Connection: close, x-hop", "X-Hop: 2"]
     url = "http://a.example/"
-    (row,) = resolve(spark, [response("r", url, 1, *stored), revisit("v", url, 2, *offered)]).collect()
+    records = [response("r", url, 1, *stored), revisit("v", url, 2, *offered)]
+    (row,) = resolve(spark, records).collect()
     kept = ["Content-Length: 4", "Server: old", "X-Hop: 1"]
     assert row.http_headers == [*kept, 'ETag: "1"', "vary: C, D", "Link: 1", "Link: 2"]
 
