@@ -77,7 +77,7 @@ class RepeatIndex:
         )
         found = scanned.unionByName(self._across_buckets()).unionByName(self._copied_texts())
         holders = self.documents.select("doc_id", digest(_text_bytes()).alias("digest"))
-        placed = found.join(self.texts.select("text_id", "digest"), "text_id")
+        placed = found.distinct().join(self.texts.select("text_id", "digest"), "text_id")
         return placed.join(holders, "digest").select(*described, "doc_id", "start")
 
     def remove(self) -> DataFrame:
