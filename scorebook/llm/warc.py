@@ -32,7 +32,7 @@ PROTECTED_HEADERS = (
 )
 
 # Query parameters that only say where a visitor came from.
-TRACKING_PARAMETERS = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)(=|$)"
+TRACKING_PARAMETERS = r"(?i:utm_\w+|fbclid|gclid|msclkid)\b"
 
 _BLANK_LINE = "\r\n\r\n"
 
@@ -79,15 +79,16 @@ def canonical_url(url: Column) -> Column:
     Scheme and host are in lower case and the parameters sorted. User, default port, fragment and
     tracking parameters go, and an empty path becomes `/`.
     """
-    scheme, host, path, query = (
-        F.regexp_extract(url, r"\A\s*(\w+)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*)\??([^#]*)", part)
-        for part in (1, 2, 3, 4)
-    )
-    origin = F.lower(F.concat(F.nullif(scheme, F.lit("")), F.lit("://"), host))
+    address = F.substring_index(F.trim(url), "#", 1)
+    origin = F.lower(F.regexp_substr(address, F.lit(r"\A\w+://[^/?]+")))
+    origin = F.regexp_replace(origin, r"(?<=//).*@", "")
     origin = F.regexp_replace(origin, r"\A(?:(http://.*):80|(https://.*):443)\z", "$1$2")
-    wanted = F.filter(F.split(query, "&"), lambda each: ~each.rlike(f"^$|{TRACKING_PARAMETERS}"))
-    parameters = F.regexp_replace(F.array_join(F.sort_array(wanted), "&"), r"(?s)\A(?=.)", "?")
-    return F.concat(origin, F.regexp_replace(F.rtrim(path), r"\A\z", "/"), parameters)
+    path = F.regexp_extract(address, r"\A\w+://[^/?]+/?([^?]*)", 1)
+    wanted = F.regexp_extract_all(
+        F.regexp_extract(address, r"\?.*", 0), F.lit(rf"(?:\A\?|&)(?!{TRACKING_PARAMETERS})([^&]+)")
+    )
+    query = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
+    return F.concat(origin, F.lit("/"), F.concat_ws("?", path, query))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     All but the first keep their own headers and have no payload. `response_id` and `response_date`
     name the latest strictly earlier response that has status 200 and a whole payload, which may be
     empty; among equally late ones, the greatest record id. A repeated revisit gives a repeated row.
-    `records` has the columns that `parse_records` gives; others are ignored.
+    `records` has the columns that `parse_records` gives; others are ignored. It is read twice, so
+    store a large archive after parsing it.
     """
     is_response = (F.col("warc_type") == "response") & (F.col("http_status") == 200)
     is_response = is_response & F.isnull("truncated") & F.isnotnull("payload")
@@ -116,7 +118,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row_number"),
     )
     heads = heads.withColumn("canonical_url", canonical_url(F.col("target_uri")))
-    paired = _with_latest_response(store_step(heads).rows).withColumn("outcome", _outcome())
+    paired = _with_outcome(_with_latest_response(store_step(heads).rows))
 
     is_resolved = F.col("outcome") == "resolved"
     merged = _merge_headers(F.col("response.http_headers"), F.col("http_headers"))
@@ -157,19 +159,23 @@ def _with_latest_response(heads: DataFrame) -> DataFrame:
     return balanced_join(numbered.where(~is_response), responses, keys, "left")
 
 
-def _outcome() -> Column:
-    own, stored = _as_head(F.col("http_headers")), _as_head(F.col("response.http_headers"))
-    tag, stored_tag = _field(own, "ETag"), _field(stored, "ETag")
+def _with_outcome(paired: DataFrame) -> DataFrame:
+    validators = {
+        f"{side}_{name}": _field(_as_head(F.col(headers)), field)
+        for side, headers in {"own": "http_headers", "stored": "response.http_headers"}.items()
+        for name, field in {"tag": "ETag", "date": "Last-Modified"}.items()
+    }
     # A weak tag also vouches for a response with the same strong tag, but not the other way round.
-    tags_agree = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
-    agrees = F.coalesce(tags_agree, _field(own, "Last-Modified") == _field(stored, "Last-Modified"))
-    return (
+    tags_agree = F.col("own_tag").isin(F.col("stored_tag"), F.concat(F.lit("W/"), "stored_tag"))
+    agrees = F.coalesce(tags_agree, F.col("own_date") == F.col("stored_date"))
+    outcome = (
         F.when(F.isnull("canonical_url") | F.isnull("warc_date"), "malformed")
         .when(F.isnull("response"), "no_earlier_response")
         .when(agrees, "resolved")
         .when(~agrees, "validator_mismatch")
         .otherwise("unverifiable")
     )
+    return paired.withColumns(validators).withColumn("outcome", outcome)
 
 
 def _merge_headers(stored: Column, offered: Column) -> Column:
