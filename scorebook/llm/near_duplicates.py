@@ -133,7 +133,7 @@ def _connect(contenders: DataFrame, minhash: MinHash) -> DataFrame:
             "set_id", F.coalesce("b", "set_id").alias("label")
         )
     ).rows
-    summaries = contenders.select("set_id", "n_shingles", "low_bytes", "parity")
+    summaries = contenders.select("set_id", "n_shingles", "prefix", "signature", "parity")
     open_entries, partners = entries, PARTNERS
     while True:
         tiles = _tiles(open_entries.join(labels, "set_id")).join(summaries, "set_id")

@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
 from scorebook.errors import ConfigurationError
-from scorebook.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, runs
+from scorebook.llm.arrays import flat_bytes, list_array, offsets_of, runs
 from scorebook.llm.binomial import at_most
 from scorebook.llm.fingerprints import Words, mix
 
 SKETCH_COLUMNS = "set_digest binary, n_shingles long, signature array<int>"
-SET_COLUMNS = "shingles binary, low_bytes binary, parity binary"
+SET_COLUMNS = "shingles binary, signature binary, parity binary"
 PROPOSAL_SCHEMA = "list_key long, a long, b long, more boolean"
 
 _PROPOSAL_FIELDS = pa.struct(
@@ -62,16 +62,12 @@ class MinHash:
         )
 
     def describe(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Put `SET_COLUMNS` in place of `text`, which must have a word.
-
-        `low_bytes` is one byte of each coordinate, which can only add collisions.
-        """
+        """Put `SET_COLUMNS` in place of `text`, which must have a word."""
         sets = self._sets(batch["text"])
-        low_bytes = self._signatures(sets).astype(np.uint8).ravel()
         return _replace_text(
             batch,
             shingles=pa.array([each.tobytes() for each in sets]),
-            low_bytes=binary_array(low_bytes, np.arange(len(sets) + 1) * self.coordinates),
+            signature=pa.array([each.tobytes() for each in self._signatures(sets)]),
             parity=pa.array([_parity(each) for each in sets]),
         )
 
@@ -85,34 +81,34 @@ class MinHash:
         return pa.array(linked, pa.bool_())
 
     def propose(self, tiles: pa.RecordBatch, partners: int) -> pa.RecordBatch:
-        """Each probing member's likeliest `partners` in its tile, and whether it has `more`."""
-        ids, labels, sizes, keys, probes, in_majority = (
+        """Each probing entry's likeliest `partners` in its tile, and whether it has `more`."""
+        ids, labels, sizes, keys, probes, in_majority, prefixes = (
             tiles[name].to_numpy(zero_copy_only=False)
-            for name in ("set_id", "label", "n_shingles", "list_key", "probes", "in_majority")
+            for name in "set_id label n_shingles list_key probes in_majority prefix".split()
         )
-        low_bytes = flat_bytes(tiles["low_bytes"])[0].reshape(len(tiles), self.coordinates)
+        signatures = flat_bytes(tiles["signature"])[0].view(np.int32).reshape(len(tiles), -1)
         parities = [np.frombuffer(each, np.uint64) for each in tiles["parity"].to_pylist()]
         proposals = []
         for tile in runs(tiles["tile"].to_numpy()):
             rows = np.arange(tile.start, tile.stop)
             targets = rows[~probes[tile]]
-            target_bytes = low_bytes[targets]
+            by_coordinate = signatures[targets].T.copy()
             bounds = _DifferenceBounds([parities[row] for row in targets])
             for row in rows[probes[tile]].tolist():
-                # Two members that both probe are compared once, by the one with the greater id.
-                is_open = (labels[targets] != labels[row]) & (
-                    in_majority[targets] | (ids[targets] < ids[row])
-                )
-                allowed = self._allowed_difference(sizes[targets] + sizes[row])
-                found = np.flatnonzero(is_open & (abs(sizes[targets] - sizes[row]) <= allowed))
-                collisions = (target_bytes[found] == low_bytes[row]).sum(axis=1, dtype=np.uint16)
+                # A pair is judged only in the first list that it shares, and by one of the two.
+                earlier = prefixes[row][: np.argmax(prefixes[row] == keys[row])] % self.coordinates
+                met = (by_coordinate[earlier] == signatures[row, earlier, None]).any(axis=0)
+                is_own = in_majority[targets] | (ids[targets] < ids[row])
+                found = np.flatnonzero(is_own & ~met & (labels[targets] != labels[row]))
+                collisions = (signatures[targets[found]] == signatures[row]).sum(axis=1)
                 found = found[collisions >= self.min_matches]
                 if len(found):
-                    excess = bounds.against(parities[row], found) - allowed[found]
+                    allowed = self._allowed_difference(sizes[targets[found]] + sizes[row])
+                    apart = abs(sizes[targets[found]] - sizes[row])
+                    excess = np.maximum(apart, bounds.against(parities[row], found)) - allowed
                     best = found[np.argsort(excess, kind="stable")[: np.sum(excess <= 0)]]
-                    more = len(best) > partners
                     for other in ids[targets[best[:partners]]].tolist():
-                        proposals.append((keys[row], ids[row], other, more))
+                        proposals.append((keys[row], ids[row], other, len(best) > partners))
         return pa.RecordBatch.from_struct_array(pa.array(proposals, _PROPOSAL_FIELDS))
 
     def _allowed_difference(self, total_size: np.ndarray) -> np.ndarray:
