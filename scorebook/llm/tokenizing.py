@@ -78,6 +78,8 @@ class WordEncoder:
         self._is_plain = re.compile(f" ?[{''.join(letters)}][{small}]*").fullmatch
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # White space before an added token is encoded as if the text ended there.
+        self._no_word_start = _MAY_BEGIN_SPACE + b"".join(token.encode()[:1] for token in added)
         probe = _PROBE.join(["", *added, ""])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self.cuts_words = True
@@ -87,7 +89,7 @@ class WordEncoder:
         data, text_offsets = flat_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
         if self.cuts_words and len(data):
-            is_border[:-2] = is_among(data[:-1], b" \n") & ~is_among(data[1:], _MAY_BEGIN_SPACE)
+            is_border[:-2] = is_among(data[:-1], b" \n") & ~is_among(data[1:], self._no_word_start)
             is_border[1:-1] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], _STOPS)
             # What follows a text's last byte belongs to the next text.
             is_border[text_offsets - 1] = False

@@ -40,7 +40,7 @@ def ids_of(text, name=WORDS):
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text()))
-@example(["\n\n", "0"])
+@example(["\n\n", "0", "\n\n<|endoftext|>"])
 def test_cutting_texts_into_words_changes_no_id(name, texts):
     encoder = loaded(name)[1]
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
