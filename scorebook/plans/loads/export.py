@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.errors import WriteError
+from scorebook.filesystem import FileSystem
 from scorebook.functions.expressions import filled
 from scorebook.operators.grouping import stack_labelled
 from scorebook.session import run_concurrently
 from scorebook.sinks.csv_files import read_csv, write_csv_folder
 from scorebook.sinks.failures import writing_to
-from scorebook.sinks.parquet_tables import VersionedTable
 from scorebook.sources.tables import PLAYER_TABLES, Source, conform, declared_schema, read_table
 from scorebook.workspace import new_folder
 
@@ -41,15 +42,23 @@ def player_sample_extract(
 ) -> DataFrame:
     """Write a repeatable sample of players with all their rows, and count those rows per player.
 
-    The sample supersedes any earlier one in `output_dir`, which can then serve as a job's source.
+    A table that `output_dir` already holds for this share and seed is kept, so a stopped run can be
+    started again; any other table there is an error. The folder can then serve as a job's source.
     """
     output_dir = output_dir or new_folder(spark, "sample")
 
     def write_sample(table: str) -> DataFrame:
         sample = sample_players(read_table(spark, source, table), share, seed)
         path = f"{output_dir}/{table}.parquet"
-        with writing_to(path):
-            return VersionedTable(spark, path).commit(sample).select("playerid")
+        files, marker = FileSystem(spark, path), f"_SAMPLED-{share}-{seed}"
+        if not files.exists(f"{path}/{marker}"):
+            if files.exists(path):
+                raise WriteError(f"Cannot write {path}: it holds another table")
+            with writing_to(path), files.temporary_folder(f"{output_dir}/_draft-") as draft:
+                sample.write.parquet(f"{draft}/rows")
+                files.write_text(f"{draft}/rows/{marker}", "")
+                files.move(f"{draft}/rows", path)
+        return spark.read.parquet(path).select("playerid")
 
     written = dict(zip(PLAYER_TABLES, run_concurrently(spark, write_sample, PLAYER_TABLES)))
     counts = (F.count_if(F.col("table_name") == name).alias(f"{name}_rows") for name in written)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from scorebook.errors import CheckFailedError, ExtractError
+from scorebook.errors import CheckFailedError, ExtractError, WriteError
 from scorebook.plans.audits.quarantine import pitching_quarantine
 from scorebook.plans.loads import facts
 from scorebook.plans.loads.export import player_sample_extract
@@ -171,8 +171,10 @@ def test_a_snapshot_that_is_two_seasons_behind_catches_up(spark, sample_dir, tmp
 
 
 def test_a_sample_can_be_taken_again_into_the_same_folder(spark, season_dir, tmp_path):
-    player_sample_extract(spark, season_dir, str(tmp_path), share=0.5)
-    player_sample_extract(spark, season_dir, str(tmp_path), share=1)
+    for _ in range(2):
+        player_sample_extract(spark, season_dir, str(tmp_path), share=1)
+    with pytest.raises(WriteError, match="another table"):
+        player_sample_extract(spark, season_dir, str(tmp_path), share=0.5)
     expected = AVERAGE_SALARIES.compute(spark, season_dir).collect()
     assert_rows(AVERAGE_SALARIES.compute(spark, str(tmp_path)), expected)
 
