@@ -23,6 +23,7 @@ from scorebook.llm import anchors
 from scorebook.llm.arrays import binary_array, count_per_list, flat_bytes, offsets_of, struct_array
 from scorebook.llm.frames import (
     digest,
+    join_summary,
     map_groups,
     map_texts,
     store_step,
@@ -170,7 +171,7 @@ def _shared_anchors(texts: DataFrame, bucket_size: int) -> DataFrame:
         .select("key", "diverse", F.ceil(F.col("occurrences") / bucket_size).alias("salts"))
     )
     return (
-        places.join(shared, "key")
+        join_summary(places, shared, "key")
         .groupBy("text_id")
         .agg(F.collect_list(F.struct("number", "diverse", "salts")).alias("shared"))
         .where(F.array_contains("shared.diverse", True))
