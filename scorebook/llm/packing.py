@@ -1,14 +1,13 @@
 """Training sequences in which similar documents are neighbours.
 
 Documents are laid end to end in the order of their Hilbert keys (`curve.py`), and that stream is
-cut into sequences, so only the very last one needs padding. Token counts per range of keys are
-taken first, which tells each range where in the stream it begins; the ids are shuffled only once.
+cut into sequences, so only the very last one needs padding. The token counts alone first divide the
+curve into ranges of equal work and tell each where it begins; the ids are shuffled only once.
 """
 
 import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,8 @@ from scorebook.llm.arrays import binary_array, flat_bytes, slices
 from scorebook.llm.curve import curve_keys
 from scorebook.llm.frames import map_partitions, map_texts, store_step, whole_text
 from scorebook.llm.tokenizing import ENCODING_BYTES, encode, share_tokenizer
+from scorebook.operators.ranking import with_running_total
+from scorebook.workspace import StoredTable
 
 _ENCODED_SCHEMA = "curve_key long, doc_id long, text_hash long, doc_tokens long, ids binary"
 _PIECE_SCHEMA = (
@@ -57,18 +58,18 @@ def pack_along_curve(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     place = partial(_encode_and_place, definition, end_id, id_type, dimensions)
-    encoded = map_texts(texts, place, _ENCODED_SCHEMA, ENCODING_BYTES)
-    encoded = store_step(encoded.withColumn("row_number", F.monotonically_increasing_id())).rows
+    placed = map_texts(texts, place, _ENCODED_SCHEMA, ENCODING_BYTES)
+    placed = placed.withColumn("row_number", F.monotonically_increasing_id())
+    encoded = store_step(placed, tokens=F.zeroifnull(F.sum("doc_tokens")))
 
     ranges = _key_ranges(encoded)
-    key_type = encoded.select(*_ORDER).schema
+    key_type = encoded.rows.select(*_ORDER).schema
     ordered = (
-        encoded.withColumn("range", _range_number([row.first for row in ranges], key_type))
+        encoded.rows.withColumn("range", _range_number([row.first for row in ranges], key_type))
         .repartitionById(max(len(ranges), 1), "range")
         .sortWithinPartitions(*_ORDER)
     )
-    range_starts = [0, *accumulate(row.tokens for row in ranges)]
-    cut = partial(_cut_range, range_starts, sequence_length, id_type)
+    cut = partial(_cut_range, [row.start for row in ranges], sequence_length, id_type)
     return map_partitions(ordered, cut, _PIECE_SCHEMA)
 
 
@@ -100,20 +101,22 @@ def _encode_and_place(
     )
 
 
-def _key_ranges(encoded: DataFrame) -> list[Row]:
-    """The `first` key and the `tokens` of even ranges of the curve, one per shuffle partition."""
-    return (
-        encoded.select(*_ORDER, "doc_tokens")
-        .repartitionByRange(_shuffle_partitions(encoded), *_ORDER)
-        .groupBy(F.spark_partition_id().alias("range"))
-        .agg(F.min(F.struct(*_ORDER)).alias("first"), F.sum("doc_tokens").alias("tokens"))
-        .orderBy("range")
-        .collect()
-    )
-
+def _key_ranges(encoded: StoredTable) -> list[Row]:
+    """The `first` key of each range of the curve, and its `start` in the stream of tokens.
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    There is at most one range per shuffle partition. Long documents tend to lie together, so ranges
+    are even in tokens: none exceeds its share by as much as its first document.
+    """
+    partitions = int(encoded.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = encoded.measured["tokens"] // partitions + 1
+    tokens = F.col("doc_tokens")
+    firsts = (
+        with_running_total(encoded.rows.select(*_ORDER, tokens), [], _ORDER, tokens)
+        .withColumn("start", F.col("running_total") - tokens)
+        .where(F.pmod(-F.col("start"), F.lit(share)) < tokens)
+        .select(F.struct(*_ORDER).alias("first"), "start")
+    )
+    return sorted(firsts.collect(), key=lambda row: row.start)
 
 
 def _range_number(firsts: list[Row], key_type: StructType) -> Column:

@@ -35,7 +35,8 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
 
 
 def test_odd_rows_and_a_flood_of_copies_are_packed_exactly(large_spark):
-    rows = [*odd_rows(), *((at, prose(at, at)) for at in range(60)), *[(7, "the same")] * 100]
+    flood = [(7, "the same " * 3000)] * 100
+    rows = [*odd_rows(), *((at, prose(at, at)) for at in range(60)), *flood]
     frame = documents(large_spark, rows, "range", "ids", "row_number")
     pieces = pack_along_curve(frame, tokenizer_file(BYTES), end_id=70_000, sequence_length=100)
     ordered, rebuilt = in_stream_order(pieces, 100), []
@@ -55,6 +56,15 @@ def test_odd_rows_and_a_flood_of_copies_are_packed_exactly(large_spark):
     assert b"".join(row.ids for row in sequences) == stream + padding
 
 
+def test_tasks_get_equally_many_tokens_where_long_documents_lie_together(large_spark):
+    rows = [(at, prose(0, 500) if at < 50 else prose(at, 3)) for at in range(1000)]
+    pieces = pack_along_curve(documents(large_spark, rows), tokenizer_file(BYTES), end_id=0)
+    tasks = pieces.selectExpr("spark_partition_id() AS task", "length").groupBy("task")
+    loads = [tokens for _, tokens in tasks.sum("length").collect()]
+    assert len(loads) == 5
+    assert max(loads) <= sum(loads) / 5 + len(ids_of(prose(0, 500), BYTES)) + 1
+
+
 def test_documents_on_one_topic_become_neighbours(spark):
     rows = [(at, edited(prose(at % 10, 400), at, 1)) for at in range(200)]
     pieces = pack_along_curve(documents(spark, rows), tokenizer_file(BYTES), end_id=0)
