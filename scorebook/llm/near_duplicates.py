@@ -50,13 +50,17 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     linked by their texts alone, so repeated rows get the same result, and a null id names a
     component only if it has no other. Other columns are ignored, and no rows give no rows.
     """
-    return _grouped_rows(documents, minhash).drop("row_key")
+    return _grouped_rows(documents, minhash).drop("row_key", "is_first")
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns; a repeated row once."""
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
+
+    That is the row with the least id. Where ids tie or are all null, a hash of the texts decides.
+    Rows without words all stay, but a repeated one only once.
+    """
     key = unused_name(documents, "_row_key")
-    dropped = _grouped_rows(documents, minhash).where(~F.col("kept"))
+    dropped = _grouped_rows(documents, minhash).where(~F.col("is_first"))
     keys = store_step(dropped.select(F.col("row_key").alias(key)).distinct())
     different = documents.withColumn(key, _row_key()).dropDuplicates([key])
     return different.join(keys.broadcast_if_small(), key, "left_anti").drop(key)
@@ -66,6 +70,11 @@ def _row_key() -> Column:
     return digest(F.concat_ws(":", F.col("doc_id"), F.lit(""), whole_text()))
 
 
+def _precedence() -> Column:
+    """Orders different rows by id, nulls last, without ties."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+
+
 def _grouped_rows(documents: DataFrame, minhash: MinHash) -> DataFrame:
     texts = documents.select(
         F.col("doc_id").cast("long"), _row_key().alias("row_key"), whole_text().alias("text")
@@ -76,24 +85,25 @@ def _grouped_rows(documents: DataFrame, minhash: MinHash) -> DataFrame:
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_digest")
         .agg(
-            F.min("doc_id").alias("least_id"),
-            *(F.first(name).alias(name) for name in ("row_key", "n_shingles", "signature")),
+            F.min(_precedence()).alias("least"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "signature")),
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     ).rows
 
     labels = _connect(_contenders(sets, texts, minhash), minhash)
-    labelled = sets.select("set_digest", "set_id", "least_id").join(labels, "set_id")
-    components = labelled.groupBy("label").agg(F.min("least_id").alias("linked_id"))
-    linked = join_summary(labelled, components, "label").select("set_digest", "linked_id")
-    per_set = sets.select("set_digest", "least_id").join(linked, "set_digest", "left")
-    component_id = F.coalesce("linked_id", "least_id", "doc_id")
+    labelled = sets.select("set_digest", "set_id", "least").join(labels, "set_id")
+    components = labelled.groupBy("label").agg(F.min("least").alias("least_linked"))
+    linked = join_summary(labelled, components, "label").select("set_digest", "least_linked")
+    per_set = sets.select("set_digest", "least").join(linked, "set_digest", "left")
+    first = F.coalesce("least_linked", "least", _precedence())
     return join_summary(sketches, per_set, "set_digest", "left").select(
         "doc_id",
         "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        first["doc_id"].alias("component_id"),
+        first["doc_id"].eqNullSafe(F.col("doc_id")).alias("kept"),
         "row_key",
+        (first["row_key"] == F.col("row_key")).alias("is_first"),
     )
 
 
@@ -116,7 +126,7 @@ def _contenders(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
         )
         .where(prefix_size > 0)
         .select("set_id", "centrality", F.slice("lists", 1, prefix_size).alias("prefix"))
-        .join(sets.select("set_id", "row_key", "n_shingles"), "set_id")
+        .join(sets.select("set_id", "least.row_key", "n_shingles"), "set_id")
     )
     examples = texts.drop("doc_id").dropDuplicates(["row_key"])
     described = examples.join(prefixes.broadcast_if_small(), "row_key").drop("row_key")

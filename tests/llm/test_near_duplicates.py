@@ -86,6 +86,18 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept, [(*row, "_row_key", "kept") for row in rows[2:]])
 
 
+def test_only_one_stays_where_ids_tie_or_are_null(spark):
+    groups = {1: [7, 7, 8], 2: [None, None, None], 3: [None, 9]}
+    rows = [
+        (doc_id, edited(prose(topic, 300), seed, 1))
+        for topic, ids in groups.items()
+        for seed, doc_id in enumerate(ids)
+    ]
+    rows += [(10, "same words"), (10, "SAME  words")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert_rows(kept.select("doc_id"), [(7,), (None,), (9,), (10,)])
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
