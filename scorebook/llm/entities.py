@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from string import punctuation
 from typing import NamedTuple
 
 # Common given names by script and gender. A name is only ever replaced by another of its list.
@@ -56,6 +57,8 @@ _NAME = rf"{_CAPITAL}(?<!\w.)(?:'|{_SMALL}++)(?:-?{_CAPITAL}{_SMALL}++)*+(?<!')(
 _NAME_WORD = re.compile(_NAME)
 _NEXT_NAME = re.compile(rf" (?:{_CAPITAL}\. )?({_NAME})")
 _NAME_AFTER_TITLE = re.compile(rf"\.?{_NEXT_NAME.pattern}")
+# A longer run of capitalised words is more likely a heading than a name.
+_REST_OF_NAME = re.compile(rf"(?:{_NEXT_NAME.pattern}){{1,2}}+(?! {_NAME})")
 
 
 class Mention(NamedTuple):
@@ -104,15 +107,25 @@ def _patterns_worth_trying(text: str) -> Iterator[tuple[str, re.Pattern]]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """A name follows a title or a known given name. Its parts then count wherever they stand."""
+    """A name follows a title or a known given name. Its parts then count wherever they stand.
+
+    It may go on for two more words, except such as the text also uses in lower case.
+    """
     words = list(_NAME_WORD.finditer(text))
-    names = set()
+    names, further_parts = set(), set()
     for word in words:
         value, end = word[0].lower(), word.end()
         if value in NAMESAKES and (following := _NEXT_NAME.match(text, end)):
             names.update((word[0], following[1]))
         elif value in TITLES and (following := _NAME_AFTER_TITLE.match(text, end)):
             names.add(following[1])
+        else:
+            continue
+        if rest := _REST_OF_NAME.match(text, following.end()):
+            further_parts.update(_NAME_WORD.findall(rest[0]))
+    if further_parts:
+        used = {word.strip(punctuation) for word in text.split()}
+        names.update(part for part in further_parts if part.lower() not in used)
     for word in words if names else ():
         value = word[0].lower()
         if word[0] in names and value not in TITLES:
