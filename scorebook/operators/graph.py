@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.grouping import stack
-from scorebook.operators.joins import KeyJoiner, balanced_join, lookup_join, with_group_measures
-from scorebook.workspace import StoredTable, store
+from scorebook.operators.joins import KeyJoiner, RepeatedJoin, lookup_join, with_group_measures
+from scorebook.workspace import LoopState, StoredTable, store
 
 logger = logging.getLogger(__name__)
 
@@ -30,21 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes, so even one long chain takes only O(log n) passes.
     """
     contractions: list[StoredTable] = []
-    remaining = store(_without_loops_and_repeats(edges))
+    state = LoopState(edges.sparkSession)
+    remaining = state.replace(_without_loops_and_repeats(edges))
     while remaining.row_count > 0:
         logger.info("Contraction %d starts with %d edges", len(contractions), remaining.row_count)
         leaders = store(_choose_leaders(remaining.rows, seed=len(contractions) // PASSES_PER_ORDER))
         contractions.append(leaders)
-        contracted = remaining.rows
-        for end in ("a", "b"):
-            contracted = _replace_nodes(contracted, end, leaders.rows, leaders.fits_broadcast)
-        remaining = store(_without_loops_and_repeats(contracted))
+        joined = _replace_nodes(remaining.rows, ["a", "b"], leaders.rows, leaders.fits_broadcast)
+        remaining = state.replace(_without_loops_and_repeats(joined))
 
     # Unwinding from the last contraction joins each table only to the smaller one after it. The
     # result has as many rows as that table, so the table's measured size holds for it too.
     final, is_small = remaining.rows.toDF("node", "leader"), True
     for leaders in reversed(contractions):
-        final = _replace_nodes(leaders.rows, "leader", final, is_small)
+        final = _replace_nodes(leaders.rows, ["leader"], final, is_small)
         is_small = leaders.fits_broadcast
     return final.withColumnRenamed("leader", "component")
 
@@ -69,11 +68,17 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _replace_nodes(rows: DataFrame, column: str, leaders: DataFrame, is_small: bool) -> DataFrame:
-    """Put its leader in place of each node in `column` that has one."""
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = balanced_join(rows, renamed, [column], "left", fits_broadcast=is_small)
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+def _replace_nodes(
+    rows: DataFrame, columns: list[str], leaders: DataFrame, is_small: bool
+) -> DataFrame:
+    """Put its leader in place of each node in `columns` that has one."""
+    replaced = rows
+    for column in columns:
+        renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
+        # Heavy nodes are sought in `rows`, since seeking them in `replaced` would repeat its join.
+        joined = KeyJoiner(rows, [column]).join(replaced, renamed, "left", fits_broadcast=is_small)
+        replaced = joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+    return replaced
 
 
 def linked_members(memberships: DataFrame) -> DataFrame:
@@ -97,26 +102,34 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """Per `member`, the `distance` in links to the members `origins`, and the least `nearest` one.
 
     Both are null where no chain leads to an origin. This is a breadth-first search from all
-    origins at once. Each step keeps only the frontier and the members not yet reached.
+    origins at once. The memberships stay in place, and a step stores only what it has reached.
     """
-    starts = store(origins.select("member", F.col("member").alias("nearest")).distinct())
-    state = store(lookup_join(memberships, starts, ["member"], "left"), frontier=F.count("nearest"))
-    by_group, by_member = KeyJoiner(state.rows, ["group"]), KeyJoiner(state.rows, ["member"])
+    members = store(memberships.select("member").distinct())
+    starts = lookup_join(origins.select("member").distinct(), members, ["member"], "left_semi")
+    frontier = store(starts.withColumn("nearest", F.col("member")))
     least_origin = F.min("nearest").alias("nearest")
     levels: list[DataFrame] = []
-    while True:
-        logger.info("%d memberships at distance %d", state.measured["frontier"], len(levels))
-        frontier = state.rows.where(F.isnotnull("nearest"))
-        unreached = state.rows.where(F.isnull("nearest")).drop("nearest")
-        levels.append(frontier.select("member", F.lit(len(levels)).alias("distance"), "nearest"))
-        if state.measured["frontier"] in (0, state.row_count):
-            break
-        # Both lookups have fewer rows than the state, whose size is measured.
-        is_small = state.fits_broadcast
-        touched = frontier.groupBy("group").agg(least_origin)
-        offers = by_group.join(unreached, touched, fits_broadcast=is_small)
-        reached = offers.groupBy("member").agg(least_origin)
-        marked = by_member.join(unreached, reached, "left", fits_broadcast=is_small)
-        state = store(marked, frontier=F.count("nearest"))
-    everyone = stack(*levels, unreached.select("member"))
-    return everyone.distinct()
+    unreached = members.row_count
+    with (
+        RepeatedJoin(memberships, ["member"]) as by_member,
+        RepeatedJoin(memberships, ["group"]) as by_group,
+    ):
+        touched_groups = LoopState(memberships.sparkSession)
+        while True:
+            logger.info("%d members at distance %d", frontier.row_count, len(levels))
+            levels.append(frontier.rows.withColumn("distance", F.lit(len(levels))))
+            unreached -= frontier.row_count
+            if 0 in (frontier.row_count, unreached):
+                break
+            entered = by_member.join(frontier.rows, fits_broadcast=frontier.fits_broadcast)
+            touched = touched_groups.replace(entered.groupBy("group").agg(least_origin))
+            offers = by_group.join(touched.rows, fits_broadcast=touched.fits_broadcast)
+            # Whoever shares a group with the frontier is new, or in one of the last two levels.
+            offered = _per_member(offers.drop("group"), *levels[-2:])
+            frontier = store(offered.where(F.isnull("distance")).drop("distance"))
+    return _per_member(members.rows, *levels)
+
+
+def _per_member(*tables: DataFrame) -> DataFrame:
+    least = (F.min(name).alias(name) for name in ("distance", "nearest"))
+    return stack(*tables).groupBy("member").agg(*least)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.grouping import stack
 from scorebook.operators.joins import RepeatedJoin, balanced_join, lookup_join
-from scorebook.workspace import StoredTable, materialize, store
+from scorebook.workspace import LoopState, StoredTable, materialize, store
 
 # The scores are stored this often, which bounds the plan and what a lost executor costs.
 ITERATIONS_PER_CHECKPOINT = 5
@@ -93,18 +93,19 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
         if graph.entries is not None:
             into_junctions = caches.enter_context(RepeatedJoin(graph.entries, ["source"]))
 
+        state = LoopState(nodes.sparkSession)
         scores = nodes.withColumn("score", even_score).drop("stands_for")
         for done in range(1, iterations + 1):
             shares = scores.select(F.col("node").alias("source"), share)
             if into_junctions is not None:
                 # The shares are used twice here, which would double the plan in each iteration.
-                shares = materialize(shares)
+                shares = state.replace(shares).rows
                 entering = into_junctions.join(shares, fits_broadcast=graph.is_small)
                 shares = shares.union(entering.groupBy("junction").agg(F.sum("share")))
             sent = along_edges.join(shares, fits_broadcast=graph.is_small)
             scores = sent.groupBy(F.col("target").alias("node")).agg(*_weight_totals(), next_score)
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialize(scores)
+                scores = state.replace(scores).rows
     return scores.where(F.col("node") != _POOL)
 
 

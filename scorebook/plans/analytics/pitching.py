@@ -20,7 +20,7 @@ from scorebook.plans.analytics.seasons import workload_rows
 from scorebook.plans.reports.top_ten_pitchers import pitcher_figures, ranking_order, team_totals
 from scorebook.sources.extracts import POSTSEASON_RECORDS, REGULAR_RECORDS
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
-from scorebook.workspace import materialize, store
+from scorebook.workspace import LoopState, materialize
 
 LEAGUE_SEASON = ("yearid", "lgid")
 LEAGUE_LEADERS = 10
@@ -142,6 +142,7 @@ def league_adjusted_era(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("er").alias("er"), F.sum("ipouts").alias("ipouts"))
     )
     level, factor = _estimate_given("factor"), _estimate_given("level")
+    state = LoopState(spark)
     with (
         RepeatedJoin(cells, ["playerid"]) as by_player,
         RepeatedJoin(by_player.placed_rows, LEAGUE_SEASON) as by_season,
@@ -150,7 +151,7 @@ def league_adjusted_era(spark: SparkSession, source: Source) -> DataFrame:
         for _ in range(ADJUSTMENT_ITERATIONS - 1):
             levels = with_factors.groupBy("playerid").agg(level.alias("level"))
             with_levels = by_player.join(levels, fits_broadcast=False)
-            factors = store(with_levels.groupBy(*LEAGUE_SEASON).agg(factor.alias("factor")))
+            factors = state.replace(with_levels.groupBy(*LEAGUE_SEASON).agg(factor.alias("factor")))
             with_factors = by_season.join(factors.rows, fits_broadcast=factors.fits_broadcast)
         careers = with_factors.groupBy("playerid").agg(
             F.sum("ipouts").alias("outs"),

@@ -106,7 +106,28 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def store(frame: DataFrame, /, **measures: Column) -> StoredTable:
     """Compute `frame` once. Its row count and the aggregates `measures` need no second pass."""
-    path = new_folder(frame.sparkSession, "table")
+    return _store_at(new_folder(frame.sparkSession, "table"), frame, measures)
+
+
+class LoopState:
+    """A table that a loop replaces in every pass, so that at most two passes take up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = new_folder(spark, "loop")
+        self._files = FileSystem(spark, self._root)
+        self._latest: str | None = None
+
+    def replace(self, frame: DataFrame) -> StoredTable:
+        """`store` the next pass and remove the one before, which nothing may read afterwards."""
+        folder = self._files.make_own_folder(f"{self._root}/pass-")
+        table = _store_at(f"{folder}/table", frame, {})
+        if self._latest is not None:
+            self._files.remove_own_folder(self._latest)
+        self._latest = folder
+        return table
+
+
+def _store_at(path: str, frame: DataFrame, measures: dict[str, Column]) -> StoredTable:
     observation = Observation()
     measures = {"row_count": F.count("*"), **measures}
     observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))

@@ -130,7 +130,7 @@ def test_a_long_chain_is_one_group_after_few_passes(spark, tmp_path, monkeypatch
     tables_stored, store = [], graph.store
     monkeypatch.setattr(graph, "store", lambda rows: tables_stored.append(1) or store(rows))
     check_groups(teammate_groups(spark, folder), folder)
-    assert len(tables_stored) < 50
+    assert len(tables_stored) < 26
 
 
 def test_hall_of_fame_distance(on_all_tables):

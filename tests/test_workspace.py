@@ -10,7 +10,7 @@ from scorebook import workspace
 from scorebook.errors import ConfigurationError
 from scorebook.filesystem import FileSystem
 from scorebook.session import run_concurrently
-from scorebook.workspace import shared_folder, store, temporary_workspace
+from scorebook.workspace import LoopState, shared_folder, store, temporary_workspace
 
 
 def session_without_shared_folder(master: str):
@@ -51,6 +51,16 @@ def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
     assert Path(outside.path).exists()
 
 
+def test_a_loop_frees_a_pass_only_once_the_next_is_stored(spark):
+    state = LoopState(spark)
+    first = state.replace(spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):
+        state.replace(first.rows.where(F.raise_error("made-up failure").isNull()))
+    second = state.replace(first.rows.where("id > 0"))
+    assert second.row_count == second.rows.count() == 2
+    assert not Path(first.path).exists()
+
+
 def test_a_folder_that_others_made_is_never_removed(spark, tmp_path):
     with pytest.raises(ValueError, match="not made in this run"):
         FileSystem(spark, str(tmp_path)).remove_own_folder(str(tmp_path))
