@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,6 +34,16 @@ def sum_if(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)))
 
 
+def clock_time(moment: datetime) -> Column:
+    """`moment` as a time without a zone, which `F.lit` would shift by the machine's."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def month_number(time: str) -> Column:
+    """The month of a column of times, such as 201704."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def computed_once(*columns: Column) -> Column:
     """A select item that adds costly, aliased columns.
 

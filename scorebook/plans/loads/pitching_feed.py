@@ -1,14 +1,18 @@
 """The change feed of the pitching table, which delivers late and more than once."""
 
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.expressions import filled
+from scorebook.functions.expressions import clock_time, filled, month_number
 from scorebook.operators.changes import ChangeMemory, ChangeSet
 from scorebook.operators.grouping import stack
 from scorebook.session import side_by_side
 from scorebook.sinks.table_group import Replacement, TableGroup
-from scorebook.sources.tables import NATURAL_KEYS, Source, conform, declared_schema, read_table
+from scorebook.sources.extracts import whole_table
+from scorebook.sources.tables import NATURAL_KEYS, Source, conform, declared_schema
 from scorebook.workspace import new_folder
 
 STINT_KEY = NATURAL_KEYS["pitching"]
@@ -51,35 +55,81 @@ def apply_changes(pitching: DataFrame, changes: ChangeSet) -> DataFrame:
     return stack(changes.untouched(pitching), upserts).select(columns)
 
 
+class MergedPitching:
+    """The pitching table under `folder`, with all changes applied that were delivered so far.
+
+    The table `pitching` starts as a copy of the source's, which is never opened again.
+    `deciding_changes` remembers each stint's last change, so the feed may come whole or in parts: a
+    late change never undoes a newer one. `quarantine` gathers every invalid change once. All three
+    change in one step, and only in the seasons for which a delivery brings something new.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, folder: str):
+        season, month = F.col("yearid"), month_number("changed_at")
+        self._spark = spark
+        self._source = source
+        self._schema = declared_schema("pitching").add("change_id", "long")
+        self._tables = TableGroup(
+            spark, folder, pitching=season, deciding_changes=season, quarantine=month
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows, each with the `change_id` behind it."""
+        self._copy_source_once()
+        return self._tables.read("pitching")
+
+    def merge(self, feed: DataFrame) -> None:
+        """Apply one delivery. If this stops midway, nothing has changed and it can be repeated."""
+        tables = self._tables
+        memory = ChangeMemory(tables, "deciding_changes")
+        changes, _ = side_by_side(
+            self._spark, lambda: memory.news(stint_changes(feed)), self._copy_source_once
+        )
+        merged = apply_changes(tables.read("pitching", changes.seasons), changes)
+        invalid, months = tables.with_stored("quarantine", invalid_changes(feed))
+        tables.commit(
+            {
+                "pitching": Replacement(conform(merged, self._schema), changes.seasons),
+                "deciding_changes": memory.updated(changes),
+                "quarantine": Replacement(invalid.dropDuplicates(["change_id"]), months),
+            }
+        )
+
+    def _copy_source_once(self) -> None:
+        if not self._tables.has("pitching"):
+            with whole_table("pitching").reading(self._spark, self._source) as pitching:
+                unchanged = conform(pitching.withColumn("change_id", F.lit(None)), self._schema)
+                self._tables.fill_once("pitching", unchanged)
+
+
 def pitching_feed_merge(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the feed of corrections, new stints and deletions to the stored pitching table.
 
-    The table `pitching` starts as a copy of the source. `deciding_changes` remembers each stint's
-    last change, so the feed may come whole or in parts: a late change never undoes a newer one.
-    `quarantine` gathers every invalid change once. All three change in one step, and only in the
-    seasons for which the feed brings something new.
+    Returns the whole merged table. `MergedPitching` describes what `output_dir` holds.
+    """
+    merged = MergedPitching(spark, source, output_dir or new_folder(spark, "feed-merge"))
+    with whole_table("pitching_feed").reading(spark, source) as feed:
+        merged.merge(feed)
+    return merged.read()
+
+
+def parts_by_arrival(feed: DataFrame, borders: Sequence[datetime]) -> list[DataFrame]:
+    """The whole feed, cut by `logged_at`. A row that lies on a border starts the next part."""
+    before = [F.col("logged_at") < clock_time(border) for border in sorted(borders)]
+    spans = zip([F.lit(False), *before], [*before, F.lit(True)])
+    return [feed.where(~before_start & before_end) for before_start, before_end in spans]
+
+
+def merge_feed_parts(
+    spark: SparkSession, source: Source, parts: Iterable[DataFrame], output_dir: str | None = None
+) -> DataFrame:
+    """Work off a backlog of deliveries with one commit each, so that a stop loses only one.
+
+    The result is that of one whole merge, however the `parts` are cut, ordered or repeated.
     """
-    season, month = F.col("yearid"), F.year("changed_at") * 100 + F.month("changed_at")
-    folder = output_dir or new_folder(spark, "feed-merge")
-    tables = TableGroup(spark, folder, pitching=season, deciding_changes=season, quarantine=month)
-    memory = ChangeMemory(tables, "deciding_changes")
-    feed = read_table(spark, source, "pitching_feed")
-    pitching = conform(read_table(spark, source, "pitching"), declared_schema("pitching"))
-    first_copy = pitching.withColumn("change_id", F.lit(None).cast("bigint"))
-    changes, _ = side_by_side(
-        spark,
-        lambda: memory.news(stint_changes(feed)),
-        lambda: tables.fill_once("pitching", first_copy),
-    )
-    merged = apply_changes(tables.read("pitching", changes.seasons), changes)
-    invalid, months = tables.with_stored("quarantine", invalid_changes(feed))
-    tables.commit(
-        {
-            "pitching": Replacement(conform(merged, first_copy.schema), changes.seasons),
-            "deciding_changes": memory.updated(changes),
-            "quarantine": Replacement(invalid.dropDuplicates(["change_id"]), months),
-        }
-    )
-    return tables.read("pitching")
+    merged = MergedPitching(spark, source, output_dir or new_folder(spark, "feed-merge"))
+    for part in parts:
+        merged.merge(part)
+    return merged.read()

@@ -1,5 +1,7 @@
 """Extracts: the columns and rows of a source table that a report needs, and no more."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
 from scorebook.functions.baseball import INFIELD_POSITIONS
 from scorebook.sources.database import fetching
-from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
+from scorebook.sources.tables import PLAYER_SEASON, Source, declared_schema, read_table
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,12 @@ class Extract:
                 raise EmptyExtractError(f"No rows in {self}")
         return rows
 
+    @contextmanager
+    def reading(self, spark: SparkSession, source: Source) -> Iterator[DataFrame]:
+        """Like `read`, for a block in which a database's failure during a fetch names it too."""
+        with fetching(str(self)):
+            yield self.read(spark, source)
+
     def size(self, spark: SparkSession, source: Source) -> DataFrame:
         """One row: the table's `source_rows` and how many of them are `extract_rows`."""
         table, _ = self._open(spark, source)
@@ -63,6 +71,11 @@ class Extract:
             raise DatabaseConnectionError(f"Cannot read {self}: {error}") from error
 
 
+def whole_table(table: str) -> Extract:
+    """All rows and all declared columns of a source table."""
+    return Extract(table, table, tuple(declared_schema(table).names))
+
+
 _RECORD = ("yearid", "playerid", "teamid", "era", "w", "l")
 _HAS_RECORD = "era IS NOT NULL AND w IS NOT NULL AND l IS NOT NULL"
 _STANDING = ("teamid", "yearid", "team_rank", "ab")
