@@ -5,6 +5,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.expressions import month_number
 from scorebook.operators.changes import ChangeMemory, ChangeSet
 from scorebook.operators.grouping import stack
 from scorebook.quality.declarations import Declaration, load_declaration
@@ -12,11 +13,13 @@ from scorebook.session import side_by_side
 from scorebook.sinks.parquet_tables import commit_tables
 from scorebook.sinks.table_group import Replacement, TableGroup
 from scorebook.sources.csv_text import BAD_HEADER, header_fits, parse_lines
-from scorebook.sources.tables import NATURAL_KEYS, Source, conform, declared_schema, read_table
-from scorebook.workspace import new_folder
+from scorebook.sources.extracts import Extract, whole_table
+from scorebook.sources.tables import NATURAL_KEYS, Source, conform, declared_schema
+from scorebook.workspace import materialize, new_folder
 
 SALARY_KEY = NATURAL_KEYS["salaries"]
 STORED_COLUMNS = (*SALARY_KEY, "salary")
+KEYED_SALARIES = Extract("keyed_salaries", "salaries", STORED_COLUMNS)
 
 # The line that was sent last wins; ties go to the later file, then to the later line.
 DELIVERY_ORDER = ("sent_at", "file_id", "line_no")
@@ -40,18 +43,24 @@ def accepted_lines(lines: DataFrame, declaration: Declaration) -> DataFrame:
     return lines.where(F.isnull("reason")).select("file_id", "line_no", *fields)
 
 
-def refused_lines(lines: DataFrame) -> DataFrame:
+def refused_lines(lines: DataFrame, *more_columns: str) -> DataFrame:
     """The place, the `text` and the `reason` of each refused line."""
-    refused = lines.where(F.isnotnull("reason"))
-    return refused.select("file_id", "file_name", "line_no", F.col("line").alias("text"), "reason")
+    refused = lines.where(F.isnotnull("reason")).withColumnRenamed("line", "text")
+    return refused.select("file_id", "file_name", "line_no", "text", "reason", *more_columns)
 
 
-def refused_files(files: DataFrame, declaration: Declaration) -> DataFrame:
-    """The files that are refused as a whole, each with all of its `text` and the `reason`."""
-    reason = F.when(F.isnull("csv_text"), NO_TEXT).otherwise(BAD_HEADER)
-    return files.where(~header_fits("csv_text", declaration)).select(
-        "file_id", "file_name", F.col("csv_text").alias("text"), reason.alias("reason")
-    )
+def examine_files(spark: SparkSession, source: Source, declaration: Declaration) -> DataFrame:
+    """Parse the delivered files once, and store their lines. Only refused ones keep their text.
+
+    A file that is refused as a whole counts as one line without a number.
+    """
+    fits = header_fits("csv_text", declaration)
+    file_fault = F.when(F.isnull("line"), NO_TEXT).otherwise(BAD_HEADER)
+    refused_text = F.when(F.isnotnull("reason"), F.col("line"))
+    with whole_table("salary_files").reading(spark, source) as files:
+        lines = delivered_lines(files.where(fits), declaration).withColumn("line", refused_text)
+        unfit = files.where(~fits).withColumnRenamed("csv_text", "line")
+        return materialize(stack(lines, unfit.withColumn("reason", file_fault)))
 
 
 def salary_files_load(
@@ -67,16 +76,17 @@ def salary_files_load(
     """
     output_dir = output_dir or new_folder(spark, "salary-load")
     declaration = delivery_declaration(declarations)
-    files = read_table(spark, source, "salary_files")
-    lines = delivered_lines(files.where(header_fits("csv_text", declaration)), declaration)
-    quarantine = stack(refused_lines(lines), refused_files(files, declaration))
-    accepted = accepted_lines(lines, declaration)
+    lines = examine_files(spark, source, declaration)
+    accepted, quarantine = accepted_lines(lines, declaration), refused_lines(lines)
     return commit_tables(spark, output_dir, accepted=accepted, quarantine=quarantine)["accepted"]
 
 
 def delivered_salaries(files: DataFrame) -> ChangeSet:
     """Per key, the accepted line that wins among these files."""
-    lines = delivered_lines(files, delivery_declaration())
+    return _winning_lines(delivered_lines(files, delivery_declaration()))
+
+
+def _winning_lines(lines: DataFrame) -> ChangeSet:
     accepted = lines.where(F.isnull("reason")).select(*STORED_COLUMNS, *DELIVERY_ORDER)
     return ChangeSet(accepted, SALARY_KEY, DELIVERY_ORDER)
 
@@ -105,20 +115,34 @@ def salary_files_upsert(
     """Merge delivered salary lines into the stored salaries; the latest delivery wins.
 
     The table `salaries` starts as a copy of the source, with the origin 'kept'. `winning_lines`
-    remembers each key's latest delivery, so files may be merged in any order. Both change in one
-    step, and only in the seasons for which the files bring something new.
+    remembers each key's latest delivery, so files may be merged in any order. `quarantine` gathers
+    every refused file and line once. All three change in one step, and only in the seasons for
+    which the files bring something new.
     """
-    season, folder = F.col("yearid"), output_dir or new_folder(spark, "salary-upsert")
-    tables = TableGroup(spark, folder, salaries=season, winning_lines=season)
+    season, month = F.col("yearid"), month_number("sent_at")
+    folder = output_dir or new_folder(spark, "salary-upsert")
+    tables = TableGroup(spark, folder, salaries=season, winning_lines=season, quarantine=month)
     memory = ChangeMemory(tables, "winning_lines")
-    schema = declared_schema("salaries", STORED_COLUMNS)
-    salaries = conform(read_table(spark, source, "salaries"), schema)
-    delivered, _ = side_by_side(
+    lines, _ = side_by_side(
         spark,
-        lambda: memory.news(delivered_salaries(read_table(spark, source, "salary_files"))),
-        lambda: tables.fill_once("salaries", salaries.withColumn("origin", F.lit("kept"))),
+        lambda: examine_files(spark, source, delivery_declaration()),
+        lambda: _copy_source_once(spark, source, tables),
     )
+    delivered = memory.news(_winning_lines(lines))
     merged = upsert_salaries(tables.read("salaries", delivered.seasons), delivered)
-    replaced = Replacement(merged, delivered.seasons)
-    tables.commit({"salaries": replaced, "winning_lines": memory.updated(delivered)})
+    refused, months = tables.with_stored("quarantine", refused_lines(lines, "sent_at"))
+    tables.commit(
+        {
+            "salaries": Replacement(merged, delivered.seasons),
+            "winning_lines": memory.updated(delivered),
+            "quarantine": Replacement(refused.dropDuplicates(["file_id", "line_no"]), months),
+        }
+    )
     return tables.read("salaries")
+
+
+def _copy_source_once(spark: SparkSession, source: Source, tables: TableGroup) -> None:
+    if not tables.has("salaries"):
+        with KEYED_SALARIES.reading(spark, source) as salaries:
+            typed = conform(salaries, declared_schema("salaries", STORED_COLUMNS))
+            tables.fill_once("salaries", typed.withColumn("origin", F.lit("kept")))
