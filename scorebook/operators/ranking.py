@@ -37,10 +37,7 @@ def with_running_total(
     The rows are cut into evenly sized slices of the order. Each slice is summed on its own and
     then shifted by the sums of the slices before it, so no task sorts a whole group.
     """
-    ranged = frame.repartitionByRange(*group, *order)
-    # Slice borders come from a sample, so they are fixed by storing before they are used twice.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*group, "_slice"]
+    sliced, slice_key = _in_slices(frame, [*group, *order]), [*group, "_slice"]
 
     slices = sliced.groupBy(*slice_key).agg(
         F.sum(amount).alias("_sum"), *(F.sum(term).alias(name) for name, term in group_sums.items())
@@ -62,6 +59,29 @@ def with_running_total(
     )
 
 
+def _in_slices(frame: DataFrame, order: Order) -> DataFrame:
+    ranged = frame.repartitionByRange(*order)
+    # Slice borders come from a sample, so they are fixed by storing before they are used twice.
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def with_next_value(frame: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the group's next greater `value` as the column `name`, which is null for its greatest.
+
+    A group's values must differ, and neither keys nor values may be null. Each slice of the order
+    is sorted on its own. Where a group goes on beyond a slice, its first value there is looked up.
+    """
+    sliced, slice_key = _in_slices(frame, [*group, value]), [*group, "_slice"]
+    starts = sliced.groupBy(*slice_key).agg(F.min(value).alias(value))
+    beyond = F.lead(value).over(Window.partitionBy(*group).orderBy("_slice"))
+    # Only one group can cross a border, so there are fewer of these rows than slices.
+    crossings = starts.select(*slice_key, beyond.alias("_beyond")).where(F.isnotnull("_beyond"))
+    within = F.lead(value).over(Window.partitionBy(*slice_key).orderBy(value))
+    return sliced.join(F.broadcast(crossings), slice_key, "left").select(
+        *frame.columns, F.coalesce(within, "_beyond").alias(name)
+    )
+
+
 def with_place(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group 1, 2, 3 as `place`; see `with_running_total`."""
     counted = with_running_total(frame, group, order, F.lit(1))
