@@ -33,6 +33,8 @@ class TableGroup:
     A commit writes the changed parts into new folders, and then one small file that lists the
     current folder of every part of every table. Readers go by the latest list, so they never see a
     stopped commit. Folders of earlier runs are never removed here.
+
+    A table that `divided_by` does not name has the one part `None`, and is written unshuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **divided_by: Column):
@@ -72,6 +74,10 @@ class TableGroup:
         if not self.has(name):
             self.commit({name: Replacement(rows)})
 
+    def replace_undivided(self, tables: dict[str, DataFrame]) -> None:
+        """Replace undivided tables as a whole, all or none."""
+        self.commit({name: Replacement(rows, [None]) for name, rows in tables.items()})
+
     def commit(self, changes: dict[str, Replacement], batch_id: int = -1) -> None:
         """Apply the `changes` to their tables, all or none."""
         state = self._latest()
@@ -98,8 +104,10 @@ class TableGroup:
         path = self._files.make_own_folder(f"{self._folder}/{name}/_{number}-")
         folder = path.removeprefix(f"{self._folder}/")
         self._own_folders.add(folder)
-        part = F.coalesce(self._divided_by[name].cast("string"), F.lit(str(None)))
-        divided = rows.withColumn("part", part).hint("rebalance", "part")
+        divided = rows.withColumn("part", F.lit(str(None)))
+        if name in self._divided_by:
+            part = F.coalesce(self._divided_by[name].cast("string"), "part")
+            divided = divided.withColumn("part", part).hint("rebalance", "part")
         divided.write.mode("append").partitionBy("part").parquet(path)
         written = (entry for entry in self._files.names(path) if entry.startswith("part="))
         return {entry.removeprefix("part="): folder for entry in written}
