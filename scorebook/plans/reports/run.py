@@ -18,6 +18,7 @@ from scorebook.plans.reports.hall_of_fame_pitchers import HALL_OF_FAME_PITCHERS
 from scorebook.plans.reports.report import Outcome, Report, Status
 from scorebook.plans.reports.top_ten_pitchers import TOP_TEN_PITCHERS
 from scorebook.quality.declarations import Declaration, load_declaration
+from scorebook.session import run_concurrently
 from scorebook.sinks.csv_files import read_csv_as_text
 from scorebook.sinks.destinations import Bucket, Destination, Folder
 from scorebook.sources.tables import Source
@@ -103,15 +104,20 @@ def reports_to_bucket(
 
 
 def _publish_and_read(spark: SparkSession, source: Source, destination: Destination) -> DataFrame:
-    figures = []
-    for outcome in run_reports(spark, source, destination):
-        if outcome.published:
-            declaration = load_declaration(outcome.report)
-            rows = destination.read(spark, outcome.report, declaration.schema)
-            figures.append(_figures(rows, declaration))
-    if not figures:
+    outcomes = run_reports(spark, source, destination)
+    return read_figures(spark, destination, [each.report for each in outcomes if each.published])
+
+
+def read_figures(spark: SparkSession, destination: Destination, names: Sequence[str]) -> DataFrame:
+    """What the published reports of these `names` hold, one row per figure."""
+
+    def read(name: str) -> DataFrame:
+        declaration = load_declaration(name)
+        return _figures(destination.read(spark, name, declaration.schema), declaration)
+
+    if not names:
         return _no_rows(spark, "report string, row_key string, measure string, amount double")
-    return stack(*figures)
+    return stack(*run_concurrently(spark, read, names))
 
 
 def _no_rows(spark: SparkSession, columns: str) -> DataFrame:
