@@ -10,7 +10,16 @@ from scorebook.plans.analytics import (
     standings,
 )
 from scorebook.plans.audits import links, profiles, quarantine, report_checks, salaries
-from scorebook.plans.loads import export, facts, pitching_feed, refresh, salary_files, snapshot
+from scorebook.plans.loads import (
+    cleaning,
+    export,
+    facts,
+    history,
+    pitching_feed,
+    refresh,
+    salary_files,
+    snapshot,
+)
 from scorebook.plans.models import accuracy, era, induction, positions, salary, similarity
 from scorebook.plans.reports import steps
 from scorebook.streaming import deliveries as delivery_streams
@@ -20,9 +29,11 @@ from scorebook.streaming import reports as report_streams
 JOB_GROUPS = {
     "Loads": (
         snapshot.source_snapshot_by_season,
+        cleaning.clean_source_tables,
         salary_files.salary_files_load,
         salary_files.salary_files_upsert,
         pitching_feed.pitching_feed_merge,
+        history.pitching_version_history,
         refresh.top_ten_refresh_changes,
         refresh.average_salaries_refresh,
         facts.player_season_facts,

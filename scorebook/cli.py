@@ -5,12 +5,16 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.catalog import JOB_GROUPS, JOBS, STREAMS
 from scorebook.errors import ConfigurationError, ScorebookError
+from scorebook.plans.loads.history import pitching_as_of
+from scorebook.plans.reports.editions import publish_edition
+from scorebook.plans.reports.report import Outcome
 from scorebook.plans.reports.run import REPORTS, run_reports
 from scorebook.quality.checks import check
 from scorebook.quality.declarations import load_declaration
@@ -39,6 +43,8 @@ JOB_OPTIONS = {
     "seed": (int, "the seed of the sample"),
 }
 
+SAVE_HELP = "a new Parquet folder for the result; else its top is printed"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own, and return the exit code."""
@@ -83,13 +89,23 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("--only", choices=[report.name for report in REPORTS])
     reports.add_argument("--declarations", help=JOB_OPTIONS["declarations"][1])
 
+    edition = add_command("edition", _run_edition, "merge all deliveries and republish the reports")
+    _add_source_options(edition, required=True)
+    edition.add_argument("--output-dir", required=True, help="keeps merged tables and movements")
+    edition.add_argument("--reports-dir", help="holds the report files; else <output-dir>/reports")
+
     job = add_command("job", _run_job, "run one load, audit, analysis or model")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the command 'list'")
     _add_source_options(job, required=True)
-    job.add_argument("--save", help="a new Parquet folder for the result; else its top is printed")
+    job.add_argument("--save", help=SAVE_HELP)
     for name, (kind, summary) in JOB_OPTIONS.items():
         job.add_argument(f"--{name.replace('_', '-')}", type=kind, help=summary)
 
+    as_of = add_command("as-of", _run_as_of, "read the pitching table as it was at some moment")
+    as_of.add_argument("history_dir", help="the output folder of pitching_version_history")
+    as_of.add_argument("moment", type=datetime.fromisoformat, help="such as 2017-06-01T12:00")
+    as_of.add_argument("--save", help=SAVE_HELP)
+
     stream = add_command("stream", _run_stream, "keep a result current as files arrive")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="has a folder of Parquet files per table")
@@ -160,6 +176,18 @@ def _run_reports(spark: SparkSession, options: argparse.Namespace) -> bool:
     )
     chosen = [report for report in REPORTS if options.only in (None, report.name)]
     outcomes = run_reports(spark, _source(options), destination, chosen, options.declarations)
+    return _print_outcomes(outcomes)
+
+
+def _run_edition(spark: SparkSession, options: argparse.Namespace) -> bool:
+    edition = publish_edition(spark, _source(options), options.output_dir, options.reports_dir)
+    summary = edition.movements.groupBy("report", "movement").count()
+    summary.orderBy("report", "movement").show(truncate=False)
+    return _print_outcomes(edition.outcomes)
+
+
+def _print_outcomes(outcomes: Sequence[Outcome]) -> bool:
+    """Print how each report fared, and return whether all were published."""
     for outcome in outcomes:
         print(f"{outcome.report:26} {outcome.status:15} {outcome.path or ''}".rstrip())
     return all(outcome.published for outcome in outcomes)
@@ -173,13 +201,21 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> bool:
         raise ConfigurationError(f"{options.name} takes no {' or '.join(surplus)}")
     if "output_dir" in accepted and "output_dir" not in given:
         raise ConfigurationError(f"{options.name} writes tables and needs --output-dir")
-    result = job(spark, _source(options), **given)
-    if options.save:
-        with writing_to(options.save):
-            write_table(result, options.save)
+    _save_or_show(job(spark, _source(options), **given), options.save)
+    return True
+
+
+def _run_as_of(spark: SparkSession, options: argparse.Namespace) -> bool:
+    _save_or_show(pitching_as_of(spark, options.history_dir, options.moment), options.save)
+    return True
+
+
+def _save_or_show(result: DataFrame, path: str | None) -> None:
+    if path:
+        with writing_to(path):
+            write_table(result, path)
     else:
         result.show(truncate=40)
-    return True
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> bool:

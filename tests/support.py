@@ -16,6 +16,7 @@ SPARK_TYPES = {
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
     "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
 }
 
 

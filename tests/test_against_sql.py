@@ -4,9 +4,19 @@ import pytest
 
 from scorebook.plans.analytics import honours, pay, pitching, seasons, standings
 from scorebook.plans.audits import links, profiles, quarantine, report_checks, salaries
-from scorebook.plans.loads import export, facts, pitching_feed, refresh, salary_files, snapshot
+from scorebook.plans.loads import (
+    cleaning,
+    export,
+    facts,
+    history,
+    pitching_feed,
+    refresh,
+    salary_files,
+    snapshot,
+)
 from scorebook.plans.reports import (
     average_salaries,
+    editions,
     first_last_place,
     hall_of_fame_pitchers,
     run,
@@ -26,6 +36,7 @@ SQL_FILES = {
     run.all_reports_run: "report_statuses",
     run.reports_to_folder: "published_figures",
     run.reports_to_bucket: "published_figures",
+    editions.deliveries_to_reports_run: "figure_movements",
     steps.first_inductions: "induction_years",
     steps.average_salaries_draft: "average_salaries",
     steps.hall_of_fame_pitchers_draft: "hall_of_fame_pitchers",
@@ -34,6 +45,8 @@ SQL_FILES = {
     salary_files.salary_files_load: "accepted_lines",
     salary_files.salary_files_upsert: "upserted_salaries",
     pitching_feed.pitching_feed_merge: "merged_pitching",
+    history.pitching_version_history: "pitching_versions",
+    cleaning.clean_source_tables: "cleaning_account",
     refresh.top_ten_refresh_changes: "top_ten_movements",
     refresh.average_salaries_refresh: "refreshed_average_salaries",
     snapshot.source_snapshot_by_season: "season_row_counts",
