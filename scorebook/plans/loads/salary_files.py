@@ -115,13 +115,13 @@ def salary_files_upsert(
     """Merge delivered salary lines into the stored salaries; the latest delivery wins.
 
     The table `salaries` starts as a copy of the source, with the origin 'kept'. `winning_lines`
-    remembers each key's latest delivery, so files may be merged in any order. `quarantine` gathers
-    every refused file and line once. All three change in one step, and only in the seasons for
+    remembers each key's latest delivery, so files may be merged in any order. `refused` gathers
+    each refused file and line once. All three change in one step, and only in the seasons for
     which the files bring something new.
     """
     season, month = F.col("yearid"), month_number("sent_at")
     folder = output_dir or new_folder(spark, "salary-upsert")
-    tables = TableGroup(spark, folder, salaries=season, winning_lines=season, quarantine=month)
+    tables = TableGroup(spark, folder, salaries=season, winning_lines=season, refused=month)
     memory = ChangeMemory(tables, "winning_lines")
     lines, _ = side_by_side(
         spark,
@@ -130,12 +130,12 @@ def salary_files_upsert(
     )
     delivered = memory.news(_winning_lines(lines))
     merged = upsert_salaries(tables.read("salaries", delivered.seasons), delivered)
-    refused, months = tables.with_stored("quarantine", refused_lines(lines, "sent_at"))
+    refused, months = tables.with_stored("refused", refused_lines(lines, "sent_at"))
     tables.commit(
         {
             "salaries": Replacement(merged, delivered.seasons),
             "winning_lines": memory.updated(delivered),
-            "quarantine": Replacement(refused.dropDuplicates(["file_id", "line_no"]), months),
+            "refused": Replacement(refused.dropDuplicates(["file_id", "line_no"]), months),
         }
     )
     return tables.read("salaries")

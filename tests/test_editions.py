@@ -45,9 +45,10 @@ def test_deliveries_move_figures_once_and_what_is_refused_is_kept(spark, tmp_pat
     remaining = first.where("movement != 'removed'")
     unmoved = remaining.selectExpr("row_key", "measure", "new_amount", "'same'").collect()
     assert_rows(second.select("row_key", "measure", "new_amount", "movement"), unmoved)
-    for merge, reasons in {"salary": ["field_count", "no_text"], "pitching": ["bad_op"]}.items():
-        quarantine = read_parquet(spark, f"{state}/{merge}_merge/quarantine")
-        assert sorted(row.reason for row in quarantine.collect()) == reasons
+    refused = read_parquet(spark, f"{state}/salary_merge/refused")
+    assert_rows(refused.select("reason"), [("field_count",), ("no_text",)])
+    invalid = read_parquet(spark, f"{state}/pitching_merge/quarantine")
+    assert_rows(invalid.select("reason"), [("bad_op",)])
     assert {path.name for path in reports.parent.rglob("*")} == {"reports", "Notes", *FILES}
 
 
