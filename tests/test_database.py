@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from scorebook.errors import DatabaseConnectionError, EmptyExtractError, ExtractError
+from scorebook.plans.loads.pitching_feed import MergedPitching
 from scorebook.plans.loads.snapshot import source_snapshot_by_season
 from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE
 from scorebook.plans.reports.run import run_reports
@@ -117,6 +118,17 @@ def test_a_failure_while_rows_are_fetched_names_the_extract(spark, season_databa
         FIRST_LAST_PLACE.run(spark, database)
 
 
+def test_a_merge_names_the_extract_that_it_fails_to_copy(spark, season_database, tmp_path):
+    columns = "playerID, yearID, teamID, lgID, stint, W, L, G, IPouts, ER, BB, SO"
+    view = f"(SELECT {columns}, ERA / (W - W) AS ERA FROM Pitching)"
+    faulty = replace(season_database, partitions=1, table_names={"pitching": view})
+    with pytest.raises(ExtractError, match="Faulty query extract 'pitching'"):
+        MergedPitching(spark, faulty, str(tmp_path)).read()
+    with pytest.raises(DatabaseConnectionError, match="extract 'pitching'"):
+        MergedPitching(spark, Database("jdbc:derby:memory:absent"), str(tmp_path)).read()
+    assert not MergedPitching(spark, season_database, str(tmp_path)).read().isEmpty()
+
+
 def test_a_login_is_passed_on_but_not_shown():
     # This login is made up for the test.
     database = Database("jdbc:mysql://db.example.com/baseball", "reporter", "made-up-password")
