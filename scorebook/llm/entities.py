@@ -55,6 +55,7 @@ _SEVERAL_DIGITS = re.compile(r"[0-9](?:[ .-]?[0-9A-Z]){3}")
 _CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞЁА-ЯΆ-Ω]", "[a-zß-öø-žа-яёά-ώ]"
 _NAME = rf"{_CAPITAL}(?<!\w.)(?:'|{_SMALL}++)(?:-?{_CAPITAL}{_SMALL}++)*+(?<!')(?!\w)"
 _NAME_WORD = re.compile(_NAME)
+_CAPITALS_WORD = re.compile(rf"(?<!\w){_CAPITAL}'?\w++(?:-{_CAPITAL}\w++)*+")
 _NEXT_NAME = re.compile(rf" (?:{_CAPITAL}\. )?({_NAME})")
 _NAME_AFTER_TITLE = re.compile(rf"\.?{_NEXT_NAME.pattern}")
 # A longer run of capitalised words is more likely a heading than a name.
@@ -109,7 +110,9 @@ def _patterns_worth_trying(text: str) -> Iterator[tuple[str, re.Pattern]]:
 def _names(text: str) -> Iterator[Mention]:
     """A name follows a title or a known given name. Its parts then count wherever they stand.
 
-    It may go on for two more words, except such as the text also uses in lower case.
+    It may go on for two more words, except such as the text also uses in lower case. In a text with
+    a name, its parts count in capitals too. So does any known given name that stands alone there,
+    which might otherwise be taken for the bearer of a surrogate.
     """
     words = list(_NAME_WORD.finditer(text))
     names, further_parts = set(), set()
@@ -126,7 +129,11 @@ def _names(text: str) -> Iterator[Mention]:
     if further_parts:
         used = {word.strip(punctuation) for word in text.split()}
         names.update(part for part in further_parts if part.lower() not in used)
-    for word in words if names else ():
-        value = word[0].lower()
-        if word[0] in names and value not in TITLES:
+    if not names:
+        return
+    names.update(word[0] for word in words if word[0].lower() in NAMESAKES)
+    values = {spelling: name.lower() for name in sorted(names) for spelling in (name, name.upper())}
+    in_capitals = (word for word in _CAPITALS_WORD.finditer(text) if word[0].isupper())
+    for word in (*words, *in_capitals):
+        if (value := values.get(word[0])) and value not in TITLES:
             yield Mention(*word.span(), "given_name" if value in NAMESAKES else "surname", value)

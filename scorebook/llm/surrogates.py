@@ -59,9 +59,11 @@ def draw(kind: str, model: str, identity: bytes, attempt: int) -> str:
 
 def render(kind: str, mention: str, surrogate: str) -> str:
     """Write a surrogate with the case and the separators of one mention."""
-    if kind in ("given_name", "surname"):
+    if kind in ("given_name", "surname") and mention.isupper():
+        return surrogate.upper()
+    if kind == "given_name":
         return surrogate.title()
-    if kind == "email":
+    if kind in ("surname", "email"):
         pairs = zip_longest(surrogate, mention, fillvalue="")
         return "".join(new.upper() if old.isupper() else new for new, old in pairs)
     if kind in ("ip", "secret"):
