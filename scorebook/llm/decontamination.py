@@ -31,7 +31,9 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. An item that is null or has fewer words than a shingle
     matches nothing, and one without an id matches under a null id. A repeated item counts once.
     Each document row is judged on its own whole text; a null or empty one is clean, and so is
-    every one if the benchmark is empty.
+    every one if the benchmark is empty. Of an item's matching windows, that with the nearest
+    fingerprint is listed, and the first of those that tie. Repeated rows are judged alike, and no
+    rows give no rows. The two results replace any columns of their names; all others are kept.
     """
     found = _with_matches(documents, benchmark, matching, "matches")
     return found.withColumn("contaminated", F.size("matches") > 0)

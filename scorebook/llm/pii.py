@@ -46,7 +46,8 @@ def replace_personal_data(
     gets a value that the corpus really holds, except that given names only trade places.
 
     Texts are searched whole. One without a mention, like a null or empty one, stays as it is. Ids
-    play no part, and equal texts are rewritten alike.
+    play no part, and equal texts are rewritten alike, so a repeated row stays repeated. All other
+    columns are kept, except one named like `spans_column`. No rows give no rows.
     """
     if not key:
         raise ConfigurationError("Surrogates need a secret key")

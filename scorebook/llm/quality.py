@@ -132,6 +132,8 @@ def apply_cutoffs(
 
     Each row is judged on its own whole text. A null or empty text has no words and fails the base.
     A score equal to its cutoff passes, and a stratum without cutoffs is judged by the base alone.
+    Repeated rows are judged alike, and no rows give no rows. The results replace any columns of
+    their names; all others are kept.
     """
     name = unused_name(documents, "_calibration")
     lookup = store_step(calibration.select(F.array("stratum").alias("stratum"), "cutoffs"))

@@ -85,7 +85,8 @@ class RepeatIndex:
         """The documents without any byte that lies in an occurrence of a repeat.
 
         Adds `n_bytes` (before), `n_removed`, `n_spans` (maximal removed runs) and `kept_bytes`.
-        `text` becomes the kept bytes, with U+FFFD for what is left of a cut character.
+        `text` becomes the kept bytes, with U+FFFD for what is left of a cut character; a null text
+        stays null. The results replace any columns of their names, and all others are kept.
         """
         place = ["text_id", "start", "length"]
         longest = self.blocks.where(F.isnull("window")).select(_suffixes()).toDF(*place)

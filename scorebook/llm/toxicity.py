@@ -35,7 +35,8 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = STARTING_LEXICON) ->
     """Add `score`, from 0 to 1, and the `terms` behind it.
 
     Each row is scored by its own whole text and nothing else. A null or empty text has no hits,
-    and so the lowest score that a learned lexicon gives.
+    and so the lowest score that a learned lexicon gives. Repeated rows score alike, and no rows
+    give no rows. The two results replace any columns of their names; all others are kept.
     """
     return with_fields(documents, _scored(documents, lexicon))
 

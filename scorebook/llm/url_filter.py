@@ -33,7 +33,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     verdict is ignored; a null priority is 0, and a null `match_case` false.
 
     The host lies between the first `://` and the next `/`, `?` or `#`, with A-Z in lower case. A
-    null URL, or one without `://`, has an empty host and path. Each row is judged on its own.
+    null URL, or one without `://`, has an empty host and path. Each row is judged on its own
+    whole URL, so repeated rows are judged alike, and no rows give no rows. The four results replace
+    any columns of their names; all others are kept.
     """
     compiled = store_step(_compile(rules)).rows
     addresses = pages.select(_address().alias("address"))
