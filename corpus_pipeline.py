@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept. All but the last return the columns of their
-input, so what they make of nulls, long texts and repeated rows is what their operator does.
+Each stage takes all that the one before it kept, reads every text whole however long it is, and
+gives no rows for no rows. Only `doc_id` and `text` decide anything. All but the last stage return
+the columns of their input, nulls included, even one that is named like an operator's result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,37 @@ from scorebook.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the table `labels`, and drop the documents that it rejects."""
+    """Learn a lexicon from the table `labels`, and drop the documents that it rejects.
+
+    A null or empty text has no hits, and a score at the threshold is rejected. Repeated rows stay
+    or go together. Without labelled documents of both kinds, a list of common insults decides.
+    """
     return drop_toxic(docs, learn_lexicon(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the least id of each group that is linked by 80% of its five-word shingles.
+
+    A null id comes last, and a hash of the texts decides between equal ids. Null and empty texts
+    belong to no group and stay. Of a repeated row, one stays at most.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Null and empty texts stay, and null and empty items match nothing. Repeated rows stay or go
+    together, whatever their ids.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and keep `n_chars` true to the text."""
+    """Put surrogates in place of personal data, and keep `n_chars` true to the text.
+
+    Every row stays, and equal texts are rewritten alike. A null text keeps its `n_chars`.
+    """
     rewritten = replace_personal_data(docs, surrogate_key(docs), spans_column=None)
     if "n_chars" not in docs.columns:
         return rewritten
@@ -40,7 +56,11 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into the pieces of full sequences."""
+    """Tokenize the documents and cut them into the pieces of full sequences.
+
+    A null or empty text is the end id alone, and a long one spans several sequences. Ties on the
+    curve go by id, nulls first. A repeated row is packed each time.
+    """
     return training_pieces(docs)
 
 
