@@ -2,8 +2,9 @@
 
 Every item-sized window of every document gets a SimHash fingerprint. Multi-index Hamming blocks
 return all items within the radius, and each such window is then held against the item's weighted
-shingles (`simhash.py`). A copy that differs only in case, spacing and punctuation has distance 0
-and is always found. The benchmark travels to the documents, which are never shuffled.
+shingles (`simhash.py`). A cut or edited copy may lie beyond the radius, but it must hold one of the
+item's rarest shingles, so the windows around those are tested too and no match is missed. The
+benchmark travels to the documents, which are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -32,8 +33,9 @@ def find_contamination(
     matches nothing, and one without an id matches under a null id. A repeated item counts once.
     Each document row is judged on its own whole text; a null or empty one is clean, and so is
     every one if the benchmark is empty. Of an item's matching windows, that with the nearest
-    fingerprint is listed, and the first of those that tie. Repeated rows are judged alike, and no
-    rows give no rows. The two results replace any columns of their names; all others are kept.
+    fingerprint is listed, and the first of those that tie; if none is within the radius, the most
+    similar one of the first passage that matches. Repeated rows are judged alike, and no rows give
+    no rows. The two results replace any columns of their names; all others are kept.
     """
     found = _with_matches(documents, benchmark, matching, "matches")
     return found.withColumn("contaminated", F.size("matches") > 0)

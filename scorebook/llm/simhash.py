@@ -1,8 +1,9 @@
 """SimHash fingerprints of word windows, and an index of benchmark items to search them in."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,11 @@ _OTHER_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 12
 _WINDOWS_PER_ITEM = 3
+# Bounds on a similarity are this much wider, so that rounding rules out no matching window.
+_SLACK = 1e-9
+
+# A text, an item, and the words of the text at which to test for the item, best first.
+_Proposal = tuple[int, int, Iterable[int]]
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,9 @@ class Matching:
 
     Every window within `radius` bits of an item's fingerprint is tested. So that items of nearly
     the same length share one pass over a text, fingerprints cover an item's length rounded down to
-    a ladder whose rungs are `size_step` apart; at 1, every length has its own pass.
+    a ladder whose rungs are `size_step` apart; at 1, every length has its own pass. Windows beyond
+    the radius are found by their shingles, so these two settings never decide whether a text holds
+    an item.
     """
 
     shingle_words: int = 5
@@ -110,6 +118,24 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
+class ShingleIndex:
+    """Finds all shingles that equal a query. A table of leading bits turns most queries away."""
+
+    def __init__(self, shingles: np.ndarray):
+        self._order = np.argsort(shingles)
+        self._sorted = shingles[self._order]
+        bits = max(16, (16 * len(shingles)).bit_length())
+        self._shift, self._is_used = 64 - bits, np.zeros(1 << bits, bool)
+        self._is_used[shingles >> self._shift] = True
+
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The query number and the shingle number of each equal pair."""
+        hits = np.flatnonzero(self._is_used.take((queries >> self._shift).view(np.int64)))
+        firsts = np.searchsorted(self._sorted, queries[hits])
+        counts = np.searchsorted(self._sorted, queries[hits], side="right") - firsts
+        return np.repeat(hits, counts), self._order[ranges(firsts, counts)]
+
+
 class ItemIndex:
     """Some benchmark items: `item_id`, `text`, their sorted `shingles`, and a weight for each."""
 
@@ -121,32 +147,42 @@ class ItemIndex:
         words = plain_words(items["text"])
         self._lengths = words.counts
 
-        entries = defaultdict(list)
+        entries, anchors = defaultdict(list), []
         for item, (first, length) in enumerate(zip(words.offsets, self._lengths.tolist())):
             size = matching.window_size(length)
             prints = window_fingerprints(words.hashes[first : first + length], [size])[size]
             for shift in set(np.linspace(0, length - size, _WINDOWS_PER_ITEM, dtype=int).tolist()):
                 entries[size].append((prints.view(np.int64)[shift], item, shift))
+            anchors += [(shingle, item) for shingle in self._anchors_of(item).tolist()]
         self._rungs = {}
         for size, listed in entries.items():
             prints, numbers, shifts = np.array(listed, np.int64).T.copy()
             index = HammingIndex(prints.view(np.uint64), matching.radius)
             self._rungs[size] = index, numbers, shifts
+        shingles, numbers = np.array(anchors, np.int64).reshape(-1, 2).T.copy()
+        self._anchors = ShingleIndex(shingles.view(np.uint64)), numbers
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text, one matching window for each item that it holds, in `MATCH_TYPE`."""
         words = plain_words(texts)
-        candidates = self._candidates(words)
-        matches: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for pair in runs(candidates[:, 0] * len(self._ids) + candidates[:, 1]):
-            text, item = candidates[pair.start, :2].tolist()
+        matches: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        for text, item, starts in chain(self._near_windows(words), self._anchored_windows(words)):
+            if item in matches[text]:
+                continue
             hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            for start in dict.fromkeys(candidates[pair, 3].tolist()):
+            for start in starts:
                 similarity = self._similarity(item, hashes[start : start + self._lengths[item]])
                 if similarity >= self._matching.min_similarity:
-                    matches[text].append((self._ids[item], start, similarity))
+                    matches[text][item] = self._ids[item], start, similarity
                     break
-        return pa.array(matches, pa.list_(_MATCH_FIELDS))
+        return pa.array([list(each.values()) for each in matches], pa.list_(_MATCH_FIELDS))
+
+    def _near_windows(self, words: Words) -> Iterator[_Proposal]:
+        """The windows whose fingerprint lies within the radius of an item's."""
+        candidates = self._candidates(words)
+        for pair in runs(candidates[:, 0] * len(self._ids) + candidates[:, 1]):
+            text, item = candidates[pair.start, :2].tolist()
+            yield text, item, dict.fromkeys(candidates[pair, 3].tolist())
 
     def _candidates(self, words: Words) -> np.ndarray:
         """Sorted rows of text, item, Hamming distance and the word where the item would begin."""
@@ -160,8 +196,47 @@ class ItemIndex:
                 found.append(rows[positions + size <= words.offsets[texts + 1]])
         return np.unique(np.concatenate(found), axis=0)
 
-    def _similarity(self, item: int, window: np.ndarray) -> float:
+    def _anchors_of(self, item: int) -> np.ndarray:
+        """The item's rarest shingles, so many that the others weigh too little for a match."""
+        shingles, weights = self._weighted_shingles(item)
+        order = np.argsort(weights, kind="stable")
+        shares = np.cumsum(weights[order]) / weights.sum()
+        return shingles[order[shares >= self._matching.min_similarity - _SLACK]]
+
+    def _anchored_windows(self, words: Words) -> Iterator[_Proposal]:
+        """All matching windows, since each holds an anchor. Item-sized tiles share one scan."""
+        index, items = self._anchors
+        positions, entries = index.search(window_hashes(words.hashes, self._matching.shingle_words))
+        texts = np.searchsorted(words.offsets, positions, side="right") - 1
+        tiles = (positions - words.offsets[texts]) // self._lengths[items[entries]]
+        rows = np.stack((texts, items[entries], tiles), axis=1)
+        for text, item, tile in np.unique(rows, axis=0).tolist():
+            hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+            yield text, item, self._scan(item, hashes, tile)
+
+    def _scan(self, item: int, hashes: np.ndarray, tile: int) -> Iterator[int]:
+        """The starts of the windows around a tile that hold enough weight, most similar first."""
+        shingles, weights = self._weighted_shingles(item)
+        length, width = self._lengths[item], self._matching.shingle_words
+        begin = max(tile - 1, 0) * length
+        present = window_hashes(hashes[begin : (tile + 2) * length], width).view(np.int64)
+        numbers = np.searchsorted(shingles[:-1], present)
+        places = np.flatnonzero(shingles[numbers] == present)
+        places = places[np.argsort(numbers[places], kind="stable")]
+        # An occurrence counts for the windows that hold it and no earlier one of the same shingle.
+        firsts = np.maximum(places - (length - width), 0)
+        again = np.flatnonzero(np.diff(numbers[places]) == 0) + 1
+        firsts[again] = np.maximum(firsts[again], places[again - 1] + 1)
+        shares, size = weights[numbers[places]] / weights.sum(), len(present) + 1
+        held = np.cumsum(np.bincount(firsts, shares, size) - np.bincount(places + 1, shares, size))
+        starts = np.flatnonzero(held >= self._matching.min_similarity - _SLACK)
+        yield from (begin + starts[np.argsort(-held[starts], kind="stable")]).tolist()
+
+    def _weighted_shingles(self, item: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self._offsets[item], self._offsets[item + 1])
+        return self._shingles[own], self._weights[own]
+
+    def _similarity(self, item: int, window: np.ndarray) -> float:
+        shingles, weights = self._weighted_shingles(item)
         present = window_hashes(window, self._matching.shingle_words).view(np.int64)
-        weights = self._weights[own]
-        return float(weights[np.isin(self._shingles[own], present)].sum() / weights.sum())
+        return float(weights[np.isin(shingles, present)].sum() / weights.sum())

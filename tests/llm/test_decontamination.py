@@ -1,5 +1,7 @@
 """Fingerprints and their index equal brute force, and planted benchmark items are found."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -21,6 +23,26 @@ def items_found(spark, texts, benchmark):
     return [row.matches for row in sorted(rows, key=lambda row: row.doc_id)]
 
 
+def matching_windows(texts, benchmark):
+    """Per text and item, the similarity at each first word that reaches 0.8, by trying them all."""
+
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    listed = [(at, len(text.split()), shingles(text.split())) for at, text in benchmark]
+    counts = Counter(shingle for *_, own in listed for shingle in own)
+    weights = {shingle: 1 / (1 + np.log(count)) for shingle, count in counts.items()}
+    for words in map(str.split, texts):
+        found, present = {}, shingles(words)
+        for item_id, length, own in listed:
+            for start in range(len(words) if own & present else 0):
+                held = own & shingles(words[start : start + length])
+                similarity = sum(map(weights.get, held)) / sum(map(weights.get, own))
+                if similarity >= 0.8:
+                    found.setdefault(item_id, {})[start] = similarity
+        yield found
+
+
 @pytest.mark.parametrize("sizes", [[1, 6, 255], [7, 300], [6000]])
 def test_fingerprints_are_majority_votes(sizes):
     hashes = np.random.default_rng(1).integers(0, 9, 5000).astype(np.uint64)
@@ -59,6 +81,30 @@ def test_light_edits_are_found_but_not_shuffled_or_halved_items(spark):
     assert not any(found[:3]) and sum(map(bool, found[3:])) >= 38
 
 
+def test_cut_and_edited_items_are_found_as_by_trying_every_window(spark):
+    benchmark = [(length, prose(length, length)) for length in range(15, 60)]
+    benchmark += [(at, f"{prose(60, 20)} {prose(at, 15)}") for at in range(61, 65)]
+    benchmark.append((65, " ".join([prose(65, 8)] * 4)))
+    # The damaged quotations are made up for the test.
+    texts = []
+    for at, text in benchmark:
+        words = text.split()
+        sizes = [round(share * len(words)) for share in (0.8, 0.85, 0.9)]
+        quotes = [part for size in sizes for part in (words[:size], words[-size:])]
+        quotes += [[*words[:9], prose(97, 3), *words[rest:]] for rest in (9, 12)]
+        quotes += [words[:9] + words[11:], words[: len(words) // 2] * 3]
+        quotes.append([*words[:11], prose(96, 70), *words[7:]])
+        for quote in map(" ".join, quotes):
+            texts += [quote, f"{prose(99, 100 - at)} {quote} {prose(98, 30)}"]
+    found = items_found(spark, texts, benchmark)
+    expected = list(matching_windows(texts, benchmark))
+    assert 0 < sum(map(bool, expected)) < len(texts)
+    assert [[match.item_id for match in each] for each in found] == list(map(sorted, expected))
+    for matches, windows in zip(found, expected):
+        for item_id, first_word, similarity in matches:
+            assert similarity == pytest.approx(windows[item_id][first_word])
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = prose(1, 90)
     benchmark = [(at, f"{instruction} {prose(at, 10)}") for at in range(2, 60)]
