@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import list_array, struct_array
+from scorebook.llm.fingerprints import window_hashes
 from scorebook.llm.frames import store_step, text_function, unused_name, whole_text
 from scorebook.llm.simhash import MATCH_TYPE, ItemIndex, Matching, plain_words
 
@@ -29,8 +30,9 @@ def find_contamination(
 ) -> DataFrame:
     """Add `contaminated`, and `matches`: the `item_id`, `first_word` and `similarity` of each item.
 
-    `benchmark` has `item_id` and `text`. An item that is null or has fewer words than a shingle
-    matches nothing, and one without an id matches under a null id. A repeated item counts once.
+    `benchmark` has `item_id` and `text`. An item that is null or has no words matches nothing, one
+    with fewer words than a shingle matches wherever they all stand in a row, and one without an id
+    matches under a null id. A repeated item counts once.
     Each document row is judged on its own whole text; a null or empty one is clean, and so is
     every one if the benchmark is empty. Of an item's matching windows, that with the nearest
     fingerprint is listed, and the first of those that tie; if none is within the radius, the most
@@ -71,7 +73,7 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
         benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
         .distinct()
         .select("*", F.monotonically_increasing_id().alias("item"), shingles("text").alias("split"))
-        .where(F.col("split.words") >= matching.shingle_words),
+        .where(F.col("split.words") > 0),
         words=F.sum("split.words"),
     )
     if items.row_count == 0:
@@ -99,6 +101,10 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
 def _shingles(width: int, texts: pa.Array) -> pa.Array:
     words = plain_words(texts)
     hashes, offsets = words.shingles(width)
+    # A short item is hashed without padding, as its words would be inside a longer text.
+    for size in range(1, width):
+        short = np.flatnonzero(words.counts == size)
+        hashes[offsets[short]] = window_hashes(words.hashes, size)[words.offsets[short]]
     return struct_array(words=words.counts, shingles=list_array(hashes.view(np.int64), offsets))
 
 

@@ -19,8 +19,13 @@ _MATCH_FIELDS = pa.struct(
 )
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-# Latin-1 signs, general punctuation and spaces, and CJK punctuation.
-_OTHER_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Latin-1 signs, general punctuation and spaces, and CJK and full-width punctuation.
+_OTHER_SEPARATORS = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{30FB}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# The scripts that put no spaces between words, and the Japanese mark for a long vowel.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{30FC}]"
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 12
@@ -40,7 +45,7 @@ class Matching:
     the same length share one pass over a text, fingerprints cover an item's length rounded down to
     a ladder whose rungs are `size_step` apart; at 1, every length has its own pass. Windows beyond
     the radius are found by their shingles, so these two settings never decide whether a text holds
-    an item.
+    an item. An item of fewer than `shingle_words` words is one shingle, and matches only whole.
     """
 
     shingle_words: int = 5
@@ -52,16 +57,23 @@ class Matching:
         if min(self.shingle_words, self.size_step) < 1 or self.radius < 0:
             raise ConfigurationError(f"{self} needs sizes and steps from 1, and a radius from 0")
 
+    def shingle_size(self, item_words: int) -> int:
+        return min(self.shingle_words, item_words)
+
     def window_size(self, item_words: int) -> int:
-        size = self.shingle_words
+        size = self.shingle_size(item_words)
         while (following := max(size + 1, int(size * self.size_step))) <= item_words:
             size = following
         return size
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The words of each text without regard to case and punctuation."""
+    """The words of each text without regard to case and punctuation.
+
+    In a script without spaces, each character counts as a word.
+    """
     spaced = pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " ")
+    spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
     return Words.of(pc.utf8_lower(spaced), _SEPARATORS)
 
 
@@ -147,20 +159,23 @@ class ItemIndex:
         words = plain_words(items["text"])
         self._lengths = words.counts
 
-        entries, anchors = defaultdict(list), []
+        entries, anchors = defaultdict(list), defaultdict(list)
         for item, (first, length) in enumerate(zip(words.offsets, self._lengths.tolist())):
             size = matching.window_size(length)
             prints = window_fingerprints(words.hashes[first : first + length], [size])[size]
             for shift in set(np.linspace(0, length - size, _WINDOWS_PER_ITEM, dtype=int).tolist()):
                 entries[size].append((prints.view(np.int64)[shift], item, shift))
-            anchors += [(shingle, item) for shingle in self._anchors_of(item).tolist()]
+            for shingle in self._anchors_of(item).tolist():
+                anchors[matching.shingle_size(length)].append((shingle, item))
         self._rungs = {}
         for size, listed in entries.items():
             prints, numbers, shifts = np.array(listed, np.int64).T.copy()
             index = HammingIndex(prints.view(np.uint64), matching.radius)
             self._rungs[size] = index, numbers, shifts
-        shingles, numbers = np.array(anchors, np.int64).reshape(-1, 2).T.copy()
-        self._anchors = ShingleIndex(shingles.view(np.uint64)), numbers
+        self._anchors = {}
+        for width, listed in anchors.items():
+            shingles, numbers = np.array(listed, np.int64).T.copy()
+            self._anchors[width] = ShingleIndex(shingles.view(np.uint64)), numbers
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text, one matching window for each item that it holds, in `MATCH_TYPE`."""
@@ -205,20 +220,20 @@ class ItemIndex:
 
     def _anchored_windows(self, words: Words) -> Iterator[_Proposal]:
         """All matching windows, since each holds an anchor. Item-sized tiles share one scan."""
-        index, items = self._anchors
-        positions, entries = index.search(window_hashes(words.hashes, self._matching.shingle_words))
-        texts = np.searchsorted(words.offsets, positions, side="right") - 1
-        tiles = (positions - words.offsets[texts]) // self._lengths[items[entries]]
-        rows = np.stack((texts, items[entries], tiles), axis=1)
-        for text, item, tile in np.unique(rows, axis=0).tolist():
-            hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            yield text, item, self._scan(item, hashes, tile)
+        for width, (index, items) in self._anchors.items():
+            positions, entries = index.search(window_hashes(words.hashes, width))
+            texts = np.searchsorted(words.offsets, positions, side="right") - 1
+            tiles = (positions - words.offsets[texts]) // self._lengths[items[entries]]
+            rows = np.stack((texts, items[entries], tiles), axis=1)
+            for text, item, tile in np.unique(rows, axis=0).tolist():
+                hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+                yield text, item, self._scan(item, hashes, tile)
 
     def _scan(self, item: int, hashes: np.ndarray, tile: int) -> Iterator[int]:
         """The starts of the windows around a tile that hold enough weight, most similar first."""
         shingles, weights = self._weighted_shingles(item)
-        length, width = self._lengths[item], self._matching.shingle_words
-        begin = max(tile - 1, 0) * length
+        length = self._lengths[item]
+        begin, width = max(tile - 1, 0) * length, self._matching.shingle_size(length)
         present = window_hashes(hashes[begin : (tile + 2) * length], width).view(np.int64)
         numbers = np.searchsorted(shingles[:-1], present)
         places = np.flatnonzero(shingles[numbers] == present)
@@ -238,5 +253,6 @@ class ItemIndex:
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
         shingles, weights = self._weighted_shingles(item)
-        present = window_hashes(window, self._matching.shingle_words).view(np.int64)
+        width = self._matching.shingle_size(self._lengths[item])
+        present = window_hashes(window, width).view(np.int64)
         return float(weights[np.isin(shingles, present)].sum() / weights.sum())

@@ -112,13 +112,31 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
     assert [[match.item_id for match in each] for each in found] == [[], [7]]
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    benchmark = [(length, prose(length, length)) for length in range(1, 7)]
+    copies = [each for _, text in benchmark for each in (text, f"So: {text.replace(' ', ', ')} it")]
+    words = benchmark[3][1].split()
+    clean = [" ".join(each) for each in (words[:3], words[3:], words[::-1])]
+    found = items_found(spark, [*copies, *clean], [*benchmark, (7, "?!")])
+    assert found == [[(at, first, 1.0)] for at, _ in benchmark for first in (0, 1)] + [[]] * 3
+
+
+def test_items_without_spaces_are_found_in_running_text(spark):
+    # The questions and the sentences that quote them are made up for the test.
+    questions = ["哪支球队赢得了冠军，比分是多少？", "どのチームが優勝しましたか", "ทีมไหนชนะ", "投手"]
+    texts = [f"他问{question}（没人知道）" for question in questions]
+    found = items_found(spark, [*texts, "哪支球队输了？", "手投"], enumerate(questions))
+    assert found == [[(at, 2, 1.0)] for at in range(4)] + [[]] * 2
+
+
 def test_odd_rows_odd_items_and_empty_tables(spark):
     listed = [(1, None), (2, ""), (3, "one"), (None, prose(9011, 30)), *[(4, prose(9008, 20))] * 2]
     frame, benchmark = documents(spark, odd_rows(), "matches", "_matches"), items(spark, listed)
     found = find_contamination(frame, benchmark).where("contaminated")
-    assert_rows(found.select("doc_id", "matches.item_id"), [(9008, [4])] * 2 + [(None, [None])])
+    expected = [(9004, [3]), (9005, [3]), (9008, [4]), (9008, [4]), (None, [None])]
+    assert_rows(found.select("doc_id", "matches.item_id"), expected)
     kept = drop_contaminated(frame, benchmark).select("matches", "_matches")
-    assert_rows(kept, [("matches", "_matches")] * (len(odd_rows()) - 3))
+    assert_rows(kept, [("matches", "_matches")] * (len(odd_rows()) - 5))
     assert drop_contaminated(frame, benchmark.limit(0)).count() == len(odd_rows())
     assert find_contamination(frame.limit(0), benchmark).collect() == []
 
