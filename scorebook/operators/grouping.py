@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.joins import KeySizes
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null.
@@ -22,6 +24,29 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()))
 
 
+def balanced_aggregate(
+    rows: DataFrame, keys: Sequence[str], *measures: Column, sizes: KeySizes | None = None
+) -> DataFrame:
+    """Like `groupBy(*keys).agg(*measures)`, for tables with nearly as many groups as rows.
+
+    The rows are first dealt by key to as many tasks as their number calls for, so the groups that
+    a task holds don't grow with the table. Heavy keys are instead reduced where they are read.
+
+    `sizes` may be counted by only some of the keys, and over several tables. Unless a key is heavy,
+    results that share them then meet in a `balanced_join` with no new shuffle.
+    """
+    sizes = sizes or KeySizes(rows, keys)
+
+    def dealt(part: DataFrame) -> DataFrame:
+        return part.repartition(sizes.tasks, *sizes.keys).groupBy(*keys).agg(*measures)
+
+    if not sizes.has_heavy_keys:
+        return dealt(rows)
+    marked, is_heavy = sizes.with_salts(rows), F.col("_salts") > 1
+    heavy = marked.where(is_heavy).groupBy(*keys).agg(*measures)
+    return stack(dealt(marked.where(~is_heavy)), heavy)
+
+
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by `order`. Each task passes on one row per key."""
     values = F.struct(*(name for name in frame.columns if name not in keys))

@@ -5,6 +5,7 @@ both sides are shuffled: the rows of a heavy key are spread over several salts,
 is copied to each of them. The joins may be inner, left, left semi or left anti.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
@@ -25,62 +26,57 @@ TIMES_THE_MEAN = 4
 # A heavy bucket is cut finely, as a few large pieces would hash unevenly onto the tasks.
 MIN_ROWS_PER_SALT = 500
 
+# Spark sizes tasks by compressed bytes, but a short row takes many times that in a hash table or a
+# sort. Where nearly every row has a key of its own, tasks are therefore sized by rows.
+ROWS_PER_TASK = 500_000
 
-class KeyJoiner:
-    """Joins lookups to `rows`, or to any part of them. Heavy keys are sought at most once."""
+
+class KeySizes:
+    """How many `rows` there are and which of their keys are heavy, counted once on first use."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
-        self._keys = list(keys)
-
-    def join(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, fits_broadcast: bool
-    ) -> DataFrame:
-        """Broadcast `lookup` if the caller has proof that it fits, and else join by salts."""
-        if fits_broadcast:
-            return rows.join(F.broadcast(lookup), self._keys, how)
-        return self.salt(rows).join(self.copy_per_salt(lookup), self.salted_keys, how).drop("_salt")
+        self.keys = list(keys)
 
     @property
-    def salted_keys(self) -> list[str]:
-        """The columns to join on. Where no key is heavy, there is no salt."""
-        return self._keys if self._heavy_buckets is None else [*self._keys, "_salt"]
+    def tasks(self) -> int:
+        """Enough tasks to use every core and to give each at most about `ROWS_PER_TASK` rows."""
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(self._bucket_sizes.measured["total"] / ROWS_PER_TASK), cores)
 
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts."""
-        # The partition number spreads even identical rows and, unlike a random number, is the same
-        # when a lost task runs again.
-        spread = F.hash(*rows.columns, F.spark_partition_id())
-        return self._with_salt(rows, F.pmod(spread, "_salts"))
-
-    def copy_per_salt(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each lookup row for every salt of its key."""
-        return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    @property
+    def has_heavy_keys(self) -> bool:
+        return self._heavy_buckets is not None
 
-    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+    def with_salts(self, frame: DataFrame) -> DataFrame:
+        """Add the number of `_salts` of each row's key, which is above 1 only in a heavy bucket."""
         if self._heavy_buckets is None:
-            return frame
+            return frame.withColumn("_salts", F.lit(1))
         return (
             frame.withColumn("_bucket", self._bucket())
             .join(F.broadcast(self._heavy_buckets), "_bucket", "left")
             .fillna({"_salts": 1})
-            .select(*frame.columns, salt.alias("_salt"))
+            .drop("_bucket")
         )
 
     def _bucket(self) -> Column:
         # Equal keys hash alike only if they have the same type on both sides.
         types = dict(self._rows.dtypes)
-        keys = (F.col(key).try_cast(types[key]) for key in self._keys)
+        keys = (F.col(key).try_cast(types[key]) for key in self.keys)
         return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
 
     @cached_property
-    def _heavy_buckets(self) -> DataFrame | None:
-        """The number of `_salts` of each heavy bucket, if there is one."""
-        sizes = store(
+    def _bucket_sizes(self) -> StoredTable:
+        return store(
             self._rows.groupBy(self._bucket().alias("_bucket")).count(),
             total=F.zeroifnull(F.sum("count")),
             largest=F.zeroifnull(F.max("count")),
         )
+
+    @cached_property
+    def _heavy_buckets(self) -> DataFrame | None:
+        """The number of `_salts` of each heavy bucket, if there is one."""
+        sizes = self._bucket_sizes
         usual_limit = TIMES_THE_MEAN * sizes.measured["total"] // BUCKETS
         limit = max(usual_limit, HEAVY_ROWS)
         if sizes.measured["largest"] <= limit:
@@ -89,6 +85,51 @@ class KeyJoiner:
         return sizes.rows.where(F.col("count") > limit).select("_bucket", salts.alias("_salts"))
 
 
+class KeyJoiner:
+    """Joins lookups to `rows`, or to any part of them. Heavy keys are sought at most once.
+
+    Given `sizes` that cover both sides, it takes the heavy keys and the number of tasks from them.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], sizes: KeySizes | None = None):
+        self._keys = list(keys)
+        self._sizes = sizes or KeySizes(rows, keys)
+        self._sets_tasks = sizes is not None
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, fits_broadcast: bool
+    ) -> DataFrame:
+        """Broadcast `lookup` if the caller has proof that it fits, and else join by salts."""
+        if fits_broadcast:
+            return rows.join(F.broadcast(lookup), self._keys, how)
+        salted, copied = self.salt(rows), self.copy_per_salt(lookup)
+        if self._sets_tasks:
+            salted = salted.repartition(self._sizes.tasks, *self.salted_keys)
+            copied = copied.repartition(self._sizes.tasks, *self.salted_keys).hint("merge")
+        return salted.join(copied, self.salted_keys, how).drop("_salt")
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns to join on. Where no key is heavy, there is no salt."""
+        return [*self._keys, "_salt"] if self._sizes.has_heavy_keys else self._keys
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
+        # The partition number spreads even identical rows and, unlike a random number, is the same
+        # when a lost task runs again.
+        spread = F.hash(*rows.columns, F.spark_partition_id())
+        return self._with_salt(rows, F.pmod(spread, "_salts"))
+
+    def copy_per_salt(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each lookup row for every salt of its key."""
+        return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        if not self._sizes.has_heavy_keys:
+            return frame
+        return self._sizes.with_salts(frame).select(*frame.columns, salt.alias("_salt"))
+
+
 class RepeatedJoin:
     """Rows that a loop joins to a new lookup in every pass. Use it in a `with` block.
 
@@ -129,10 +170,18 @@ class RepeatedJoin:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, fits_broadcast: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    fits_broadcast: bool = False,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
-    """Join `rows` to a lookup that is not stored; by salts, unless it is proven to be small."""
-    return KeyJoiner(rows, keys).join(rows, lookup, how, fits_broadcast=fits_broadcast)
+    """Join `rows` to a lookup that is not stored; by salts, unless it is proven to be small.
+
+    With the `sizes` of both sides, the rows that one task sorts don't grow with the tables.
+    """
+    return KeyJoiner(rows, keys, sizes).join(rows, lookup, how, fits_broadcast=fits_broadcast)
 
 
 def lookup_join(

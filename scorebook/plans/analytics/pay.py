@@ -12,8 +12,8 @@ from scorebook.functions.baseball import (
     weighted_era,
 )
 from scorebook.functions.expressions import filled, sum_if
-from scorebook.operators.grouping import stack
-from scorebook.operators.joins import balanced_join, lookup_join
+from scorebook.operators.grouping import balanced_aggregate, stack
+from scorebook.operators.joins import KeySizes, balanced_join, lookup_join
 from scorebook.operators.ranking import (
     lower_middle,
     top_per_group,
@@ -68,17 +68,19 @@ def salary_rollup_by_role(spark: SparkSession, source: Source) -> DataFrame:
     """
     levels = ("yearid", "lgid", "teamid")
     salaries = paid_rows(spark, source, "lgid", "teamid").where(filled(*levels))
-    roles = game_rows(spark, source).groupBy(*PLAYER_SEASON).agg(season_role())
+    games = game_rows(spark, source)
+    # Shared sizes let deals and roles be formed in the tasks that then join them.
+    sizes = KeySizes(stack(salaries, games), PLAYER_SEASON)
+    worth = F.max("salary").alias("worth")
+    deals = balanced_aggregate(salaries, ("playerid", *levels), worth, sizes=sizes)
+    roles = balanced_aggregate(games, PLAYER_SEASON, season_role(), sizes=sizes)
     by_role = [
         F.zeroifnull(sum_if(F.col("season_role") == name, "worth")).alias(name.lower())
         for name in (FIELDING, PITCHING, OTHER)
     ]
-    # Joining first lets the deals be formed where the join has put the rows, with no new shuffle.
     teams = (
-        balanced_join(salaries, roles, PLAYER_SEASON, "left")
+        balanced_join(deals, roles, PLAYER_SEASON, "left", sizes=sizes)
         .fillna({"season_role": OTHER})
-        .groupBy("playerid", *levels, "season_role")
-        .agg(F.max("salary").alias("worth"))
         .groupBy(*levels)
         .agg(F.count("*").alias("deals"), *by_role)
     )
