@@ -123,12 +123,10 @@ def top_earners_by_role(spark: SparkSession, source: Source) -> DataFrame:
     Equal pay is ordered by id. An `allstar` played in an all-star game that season.
     """
     allstar_games = ALLSTAR_GAMES.read(spark, source).withColumn("is_allstar_game", F.lit(True))
-    candidates = (
-        stack(paid_rows(spark, source), game_rows(spark, source), allstar_games)
-        .groupBy(*PLAYER_SEASON)
-        .agg(season_role(), season_pay(), (F.count("is_allstar_game") > 0).alias("allstar"))
-        .where(filled("pay") & (F.col("season_role") != OTHER))
-    )
+    rows = stack(paid_rows(spark, source), game_rows(spark, source), allstar_games)
+    allstar = (F.count("is_allstar_game") > 0).alias("allstar")
+    seasons = balanced_aggregate(rows, PLAYER_SEASON, season_role(), season_pay(), allstar)
+    candidates = seasons.where(filled("pay") & (F.col("season_role") != OTHER))
     best = top_per_group(candidates, PEERS, [F.desc("pay"), "playerid"], TOP_EARNERS)
     return best.select(*PEERS, "place", "playerid", "pay", "allstar")
 

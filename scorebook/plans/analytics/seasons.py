@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.baseball import INFIELD_POSITIONS, OTHER, has_workload, role
 from scorebook.functions.expressions import add_up, filled
-from scorebook.operators.grouping import stack
+from scorebook.operators.grouping import balanced_aggregate, stack
 from scorebook.sources.tables import PLAYER_SEASON, Source, read_table
 
 
@@ -59,12 +59,8 @@ def season_role() -> Column:
 
 def paid_seasons(spark: SparkSession, source: Source) -> DataFrame:
     """The `season_role` and `pay` of every paid player and season."""
-    return (
-        stack(paid_rows(spark, source), game_rows(spark, source))
-        .groupBy(*PLAYER_SEASON)
-        .agg(season_role(), season_pay())
-        .where(filled("pay"))
-    )
+    rows = stack(paid_rows(spark, source), game_rows(spark, source))
+    return balanced_aggregate(rows, PLAYER_SEASON, season_role(), season_pay()).where(filled("pay"))
 
 
 def player_season_roles(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,13 +68,11 @@ def player_season_roles(spark: SparkSession, source: Source) -> DataFrame:
 
     A tie goes to Fielding. Without pitching or infield games, the role is Other.
     """
-    return (
-        game_rows(spark, source, "teamid")
-        .groupBy(*PLAYER_SEASON)
-        .agg(
-            F.sum("pitching_games").alias("pitching_games"),
-            F.sum("infield_games").alias("infield_games"),
-            season_role(),
-            F.count_distinct("teamid").alias("team_count"),
-        )
+    return balanced_aggregate(
+        game_rows(spark, source, "teamid"),
+        PLAYER_SEASON,
+        F.sum("pitching_games").alias("pitching_games"),
+        F.sum("infield_games").alias("infield_games"),
+        season_role(),
+        F.count_distinct("teamid").alias("team_count"),
     )

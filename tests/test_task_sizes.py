@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import joins
 from scorebook.operators.grouping import balanced_aggregate
-from scorebook.plans.analytics import pay
+from scorebook.plans.analytics import pay, seasons
 from tests.support import assert_rows
 
 PLAYERS = 160_000
@@ -47,7 +47,15 @@ def peak_task_memory(spark, job, players: int) -> float:
     return max(each.get().peakExecutionMemory().head() for each in summaries if each.isDefined())
 
 
-@pytest.mark.parametrize("job", [pay.salary_rollup_by_role])
+@pytest.mark.parametrize(
+    "job",
+    [
+        pay.salary_rollup_by_role,
+        seasons.player_season_roles,
+        seasons.paid_seasons,
+        pay.top_earners_by_role,
+    ],
+)
 def test_a_task_needs_no_more_memory_for_more_players(spark, monkeypatch, job):
     # Already the smaller tables fill one task per core.
     monkeypatch.setattr(joins, "ROWS_PER_TASK", PLAYERS // spark.sparkContext.defaultParallelism)
