@@ -1,11 +1,15 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from scorebook.sources.tables import SCHEMAS
 
@@ -71,3 +75,28 @@ def data_files(folder: Path) -> dict[str, int]:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of everything that a block writes as Parquet or collects."""
+    plans = []
+
+    def parquet(writer, *arguments, write=DataFrameWriter.parquet):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *arguments)
+
+    def collect(frame, fetch=ClassicDataFrame.collect):
+        plans.append(physical_plan(frame))
+        return fetch(frame)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", parquet),
+        patch.object(ClassicDataFrame, "collect", collect),
+    ):
+        yield plans
+
+
+def scans(plans: Iterable[str], text: str) -> int:
+    """How many file scans in `plans` have `text` in their path or their columns."""
+    return sum(text in scan for plan in plans for scan in re.findall(r"FileScan .*", plan))

@@ -1,8 +1,10 @@
 """Cleaning keeps each good row once, and every other row as it came."""
 
+import pytest
+
 from scorebook.plans.loads.cleaning import clean_source_tables
-from scorebook.sources.tables import STATISTICS_TABLES, read_parquet, read_table
-from tests.support import assert_rows
+from scorebook.sources.tables import PLAYER_TABLES, STATISTICS_TABLES, read_parquet, read_table
+from tests.support import assert_rows, recorded_plans, scans
 from tests.tables import rows, write_tables
 
 SALARIES = rows(
@@ -57,3 +59,43 @@ def test_every_row_is_kept_or_quarantined_and_a_second_cleaning_finds_nothing(sp
     )
     assert_rows(read_table(spark, clean, "salaries").select("playerid", "teamid", "salary"), kept)
     assert read_parquet(spark, f"{clean}/quarantine").isEmpty()
+
+
+def test_a_counted_table_is_scanned_twice_and_its_spellings_are_ranked_once(spark, tmp_path):
+    source = write_tables(tmp_path, salaries=SALARIES, teams=TEAMS)
+    with recorded_plans() as plans:
+        clean_source_tables(spark, source).collect()
+    assert scans(plans, "usual_id:string,_count") == 2 * len(PLAYER_TABLES)
+    assert "".join(plans).count("Window [") == len(PLAYER_TABLES)
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_null_and_blank_ids_and_rows_only_in_rare_spellings_are_accounted_for(
+    request, session, tmp_path
+):
+    salaries = rows(
+        "playerid yearid teamid salary",
+        *[(None, None, None, None)] * 2,
+        (None, 2000, "A", 1.0),
+        ("", 2000, "A", 1.0),
+        (" ", 2000, "A", 1.0),
+        *(("ann", 2000, team, 1.0) for team in "AB"),
+        *((spelling, 2000, "C", None) for spelling in ("ANN", "Ann")),
+        *[("bob", 2000, "A", None)] * 50,
+        ("cy", 2000, "A", None),
+    )
+    spark, clean = request.getfixturevalue(session), str(tmp_path / "clean")
+    source = write_tables(tmp_path / "source", salaries=salaries)
+
+    assert_rows(
+        clean_source_tables(spark, source, clean),
+        [("salaries", 2000, 58, 1, 1, 50, 6, 2, 4), ("salaries", None, 2, 2, 0, 0, 0, 0, 0)],
+    )
+    assert_rows(
+        read_table(spark, clean, "salaries").select("playerid", "teamid"),
+        [(" ", "A"), ("ann", "A"), ("ann", "B"), ("ann", "C"), ("bob", "A"), ("cy", "A")],
+    )
+    assert_rows(
+        read_parquet(spark, f"{clean}/quarantine").groupBy("playerid", "verdict").count(),
+        [(None, "null_key", 3), ("", "unidentified", 1), ("Ann", "copy", 1), ("bob", "copy", 49)],
+    )
