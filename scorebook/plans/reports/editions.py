@@ -1,6 +1,7 @@
 """From deliveries to a new edition of the reports, and what that changes for their readers."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,24 @@ from scorebook.filesystem import FileSystem
 from scorebook.operators.grouping import stack
 from scorebook.plans.loads.pitching_feed import pitching_feed_merge
 from scorebook.plans.loads.salary_files import salary_files_upsert
-from scorebook.plans.reports.report import Outcome
+from scorebook.plans.reports.average_salaries import AVERAGE_SALARIES
+from scorebook.plans.reports.first_last_place import FIRST_LAST_PLACE
+from scorebook.plans.reports.report import Outcome, Report
 from scorebook.plans.reports.run import REPORTS, read_figures, run_reports
+from scorebook.plans.reports.top_ten_pitchers import TOP_TEN_PITCHERS
 from scorebook.session import side_by_side
 from scorebook.sinks.destinations import Folder
 from scorebook.sinks.parquet_tables import VersionedTable
+from scorebook.sinks.table_group import Parts, TableGroup
 from scorebook.sources.tables import Overlay, Source
 from scorebook.workspace import materialize, new_folder
 
 # Two amounts that differ by no more than this share of the greater differ only by rounding.
 ROUNDING = 1e-9
 
+# The reports whose rows for a `Year` follow from that season's input alone.
+SEASONAL_REPORTS = (AVERAGE_SALARIES, TOP_TEN_PITCHERS, FIRST_LAST_PLACE)
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -35,22 +43,31 @@ def publish_edition(
     """Merge the delivered salary files and pitching changes, and publish the reports anew.
 
     The report files lie in `reports_dir`, by default `<output_dir>/reports`. If it holds none, a
-    first edition is published from the source as it is. A report that fails its check keeps its
-    earlier file, and so do those after it.
+    first edition is published from the source as it is, and where possible its rows serve again
+    for the seasons without a delivery. A report that fails its check keeps its earlier file, and so
+    do those after it.
 
     Under `output_dir`, `salary_merge` and `pitching_merge` keep the merged tables and their
     quarantines from run to run, and `movements` gets one version per edition.
     """
     folder = Folder(reports_dir or f"{output_dir}/reports")
     salary_dir, pitching_dir = f"{output_dir}/salary_merge", f"{output_dir}/pitching_merge"
-    earlier, *_ = side_by_side(
+    merge_dirs = {"salaries": salary_dir, "pitching": pitching_dir}
+    groups = {table: TableGroup(spark, path) for table, path in merge_dirs.items()}
+    # A table that an earlier run has stored may differ from the source in any season.
+    starts_from_source = not any(group.has(table) for table, group in groups.items())
+    (earlier, first_outcomes), *_ = side_by_side(
         spark,
         lambda: _earlier_figures(spark, source, folder),
         lambda: salary_files_upsert(spark, source, salary_dir),
         lambda: pitching_feed_merge(spark, source, pitching_dir),
     )
-    merged = {"salaries": f"{salary_dir}/salaries", "pitching": f"{pitching_dir}/pitching"}
-    outcomes = run_reports(spark, Overlay(source, merged), folder)
+    reports = REPORTS
+    if first_outcomes and starts_from_source:
+        changed = {table: group.changed_parts(table) for table, group in groups.items()}
+        reports = [_reusing(each, first, changed) for each, first in zip(REPORTS, first_outcomes)]
+    merged = {table: f"{path}/{table}" for table, path in merge_dirs.items()}
+    outcomes = run_reports(spark, Overlay(source, merged), folder, reports)
 
     later = read_figures(spark, folder, _reports_in(spark, folder))
     republished = F.col("report").isin([each.report for each in outcomes if each.published])
@@ -85,11 +102,31 @@ def figure_movements(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_figures(spark: SparkSession, source: Source, folder: Folder) -> DataFrame:
-    """The published figures, stored because their files are about to be replaced."""
-    if not _reports_in(spark, folder):
-        run_reports(spark, source, folder)
-    return materialize(read_figures(spark, folder, _reports_in(spark, folder)))
+def _earlier_figures(
+    spark: SparkSession, source: Source, folder: Folder
+) -> tuple[DataFrame, list[Outcome]]:
+    """The published figures, and the outcomes of a first edition if one had to be published.
+
+    The figures are stored because their files are about to be replaced.
+    """
+    outcomes = [] if _reports_in(spark, folder) else run_reports(spark, source, folder)
+    return materialize(read_figures(spark, folder, _reports_in(spark, folder))), outcomes
+
+
+def _reusing(report: Report, earlier: Outcome, changed: Mapping[str, Parts]) -> Report:
+    """`report`, taking from `earlier` the seasons that have `changed` in none of its tables."""
+    if report not in SEASONAL_REPORTS or earlier.rows is None:
+        return report
+    seasons = {season for extract in report.extracts for season in changed.get(extract.table, ())}
+
+    def transform(*inputs: DataFrame) -> DataFrame:
+        if not seasons:
+            return earlier.rows
+        fresh = report.transform(*(rows.where(F.col("yearid").isin(seasons)) for rows in inputs))
+        unchanged = earlier.rows.where(~F.col("Year").isin(seasons) | F.isnull("Year"))
+        return stack(fresh, unchanged)
+
+    return replace(report, transform=transform)
 
 
 def _reports_in(spark: SparkSession, folder: Folder) -> list[str]:

@@ -62,6 +62,14 @@ class TableGroup:
         reader = self._spark.read.schema(StructType.fromJson(table["schema"]))
         return reader.parquet(*(f"{self._folder}/{folders[part]}/part={part}" for part in wanted))
 
+    def changed_parts(self, name: str) -> set[int | None]:
+        """The parts of a table that were written or emptied after the group's first commit."""
+        first = json.loads(self._files.read_text(f"{self._folder}/_commits/{0:010d}"))
+        before = first["tables"].get(name, {"parts": {}})["parts"]
+        now = self._latest()["tables"][name]["parts"]
+        changed = {part for part, _ in before.items() ^ now.items()}
+        return {None if part == str(None) else int(part) for part in changed}
+
     def with_stored(self, name: str, rows: DataFrame) -> Replacement:
         """`rows` together with all stored rows of the parts that they fall in."""
         if not self.has(name):

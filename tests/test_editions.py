@@ -1,11 +1,13 @@
 """A new edition of the reports: what it replaces, what it keeps, and what it tells the readers."""
 
 from scorebook.cli import build_parser, execute
+from scorebook.plans.loads.salary_files import salary_files_upsert
 from scorebook.plans.reports.editions import figure_movements, publish_edition
 from scorebook.sources.tables import read_parquet
-from tests.season import FILES, TABLES
-from tests.support import assert_rows
-from tests.tables import HEADER, changes, salary_files, write_tables
+from scorebook.sql_definitions import sql_definition
+from tests.season import FILES, TABLES, with_more
+from tests.support import assert_matches_sql, assert_rows, recorded_plans, scans
+from tests.tables import HEADER, changes, rows, salary_files, write_tables
 
 
 def publish_by_hand(folder):
@@ -72,6 +74,41 @@ def test_a_delivery_that_spoils_a_report_leaves_it_and_the_later_ones(spark, tmp
     )
 
 
+def test_only_the_delivered_seasons_of_a_first_edition_are_computed_again(spark, tmp_path):
+    # Made-up deliveries that come twice; the deletions leave 2001 without a top ten.
+    files = salary_files(*[f"{HEADER}\npitcher,2001,AAA,30,1"] * 2)
+    deletions = [(1, "D", "undecided", 2001, "T"), (2, "D", "winner", 2001, "T")] * 2
+    feed = changes("change_id op playerid yearid teamid", *deletions, (3, "D", "q10", None, "T"))
+    tables = with_more(teams=rows("teamid yearid team_rank ab", ("undated", None, 1, 5)))
+    tables["pitching"] = [row | {"stint": 1} for row in TABLES["pitching"]]
+    source = write_tables(tmp_path / "source", **tables, salary_files=files, pitching_feed=feed)
+
+    with recorded_plans() as plans:
+        edition = publish_edition(spark, source, str(tmp_path / "state"))
+
+    assert_matches_sql(edition.movements, source, sql_definition("figure_movements"))
+    movements = edition.movements.select("movement").distinct()
+    assert_rows(movements, [("same",), ("restated",), ("removed",)])
+    assert [each.status for each in edition.outcomes] == ["published"] * 3 + ["null_values"]
+    assert scans(plans, "teams.parquet") == 3
+    for table in ("appearances.parquet", "pitching_post.parquet"):
+        first, second = (plan for plan in plans if table in plan)
+        assert "EqualTo(yearid,2001)" not in first and scans([second], "EqualTo(yearid,2001)") >= 2
+
+
+def test_a_first_edition_does_not_stand_in_for_a_table_of_an_earlier_run(
+    spark, season_dir, tmp_path
+):
+    raised = with_more(salaries=rows("playerid yearid salary", ("pitcher", 2001, 30.0)))
+    earlier_source = write_tables(tmp_path / "earlier", **raised)
+    salary_files_upsert(spark, earlier_source, f"{tmp_path}/salary_merge")
+
+    movements = publish_edition(spark, season_dir, str(tmp_path)).movements
+
+    moved = movements.where("movement != 'same'").select("row_key", "old_amount", "new_amount")
+    assert_rows(moved, [("2001", 10.0, 20.0)])
+
+
 def test_a_difference_by_rounding_is_no_restatement(spark):
     def figures(*amounts):
         content = [("Report", str(key), "ERA", amount) for key, amount in enumerate(amounts)]
