clean_source_tables: write its tables without a sort

Symptom: Tasks that only copy rows into a cleaned table or the quarantine held those rows in memory.
Evidence: Undivided tables were written partitioned by a constant, which makes each task sort: up to 101 MB a task for kept rows on 0.09 GB, and 71 MB for the quarantine, up from 21 MB since most of its rows skip the shuffle.
Fix: An undivided table is written straight into its one folder, in the same layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2158 -> 1873 s, shuffle 5.92 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 5.98 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 11843 -> 10761 s, shuffle 57.96 -> 56.93 GB, spill 2.90 -> 2.67 GB, read 76.56 -> 44.50 GB, longest task 33 -> 41 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2151 -> 1910 s, shuffle 5.51 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 5.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 747 -> 747 MB.

@@ -112,11 +112,13 @@ class TableGroup:
         path = self._files.make_own_folder(f"{self._folder}/{name}/_{number}-")
         folder = path.removeprefix(f"{self._folder}/")
         self._own_folders.add(folder)
-        divided = rows.withColumn("part", F.lit(str(None)))
         if name in self._divided_by:
-            part = F.coalesce(self._divided_by[name].cast("string"), "part")
-            divided = divided.withColumn("part", part).hint("rebalance", "part")
-        divided.write.mode("append").partitionBy("part").parquet(path)
+            part = F.coalesce(self._divided_by[name].cast("string"), F.lit(str(None)))
+            divided = rows.withColumn("part", part).hint("rebalance", "part")
+            divided.write.mode("append").partitionBy("part").parquet(path)
+        else:
+            # With `partitionBy`, every task would sort its rows, even by a constant.
+            rows.write.parquet(f"{path}/part={None}")
         written = (entry for entry in self._files.names(path) if entry.startswith("part="))
         return {entry.removeprefix("part="): folder for entry in written}
 

@@ -195,3 +195,11 @@ def test_seasons_are_replaced_or_emptied_on_their_own(spark, tmp_path):
 
     assert_rows(table.read(), [(None, 0), (2000, 1), (2001, 20), (2003, 40)])
     assert data_files(tmp_path / "yearid=2000") == untouched
+
+
+def test_an_undivided_table_is_written_without_partitioning(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.DataFrameWriter.partitionBy")
+    group = TableGroup(spark, str(tmp_path))
+    for ids in (spark.range(3), spark.range(0)):
+        group.replace_undivided({"ids": ids})
+        assert_rows(group.read("ids"), ids.collect())
