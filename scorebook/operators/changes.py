pitching_feed_merge_in_parts: drop repeated scans

Symptom: Each merge read its delivery up to three times, and the stored seasons once more than needed.
Evidence: Four merges scanned the feed 11 times, and searched the seasons they had picked for rows of other seasons: 16,651,127 rows read on 0.04 GB.
Fix: One scan of a delivery stores both its winners and its invalid changes. Merges, also that of salaries, skip the scan for other seasons.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 904 s, shuffle 4.72 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3220 -> 3079 s, shuffle 28.56 -> 28.64 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 16.74 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1027 -> 963 s, shuffle 4.63 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,7 +1,7 @@
 """Holding a batch of keyed changes against a stored table that may be far larger."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,31 @@ class ChangeSet:
     """Per `key`, of which `yearid` is a part, the change that is last by `order`.
 
     Few changes are broadcast. With many, only the stored rows of their seasons are shuffled.
+
+    The changes for which `valid` is false take no part, and are set aside as `refused` in the same
+    scan, once per key and order. `valid` must never be null.
     """
 
-    def __init__(self, changes: DataFrame, key: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        valid: Column | None = None,
+    ):
         self.key = key
         self.order = order
-        self._table = store(latest_per_key(changes, key, order), seasons=F.collect_set("yearid"))
+        if valid is None:
+            latest = latest_per_key(changes, key, order)
+            self._table = store(latest, seasons=F.collect_set("yearid"))
+            self.refused = changes.limit(0)
+            return
+        # A refused change is a group of its own, so it neither wins nor loses against another.
+        marked = changes.withColumn("_refused", F.when(~valid, F.struct(*order)))
+        latest = latest_per_key(marked, [*key, "_refused"], order).drop("_refused")
+        table = store(latest, seasons=F.collect_set(F.when(valid, F.col("yearid"))))
+        self._table = replace(table, rows=table.rows.where(valid))
+        self.refused = table.rows.where(~valid).select(changes.columns)
 
     @property
     def rows(self) -> DataFrame:
@@ -33,9 +52,12 @@ class ChangeSet:
         """The seasons that have a change."""
         return sorted(self._table.measured["seasons"])
 
-    def untouched(self, stored: DataFrame) -> DataFrame:
-        """Exactly the stored rows whose key has no change. A key with a null has none."""
-        if self._table.fits_broadcast:
+    def untouched(self, stored: DataFrame, *, other_seasons: bool = True) -> DataFrame:
+        """Exactly the stored rows whose key has no change. A key with a null has none.
+
+        Rows of `other_seasons` bypass a shuffle by a second scan. Turn that off if there are none.
+        """
+        if self._table.fits_broadcast or not other_seasons:
             return lookup_join(stored, self._table, self.key, "left_anti")
         outside = stored.where(~self._in_seasons() | F.isnull("yearid"))
         inside = stored.where(self._in_seasons())
@@ -73,7 +95,7 @@ class ChangeMemory:
         """What the seasons of `news` hold once those are remembered too."""
         if not self.tables.has(self.name):
             return Replacement(news.rows, news.seasons)
-        others = news.untouched(self.tables.read(self.name, news.seasons))
+        others = news.untouched(self.tables.read(self.name, news.seasons), other_seasons=False)
         return Replacement(news.rows.unionByName(others), news.seasons)
 
     def remember(self, delivery: ChangeSet) -> ChangeSet:

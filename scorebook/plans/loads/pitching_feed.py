@@ -34,8 +34,10 @@ def is_valid() -> Column:
     return has_known_op() & filled(*STINT_KEY)
 
 
-def stint_changes(feed: DataFrame) -> ChangeSet:
-    """The last valid change of each stint, ready to apply."""
+def stint_changes(feed: DataFrame, *, keep_refused: bool = False) -> ChangeSet:
+    """The last valid change of each stint, ready to apply; if asked, also the `refused` ones."""
+    if keep_refused:
+        return ChangeSet(feed, STINT_KEY, CHANGE_ORDER, is_valid())
     return ChangeSet(feed.where(is_valid()), STINT_KEY, CHANGE_ORDER)
 
 
@@ -45,14 +47,17 @@ def invalid_changes(feed: DataFrame) -> DataFrame:
     return feed.where(~is_valid()).withColumn("reason", reason)
 
 
-def apply_changes(pitching: DataFrame, changes: ChangeSet) -> DataFrame:
+def apply_changes(
+    pitching: DataFrame, changes: ChangeSet, *, other_seasons: bool = True
+) -> DataFrame:
     """A deletion removes a stint's rows, and an upsert puts one row in their place.
 
     `change_id` names the change behind a row, and is null for rows that no change has touched.
+    `other_seasons` is as in `ChangeSet.untouched`.
     """
     columns = [*(name for name in pitching.columns if name != "change_id"), "change_id"]
     upserts = changes.rows.where(F.col("op") == UPSERT)
-    return stack(changes.untouched(pitching), upserts).select(columns)
+    return stack(changes.untouched(pitching, other_seasons=other_seasons), upserts).select(columns)
 
 
 class MergedPitching:
@@ -82,11 +87,13 @@ class MergedPitching:
         """Apply one delivery. If this stops midway, nothing has changed and it can be repeated."""
         tables = self._tables
         memory = ChangeMemory(tables, "deciding_changes")
-        changes, _ = side_by_side(
-            self._spark, lambda: memory.news(stint_changes(feed)), self._copy_source_once
+        delivery, _ = side_by_side(
+            self._spark, lambda: stint_changes(feed, keep_refused=True), self._copy_source_once
         )
-        merged = apply_changes(tables.read("pitching", changes.seasons), changes)
-        invalid, months = tables.with_stored("quarantine", invalid_changes(feed))
+        changes = memory.news(delivery)
+        stored = tables.read("pitching", changes.seasons)
+        merged = apply_changes(stored, changes, other_seasons=False)
+        invalid, months = tables.with_stored("quarantine", invalid_changes(delivery.refused))
         tables.commit(
             {
                 "pitching": Replacement(conform(merged, self._schema), changes.seasons),

@@ -106,7 +106,7 @@ def upsert_salaries(salaries: DataFrame, delivered: ChangeSet) -> DataFrame:
         .agg(F.max("salary").alias("salary"), origin.alias("origin"))
         .where(F.isnotnull("salary"))
     )
-    return delivered.untouched(stored).unionByName(changed)
+    return delivered.untouched(stored, other_seasons=False).unionByName(changed)
 
 
 def salary_files_upsert(

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorebook.cli import build_parser, execute
@@ -10,7 +11,7 @@ from scorebook.plans.loads.history import pitching_as_of, pitching_version_histo
 from scorebook.plans.loads.pitching_feed import merge_feed_parts, parts_by_arrival
 from scorebook.sources.tables import read_parquet, read_table
 from scorebook.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, recorded_plans, scans
 from tests.tables import APRIL, changes, rows, write_tables
 
 DAYS = [APRIL + timedelta(days) for days in range(5)]
@@ -77,3 +78,41 @@ def test_the_table_is_current_after_each_part_and_needs_its_source_once(spark, o
     """
     quarantine = read_parquet(spark, f"{tmp_path}/quarantine")
     assert_matches_sql(quarantine.select("change_id"), odd_dir, invalid)
+
+
+@pytest.mark.parametrize(("session", "stored_scans"), [("spark", 1), ("large_spark", 2)])
+def test_one_scan_of_a_part_yields_its_winners_and_all_its_invalid_changes(
+    request, session, stored_scans, tmp_path
+):
+    stints = [(player, 2016, "AAA", 1, 9.0) for player in ("ann", "bob", "cy", None)] * 2
+    # Made-up changes that all come twice. The invalid ones share keys, and are the later ones.
+    delivered = changes(
+        "change_id logged_at op playerid yearid era",
+        (1, DAYS[0], "U", "ann", 2016, 1.0),
+        (2, DAYS[0], "?", "ann", 2016, 2.0),
+        (3, DAYS[0], None, "ann", 2016, 3.0),
+        (4, DAYS[1], "D", "bob", 2016, None),
+        (5, DAYS[1], "D", None, 2016, None),
+        (6, DAYS[1], "U", None, 2016, 6.0),
+        (7, DAYS[1], "U", "cy", None, 7.0),
+    )
+    pitching = rows("playerid yearid teamid stint era", *stints)
+    source = write_tables(tmp_path / "source", pitching=pitching, pitching_feed=delivered * 2)
+    spark = request.getfixturevalue(session)
+    feed = read_table(spark, source, "pitching_feed")
+    parts = parts_by_arrival(feed, DAYS[1:3])
+
+    with recorded_plans() as plans:
+        merged = merge_feed_parts(spark, source, parts, f"{tmp_path}/merged")
+
+    assert scans(plans, "pitching_feed.parquet") == len(parts)
+    # The last part is empty. Where nothing is broadcast, a second scan looks for heavy keys.
+    assert scans(plans, "merged/pitching/") == 2 * stored_scans
+    assert_rows(
+        merged.select("playerid", "era", "change_id"),
+        [("ann", 1.0, 1), *[("cy", 9.0, None), (None, 9.0, None)] * 2],
+    )
+    quarantine = read_parquet(spark, f"{tmp_path}/merged/quarantine")
+    assert quarantine.columns == [*feed.columns, "reason"]
+    invalid = feed.where("change_id NOT IN (1, 4)").distinct()
+    assert_rows(quarantine.drop("reason"), invalid.collect())
